@@ -1,0 +1,47 @@
+-- md4_hex(s): lower-case hex MD4 (RFC 1320) of the UTF-8 bytes of s, NULL for NULL, in DuckDB SQL.
+-- Used by the reference SQL of the queries that carry a digest id.
+CREATE OR REPLACE TEMP MACRO md4_padded(s) AS (
+  list_transform([encode(s)], lambda b:
+    list_concat(
+      list_transform(range(octet_length(b)), lambda i: ('0x' || substr(hex(b), 2 * i + 1, 2))::BIGINT),
+      [128::BIGINT],
+      list_transform(range(((55 - octet_length(b)) % 64 + 64) % 64), lambda i: 0::BIGINT),
+      list_transform(range(8), lambda i: ((octet_length(b)::BIGINT * 8) >> (8 * i)) & 255)))[1]
+);
+CREATE OR REPLACE TEMP MACRO md4_words(s) AS (
+  list_transform([md4_padded(s)], lambda p:
+    list_transform(range(len(p) // 4), lambda w:
+      p[4 * w + 1] | (p[4 * w + 2] << 8) | (p[4 * w + 3] << 16) | (p[4 * w + 4] << 24)))[1]
+);
+CREATE OR REPLACE TEMP MACRO md4_step(t, i, x) AS (
+  CASE WHEN i % 49 = 48 THEN
+    {'a': (t.a + t.a0) & 4294967295, 'b': (t.b + t.b0) & 4294967295,
+     'c': (t.c + t.c0) & 4294967295, 'd': (t.d + t.d0) & 4294967295,
+     'a0': (t.a + t.a0) & 4294967295, 'b0': (t.b + t.b0) & 4294967295,
+     'c0': (t.c + t.c0) & 4294967295, 'd0': (t.d + t.d0) & 4294967295}
+  ELSE list_transform([(t.a
+      + CASE WHEN i % 49 < 16 THEN (t.b & t.c) | (xor(t.b, 4294967295) & t.d)
+             WHEN i % 49 < 32 THEN (t.b & t.c) | (t.b & t.d) | (t.c & t.d)
+             ELSE xor(xor(t.b, t.c), t.d) END
+      + x[16 * (i // 49) + [0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 14, 15,
+                            0, 4, 8, 12, 1, 5, 9, 13, 2, 6, 10, 14, 3, 7, 11, 15,
+                            0, 8, 4, 12, 2, 10, 6, 14, 1, 9, 5, 13, 3, 11, 7, 15][i % 49 + 1] + 1]
+      + CASE WHEN i % 49 < 16 THEN 0 WHEN i % 49 < 32 THEN 1518500249 ELSE 1859775393 END) & 4294967295],
+    lambda v: list_transform([[3, 7, 11, 19, 3, 5, 9, 13, 3, 9, 11, 15][(i % 49) // 16 * 4 + (i % 49) % 4 + 1]], lambda r:
+      {'a': t.d, 'b': ((v << r) | (v >> (32 - r))) & 4294967295, 'c': t.b, 'd': t.c,
+       'a0': t.a0, 'b0': t.b0, 'c0': t.c0, 'd0': t.d0})[1])[1]
+  END
+);
+CREATE OR REPLACE TEMP MACRO md4_hex(s) AS (
+  CASE WHEN s IS NOT NULL THEN
+  list_transform([md4_words(s)], lambda w:
+    list_transform([list_reduce(range(49 * (len(w) // 16)), lambda t, i: md4_step(t, i, w),
+        {'a': 1732584193::BIGINT, 'b': 4023233417::BIGINT, 'c': 2562383102::BIGINT, 'd': 271733878::BIGINT,
+         'a0': 1732584193::BIGINT, 'b0': 4023233417::BIGINT, 'c0': 2562383102::BIGINT, 'd0': 271733878::BIGINT})],
+      lambda h: printf('%08x%08x%08x%08x',
+        ((h.a & 255) << 24) | (((h.a >> 8) & 255) << 16) | (((h.a >> 16) & 255) << 8) | (h.a >> 24),
+        ((h.b & 255) << 24) | (((h.b >> 8) & 255) << 16) | (((h.b >> 16) & 255) << 8) | (h.b >> 24),
+        ((h.c & 255) << 24) | (((h.c >> 8) & 255) << 16) | (((h.c >> 16) & 255) << 8) | (h.c >> 24),
+        ((h.d & 255) << 24) | (((h.d >> 8) & 255) << 16) | (((h.d >> 16) & 255) << 8) | (h.d >> 24)))[1])[1]
+  END
+);
