@@ -11,6 +11,7 @@ from claimflow import schemas
 from claimflow.operators import joins, quality
 from claimflow.operators import transform as tx
 from claimflow.plans import common
+from claimflow.plans.transform import TRANSACTIONS_SQL
 from claimflow.sources import tables
 
 NOT_NULL_COLUMNS = ["CONTRACT_SOURCE_SYSTEM", "CONTRACT_SOURCE_SYSTEM_ID", "NSE_ID", "TRANSACTION_TYPE"]
@@ -141,3 +142,150 @@ def require_passed(report: DataFrame, severity: str = "error") -> None:
 def input_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input checks run before any transform; see :func:`require_passed` to stop a run on errors."""
     return input_quality_report(common.contracts(spark, data_dir), common.claims(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of the checks; the transaction CTE needs the md4_hex macro.
+
+# DuckDB type names in the notation of the reports.
+DUCK_TYPE_SQL = """
+CASE WHEN data_type = 'VARCHAR' THEN 'string' WHEN data_type = 'BIGINT' THEN 'bigint'
+     WHEN data_type = 'INTEGER' THEN 'int' WHEN data_type = 'DATE' THEN 'date'
+     WHEN data_type = 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN data_type = 'TIMESTAMP' THEN 'timestamp_ntz'
+     WHEN data_type = 'BOOLEAN' THEN 'boolean' WHEN data_type = 'DOUBLE' THEN 'double'
+     ELSE lower(replace(data_type, ' ', '')) END"""
+
+CONTRACT_ID_MATCH_COUNT_SQL = """
+SELECT (SELECT count(*) FROM claims cl JOIN contracts co ON cl.CONTRACT_ID = co.CONTRACT_ID) AS matches,
+       (SELECT count(*) FROM claims cl
+         WHERE NOT EXISTS (SELECT 1 FROM contracts co WHERE co.CONTRACT_ID = cl.CONTRACT_ID)) AS unmatched_claims
+"""
+
+ROW_COUNT_CHECK_SQL = """
+SELECT 'contracts' AS table_name, count(*) AS row_count, NULL::BIGINT AS expected, true AS passed FROM contracts
+UNION ALL
+SELECT 'claims', count(*), NULL::BIGINT, true FROM claims
+"""
+
+BLANK_VALUE_COUNTS_SQL = """
+SELECT 'contracts' AS table_name, 'SOURCE_SYSTEM' AS column_name, count_if(SOURCE_SYSTEM = '') AS blanks, count_if(SOURCE_SYSTEM IS NULL) AS nulls FROM contracts
+UNION ALL SELECT 'contracts', 'CONTRACT_TYPE', count_if(CONTRACT_TYPE = ''), count_if(CONTRACT_TYPE IS NULL) FROM contracts
+UNION ALL SELECT 'claims', 'SOURCE_SYSTEM', count_if(SOURCE_SYSTEM = ''), count_if(SOURCE_SYSTEM IS NULL) FROM claims
+UNION ALL SELECT 'claims', 'CLAIM_ID', count_if(CLAIM_ID = ''), count_if(CLAIM_ID IS NULL) FROM claims
+UNION ALL SELECT 'claims', 'CONTRACT_SOURCE_SYSTEM', count_if(CONTRACT_SOURCE_SYSTEM = ''), count_if(CONTRACT_SOURCE_SYSTEM IS NULL) FROM claims
+UNION ALL SELECT 'claims', 'CLAIM_TYPE', count_if(CLAIM_TYPE = ''), count_if(CLAIM_TYPE IS NULL) FROM claims
+"""
+
+CONTRACT_KEY_CHECK_SQL = """
+SELECT SOURCE_SYSTEM, CONTRACT_ID, sum(n)::BIGINT AS rows, count(*) AS distinct_rows
+FROM (SELECT *, count(*) AS n FROM contracts GROUP BY ALL)
+GROUP BY SOURCE_SYSTEM, CONTRACT_ID HAVING sum(n) > 1
+"""
+
+CLAIM_KEY_CHECK_SQL = """
+SELECT SOURCE_SYSTEM, CLAIM_ID, CONTRACT_SOURCE_SYSTEM, CONTRACT_ID, sum(n)::BIGINT AS rows, count(*) AS distinct_rows
+FROM (SELECT *, count(*) AS n FROM claims GROUP BY ALL)
+GROUP BY SOURCE_SYSTEM, CLAIM_ID, CONTRACT_SOURCE_SYSTEM, CONTRACT_ID HAVING sum(n) > 1
+"""
+
+TRANSACTION_NOT_NULL_CHECK_SQL = f"""
+WITH tx AS ({TRANSACTIONS_SQL.format(run_ts="2025-01-01 00:00:00")})
+SELECT column_name, null_rows, null_rows = 0 AS passed FROM (
+  SELECT 'CONTRACT_SOURCE_SYSTEM' AS column_name, count_if(CONTRACT_SOURCE_SYSTEM IS NULL) AS null_rows FROM tx
+  UNION ALL SELECT 'CONTRACT_SOURCE_SYSTEM_ID', count_if(CONTRACT_SOURCE_SYSTEM_ID IS NULL) FROM tx
+  UNION ALL SELECT 'NSE_ID', count_if(NSE_ID IS NULL) FROM tx
+  UNION ALL SELECT 'TRANSACTION_TYPE', count_if(TRANSACTION_TYPE IS NULL) FROM tx)
+"""
+
+TRANSACTION_NULL_PROFILE_SQL = f"""
+WITH tx AS ({TRANSACTIONS_SQL.format(run_ts="2025-01-01 00:00:00")})
+SELECT column_name, null_rows, (SELECT count(*) FROM tx) AS total_rows, null_rows = 0 AS warning FROM (
+  SELECT 'TRANSACTION_DIRECTION' AS column_name, count_if(TRANSACTION_DIRECTION IS NULL) AS null_rows FROM tx
+  UNION ALL SELECT 'CONFORMED_VALUE', count_if(CONFORMED_VALUE IS NULL) FROM tx
+  UNION ALL SELECT 'BUSINESS_DATE', count_if(BUSINESS_DATE IS NULL) FROM tx
+  UNION ALL SELECT 'CREATION_DATE', count_if(CREATION_DATE IS NULL) FROM tx
+  UNION ALL SELECT 'SYSTEM_TIMESTAMP', count_if(SYSTEM_TIMESTAMP IS NULL) FROM tx)
+"""
+
+_DECLARED_INPUTS = """
+  ('contracts', 'SOURCE_SYSTEM', 'string'), ('contracts', 'CONTRACT_ID', 'bigint'), ('contracts', 'CONTRACT_TYPE', 'string'),
+  ('contracts', 'INSURED_PERIOD_FROM', 'date'), ('contracts', 'INSURED_PERIOD_TO', 'date'), ('contracts', 'CREATION_DATE', 'timestamp'),
+  ('claims', 'SOURCE_SYSTEM', 'string'), ('claims', 'CLAIM_ID', 'string'), ('claims', 'CONTRACT_SOURCE_SYSTEM', 'string'),
+  ('claims', 'CONTRACT_ID', 'bigint'), ('claims', 'CLAIM_TYPE', 'string'), ('claims', 'DATE_OF_LOSS', 'date'),
+  ('claims', 'AMOUNT', 'decimal(16,5)'), ('claims', 'CREATION_DATE', 'timestamp')"""
+
+SCHEMA_CHECK_INPUTS_SQL = f"""
+WITH declared(table_name, column_name, expected_type) AS (VALUES {_DECLARED_INPUTS}),
+actual AS (SELECT table_name, column_name, {DUCK_TYPE_SQL} AS actual_type
+           FROM information_schema.columns WHERE table_name IN ('contracts', 'claims'))
+SELECT d.table_name, d.column_name, d.expected_type, a.actual_type, coalesce(a.actual_type = d.expected_type, false) AS passed
+FROM declared d LEFT JOIN actual a USING (table_name, column_name)
+"""
+
+_DECLARED_TRANSACTIONS = """
+  ('CONTRACT_SOURCE_SYSTEM', 'string'), ('CONTRACT_SOURCE_SYSTEM_ID', 'bigint'), ('SOURCE_SYSTEM_ID', 'int'),
+  ('TRANSACTION_TYPE', 'string'), ('TRANSACTION_DIRECTION', 'string'), ('CONFORMED_VALUE', 'decimal(16,5)'),
+  ('BUSINESS_DATE', 'date'), ('CREATION_DATE', 'timestamp'), ('SYSTEM_TIMESTAMP', 'timestamp'), ('NSE_ID', 'string')"""
+
+SCHEMA_CHECK_TRANSACTIONS_SQL = f"""
+WITH declared(column_name, expected_type) AS (VALUES {_DECLARED_TRANSACTIONS}),
+actual AS (SELECT column_name, {DUCK_TYPE_SQL} AS actual_type
+           FROM information_schema.columns WHERE table_name = 'posted_transactions')
+SELECT d.column_name, d.expected_type, a.actual_type, coalesce(a.actual_type = d.expected_type, false) AS passed
+FROM declared d LEFT JOIN actual a USING (column_name)
+"""
+
+DECIMAL_SCALE_CHECK_SQL = f"""
+WITH t AS (SELECT {DUCK_TYPE_SQL} AS column_type FROM information_schema.columns
+           WHERE table_name = 'posted_transactions' AND column_name = 'CONFORMED_VALUE')
+SELECT t.column_type, count(CONFORMED_VALUE) AS checked_rows, count_if(CONFORMED_VALUE IS NULL) AS null_rows,
+       count_if(CONFORMED_VALUE <> round(CONFORMED_VALUE, 5)) AS off_scale_rows,
+       (t.column_type LIKE 'decimal(%,5)' AND count_if(CONFORMED_VALUE <> round(CONFORMED_VALUE, 5)) = 0) AS passed
+FROM posted_transactions, t GROUP BY t.column_type
+"""
+
+TEMPORAL_CHECK_SQL = """
+SELECT 'BUSINESS_DATE' AS column_name, 'date' AS column_type, true AS type_ok,
+       count(DISTINCT BUSINESS_DATE) AS distinct_values, count_if(BUSINESS_DATE IS NULL) AS null_rows,
+       strftime(min(BUSINESS_DATE), '%Y-%m-%d') AS min_value, strftime(max(BUSINESS_DATE), '%Y-%m-%d') AS max_value,
+       true AS passed
+FROM posted_transactions
+UNION ALL
+SELECT 'CREATION_DATE', 'timestamp', true, count(DISTINCT CREATION_DATE), count_if(CREATION_DATE IS NULL),
+       strftime(timezone('UTC', min(CREATION_DATE)), '%Y-%m-%d %H:%M:%S'),
+       strftime(timezone('UTC', max(CREATION_DATE)), '%Y-%m-%d %H:%M:%S'), true
+FROM posted_transactions
+"""
+
+STORE_KEY_AUDIT_SQL = """
+WITH k AS (
+  SELECT *, count(*) OVER (PARTITION BY CONTRACT_SOURCE_SYSTEM, CONTRACT_SOURCE_SYSTEM_ID, NSE_ID) AS n
+  FROM posted_transactions)
+SELECT BATCH_ID, count(*) AS rows,
+       count_if(CONTRACT_SOURCE_SYSTEM IS NULL OR CONTRACT_SOURCE_SYSTEM_ID IS NULL OR NSE_ID IS NULL) AS null_key_rows,
+       count_if(n > 1) AS shared_key_rows, count(DISTINCT SYSTEM_TIMESTAMP) AS system_times,
+       count_if(CONTRACT_SOURCE_SYSTEM IS NULL OR CONTRACT_SOURCE_SYSTEM_ID IS NULL OR NSE_ID IS NULL) = 0
+         AND count_if(n > 1) = 0 AND count(DISTINCT SYSTEM_TIMESTAMP) = 1 AS passed
+FROM k GROUP BY BATCH_ID
+"""
+
+INPUT_QUALITY_GATE_SQL = """
+WITH f AS (
+  SELECT 'contracts' AS table_name, 'row_count' AS check_name, count(*) AS value FROM contracts
+  UNION ALL SELECT 'contracts', 'blank_types', count_if(CONTRACT_TYPE = '') FROM contracts
+  UNION ALL SELECT 'contracts', 'id_type_wrong', 0
+  UNION ALL SELECT 'contracts', 'repeated_keys',
+    (SELECT count(*) FROM contracts) - (SELECT count(*) FROM (SELECT DISTINCT SOURCE_SYSTEM, CONTRACT_ID FROM contracts))
+  UNION ALL SELECT 'claims', 'row_count', count(*) FROM claims
+  UNION ALL SELECT 'claims', 'blank_types', count_if(CLAIM_TYPE = '') FROM claims
+  UNION ALL SELECT 'claims', 'id_type_wrong', 0
+  UNION ALL SELECT 'claims', 'repeated_keys',
+    (SELECT count(*) FROM claims)
+    - (SELECT count(*) FROM (SELECT DISTINCT SOURCE_SYSTEM, CLAIM_ID, CONTRACT_SOURCE_SYSTEM, CONTRACT_ID FROM claims))
+  UNION ALL SELECT 'claims', 'id_only_matches', (SELECT count(*) FROM claims cl JOIN contracts co ON cl.CONTRACT_ID = co.CONTRACT_ID))
+SELECT table_name, check_name, value::BIGINT AS value,
+       CASE WHEN check_name = 'id_type_wrong' THEN 'error'
+            WHEN check_name = 'repeated_keys' AND table_name = 'contracts' THEN 'error'
+            WHEN check_name = 'repeated_keys' THEN 'warning' ELSE 'info' END AS severity,
+       NOT (check_name IN ('id_type_wrong', 'repeated_keys') AND value > 0) AS passed
+FROM f
+"""

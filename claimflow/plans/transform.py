@@ -75,3 +75,69 @@ def tag_batch_id(spark: SparkSession, data_dir: str, batch_id: int = 1) -> DataF
     from claimflow.operators.batches import tag_batch
 
     return tag_batch(common.claims(spark, data_dir), batch_id)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what each query returns.  The digest queries need the ``md4_hex`` macro of
+# :func:`claimflow.functions.digest.md4_hex_duckdb_macro` defined first.
+
+STRIPPED_ID_SQL = "regexp_replace(CLAIM_ID, '^[A-Z_]+', '')"
+SOURCE_SYSTEM_ID_SQL = (
+    "CASE WHEN regexp_matches(regexp_replace(CLAIM_ID, '^[A-Z_]+', ''), '^\\s*[+-]?[0-9]+\\s*$') "
+    "THEN TRY_CAST(trim(regexp_replace(CLAIM_ID, '^[A-Z_]+', '')) AS INTEGER) END")
+
+TRANSACTIONS_SQL = """
+SELECT 'Europe 3' AS CONTRACT_SOURCE_SYSTEM,
+       co.CONTRACT_ID AS CONTRACT_SOURCE_SYSTEM_ID,
+       CASE WHEN regexp_matches(regexp_replace(cl.CLAIM_ID, '^[A-Z_]+', ''), '^\\s*[+-]?[0-9]+\\s*$')
+            THEN TRY_CAST(trim(regexp_replace(cl.CLAIM_ID, '^[A-Z_]+', '')) AS INTEGER) END AS SOURCE_SYSTEM_ID,
+       CASE WHEN cl.CLAIM_TYPE = '2' THEN 'Corporate' WHEN cl.CLAIM_TYPE = '1' THEN 'Private' ELSE 'Unknown' END AS TRANSACTION_TYPE,
+       CASE WHEN starts_with(cl.CLAIM_ID, 'CL') THEN 'COINSURANCE'
+            WHEN starts_with(cl.CLAIM_ID, 'RX') THEN 'REINSURANCE' ELSE 'UNKNOWN' END AS TRANSACTION_DIRECTION,
+       cl.AMOUNT AS CONFORMED_VALUE,
+       cl.DATE_OF_LOSS AS BUSINESS_DATE,
+       date_trunc('second', cl.CREATION_DATE) AS CREATION_DATE,
+       TIMESTAMPTZ '{run_ts}' AS SYSTEM_TIMESTAMP,
+       md4_hex(regexp_replace(cl.CLAIM_ID, '^[A-Z_]+', '')) AS NSE_ID
+FROM claims cl
+JOIN contracts co ON cl.CONTRACT_SOURCE_SYSTEM = co.SOURCE_SYSTEM AND cl.CONTRACT_ID = co.CONTRACT_ID
+"""
+
+JOIN_CLAIMS_CONTRACTS_SQL = """
+SELECT cl.SOURCE_SYSTEM, cl.CLAIM_ID, cl.CONTRACT_SOURCE_SYSTEM, cl.CONTRACT_ID, cl.CLAIM_TYPE, cl.DATE_OF_LOSS,
+       cl.AMOUNT, cl.CREATION_DATE,
+       co.SOURCE_SYSTEM AS CO_SOURCE_SYSTEM, co.CONTRACT_ID AS CO_CONTRACT_ID, co.CONTRACT_TYPE AS CO_CONTRACT_TYPE,
+       co.INSURED_PERIOD_FROM AS CO_INSURED_PERIOD_FROM, co.INSURED_PERIOD_TO AS CO_INSURED_PERIOD_TO,
+       co.CREATION_DATE AS CO_CREATION_DATE
+FROM claims cl
+JOIN contracts co ON cl.CONTRACT_SOURCE_SYSTEM = co.SOURCE_SYSTEM AND cl.CONTRACT_ID = co.CONTRACT_ID
+"""
+
+TAG_SOURCE_LABEL_SQL = "SELECT CLAIM_ID, CONTRACT_ID, 'Europe 3' AS CONTRACT_SOURCE_SYSTEM FROM claims"
+
+MAP_CONTRACT_AND_AMOUNT_SQL = "SELECT CLAIM_ID, CONTRACT_ID AS CONTRACT_SOURCE_SYSTEM_ID, AMOUNT AS CONFORMED_VALUE FROM claims"
+
+DECODE_CLAIM_TYPE_SQL = """
+SELECT CLAIM_ID, CLAIM_TYPE,
+       CASE WHEN CLAIM_TYPE = '2' THEN 'Corporate' WHEN CLAIM_TYPE = '1' THEN 'Private' ELSE 'Unknown' END AS TRANSACTION_TYPE
+FROM claims
+"""
+
+CLASSIFY_DIRECTION_SQL = """
+SELECT CLAIM_ID,
+       CASE WHEN starts_with(CLAIM_ID, 'CL') THEN 'COINSURANCE'
+            WHEN starts_with(CLAIM_ID, 'RX') THEN 'REINSURANCE' ELSE 'UNKNOWN' END AS TRANSACTION_DIRECTION
+FROM claims
+"""
+
+EXTRACT_SOURCE_IDS_SQL = f"SELECT CLAIM_ID, {STRIPPED_ID_SQL} AS stripped_id, {SOURCE_SYSTEM_ID_SQL} AS SOURCE_SYSTEM_ID FROM claims"
+
+BUSINESS_DATES_SQL = "SELECT CLAIM_ID, DATE_OF_LOSS AS BUSINESS_DATE FROM claims"
+
+CREATION_TIME_SECONDS_SQL = "SELECT CLAIM_ID, date_trunc('second', CREATION_DATE) AS CREATION_DATE FROM claims"
+
+STAMP_RUN_TIME_SQL = "SELECT CLAIM_ID, TIMESTAMPTZ '{run_ts}' AS SYSTEM_TIMESTAMP FROM claims"
+
+NSE_DIGEST_IDS_SQL = f"SELECT CLAIM_ID, md4_hex({STRIPPED_ID_SQL}) AS NSE_ID FROM claims"
+
+TAG_BATCH_ID_SQL = "SELECT *, 1::BIGINT AS BATCH_ID FROM claims"
