@@ -12,6 +12,7 @@ from claimflow.functions.temporal import utc_date
 from claimflow.operators import rejects
 from claimflow.operators import transform as tx
 from claimflow.plans import common
+from claimflow.plans.transform import SOURCE_SYSTEM_ID_SQL, TRANSACTIONS_SQL
 from claimflow.sources import feeds
 
 # Money sums widen by ten digits, as Spark's exact decimal sum does.
@@ -208,3 +209,178 @@ def load_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.claims(spark, data_dir)
 
 
+
+
+# Reference SQL (DuckDB).  Queries over the transform's output reuse its CTE,
+# which needs the md4_hex macro.
+_TX = TRANSACTIONS_SQL.format(run_ts="2025-01-01 00:00:00")
+
+_JUDGED_CLAIMS = f"""
+WITH ids AS (SELECT CONTRACT_ID, list(DISTINCT SOURCE_SYSTEM) FILTER (WHERE SOURCE_SYSTEM IS NOT NULL) AS systems
+             FROM contracts WHERE CONTRACT_ID IS NOT NULL GROUP BY CONTRACT_ID),
+judged AS (
+  SELECT cl.*, ids.systems,
+         CASE WHEN cl.SOURCE_SYSTEM IS NULL OR cl.CLAIM_ID IS NULL OR cl.CONTRACT_SOURCE_SYSTEM IS NULL OR cl.CONTRACT_ID IS NULL
+                THEN 'NULL_KEY'
+              WHEN ({SOURCE_SYSTEM_ID_SQL.replace('CLAIM_ID', 'cl.CLAIM_ID')}) IS NULL THEN 'BAD_CLAIM_ID'
+              WHEN ids.CONTRACT_ID IS NULL THEN 'UNKNOWN_CONTRACT'
+              WHEN NOT list_contains(coalesce(ids.systems, []), cl.CONTRACT_SOURCE_SYSTEM) THEN 'SOURCE_MISMATCH' END AS reason
+  FROM claims cl LEFT JOIN ids ON cl.CONTRACT_ID = ids.CONTRACT_ID)
+"""
+
+REJECT_CLAIMS_SQL = _JUDGED_CLAIMS + """
+SELECT SOURCE_SYSTEM, CLAIM_ID, CONTRACT_SOURCE_SYSTEM, CONTRACT_ID, CLAIM_TYPE, DATE_OF_LOSS, AMOUNT, CREATION_DATE, reason
+FROM judged WHERE reason IS NOT NULL
+"""
+
+REJECT_REASON_SUMMARY_SQL = _JUDGED_CLAIMS + """
+SELECT reason, SOURCE_SYSTEM, count(*) AS claim_rows, sum(AMOUNT)::DECIMAL(26,5) AS total_amount,
+       count_if(AMOUNT IS NULL) AS null_amounts
+FROM judged WHERE reason IS NOT NULL GROUP BY reason, SOURCE_SYSTEM
+"""
+
+SOURCE_MISMATCH_PAIRS_SQL = _JUDGED_CLAIMS + """
+SELECT j.CONTRACT_SOURCE_SYSTEM AS claimed_system, s.contract_system, count(*) AS claim_rows
+FROM judged j, unnest(j.systems) AS s(contract_system)
+WHERE j.reason = 'SOURCE_MISMATCH' GROUP BY ALL
+"""
+
+TRANSACTION_KEY_COLLISIONS_SQL = """
+WITH m AS (
+  SELECT co.CONTRACT_ID AS CONTRACT_SOURCE_SYSTEM_ID, md4_hex(regexp_replace(cl.CLAIM_ID, '^[A-Z_]+', '')) AS NSE_ID, cl.CLAIM_ID
+  FROM claims cl JOIN contracts co ON cl.CONTRACT_SOURCE_SYSTEM = co.SOURCE_SYSTEM AND cl.CONTRACT_ID = co.CONTRACT_ID
+  WHERE cl.CLAIM_ID IS NOT NULL)
+SELECT CONTRACT_SOURCE_SYSTEM_ID, NSE_ID, list_sort(list(DISTINCT CLAIM_ID)) AS claim_ids,
+       count(DISTINCT CLAIM_ID) AS claims, count(*) AS claim_rows
+FROM m GROUP BY CONTRACT_SOURCE_SYSTEM_ID, NSE_ID HAVING count(DISTINCT CLAIM_ID) >= 2
+"""
+
+CLAIMS_OUTSIDE_COVER_SQL = """
+SELECT cl.CLAIM_ID, cl.CONTRACT_ID, cl.DATE_OF_LOSS, co.INSURED_PERIOD_FROM, co.INSURED_PERIOD_TO,
+       CASE WHEN co.INSURED_PERIOD_FROM > cl.DATE_OF_LOSS THEN 'BEFORE' ELSE 'AFTER' END AS position,
+       CASE WHEN co.INSURED_PERIOD_FROM > cl.DATE_OF_LOSS THEN date_diff('day', cl.DATE_OF_LOSS, co.INSURED_PERIOD_FROM)
+            ELSE date_diff('day', co.INSURED_PERIOD_TO, cl.DATE_OF_LOSS) END::INTEGER AS days_outside
+FROM claims cl JOIN contracts co ON cl.CONTRACT_SOURCE_SYSTEM = co.SOURCE_SYSTEM AND cl.CONTRACT_ID = co.CONTRACT_ID
+WHERE cl.DATE_OF_LOSS IS NOT NULL
+  AND (co.INSURED_PERIOD_FROM > cl.DATE_OF_LOSS OR co.INSURED_PERIOD_TO < cl.DATE_OF_LOSS)
+"""
+
+TRANSACTION_TOTALS_BY_TYPE_DIRECTION_SQL = f"""
+WITH tx AS ({_TX})
+SELECT TRANSACTION_TYPE, TRANSACTION_DIRECTION, count(*) AS rows, sum(CONFORMED_VALUE)::DECIMAL(26,5) AS total_value,
+       count_if(CONFORMED_VALUE IS NULL) AS null_values, count(DISTINCT CONTRACT_SOURCE_SYSTEM_ID) AS contracts
+FROM tx GROUP BY ALL
+"""
+
+CONTRACT_EXPOSURE_SQL = f"""
+WITH tx AS ({_TX})
+SELECT CONTRACT_SOURCE_SYSTEM_ID, count(*) AS rows, count(DISTINCT NSE_ID) AS distinct_ids,
+       sum(CONFORMED_VALUE)::DECIMAL(26,5) AS total_value,
+       coalesce(sum(CONFORMED_VALUE) FILTER (WHERE CONFORMED_VALUE < 0), 0)::DECIMAL(26,5) AS negative_value,
+       min(BUSINESS_DATE) AS first_loss, max(BUSINESS_DATE) AS last_loss
+FROM tx GROUP BY CONTRACT_SOURCE_SYSTEM_ID
+"""
+
+TOP_CONTRACTS_BY_CLAIMS_SQL = f"""
+WITH tx AS ({_TX}),
+per AS (SELECT CONTRACT_SOURCE_SYSTEM_ID, count(*) AS rows FROM tx GROUP BY ALL)
+SELECT (row_number() OVER (ORDER BY rows DESC, CONTRACT_SOURCE_SYSTEM_ID))::INTEGER AS rank, CONTRACT_SOURCE_SYSTEM_ID, rows,
+       rows / (SELECT count(*) FROM tx) AS share
+FROM per ORDER BY rows DESC, CONTRACT_SOURCE_SYSTEM_ID LIMIT 10
+"""
+
+MONTHLY_LOSS_TOTALS_SQL = f"""
+WITH tx AS ({_TX})
+SELECT date_trunc('month', BUSINESS_DATE)::DATE AS month, TRANSACTION_TYPE, count(*) AS rows,
+       sum(CONFORMED_VALUE)::DECIMAL(26,5) AS total_value
+FROM tx GROUP BY ALL
+"""
+
+REPORTING_LAG_PROFILE_SQL = """
+WITH l AS (SELECT SOURCE_SYSTEM, date_diff('day', DATE_OF_LOSS, timezone('UTC', CREATION_DATE)::DATE) AS lag_days FROM claims)
+SELECT SOURCE_SYSTEM, floor(lag_days / 365)::INTEGER AS lag_years, count(*) AS claim_rows, max(lag_days)::INTEGER AS max_lag_days
+FROM l GROUP BY ALL
+"""
+
+FEED_REPEATED_LINES_SQL = """
+SELECT BATCH_ID, LINE_NO, CLAIM_ID, count(*) AS copies, count(DISTINCT RECEIVED_AT) AS deliveries
+FROM claim_feed
+GROUP BY BATCH_ID, LINE_NO, SOURCE_SYSTEM, CLAIM_ID, CONTRACT_SOURCE_SYSTEM, CONTRACT_ID, CLAIM_TYPE, DATE_OF_LOSS, AMOUNT, CREATION_DATE
+HAVING count(*) >= 2
+"""
+
+STORE_BATCH_SUMMARY_SQL = """
+SELECT BATCH_ID, count(*) AS rows, sum(CONFORMED_VALUE)::DECIMAL(26,5) AS total_value,
+       count_if(CONFORMED_VALUE IS NULL) AS null_values, max(SYSTEM_TIMESTAMP) AS processed_at,
+       min(BUSINESS_DATE) AS first_business_date, max(BUSINESS_DATE) AS last_business_date,
+       count(DISTINCT CONTRACT_SOURCE_SYSTEM_ID) AS contracts
+FROM posted_transactions GROUP BY BATCH_ID
+"""
+
+# Text conversions of the feeds in DuckDB.
+PARSE_LONG_SQL = "CASE WHEN regexp_matches({c}, '^\\s*[+-]?[0-9]+\\s*$') THEN TRY_CAST(trim({c}) AS BIGINT) END"
+PARSE_DATE_SQL = ("CASE WHEN regexp_matches({c}, '^[0-9]{{1,2}}\\.[0-9]{{1,2}}\\.[0-9]{{4}}$') THEN TRY_CAST(printf('%04d-%02d-%02d', "
+                  "split_part({c}, '.', 3)::INT, split_part({c}, '.', 2)::INT, split_part({c}, '.', 1)::INT) AS DATE) END")
+PARSE_AMOUNT_SQL = ("CASE WHEN regexp_matches({c}, '^\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*$') "
+                    "THEN TRY_CAST(trim({c}) AS DECIMAL(16,5)) END")
+PARSE_YEAR_FIRST_SQL = (
+    "CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}$') "
+    "THEN timezone('UTC', TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:%02d', "
+    "regexp_extract({c}, '^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)$', 1)::INT, "
+    "regexp_extract({c}, '^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)$', 2)::INT, "
+    "regexp_extract({c}, '^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)$', 3)::INT, "
+    "regexp_extract({c}, '^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)$', 4)::INT, "
+    "regexp_extract({c}, '^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)$', 5)::INT, "
+    "regexp_extract({c}, '^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)$', 6)::INT) AS TIMESTAMP)) END")
+PARSE_DAY_FIRST_MINUTE_SQL = (
+    "CASE WHEN regexp_matches({c}, '^[0-9]{{1,2}}\\.[0-9]{{1,2}}\\.[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{1,2}}$') "
+    "THEN timezone('UTC', TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:00', "
+    "regexp_extract({c}, '^([0-9]+)\\.([0-9]+)\\.([0-9]+) ([0-9]+):([0-9]+)$', 3)::INT, "
+    "regexp_extract({c}, '^([0-9]+)\\.([0-9]+)\\.([0-9]+) ([0-9]+):([0-9]+)$', 2)::INT, "
+    "regexp_extract({c}, '^([0-9]+)\\.([0-9]+)\\.([0-9]+) ([0-9]+):([0-9]+)$', 1)::INT, "
+    "regexp_extract({c}, '^([0-9]+)\\.([0-9]+)\\.([0-9]+) ([0-9]+):([0-9]+)$', 4)::INT, "
+    "regexp_extract({c}, '^([0-9]+)\\.([0-9]+)\\.([0-9]+) ([0-9]+):([0-9]+)$', 5)::INT) AS TIMESTAMP)) END")
+
+CLAIM_FEED_PARSERS = {"CONTRACT_ID": PARSE_LONG_SQL, "DATE_OF_LOSS": PARSE_DATE_SQL, "AMOUNT": PARSE_AMOUNT_SQL,
+                      "CREATION_DATE": PARSE_YEAR_FIRST_SQL}
+CONTRACT_FEED_PARSERS = {"CONTRACT_ID": PARSE_LONG_SQL, "INSURED_PERIOD_FROM": PARSE_DATE_SQL,
+                         "INSURED_PERIOD_TO": PARSE_DATE_SQL, "CREATION_DATE": PARSE_DAY_FIRST_MINUTE_SQL}
+
+
+def _typed_select(parsers: dict[str, str], passthrough: list[str], order: list[str]) -> str:
+    cols = [parsers[c].format(c=c) + f" AS {c}" if c in parsers else c for c in order]
+    bad = " ".join(f"WHEN {c} IS NOT NULL AND ({parsers[c].format(c=c)}) IS NULL THEN '{c}'" for c in parsers)
+    return ", ".join(cols) + f", CASE {bad} END AS bad_column"
+
+
+CONFORM_CLAIM_FEED_SQL = "SELECT " + _typed_select(
+    CLAIM_FEED_PARSERS, [], ["BATCH_ID", "RECEIVED_AT", "LINE_NO", "SOURCE_SYSTEM", "CLAIM_ID", "CONTRACT_SOURCE_SYSTEM",
+                             "CONTRACT_ID", "CLAIM_TYPE", "DATE_OF_LOSS", "AMOUNT", "CREATION_DATE"]) + " FROM claim_feed"
+
+CONFORM_CONTRACT_FEED_SQL = "SELECT " + _typed_select(
+    CONTRACT_FEED_PARSERS, [], ["SOURCE_SYSTEM", "CONTRACT_ID", "CONTRACT_TYPE", "INSURED_PERIOD_FROM",
+                                "INSURED_PERIOD_TO", "CREATION_DATE"]) + " FROM contract_feed"
+
+FEED_BAD_VALUE_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS lines, count_if({c} IS NULL) AS null_values, "
+    f"count_if({c} IS NOT NULL AND ({parser.format(c=c)}) IS NULL) AS bad_values FROM {table}"
+    for table, parsers in (("contract_feed", CONTRACT_FEED_PARSERS), ("claim_feed", CLAIM_FEED_PARSERS))
+    for c, parser in parsers.items())
+
+LOAD_CONTRACTS_SQL = "SELECT SOURCE_SYSTEM, CONTRACT_ID, CONTRACT_TYPE, INSURED_PERIOD_FROM, INSURED_PERIOD_TO, CREATION_DATE FROM contracts"
+
+LOAD_CLAIMS_SQL = ("SELECT SOURCE_SYSTEM, CLAIM_ID, CONTRACT_SOURCE_SYSTEM, CONTRACT_ID, CLAIM_TYPE, DATE_OF_LOSS, AMOUNT, "
+                   "CREATION_DATE FROM claims")
+
+# Exact figures the approximate reports are held against in tests.
+EXACT_AMOUNT_RANKS_SQL = """
+SELECT SOURCE_SYSTEM, AMOUNT, row_number() OVER (PARTITION BY SOURCE_SYSTEM ORDER BY AMOUNT) AS rnk,
+       count(*) OVER (PARTITION BY SOURCE_SYSTEM) AS n
+FROM claims WHERE AMOUNT IS NOT NULL
+"""
+
+EXACT_DISTINCT_CLAIMS_SQL = """
+SELECT SOURCE_SYSTEM, count(*) AS rows, count(DISTINCT CLAIM_ID)::DOUBLE AS claim_ids,
+       count(DISTINCT (CONTRACT_SOURCE_SYSTEM, CONTRACT_ID)) FILTER (WHERE CONTRACT_SOURCE_SYSTEM IS NOT NULL AND CONTRACT_ID IS NOT NULL)::DOUBLE AS contracts
+FROM claims GROUP BY SOURCE_SYSTEM
+"""
