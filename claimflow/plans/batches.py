@@ -21,7 +21,9 @@ from claimflow.operators import batches as bt
 from claimflow.operators import dedup, quality, rejects
 from claimflow.operators import transform as tx
 from claimflow.plans import common
+from claimflow.plans.reports import CONFORM_CLAIM_FEED_SQL
 from claimflow.plans.store import RunLog, TransactionStore
+from claimflow.plans.transform import TRANSACTIONS_SQL
 from claimflow.session import new_work_dir, remove_owned
 from claimflow.sources import feeds, sinks, tables
 
@@ -245,3 +247,87 @@ def archive_old_batches(spark: SparkSession, data_dir: str, cutoff: datetime | s
     else:
         cutoff = resolve_run_ts(cutoff)
     return archive_batches(spark, store, new_work_dir(spark, "archive"), cutoff)
+
+
+# Reference SQL (DuckDB).  ``{run_ts}`` marks the processing time; the
+# transaction CTEs need the md4_hex macro.
+_PAYLOAD_SAME = " AND ".join(
+    f"i.{c} IS NOT DISTINCT FROM p.{c}" for c in
+    ("SOURCE_SYSTEM_ID", "TRANSACTION_TYPE", "TRANSACTION_DIRECTION", "CONFORMED_VALUE", "BUSINESS_DATE", "CREATION_DATE"))
+_KEY_JOIN = ("i.CONTRACT_SOURCE_SYSTEM = p.CONTRACT_SOURCE_SYSTEM AND i.CONTRACT_SOURCE_SYSTEM_ID = p.CONTRACT_SOURCE_SYSTEM_ID "
+             "AND i.NSE_ID = p.NSE_ID")
+
+INCOMING_SQL = f"""
+WITH typed AS ({CONFORM_CLAIM_FEED_SQL}),
+clean AS (SELECT SOURCE_SYSTEM, CLAIM_ID, CONTRACT_SOURCE_SYSTEM, CONTRACT_ID, CLAIM_TYPE, DATE_OF_LOSS, AMOUNT, CREATION_DATE
+          FROM typed WHERE bad_column IS NULL),
+inc AS (SELECT * FROM ({TRANSACTIONS_SQL.replace("FROM claims cl", "FROM clean cl")})
+        WHERE CONTRACT_SOURCE_SYSTEM_ID IS NOT NULL AND NSE_ID IS NOT NULL),
+variants AS (SELECT CONTRACT_SOURCE_SYSTEM, CONTRACT_SOURCE_SYSTEM_ID, NSE_ID, count(*) AS n
+             FROM (SELECT DISTINCT * FROM inc) GROUP BY ALL)
+"""
+
+NEW_TRANSACTIONS_SQL = INCOMING_SQL + f"""
+SELECT DISTINCT i.* FROM inc i JOIN variants v USING (CONTRACT_SOURCE_SYSTEM, CONTRACT_SOURCE_SYSTEM_ID, NSE_ID)
+WHERE v.n = 1 AND NOT EXISTS (SELECT 1 FROM posted_transactions p WHERE {_KEY_JOIN})
+"""
+
+FIND_CONFLICTS_SQL = INCOMING_SQL + f"""
+SELECT i.*, CASE WHEN p.NSE_ID IS NOT NULL THEN 'STORED_DIFFERS' ELSE 'BATCH_RIVALS' END AS conflict_reason
+FROM inc i JOIN variants v USING (CONTRACT_SOURCE_SYSTEM, CONTRACT_SOURCE_SYSTEM_ID, NSE_ID)
+LEFT JOIN posted_transactions p ON {_KEY_JOIN}
+WHERE (p.NSE_ID IS NOT NULL AND NOT ({_PAYLOAD_SAME})) OR (p.NSE_ID IS NULL AND v.n > 1)
+"""
+
+_CHANGED = ", ".join(
+    f"CASE WHEN i.{c} IS DISTINCT FROM p.{c} THEN '{c}' END" for c in
+    ("SOURCE_SYSTEM_ID", "TRANSACTION_TYPE", "TRANSACTION_DIRECTION", "CONFORMED_VALUE", "BUSINESS_DATE", "CREATION_DATE"))
+
+CONFLICT_REVIEW_SQL = INCOMING_SQL.replace("{run_ts}", "2025-01-01 00:00:00") + f"""
+SELECT i.CONTRACT_SOURCE_SYSTEM_ID, i.NSE_ID, p.BATCH_ID AS stored_batch_id,
+       p.TRANSACTION_TYPE AS stored_type, i.TRANSACTION_TYPE AS incoming_type,
+       p.CONFORMED_VALUE AS stored_value, i.CONFORMED_VALUE AS incoming_value,
+       p.BUSINESS_DATE AS stored_business_date, i.BUSINESS_DATE AS incoming_business_date,
+       list_filter([{_CHANGED}], lambda x: x IS NOT NULL) AS changed, count(*) AS incoming_lines
+FROM inc i JOIN posted_transactions p ON {_KEY_JOIN}
+WHERE NOT ({_PAYLOAD_SAME})
+GROUP BY i.CONTRACT_SOURCE_SYSTEM, i.CONTRACT_SOURCE_SYSTEM_ID, i.NSE_ID, i.SOURCE_SYSTEM_ID, i.TRANSACTION_TYPE,
+         i.TRANSACTION_DIRECTION, i.CONFORMED_VALUE, i.BUSINESS_DATE, i.CREATION_DATE,
+         p.BATCH_ID, p.TRANSACTION_TYPE, p.CONFORMED_VALUE, p.BUSINESS_DATE, p.SOURCE_SYSTEM_ID, p.TRANSACTION_DIRECTION,
+         p.CREATION_DATE
+"""
+
+APPEND_BATCH_SQL = NEW_TRANSACTIONS_SQL.replace("SELECT DISTINCT i.* FROM inc i", "SELECT DISTINCT i.*, (SELECT max(BATCH_ID) + 1 FROM posted_transactions) AS BATCH_ID FROM inc i") + """
+UNION ALL SELECT * FROM posted_transactions
+"""
+
+_LOG_STATE_SQL = """
+state AS (SELECT BATCH_ID, STATUS FROM (
+            SELECT *, row_number() OVER (PARTITION BY BATCH_ID ORDER BY LOGGED_AT DESC, ATTEMPT DESC,
+              CASE STATUS WHEN 'COMMITTED' THEN 2 WHEN 'FAILED' THEN 1 WHEN 'STARTED' THEN 0 ELSE -1 END DESC) AS rn
+            FROM batch_log) WHERE rn = 1),
+log AS (SELECT BATCH_ID, count(DISTINCT ATTEMPT)::INTEGER AS attempts,
+               count(DISTINCT ATTEMPT) FILTER (WHERE STATUS = 'FAILED')::INTEGER AS failed_attempts,
+               min(LOGGED_AT) FILTER (WHERE STATUS = 'STARTED') AS first_started,
+               min(LOGGED_AT) FILTER (WHERE STATUS = 'COMMITTED') AS committed_at
+        FROM batch_log GROUP BY BATCH_ID)
+"""
+
+PENDING_BATCHES_SQL = "WITH " + _LOG_STATE_SQL + """,
+lines AS (SELECT BATCH_ID, count(*) AS lines, min(RECEIVED_AT) AS first_received FROM claim_feed GROUP BY BATCH_ID)
+SELECT l.BATCH_ID, coalesce(s.STATUS, 'NEW') AS state, coalesce(g.attempts, 0)::INTEGER AS attempts, l.lines, l.first_received
+FROM lines l LEFT JOIN state s USING (BATCH_ID) LEFT JOIN log g USING (BATCH_ID)
+WHERE s.STATUS IS NULL OR s.STATUS <> 'COMMITTED'
+"""
+
+BATCH_TURNAROUND_SQL = "WITH " + _LOG_STATE_SQL + """
+SELECT g.BATCH_ID, g.attempts, g.failed_attempts, g.first_started, g.committed_at, s.STATUS AS state,
+       floor(date_diff('microsecond', g.first_started, g.committed_at) / 60000000)::BIGINT AS minutes_to_commit
+FROM log g JOIN state s USING (BATCH_ID)
+"""
+
+ARCHIVE_OLD_BATCHES_SQL = """
+WITH b AS (SELECT BATCH_ID, max(SYSTEM_TIMESTAMP) AS latest FROM posted_transactions GROUP BY BATCH_ID),
+cut AS (SELECT max(SYSTEM_TIMESTAMP) - INTERVAL 365 DAY AS cutoff FROM posted_transactions)
+SELECT p.* FROM posted_transactions p JOIN b USING (BATCH_ID), cut WHERE b.latest < cut.cutoff
+"""

@@ -99,3 +99,7 @@ def assert_same(df, con, sql, columns=None):
     got, want = spark_rows(df, columns), duck_rows(con, sql, columns)
     missing, extra = want - got, got - want
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+
+
+def with_run_ts(sql: str, run_ts: str = RUN_TS) -> str:
+    return sql.replace("{run_ts}", run_ts)
