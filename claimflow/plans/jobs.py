@@ -20,6 +20,8 @@ from claimflow.operators import dedup, quality, rejects
 from claimflow.operators import transform as tx
 from claimflow.plans import common
 from claimflow.plans.checks import NOT_NULL_COLUMNS, input_quality_report
+from claimflow.plans.reports import CONFORM_CLAIM_FEED_SQL, CONFORM_CONTRACT_FEED_SQL
+from claimflow.plans.transform import SOURCE_SYSTEM_ID_SQL, TRANSACTIONS_SQL
 from claimflow.session import new_work_dir
 from claimflow.sources import feeds, sinks, tables
 
@@ -148,3 +150,57 @@ def validated_publish(spark: SparkSession, data_dir: str, run_ts: datetime | str
     if all(r[4] for r in report):
         sinks.write_json(staged, output_dir or new_work_dir(spark, "published"))
     return spark.createDataFrame(report, VALIDATION_REPORT)
+
+
+# Reference SQL (DuckDB) of the jobs' published rows and of the publish gate.
+# ``{run_ts}`` marks the processing time; the md4_hex macro must be defined.
+_PROCESSED = ("'Europe 3' AS CONTRACT_SOURCE_SYSTEM, CONTRACT_ID AS CONTRACT_SOURCE_SYSTEM_ID, "
+              + SOURCE_SYSTEM_ID_SQL + " AS SOURCE_SYSTEM_ID, "
+              "CASE WHEN CLAIM_TYPE = '2' THEN 'Corporate' WHEN CLAIM_TYPE = '1' THEN 'Private' ELSE 'Unknown' END AS TRANSACTION_TYPE, "
+              "CASE WHEN starts_with(CLAIM_ID, 'CL') THEN 'COINSURANCE' WHEN starts_with(CLAIM_ID, 'RX') THEN 'REINSURANCE' "
+              "ELSE 'UNKNOWN' END AS TRANSACTION_DIRECTION, AMOUNT AS CONFORMED_VALUE, DATE_OF_LOSS AS BUSINESS_DATE, "
+              "date_trunc('second', CREATION_DATE) AS CREATION_DATE, TIMESTAMPTZ '{run_ts}' AS SYSTEM_TIMESTAMP, "
+              "md4_hex(regexp_replace(CLAIM_ID, '^[A-Z_]+', '')) AS NSE_ID")
+
+_RESOLVED = """
+tx AS (SELECT DISTINCT * FROM (SELECT """ + _PROCESSED + """ FROM accepted)),
+single AS (SELECT CONTRACT_SOURCE_SYSTEM, CONTRACT_SOURCE_SYSTEM_ID, NSE_ID FROM tx GROUP BY ALL HAVING count(*) = 1)
+SELECT tx.* FROM tx JOIN single USING (CONTRACT_SOURCE_SYSTEM, CONTRACT_SOURCE_SYSTEM_ID, NSE_ID)
+"""
+
+
+def _judged(claims_cte: str, contracts_cte: str, bad_value: bool) -> str:
+    bad = "WHEN c.bad_column IS NOT NULL THEN false" if bad_value else ""
+    return f"""
+ids AS (SELECT CONTRACT_ID, list(DISTINCT SOURCE_SYSTEM) FILTER (WHERE SOURCE_SYSTEM IS NOT NULL) AS systems
+        FROM {contracts_cte} WHERE CONTRACT_ID IS NOT NULL GROUP BY CONTRACT_ID),
+accepted AS (
+  SELECT c.* FROM {claims_cte} c LEFT JOIN ids ON c.CONTRACT_ID = ids.CONTRACT_ID
+  WHERE NOT (c.SOURCE_SYSTEM IS NULL OR c.CLAIM_ID IS NULL OR c.CONTRACT_SOURCE_SYSTEM IS NULL OR c.CONTRACT_ID IS NULL)
+    AND CASE {bad} WHEN ({SOURCE_SYSTEM_ID_SQL.replace('CLAIM_ID', 'c.CLAIM_ID')}) IS NULL THEN false
+             WHEN ids.CONTRACT_ID IS NULL THEN false
+             WHEN NOT list_contains(coalesce(ids.systems, []), c.CONTRACT_SOURCE_SYSTEM) THEN false ELSE true END
+    AND (SELECT count(*) FROM {contracts_cte}) =
+        (SELECT count(*) FROM (SELECT DISTINCT SOURCE_SYSTEM, CONTRACT_ID FROM {contracts_cte}))),"""
+
+
+CLAIMS_TO_TRANSACTIONS_JOB_SQL = "WITH " + _judged("claims", "contracts", False) + _RESOLVED
+
+FEED_TO_TRANSACTIONS_JOB_SQL = f"""
+WITH typed_contracts AS ({CONFORM_CONTRACT_FEED_SQL}),
+feed_contracts AS (SELECT DISTINCT SOURCE_SYSTEM, CONTRACT_ID, CONTRACT_TYPE, INSURED_PERIOD_FROM, INSURED_PERIOD_TO, CREATION_DATE
+                   FROM typed_contracts WHERE bad_column IS NULL AND SOURCE_SYSTEM IS NOT NULL AND CONTRACT_ID IS NOT NULL),
+typed_claims AS ({CONFORM_CLAIM_FEED_SQL}),""" + _judged("typed_claims", "feed_contracts", True) + _RESOLVED
+
+VALIDATED_PUBLISH_SQL = f"""
+WITH tx AS ({TRANSACTIONS_SQL.replace("{run_ts}", "2025-01-01 00:00:00")}),
+f AS (
+  SELECT 'not_null' AS check_name, 'CONTRACT_SOURCE_SYSTEM' AS column_name, count_if(CONTRACT_SOURCE_SYSTEM IS NULL) AS failing_rows FROM tx
+  UNION ALL SELECT 'not_null', 'CONTRACT_SOURCE_SYSTEM_ID', count_if(CONTRACT_SOURCE_SYSTEM_ID IS NULL) FROM tx
+  UNION ALL SELECT 'not_null', 'NSE_ID', count_if(NSE_ID IS NULL) FROM tx
+  UNION ALL SELECT 'not_null', 'TRANSACTION_TYPE', count_if(TRANSACTION_TYPE IS NULL) FROM tx
+  UNION ALL SELECT 'decimal_scale', 'CONFORMED_VALUE', count_if(CONFORMED_VALUE IS NOT NULL AND CONFORMED_VALUE <> round(CONFORMED_VALUE, 5)) FROM tx
+  UNION ALL SELECT 'unique_key', 'CONTRACT_SOURCE_SYSTEM,CONTRACT_SOURCE_SYSTEM_ID,NSE_ID',
+    (SELECT count(*) FROM tx) - (SELECT count(*) FROM (SELECT DISTINCT CONTRACT_SOURCE_SYSTEM, CONTRACT_SOURCE_SYSTEM_ID, NSE_ID FROM tx)))
+SELECT check_name, column_name, failing_rows::BIGINT AS failing_rows, 'error' AS severity, failing_rows = 0 AS passed FROM f
+"""

@@ -26,3 +26,7 @@ def write_transactions_csv(spark: SparkSession, data_dir: str, output_dir: str |
     path = output_dir or new_work_dir(spark, "transactions-csv")
     sinks.write_csv(common.store(spark, data_dir), path)
     return sinks.read_csv(spark, path, schemas.STORE_SCHEMA)
+
+
+# Reference SQL (DuckDB): every publisher reads back exactly the stored rows.
+STORED_ROWS_SQL = "SELECT * FROM posted_transactions"

@@ -2,7 +2,8 @@
 
 Each writer replaces the target folder.  Readers always apply the declared
 schema: JSON inference would turn money into floating point, and CSV would
-read every value as text.
+read every value as text.  In CSV the text backslash-N itself stands for NULL, so a
+stored value that is exactly that text reads back as NULL.
 """
 
 from __future__ import annotations
@@ -45,13 +46,16 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def _csv_options(header: bool = True) -> dict:
+    # Empty strings are written quoted ("") and NULL as \N, so the two read back apart.
     return {
         "header": str(header).lower(),
         "nullValue": CSV_NULL,
-        "emptyValue": '""',
         "timestampFormat": TIMESTAMP_TEXT,
         "dateFormat": DATE_TEXT,
         "escape": '"',
+        # Keep leading and trailing spaces of text: 'Direct ' and 'Direct' differ.
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
     }
 
 
@@ -60,4 +64,10 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**_csv_options()).option("mode", "FAILFAST").csv(path)
+    """Read CSV written by :func:`write_csv`.
+
+    ``multiLine`` keeps quoted line breaks inside a value; it makes each file
+    one split, which suits folders of part files as written by Spark.
+    """
+    return (spark.read.schema(schema).options(**_csv_options())
+            .option("multiLine", "true").option("mode", "FAILFAST").csv(path))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from claimflow import schemas
 from claimflow.operators import rejects
+from claimflow.plans.reports import CONFORM_CLAIM_FEED_SQL
+from claimflow.plans.transform import SOURCE_SYSTEM_ID_SQL
 from claimflow.session import new_work_dir
 from claimflow.sources import feeds
 
@@ -117,3 +119,28 @@ def stream_received_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts, ckpt = new_work_dir(spark, "stream-counts"), new_work_dir(spark, "stream-counts-ckpt")
     run_received_counts(spark, table_path(data_dir, "claim_feed"), counts, ckpt).awaitTermination()
     return received_counts(spark, counts)
+
+
+# Reference SQL (DuckDB) of the final results of both streams.
+STREAM_RECEIVED_COUNTS_SQL = """
+WITH f AS (SELECT BATCH_ID, RECEIVED_AT, min(RECEIVED_AT) OVER (PARTITION BY BATCH_ID) AS first FROM claim_feed)
+SELECT BATCH_ID, date_trunc('hour', RECEIVED_AT) AS hour, count(*) AS lines,
+       count_if(RECEIVED_AT > first + INTERVAL 1 HOUR) AS late_lines
+FROM f GROUP BY ALL
+"""
+
+STREAM_FEED_QUARANTINE_SQL = f"""
+WITH typed AS ({CONFORM_CLAIM_FEED_SQL}),
+ids AS (SELECT CONTRACT_ID, list(DISTINCT SOURCE_SYSTEM) FILTER (WHERE SOURCE_SYSTEM IS NOT NULL) AS systems
+        FROM contracts WHERE CONTRACT_ID IS NOT NULL GROUP BY CONTRACT_ID),
+judged AS (
+  SELECT t.*, CASE
+      WHEN t.SOURCE_SYSTEM IS NULL OR t.CLAIM_ID IS NULL OR t.CONTRACT_SOURCE_SYSTEM IS NULL OR t.CONTRACT_ID IS NULL THEN 'NULL_KEY'
+      WHEN t.bad_column IS NOT NULL THEN 'BAD_VALUE'
+      WHEN ({SOURCE_SYSTEM_ID_SQL.replace('CLAIM_ID', 't.CLAIM_ID')}) IS NULL THEN 'BAD_CLAIM_ID'
+      WHEN ids.CONTRACT_ID IS NULL THEN 'UNKNOWN_CONTRACT'
+      WHEN NOT list_contains(coalesce(ids.systems, []), t.CONTRACT_SOURCE_SYSTEM) THEN 'SOURCE_MISMATCH' END AS reason
+  FROM typed t LEFT JOIN ids ON t.CONTRACT_ID = ids.CONTRACT_ID)
+SELECT BATCH_ID, LINE_NO, RECEIVED_AT, CLAIM_ID, reason, CASE WHEN reason = 'BAD_VALUE' THEN bad_column END AS bad_column
+FROM judged WHERE reason IS NOT NULL
+"""
