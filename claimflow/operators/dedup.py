@@ -24,6 +24,8 @@ Outcomes per variant:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +43,8 @@ def drop_null_keys(transactions: DataFrame) -> DataFrame:
     return transactions.where(F.col("CONTRACT_SOURCE_SYSTEM_ID").isNotNull() & F.col("NSE_ID").isNotNull())
 
 
-def classify_transactions(incoming: DataFrame, stored: DataFrame | None = None, batch_col: str | None = None) -> DataFrame:
+def classify_transactions(incoming: DataFrame, stored: DataFrame | None = None, batch_col: str | None = None,
+                          stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Distinct incoming variants with ``lines``, ``outcome``, and the stored row they meet.
 
     With ``batch_col`` the input spans several batches that are loaded in
@@ -52,11 +55,17 @@ def classify_transactions(incoming: DataFrame, stored: DataFrame | None = None,
     Output columns: the ten transaction columns, the batch column if given,
     ``lines``, ``outcome``, ``_stored`` (payload struct of the row met, or
     NULL) and ``stored_batch_id``.
+
+    ``stage``, when given, materialises the distinct variants before they are
+    used twice (for the semi join with the store and for the result), so the
+    incoming lineage, digest included, is computed once.
     """
     batch = [batch_col] if batch_col else []
     variants = (incoming.groupBy(*KEY, *VALUE_COLUMNS, "SYSTEM_TIMESTAMP", *batch)
                 .agg(F.count(F.lit(1)).alias("lines"))
                 .withColumn("_p", payload()))
+    if stage is not None and stored is not None:
+        variants = stage(variants)
     if stored is not None:
         hits = (stored.select(*KEY, payload().alias("_s"), F.col("BATCH_ID").alias("_s_batch"))
                 .join(variants.select(*KEY), KEY, "left_semi"))
@@ -104,14 +113,14 @@ def conflict_rows(classified: DataFrame, extra: list[str] | None = None) -> Data
             .select(*schemas.TRANSACTION_COLUMNS, *(extra or []), F.col("outcome").alias("conflict_reason")))
 
 
-def new_transactions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def new_transactions(incoming: DataFrame, stored: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Incoming transactions whose key is not stored, exact repeats collapsed; rival keys excluded."""
-    return new_rows(classify_transactions(drop_null_keys(incoming), stored))
+    return new_rows(classify_transactions(drop_null_keys(incoming), stored, stage=stage))
 
 
-def find_conflicts(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def find_conflicts(incoming: DataFrame, stored: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Incoming rows whose key is stored with other values, or has rival values in the batch."""
-    return conflict_rows(classify_transactions(drop_null_keys(incoming), stored))
+    return conflict_rows(classify_transactions(drop_null_keys(incoming), stored, stage=stage))
 
 
 def resolve_keys(transactions: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from claimflow.plans import common
 from claimflow.plans.reports import CONFORM_CLAIM_FEED_SQL
 from claimflow.plans.store import RunLog, TransactionStore
 from claimflow.plans.transform import TRANSACTIONS_SQL
-from claimflow.session import new_work_dir, remove_owned
+from claimflow.session import new_work_dir, remove_owned, stage
 from claimflow.sources import feeds, sinks, tables
 
 
@@ -41,13 +41,15 @@ def feed_transactions(spark: SparkSession, data_dir: str, run_ts: datetime | str
 
 def new_transactions(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None) -> DataFrame:
     """Feed transactions whose key is not yet stored, exact repeats collapsed."""
-    return dedup.new_transactions(feed_transactions(spark, data_dir, run_ts), common.store(spark, data_dir))
+    return dedup.new_transactions(feed_transactions(spark, data_dir, run_ts), common.store(spark, data_dir),
+                                  stage=lambda df: stage(df, "incoming-variants"))
 
 
 def find_conflicts(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None,
                    quarantine_dir: str | None = None) -> DataFrame:
     """Conflicting feed transactions, written to a quarantine folder with their reason and read back."""
-    conflicts = dedup.find_conflicts(feed_transactions(spark, data_dir, run_ts), common.store(spark, data_dir))
+    conflicts = dedup.find_conflicts(feed_transactions(spark, data_dir, run_ts), common.store(spark, data_dir),
+                                     stage=lambda df: stage(df, "incoming-variants"))
     path = quarantine_dir or new_work_dir(spark, "conflicts")
     sinks.write_parquet(conflicts, path)
     return spark.read.parquet(path)
@@ -55,7 +57,8 @@ def find_conflicts(spark: SparkSession, data_dir: str, run_ts: datetime | str |
 
 def conflict_review(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None) -> DataFrame:
     """Each distinct conflicting incoming row beside the stored row it collides with, field by field."""
-    classified = dedup.classify_transactions(feed_transactions(spark, data_dir, run_ts), common.store(spark, data_dir))
+    classified = dedup.classify_transactions(feed_transactions(spark, data_dir, run_ts), common.store(spark, data_dir),
+                                             stage=lambda df: stage(df, "incoming-variants"))
     rows = classified.where(F.col("outcome") == "STORED_DIFFERS")
     compared = ["SOURCE_SYSTEM_ID", "TRANSACTION_TYPE", "TRANSACTION_DIRECTION", "CONFORMED_VALUE", "BUSINESS_DATE", "CREATION_DATE"]
     changed = F.filter(
@@ -91,7 +94,8 @@ def append_batch(spark: SparkSession, data_dir: str, batch_id: int | None = None
         top = current.agg(F.max("BATCH_ID")).first()[0]
         batch_id = 1 if top is None else int(top) + 1
     if current.where(F.col("BATCH_ID") == F.lit(batch_id)).limit(1).count() == 0:
-        added = dedup.new_transactions(feed_transactions(spark, data_dir, run_ts), current)
+        added = dedup.new_transactions(feed_transactions(spark, data_dir, run_ts), current,
+                                       stage=lambda df: stage(df, "incoming-variants"))
         store.append(bt.tag_batch(added, batch_id))
     return store.read()
 
@@ -113,18 +117,25 @@ def require_unique_contracts(contracts: DataFrame) -> None:
 
 
 def plan_pending(feed: DataFrame, contracts: DataFrame, history: DataFrame, pending_ids: DataFrame,
-                 run_ts: datetime | str | None = None) -> tuple[DataFrame, DataFrame]:
+                 run_ts: datetime | str | None = None, persist: bool = False) -> tuple[DataFrame, DataFrame]:
     """Classify the lines of the pending batches.
 
+    ``pending_ids`` holds one row per pending batch (a bounded list), so it is
+    broadcast.  With ``persist`` the judged lines are kept for the caller's
+    second use (the quarantine write) instead of being recomputed.
+
     Returns (claim lines with their reject reason, transaction variants with
     their outcome per batch).  Contract keys must be unique, so an accepted
     claim yields exactly one transaction and the contract id is the claim's.
     """
-    lines = feeds.conform_claim_feed(feed.join(pending_ids.select("BATCH_ID"), "BATCH_ID", "left_semi"))
+    lines = feeds.conform_claim_feed(feed.join(F.broadcast(pending_ids.select("BATCH_ID")), "BATCH_ID", "left_semi"))
     judged = rejects.classify_claims(lines, contracts, bad_column="bad_column")
+    if persist:
+        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
     accepted = judged.where(F.col("reason").isNull())
     txs = accepted.select(*tx.transaction_columns(run_ts=run_ts, contract_id="CONTRACT_ID"), "BATCH_ID")
-    classified = dedup.classify_transactions(txs, history, batch_col="BATCH_ID")
+    classified = dedup.classify_transactions(txs, history, batch_col="BATCH_ID",
+                                             stage=lambda df: stage(df, "pending-variants"))
     return judged, classified
 
 
@@ -146,8 +157,10 @@ def reconcile_batch_outcomes(spark: SparkSession, data_dir: str, run_ts: datetim
     """Account for every line of each pending batch as rejected, duplicate, conflict or accepted, without loading."""
     contracts = common.contracts(spark, data_dir)
     feed = common.claim_feed(spark, data_dir)
-    pending = bt.pending_batches(feed, common.batch_log(spark, data_dir))
-    history = common.store(spark, data_dir).join(pending.select("BATCH_ID"), "BATCH_ID", "left_anti")
+    # One row per pending batch: a bounded list, made a literal so it is computed once.
+    ids = [(r.BATCH_ID,) for r in bt.pending_batches(feed, common.batch_log(spark, data_dir)).select("BATCH_ID").collect()]
+    pending = spark.createDataFrame(ids, "BATCH_ID bigint")
+    history = common.store(spark, data_dir).join(F.broadcast(pending), "BATCH_ID", "left_anti")
     judged, classified = plan_pending(feed, contracts, history, pending, run_ts)
     return reconcile(judged, classified)
 
@@ -179,8 +192,8 @@ def load_claim_batches(spark: SparkSession, data_dir: str, run_ts: datetime | st
     pending_ids = spark.createDataFrame([(b,) for b, _, _ in entries], "BATCH_ID bigint")
     log.record([(b, a, "STARTED", f) for b, a, f in entries])
     try:
-        judged, classified = plan_pending(feed, contracts, store.history(exclude_batches=pending_ids), pending_ids, run_ts)
-        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+        judged, classified = plan_pending(feed, contracts, store.history(exclude_batches=pending_ids), pending_ids,
+                                          run_ts, persist=True)
         sinks.write_parquet(judged.where(F.col("reason").isNotNull()).drop("_systems"), f"{quarantine}/rejected",
                             partition_by=["BATCH_ID"])
         staging = new_work_dir(spark, "load-staging")

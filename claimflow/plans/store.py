@@ -44,7 +44,8 @@ class TransactionStore:
         """Every row ever stored, archives included, optionally without some batches' own rows."""
         rows = _union(self.spark, self.sources + [self.root] + self.archives, schemas.STORE_SCHEMA)
         if exclude_batches is not None:
-            rows = rows.join(exclude_batches.select("BATCH_ID"), "BATCH_ID", "left_anti").select(*schemas.STORE_COLUMNS)
+            # One row per excluded batch: bounded, so broadcast.
+            rows = rows.join(F.broadcast(exclude_batches.select("BATCH_ID")), "BATCH_ID", "left_anti").select(*schemas.STORE_COLUMNS)
         return rows
 
     def append(self, rows: DataFrame) -> None:

@@ -64,6 +64,19 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def stage(df, name: str):
+    """Write ``df`` as Parquet to a fresh work folder and return it read back.
+
+    Later steps read the written files instead of recomputing the lineage
+    (here: the digest UDF and the joins before it), and a lost executor
+    costs only the tasks after this point.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def is_owned(path: str) -> bool:
     path = path.rstrip("/")
     return any(path == root or path.startswith(root + "/") for root in _owned_paths)
