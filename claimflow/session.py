@@ -26,6 +26,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
+    # The digest UDF has a fixed cost per Arrow batch; larger batches amortise it.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "65536",
 }
 
 _owned_paths: set[str] = set()
