@@ -11,6 +11,7 @@ from claimflow import schemas
 from claimflow.operators import joins, quality
 from claimflow.operators import transform as tx
 from claimflow.plans import common
+from claimflow.plans.reports import CONFORM_CONTRACT_FEED_SQL
 from claimflow.plans.transform import TRANSACTIONS_SQL
 from claimflow.sources import tables
 
@@ -144,6 +145,55 @@ def input_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_quality_report(common.contracts(spark, data_dir), common.claims(spark, data_dir))
 
 
+DRIFT_ATTRIBUTES = ["CONTRACT_TYPE", "INSURED_PERIOD_FROM", "INSURED_PERIOD_TO", "CREATION_DATE"]
+
+
+def contract_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract attributes on which the readable text feed disagrees with the contract master.
+
+    One row per (contract key, attribute, master value, feed value) that differ
+    (NULL equal to NULL), with the number of feed lines carrying that value.
+    Values are shown as text: dates ``yyyy-MM-dd``, instants in UTC.
+    """
+    from claimflow.functions.temporal import utc_text
+    from claimflow.sources import feeds
+
+    typed = feeds.conform_contract_feed(common.contract_feed(spark, data_dir))
+    readable = typed.where(F.col("bad_column").isNull() & F.col("SOURCE_SYSTEM").isNotNull() & F.col("CONTRACT_ID").isNotNull())
+    feed = readable.groupBy(*schemas.CONTRACT_KEY, *DRIFT_ATTRIBUTES).agg(F.count(F.lit(1)).alias("lines"))
+    master = common.contracts(spark, data_dir).select(*schemas.CONTRACT_KEY, *[F.col(c).alias(f"m_{c}") for c in DRIFT_ATTRIBUTES])
+    paired = feed.join(master, schemas.CONTRACT_KEY)
+
+    def text(c):
+        return utc_text(F.col(c)) if c.endswith("CREATION_DATE") else F.col(c).cast("string")
+
+    rows = F.array(*[F.struct(F.lit(a).alias("attribute"), text(f"m_{a}").alias("master_value"), text(a).alias("feed_value"),
+                              (~F.col(a).eqNullSafe(F.col(f"m_{a}"))).alias("_differs")) for a in DRIFT_ATTRIBUTES])
+    exploded = paired.select(*schemas.CONTRACT_KEY, "lines", F.explode(rows).alias("_r"))
+    return (exploded.where("_r._differs")
+            .groupBy(*schemas.CONTRACT_KEY, "_r.attribute", "_r.master_value", "_r.feed_value")
+            .agg(F.sum("lines").cast("bigint").alias("lines")))
+
+
+def committed_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch known to the run log or the store: its logged state, its stored rows, and any mismatch.
+
+    ``issue`` is 'ROWS_WITHOUT_COMMIT' when rows are stored but the latest log
+    entry is not COMMITTED (or there is none), 'COMMITTED_WITHOUT_ROWS' when the
+    log says COMMITTED and nothing is stored (possible when every line was a
+    duplicate or rejected), else NULL.
+    """
+    from claimflow.operators.batches import batch_states
+
+    states = batch_states(common.batch_log(spark, data_dir)).select("BATCH_ID", "state")
+    stored = common.store(spark, data_dir).groupBy("BATCH_ID").agg(F.count(F.lit(1)).cast("bigint").alias("stored_rows"))
+    both = states.join(stored, "BATCH_ID", "full")
+    rows = F.coalesce(F.col("stored_rows"), F.lit(0).cast("bigint"))
+    committed = F.coalesce(F.col("state") == "COMMITTED", F.lit(False))
+    issue = F.when((rows > 0) & ~committed, "ROWS_WITHOUT_COMMIT").when(committed & (rows == 0), "COMMITTED_WITHOUT_ROWS")
+    return both.select("BATCH_ID", "state", rows.alias("stored_rows"), issue.alias("issue"))
+
+
 # Reference SQL (DuckDB) of the checks; the transaction CTE needs the md4_hex macro.
 
 # DuckDB type names in the notation of the reports.
@@ -289,3 +339,35 @@ SELECT table_name, check_name, value::BIGINT AS value,
        NOT (check_name IN ('id_type_wrong', 'repeated_keys') AND value > 0) AS passed
 FROM f
 """
+
+_DRIFT_TEXT = {
+    "CONTRACT_TYPE": "{c}",
+    "INSURED_PERIOD_FROM": "strftime({c}, '%Y-%m-%d')",
+    "INSURED_PERIOD_TO": "strftime({c}, '%Y-%m-%d')",
+    "CREATION_DATE": "strftime(timezone('UTC', {c}), '%Y-%m-%d %H:%M:%S')",
+}
+
+CONTRACT_FEED_DRIFT_SQL = f"""
+WITH typed AS ({CONFORM_CONTRACT_FEED_SQL}),
+feed AS (SELECT SOURCE_SYSTEM, CONTRACT_ID, CONTRACT_TYPE, INSURED_PERIOD_FROM, INSURED_PERIOD_TO, CREATION_DATE, count(*) AS lines
+         FROM typed WHERE bad_column IS NULL AND SOURCE_SYSTEM IS NOT NULL AND CONTRACT_ID IS NOT NULL GROUP BY ALL),
+paired AS (SELECT f.*, m.CONTRACT_TYPE AS m_CONTRACT_TYPE, m.INSURED_PERIOD_FROM AS m_INSURED_PERIOD_FROM,
+                  m.INSURED_PERIOD_TO AS m_INSURED_PERIOD_TO, m.CREATION_DATE AS m_CREATION_DATE
+           FROM feed f JOIN contracts m ON f.SOURCE_SYSTEM = m.SOURCE_SYSTEM AND f.CONTRACT_ID = m.CONTRACT_ID)
+SELECT SOURCE_SYSTEM, CONTRACT_ID, attribute, master_value, feed_value, sum(lines)::BIGINT AS lines FROM (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT SOURCE_SYSTEM, CONTRACT_ID, '{a}' AS attribute, {t.format(c='m_' + a)} AS master_value, "
+    f"{t.format(c=a)} AS feed_value, lines FROM paired WHERE {a} IS DISTINCT FROM m_{a}"
+    for a, t in _DRIFT_TEXT.items()) + "\n) GROUP BY ALL\n"
+
+COMMITTED_BATCH_AUDIT_SQL = """
+WITH state AS (SELECT BATCH_ID, STATUS FROM (
+        SELECT *, row_number() OVER (PARTITION BY BATCH_ID ORDER BY LOGGED_AT DESC, ATTEMPT DESC,
+          CASE STATUS WHEN 'COMMITTED' THEN 2 WHEN 'FAILED' THEN 1 WHEN 'STARTED' THEN 0 ELSE -1 END DESC) AS rn
+        FROM batch_log) WHERE rn = 1),
+stored AS (SELECT BATCH_ID, count(*) AS stored_rows FROM posted_transactions GROUP BY BATCH_ID)
+SELECT coalesce(s.BATCH_ID, t.BATCH_ID) AS BATCH_ID, s.STATUS AS state, coalesce(t.stored_rows, 0) AS stored_rows,
+       CASE WHEN coalesce(t.stored_rows, 0) > 0 AND coalesce(s.STATUS = 'COMMITTED', false) = false THEN 'ROWS_WITHOUT_COMMIT'
+            WHEN coalesce(s.STATUS = 'COMMITTED', false) AND coalesce(t.stored_rows, 0) = 0 THEN 'COMMITTED_WITHOUT_ROWS' END AS issue
+FROM state s FULL JOIN stored t ON s.BATCH_ID = t.BATCH_ID
+"""

@@ -71,3 +71,12 @@ def test_gate_stops_on_repeated_contract_keys(spark, odd):
     report = q.input_quality_gate(spark, odd)
     with pytest.raises(q.InputCheckError):
         q.require_passed(report)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("query,sql", [(q.contract_feed_drift, q.CONTRACT_FEED_DRIFT_SQL),
+                                       (q.committed_batch_audit, q.COMMITTED_BATCH_AUDIT_SQL)],
+                         ids=["contract_feed_drift", "committed_batch_audit"])
+def test_audits_match_reference_sql(spark, request, folder, query, sql):
+    path = request.getfixturevalue(folder)
+    assert_same(query(spark, path), duck_for(path), sql)
