@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from claimflow import schemas
 
@@ -152,3 +152,51 @@ def check_temporal(df: DataFrame, expected: dict[str, str] | None = None) -> Dat
                  ["column_type", "type_ok", "distinct_values", "null_rows", "min_value", "max_value"])
     return out.select("column_name", "column_type", "type_ok", F.col("distinct_values").cast("bigint"),
                       F.col("null_rows").cast("bigint"), "min_value", "max_value", F.col("type_ok").alias("passed"))
+
+
+GATE_REPORT = StructType([
+    StructField("check_name", StringType(), True),
+    StructField("column_name", StringType(), True),
+    StructField("failing_rows", LongType(), True),
+    StructField("severity", StringType(), True),
+    StructField("passed", BooleanType(), True),
+])
+
+
+def not_null_rows(columns: list[str], severity: str = "error"):
+    """A gate check: rows holding NULL, per column."""
+    def check(df: DataFrame) -> list[Column]:
+        return [F.struct(F.lit("not_null").alias("check_name"), F.lit(c).alias("column_name"),
+                         F.count_if(F.col(c).isNull()).cast("bigint").alias("failing_rows"),
+                         F.lit(severity).alias("severity")) for c in columns]
+    return check
+
+
+def decimal_scale_rows(column: str, scale: int = 5, severity: str = "error"):
+    """A gate check: non-NULL values with more than ``scale`` decimal places."""
+    def check(df: DataFrame) -> list[Column]:
+        c = F.col(column)
+        return [F.struct(F.lit("decimal_scale").alias("check_name"), F.lit(column).alias("column_name"),
+                         F.count_if(c.isNotNull() & (c != F.round(c, scale))).cast("bigint").alias("failing_rows"),
+                         F.lit(severity).alias("severity"))]
+    return check
+
+
+def validated_write(df: DataFrame, checks, write, keys: list[str] | None = None, severity: str = "error") -> DataFrame:
+    """Write ``df`` with ``write`` only if every error-level check passes; return the check report.
+
+    ``checks`` are column-builder checks (:func:`not_null_rows`,
+    :func:`decimal_scale_rows`) evaluated together in one aggregation; with
+    ``keys`` a uniqueness check (rows minus distinct key tuples, NULL as a
+    value) is added.  ``df`` should already be materialised, so the rows
+    checked are the rows written.
+    """
+    figures = [f for check in checks for f in check(df)]
+    rows = [tuple(r) for r in df.agg(F.array(*figures).alias("_r")).first()["_r"]] if figures else []
+    if keys:
+        repeated = repeated_key_rows(df, keys).first()["value"]
+        rows.append(("unique_key", ",".join(keys), int(repeated), severity))
+    report = [(name, col, int(n), sev, int(n) == 0) for name, col, n, sev in rows]
+    if all(passed for *_, sev, passed in report if sev == severity):
+        write(df)
+    return df.sparkSession.createDataFrame(report, GATE_REPORT)

@@ -196,9 +196,7 @@ def load_claim_batches(spark: SparkSession, data_dir: str, run_ts: datetime | st
                                           run_ts, persist=True)
         sinks.write_parquet(judged.where(F.col("reason").isNotNull()).drop("_systems"), f"{quarantine}/rejected",
                             partition_by=["BATCH_ID"])
-        staging = new_work_dir(spark, "load-staging")
-        sinks.write_parquet(classified, staging)
-        staged = spark.read.parquet(staging)
+        staged = stage(classified, "load-classified")
         store.append(dedup.new_rows(staged, extra=["BATCH_ID"]))
         conflicts = staged.where(F.col("outcome").isin("STORED_DIFFERS", "BATCH_RIVALS"))
         sinks.write_parquet(conflicts.withColumnRenamed("outcome", "conflict_reason"), f"{quarantine}/conflicts",

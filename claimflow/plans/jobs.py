@@ -22,7 +22,7 @@ from claimflow.plans import common
 from claimflow.plans.checks import NOT_NULL_COLUMNS, input_quality_report
 from claimflow.plans.reports import CONFORM_CLAIM_FEED_SQL, CONFORM_CONTRACT_FEED_SQL
 from claimflow.plans.transform import SOURCE_SYSTEM_ID_SQL, TRANSACTIONS_SQL
-from claimflow.session import new_work_dir
+from claimflow.session import new_work_dir, stage
 from claimflow.sources import feeds, sinks, tables
 
 
@@ -53,11 +53,9 @@ def publish_accepted(spark: SparkSession, judged: DataFrame, run_ts: datetime |
         sinks.write_parquet(judged.where(F.col("reason").isNotNull()).drop("_systems"), f"{quarantine_dir}/rejected")
         accepted = judged.where(F.col("reason").isNull())
         txs = accepted.select(*tx.transaction_columns(run_ts=run_ts, contract_id="CONTRACT_ID"))
-        staging = f"{quarantine_dir}/_staging"
-        sinks.write_parquet(dedup.classify_transactions(txs), staging)
+        staged = stage(dedup.classify_transactions(txs), "classified")
     finally:
         judged.unpersist()
-    staged = spark.read.parquet(staging)
     sinks.write_parquet(dedup.conflict_rows(staged), f"{quarantine_dir}/conflicts")
     published = dedup.new_rows(staged)
     nulls = quality.check_not_null(published, NOT_NULL_COLUMNS).where(~F.col("passed")).collect()
@@ -125,9 +123,6 @@ def feed_to_transactions_job(spark: SparkSession, data_dir: str, run_ts: datetim
                         run_ts, output_dir).transactions
 
 
-VALIDATION_REPORT = "check_name string, column_name string, failing_rows bigint, severity string, passed boolean"
-
-
 def validated_publish(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None,
                       output_dir: str | None = None) -> DataFrame:
     """Publish the plain transform's output only if every error-level output check passes; returns the checks.
@@ -136,20 +131,13 @@ def validated_publish(spark: SparkSession, data_dir: str, run_ts: datetime | str
     are checked are exactly the rows that are published.
     """
     candidates = tx.build_transactions(common.claims(spark, data_dir), common.contracts(spark, data_dir), run_ts=run_ts)
-    staging = new_work_dir(spark, "candidates")
-    sinks.write_parquet(candidates, staging)
-    staged = spark.read.parquet(staging)
-    v = F.col("CONFORMED_VALUE")
-    figures = staged.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in NOT_NULL_COLUMNS],
-                         F.count_if(v.isNotNull() & (v != F.round(v, 5))).alias("_scale")).first()
-    repeated = quality.repeated_key_rows(staged, schemas.TRANSACTION_KEY).first()["value"]
-    rows = [("not_null", c, int(figures[c]), "error") for c in NOT_NULL_COLUMNS]
-    rows.append(("decimal_scale", "CONFORMED_VALUE", int(figures["_scale"]), "error"))
-    rows.append(("unique_key", ",".join(schemas.TRANSACTION_KEY), int(repeated), "error"))
-    report = [(name, col, n, sev, n == 0) for name, col, n, sev in rows]
-    if all(r[4] for r in report):
-        sinks.write_json(staged, output_dir or new_work_dir(spark, "published"))
-    return spark.createDataFrame(report, VALIDATION_REPORT)
+    staged = stage(candidates, "candidates")
+    target = output_dir or new_work_dir(spark, "published")
+    return quality.validated_write(
+        staged,
+        [quality.not_null_rows(NOT_NULL_COLUMNS), quality.decimal_scale_rows("CONFORMED_VALUE", 5)],
+        lambda df: sinks.write_json(df, target),
+        keys=schemas.TRANSACTION_KEY)
 
 
 # Reference SQL (DuckDB) of the jobs' published rows and of the publish gate.

@@ -9,7 +9,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimflow.functions import claim_ids
 from claimflow.operators import transform as tx

@@ -34,9 +34,10 @@ def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+    """Write Parquet; a partitioned overwrite replaces only the partitions present in ``df``."""
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
 
 
