@@ -51,7 +51,8 @@ def parse_year_first_second(text: Column) -> Column:
     """``yyyy-M-d H:m:s`` read as UTC."""
     year, month, day, hour, minute, second = _fields(text, YEAR_FIRST_SECOND, 6)
     ts = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
-    return F.when(text.rlike(YEAR_FIRST_SECOND), ts)
+    # make_timestamp reads second 60 as the next minute; a real time has seconds 0-59.
+    return F.when(text.rlike(YEAR_FIRST_SECOND) & (second < 60), ts)
 
 
 def parse_amount(text: Column, sql_type: str = "decimal(16,5)") -> Column:

@@ -42,10 +42,15 @@ def reason_column(rules: MappingRules = DEFAULT_RULES, bad_column: str | None =
             .when(~F.array_contains(F.col("_systems"), F.col("CONTRACT_SOURCE_SYSTEM")), F.lit("SOURCE_MISMATCH")))
 
 
-def classify_claims(claims: DataFrame, contracts: DataFrame, rules: MappingRules = DEFAULT_RULES,
-                    bad_column: str | None = None) -> DataFrame:
-    """The claims with a ``reason`` column (NULL for accepted claims) and the ``_systems`` of their id."""
-    joined = claims.join(contract_systems(contracts), "CONTRACT_ID", "left")
+def classify_claims(claims: DataFrame, contracts: DataFrame | None, rules: MappingRules = DEFAULT_RULES,
+                    bad_column: str | None = None, systems: DataFrame | None = None) -> DataFrame:
+    """The claims with a ``reason`` column (NULL for accepted claims) and the ``_systems`` of their id.
+
+    ``systems`` may pass a prepared :func:`contract_systems` table (for example
+    one written once and reused by every micro-batch of a stream).
+    """
+    systems = contract_systems(contracts) if systems is None else systems
+    joined = claims.join(systems, "CONTRACT_ID", "left")
     cols = [c for c in claims.columns]
     return joined.select(*cols, "_systems", reason_column(rules, bad_column).alias("reason"))
 

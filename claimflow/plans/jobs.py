@@ -103,12 +103,11 @@ def run_feed_job(spark: SparkSession, contract_feed: DataFrame, claim_feed: Data
     quarantine_dir = quarantine_dir or new_work_dir(spark, "quarantine")
     typed_contracts = feeds.conform_contract_feed(contract_feed)
     bad = F.col("bad_column").isNotNull() | F.col("SOURCE_SYSTEM").isNull() | F.col("CONTRACT_ID").isNull()
-    sinks.write_parquet(typed_contracts.where(bad), f"{quarantine_dir}/contract_lines")
     contracts = typed_contracts.where(~bad).drop("bad_column").distinct()
     conflicting = quality.repeated_key_rows(contracts, schemas.CONTRACT_KEY).first()["value"]
     if conflicting:
-        return JobResult(_empty(spark), None, True, f"contracts: {conflicting} keys with differing rows",
-                         quarantine_dir=quarantine_dir)
+        return JobResult(_empty(spark), None, True, f"contracts: {conflicting} keys with differing rows")
+    sinks.write_parquet(typed_contracts.where(bad), f"{quarantine_dir}/contract_lines")
     claim_cols = [f.name for f in schemas.CLAIM_SCHEMA.fields]
     typed_claims = feeds.conform_claim_feed(claim_feed).select(*claim_cols, "bad_column")
     judged = rejects.classify_claims(typed_claims, contracts, bad_column="bad_column")

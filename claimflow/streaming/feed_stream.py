@@ -15,7 +15,7 @@ from claimflow import schemas
 from claimflow.operators import rejects
 from claimflow.plans.reports import CONFORM_CLAIM_FEED_SQL
 from claimflow.plans.transform import SOURCE_SYSTEM_ID_SQL
-from claimflow.session import new_work_dir
+from claimflow.session import new_work_dir, stage
 from claimflow.sources import feeds
 
 HOUR_SECONDS = 3600
@@ -43,13 +43,13 @@ def _is_file(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path) and fs.getFileStatus(path).isFile())
 
 
-def quarantine_stream(lines: DataFrame, contracts: DataFrame) -> DataFrame:
+def quarantine_stream(lines: DataFrame, contracts: DataFrame | None = None, systems: DataFrame | None = None) -> DataFrame:
     """Rejected lines of a stream with reason and, for unreadable text, the first failing column.
 
     The contracts are a static side: each micro-batch joins its lines with one
-    row per contract id.
+    row per contract id (``systems``, see :func:`rejects.contract_systems`).
     """
-    judged = rejects.classify_claims(feeds.conform_claim_feed(lines), contracts, bad_column="bad_column")
+    judged = rejects.classify_claims(feeds.conform_claim_feed(lines), contracts, bad_column="bad_column", systems=systems)
     return judged.where(F.col("reason").isNotNull()).select(
         "BATCH_ID", "LINE_NO", "RECEIVED_AT", "CLAIM_ID", "reason",
         F.when(F.col("reason") == "BAD_VALUE", F.col("bad_column")).alias("bad_column"))
@@ -57,8 +57,14 @@ def quarantine_stream(lines: DataFrame, contracts: DataFrame) -> DataFrame:
 
 def run_quarantine(spark: SparkSession, location: str, contracts: DataFrame, output_dir: str,
                    checkpoint_dir: str, available_now: bool = True):
-    """Start the quarantine stream into a Parquet folder; returns the streaming query."""
-    writer = (quarantine_stream(read_feed_stream(spark, location), contracts).writeStream
+    """Start the quarantine stream into a Parquet folder; returns the streaming query.
+
+    The per-contract-id table is computed and written once before the stream
+    starts, so micro-batches read that small table instead of re-aggregating
+    the contract master each time.
+    """
+    systems = stage(rejects.contract_systems(contracts), "contract-systems")
+    writer = (quarantine_stream(read_feed_stream(spark, location), systems=systems).writeStream
               .format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -62,3 +62,23 @@ def test_distinct_estimates_within_five_percent(spark, request, folder):
         assert row.rows == rows
         assert abs(row.claim_ids - ids) <= 0.05 * ids
         assert abs(row.contracts - contracts) <= 0.05 * contracts
+
+
+def test_feed_parsers_reject_unreal_values(spark):
+    from claimflow.functions import parsing
+    from pyspark.sql import functions as F
+
+    # Made-up feed texts, each invalid in one way.
+    texts = ["2021-01-01 10:59:60", "2021-02-29 00:00:00", "2021-1-1 24:00:00", "2021-01-01T10:00:00", "2021-01-01  10:00:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert all(r[0] is None for r in df.select(parsing.parse_year_first_second(F.col("t"))).collect())
+    ok = spark.createDataFrame([("2020-2-29 1:2:3",)], "t string").select(parsing.parse_year_first_second(F.col("t"))).first()[0]
+    assert ok is not None
+    dates = ["31.02.2015", "30.02.2020", "14/02/2021", "2021-03-04", "00.00.0000", "1.13.2020", "1.1.20201"]
+    df = spark.createDataFrame([(t,) for t in dates], "t string")
+    assert all(r[0] is None for r in df.select(parsing.parse_day_first_date(F.col("t"))).collect())
+    amounts = ["100000000000", "1.234,50", "12,50", "n/a", "1e5", "--1", ""]
+    df = spark.createDataFrame([(t,) for t in amounts], "t string")
+    assert all(r[0] is None for r in df.select(parsing.parse_amount(F.col("t"))).collect())
+    good = spark.createDataFrame([(" 12.345675 ",), ("-0.000005",), ("+7",)], "t string")
+    assert [str(r[0]) for r in good.select(parsing.parse_amount(F.col("t"))).collect()] == ["12.34568", "-0.00001", "7.00000"]
