@@ -8,6 +8,7 @@ written; the job then returns no rows and its report says why.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -26,6 +27,9 @@ from claimflow.session import new_work_dir, stage
 from claimflow.sources import feeds, sinks, tables
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass
 class JobResult:
     transactions: DataFrame
@@ -80,9 +84,13 @@ def run_claims_job(spark: SparkSession, claims_source, contracts_source, run_ts:
     except tables.SchemaMismatch as err:
         return JobResult(_empty(spark), None, True, f"schema: {err}")
     report = input_quality_report(contracts, claims)
-    errors = report.where((F.col("severity") == "error") & ~F.col("passed")).collect()
+    # Only the error and warning rows are needed to decide; the optimizer prunes the other checks.
+    flagged = report.where(F.col("severity").isin("error", "warning") & ~F.col("passed")).collect()
+    errors = [r for r in flagged if r.severity == "error"]
     if errors:
         return JobResult(_empty(spark), report, True, "; ".join(f"{r.table_name}.{r.check_name}" for r in errors))
+    for r in flagged:
+        log.warning("input check %s.%s: %s", r.table_name, r.check_name, r.value)
     judged = rejects.classify_claims(claims, contracts)
     published = publish_accepted(spark, judged, run_ts, output_dir, quarantine_dir)
     return JobResult(published, report, False, None, output_dir, quarantine_dir)
