@@ -206,7 +206,8 @@ def load_claim_batches(spark: SparkSession, data_dir: str, run_ts: datetime | st
         log.record([(b, a, "FAILED", f) for b, a, f in entries])
         raise
     log.record([(b, a, "COMMITTED", f) for b, a, f in entries])
-    return spark.read.parquet(store.root).join(pending_ids, "BATCH_ID", "left_semi").select(*schemas.STORE_COLUMNS)
+    appended = TransactionStore(spark, root=store.root).read()
+    return appended.join(F.broadcast(pending_ids), "BATCH_ID", "left_semi").select(*schemas.STORE_COLUMNS)
 
 
 def archive_batches(spark: SparkSession, store: TransactionStore, archive_root: str, cutoff: datetime) -> DataFrame:

@@ -20,7 +20,9 @@ from claimflow.session import path_exists
 
 
 def _union(spark: SparkSession, paths: list[str], schema) -> DataFrame:
-    frames = [spark.read.parquet(p).select(*[f.name for f in schema.fields]) for p in paths if path_exists(spark, p)]
+    # The declared schema also reads a folder that holds no data file yet.
+    frames = [spark.read.schema(schema).parquet(p).select(*[f.name for f in schema.fields])
+              for p in paths if path_exists(spark, p)]
     if not frames:
         return spark.createDataFrame([], schema)
     out = frames[0]

@@ -165,3 +165,16 @@ def test_archive_refuses_foreign_paths(spark, sf0001):
     store = TransactionStore(spark, root=new_work_dir(spark, "t-src"), sources=[f"{sf0001}/posted_transactions.parquet"])
     with pytest.raises(ValueError):
         q.archive_batches(spark, store, new_work_dir(spark, "t-arch"), datetime(2100, 1, 1))
+
+
+def test_load_with_nothing_to_append(spark, sf0001):
+    folder = new_work_dir(spark, "t-all-rejected")
+    for name in ("contracts", "posted_transactions", "batch_log"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    # Every landed line names a contract system that holds no contract.
+    feed = spark.read.parquet(f"{sf0001}/claim_feed.parquet").withColumn("CONTRACT_SOURCE_SYSTEM", F.lit("NOWHERE"))
+    feed.write.parquet(f"{folder}/claim_feed.parquet")
+    loaded = q.load_claim_batches(spark, folder, run_ts=RUN_TS)
+    assert loaded.count() == 0
+    rec = q.reconcile_batch_outcomes(spark, folder, run_ts=RUN_TS).collect()
+    assert rec and all(r.rejected == r.lines and r.accepted == 0 for r in rec)
