@@ -21,7 +21,13 @@ REASONS = ("NULL_KEY", "BAD_VALUE", "BAD_CLAIM_ID", "UNKNOWN_CONTRACT", "SOURCE_
 
 
 def contract_systems(contracts: DataFrame) -> DataFrame:
-    """One row per known CONTRACT_ID with the distinct systems that hold it."""
+    """One row per known CONTRACT_ID with the distinct systems that hold it.
+
+    Joined as it is, the aggregation sits between the shuffle and the join,
+    which keeps adaptive execution from splitting a skewed claims partition;
+    jobs over large inputs therefore write this table once (see
+    :func:`claimflow.session.stage`) and join the written copy.
+    """
     return (contracts.where(F.col("CONTRACT_ID").isNotNull())
             .groupBy("CONTRACT_ID")
             .agg(F.collect_set("SOURCE_SYSTEM").alias("_systems")))

@@ -129,7 +129,7 @@ def plan_pending(feed: DataFrame, contracts: DataFrame, history: DataFrame, pend
     claim yields exactly one transaction and the contract id is the claim's.
     """
     lines = feeds.conform_claim_feed(feed.join(F.broadcast(pending_ids.select("BATCH_ID")), "BATCH_ID", "left_semi"))
-    judged = rejects.classify_claims(lines, contracts, bad_column="bad_column")
+    judged = rejects.classify_claims(lines, None, bad_column="bad_column", systems=common.contract_systems(contracts))
     if persist:
         judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
     accepted = judged.where(F.col("reason").isNull())
@@ -228,8 +228,7 @@ def archive_batches(spark: SparkSession, store: TransactionStore, archive_root:
     # One row per batch: a bounded list, safe to broadcast.
     ids = spark.createDataFrame([(r.BATCH_ID, r.rows) for r in old], "BATCH_ID bigint, rows bigint")
     moving = rows.join(F.broadcast(ids.select("BATCH_ID")), "BATCH_ID", "left_semi").select(*schemas.STORE_COLUMNS)
-    (moving.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("BATCH_ID").parquet(archive_root))
+    sinks.write_parquet(moving, archive_root, partition_by=["BATCH_ID"])
     archived = spark.read.parquet(archive_root).join(F.broadcast(ids.select("BATCH_ID")), "BATCH_ID", "left_semi")
     written = {r.BATCH_ID: r["count"] for r in archived.groupBy("BATCH_ID").count().collect()}
     for r in old:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimflow import schemas
@@ -84,22 +84,22 @@ def temporal_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stored batch: rows, NULL keys, keys shared with any other row, distinct processing times."""
+    """Per stored batch: rows, NULL keys, keys shared with any other row, distinct processing times.
+
+    Rows are first counted per (key, batch), so a key repeated by many rows is
+    one row downstream; whether a key is shared is a window over those counts.
+    """
     stored = common.store(spark, data_dir)
     key = schemas.TRANSACTION_KEY
-    shared = (stored.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-              .select(*[F.col(k).alias(f"_k_{k}") for k in key], F.lit(True).alias("_shared")))
-    cond = None
-    for k in key:
-        c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-        cond = c if cond is None else cond & c
-    flagged = stored.join(shared, cond, "left")
+    per_key_batch = stored.groupBy(*key, "BATCH_ID").agg(F.count(F.lit(1)).alias("_n"))
+    with_total = per_key_batch.withColumn("_key_rows", F.sum("_n").over(Window.partitionBy(*key)))
     null_key = F.col(key[0]).isNull() | F.col(key[1]).isNull() | F.col(key[2]).isNull()
-    out = flagged.groupBy("BATCH_ID").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count_if(null_key).cast("bigint").alias("null_key_rows"),
-        F.count_if(F.col("_shared").isNotNull()).cast("bigint").alias("shared_key_rows"),
-        F.count_distinct("SYSTEM_TIMESTAMP").cast("bigint").alias("system_times"))
+    keys = with_total.groupBy("BATCH_ID").agg(
+        F.sum("_n").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(null_key, F.col("_n"))), F.lit(0)).cast("bigint").alias("null_key_rows"),
+        F.coalesce(F.sum(F.when(F.col("_key_rows") > 1, F.col("_n"))), F.lit(0)).cast("bigint").alias("shared_key_rows"))
+    times = stored.groupBy("BATCH_ID").agg(F.count_distinct("SYSTEM_TIMESTAMP").cast("bigint").alias("system_times"))
+    out = keys.join(times, "BATCH_ID")
     return out.withColumn("passed", (F.col("null_key_rows") == 0) & (F.col("shared_key_rows") == 0) & (F.col("system_times") == 1))
 
 

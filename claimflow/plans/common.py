@@ -29,3 +29,15 @@ def store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.load_batch_log(spark, tables.table_path(data_dir, "batch_log"))
+
+
+def contract_systems(contracts_df: DataFrame) -> DataFrame:
+    """The per-contract-id systems table, written once to the work folder and read back.
+
+    Read back as a plain scan, it lets the planner broadcast it when small and
+    otherwise lets adaptive execution split claims partitions of a hot contract.
+    """
+    from claimflow.operators.rejects import contract_systems as systems_of
+    from claimflow.session import stage
+
+    return stage(systems_of(contracts_df), "contract-systems")

@@ -91,7 +91,7 @@ def run_claims_job(spark: SparkSession, claims_source, contracts_source, run_ts:
         return JobResult(_empty(spark), report, True, "; ".join(f"{r.table_name}.{r.check_name}" for r in errors))
     for r in flagged:
         log.warning("input check %s.%s: %s", r.table_name, r.check_name, r.value)
-    judged = rejects.classify_claims(claims, contracts)
+    judged = rejects.classify_claims(claims, None, systems=common.contract_systems(contracts))
     published = publish_accepted(spark, judged, run_ts, output_dir, quarantine_dir)
     return JobResult(published, report, False, None, output_dir, quarantine_dir)
 
@@ -118,7 +118,7 @@ def run_feed_job(spark: SparkSession, contract_feed: DataFrame, claim_feed: Data
     sinks.write_parquet(typed_contracts.where(bad), f"{quarantine_dir}/contract_lines")
     claim_cols = [f.name for f in schemas.CLAIM_SCHEMA.fields]
     typed_claims = feeds.conform_claim_feed(claim_feed).select(*claim_cols, "bad_column")
-    judged = rejects.classify_claims(typed_claims, contracts, bad_column="bad_column")
+    judged = rejects.classify_claims(typed_claims, None, bad_column="bad_column", systems=common.contract_systems(contracts))
     published = publish_accepted(spark, judged, run_ts, output_dir, quarantine_dir)
     return JobResult(published, None, False, None, output_dir, quarantine_dir)
 

@@ -23,19 +23,24 @@ def _transactions(spark: SparkSession, data_dir: str, run_ts: datetime | str | N
     return tx.build_transactions(common.claims(spark, data_dir), common.contracts(spark, data_dir), run_ts=run_ts)
 
 
+def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
+    contracts = common.contracts(spark, data_dir)
+    return rejects.classify_claims(common.claims(spark, data_dir), None, systems=common.contract_systems(contracts))
+
+
 def reject_claims(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Rejected claims with their reason, written to a quarantine folder and read back."""
     from claimflow.session import new_work_dir
     from claimflow.sources import sinks
 
-    rejected = rejects.reject_claims(common.claims(spark, data_dir), common.contracts(spark, data_dir))
+    rejected = _judged(spark, data_dir).where(F.col("reason").isNotNull()).drop("_systems")
     path = quarantine_dir or new_work_dir(spark, "rejected-claims")
     sinks.write_parquet(rejected, path)
     return spark.read.parquet(path)
 
 
 def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    rejected = rejects.reject_claims(common.claims(spark, data_dir), common.contracts(spark, data_dir))
+    rejected = _judged(spark, data_dir).where(F.col("reason").isNotNull())
     return rejected.groupBy("reason", "SOURCE_SYSTEM").agg(
         F.count(F.lit(1)).cast("bigint").alias("claim_rows"),
         F.sum("AMOUNT").cast(TOTAL).alias("total_amount"),
@@ -44,7 +49,7 @@ def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mismatch_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claimed contract system versus the systems that really hold the contract id."""
-    judged = rejects.classify_claims(common.claims(spark, data_dir), common.contracts(spark, data_dir))
+    judged = _judged(spark, data_dir)
     mismatched = judged.where(F.col("reason") == "SOURCE_MISMATCH")
     pairs = mismatched.select(F.col("CONTRACT_SOURCE_SYSTEM").alias("claimed_system"),
                               F.explode("_systems").alias("contract_system"))

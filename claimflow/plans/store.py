@@ -51,8 +51,13 @@ class TransactionStore:
         return rows
 
     def append(self, rows: DataFrame) -> None:
-        """Write rows as their batches' partitions of this store, replacing only those partitions."""
-        (rows.select(*schemas.STORE_COLUMNS).write
+        """Write rows as their batches' partitions of this store, replacing only those partitions.
+
+        The rebalance hint clusters rows by batch before the write, so each
+        batch gets few files, while adaptive execution still splits a large
+        batch over several tasks.
+        """
+        (rows.select(*schemas.STORE_COLUMNS).hint("rebalance", "BATCH_ID").write
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("BATCH_ID").parquet(self.root))
 

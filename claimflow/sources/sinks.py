@@ -35,6 +35,9 @@ def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Write Parquet; a partitioned overwrite replaces only the partitions present in ``df``."""
+    if partition_by:
+        # Cluster rows by partition value (few files per partition); adaptive execution splits large ones.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)

@@ -9,6 +9,7 @@ from decimal import Decimal
 from claimflow import schemas
 from claimflow.operators import rejects
 from claimflow.operators import transform as tx
+from claimflow.session import stage
 
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -59,7 +60,14 @@ def test_hot_contract_join_is_split_and_whole(spark):
     assert "SortMergeJoin" in plan and "skew=true" in plan
 
 
-def test_hot_contract_rejects_are_whole(spark):
+def test_hot_contract_rejects_are_split_and_whole(spark):
     contracts, claims = _book(spark)
-    judged = _with_conf(spark, SKEW_CONF, lambda: rejects.classify_claims(claims, contracts).collect())
+
+    def run():
+        df = rejects.classify_claims(claims, None, systems=stage(rejects.contract_systems(contracts), "t-systems"))
+        rows = df.collect()
+        return rows, df._jdf.queryExecution().executedPlan().toString()
+
+    judged, plan = _with_conf(spark, SKEW_CONF, run)
     assert len(judged) == 3000 and all(r.reason is None for r in judged)
+    assert "SortMergeJoin" in plan and "skew=true" in plan
