@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimflow.sources import tables
 
@@ -31,13 +32,34 @@ def batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.load_batch_log(spark, tables.table_path(data_dir, "batch_log"))
 
 
-def contract_systems(contracts_df: DataFrame) -> DataFrame:
-    """The per-contract-id systems table, written once to the work folder and read back.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (for file scans: bytes read, scaled to the columns kept)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast join threshold in bytes (0 when broadcasting is off)."""
+    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip()
+    if text.lstrip("-").isdigit():
+        return max(int(text), 0)
+    return int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(text))
 
-    Read back as a plain scan, it lets the planner broadcast it when small and
-    otherwise lets adaptive execution split claims partitions of a hot contract.
+
+def contract_systems(contracts_df: DataFrame) -> DataFrame:
+    """The per-contract-id systems table, as the claims will be joined with it.
+
+    When the contract ids and systems are within the broadcast threshold (the
+    aggregate is never larger than its input), the table stays lazy and is
+    broadcast.  Otherwise it is written once to the work folder and read
+    back: as a plain scan it lets adaptive execution split the claims
+    partition of a hot contract, which an aggregate directly under the join
+    would prevent.
     """
     from claimflow.operators.rejects import contract_systems as systems_of
     from claimflow.session import stage
 
-    return stage(systems_of(contracts_df), "contract-systems")
+    spark = contracts_df.sparkSession
+    keys = contracts_df.select("CONTRACT_ID", "SOURCE_SYSTEM")
+    if 0 < estimated_bytes(keys) <= broadcast_limit(spark):
+        return F.broadcast(systems_of(keys))
+    return stage(systems_of(keys), "contract-systems")
