@@ -44,7 +44,8 @@ def drop_null_keys(transactions: DataFrame) -> DataFrame:
 
 
 def classify_transactions(incoming: DataFrame, stored: DataFrame | None = None, batch_col: str | None = None,
-                          stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                          stage: Callable[[DataFrame], DataFrame] | None = None,
+                          broadcast_store: bool = False) -> DataFrame:
     """Distinct incoming variants with ``lines``, ``outcome``, and the stored row they meet.
 
     With ``batch_col`` the input spans several batches that are loaded in
@@ -58,15 +59,21 @@ def classify_transactions(incoming: DataFrame, stored: DataFrame | None = None,
 
     ``stage``, when given, materialises the distinct variants before they are
     used twice (for the semi join with the store and for the result), so the
-    incoming lineage, digest included, is computed once.
+    incoming lineage, digest included, is computed once.  ``broadcast_store``
+    says the caller has checked that the store fits the broadcast threshold;
+    it is then joined whole, without the semi join.
     """
     batch = [batch_col] if batch_col else []
     variants = (incoming.groupBy(*KEY, *VALUE_COLUMNS, "SYSTEM_TIMESTAMP", *batch)
                 .agg(F.count(F.lit(1)).alias("lines"))
                 .withColumn("_p", payload()))
-    if stage is not None and stored is not None:
-        variants = stage(variants)
-    if stored is not None:
+    if stored is not None and broadcast_store:
+        # The whole store is within the broadcast size: join it as it is.
+        rows = stored.select(*KEY, payload().alias("_s"), F.col("BATCH_ID").alias("_s_batch"))
+        variants = variants.join(F.broadcast(rows), KEY, "left")
+    elif stored is not None:
+        if stage is not None:
+            variants = stage(variants)
         hits = (stored.select(*KEY, payload().alias("_s"), F.col("BATCH_ID").alias("_s_batch"))
                 .join(variants.select(*KEY), KEY, "left_semi"))
         variants = variants.join(hits, KEY, "left")
@@ -113,14 +120,16 @@ def conflict_rows(classified: DataFrame, extra: list[str] | None = None) -> Data
             .select(*schemas.TRANSACTION_COLUMNS, *(extra or []), F.col("outcome").alias("conflict_reason")))
 
 
-def new_transactions(incoming: DataFrame, stored: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def new_transactions(incoming: DataFrame, stored: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None,
+                     broadcast_store: bool = False) -> DataFrame:
     """Incoming transactions whose key is not stored, exact repeats collapsed; rival keys excluded."""
-    return new_rows(classify_transactions(drop_null_keys(incoming), stored, stage=stage))
+    return new_rows(classify_transactions(drop_null_keys(incoming), stored, stage=stage, broadcast_store=broadcast_store))
 
 
-def find_conflicts(incoming: DataFrame, stored: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def find_conflicts(incoming: DataFrame, stored: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None,
+                   broadcast_store: bool = False) -> DataFrame:
     """Incoming rows whose key is stored with other values, or has rival values in the batch."""
-    return conflict_rows(classify_transactions(drop_null_keys(incoming), stored, stage=stage))
+    return conflict_rows(classify_transactions(drop_null_keys(incoming), stored, stage=stage, broadcast_store=broadcast_store))
 
 
 def resolve_keys(transactions: DataFrame) -> DataFrame:

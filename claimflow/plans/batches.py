@@ -39,17 +39,24 @@ def feed_transactions(spark: SparkSession, data_dir: str, run_ts: datetime | str
     return dedup.drop_null_keys(tx.build_transactions(clean, common.contracts(spark, data_dir), run_ts=run_ts))
 
 
+def _store_join(stored: DataFrame) -> dict:
+    """How to meet the store: broadcast whole when its size allows, else stage the incoming side and semi join."""
+    if common.fits_broadcast(stored):
+        return {"broadcast_store": True}
+    return {"stage": lambda df: stage(df, "incoming-variants")}
+
+
 def new_transactions(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None) -> DataFrame:
     """Feed transactions whose key is not yet stored, exact repeats collapsed."""
-    return dedup.new_transactions(feed_transactions(spark, data_dir, run_ts), common.store(spark, data_dir),
-                                  stage=lambda df: stage(df, "incoming-variants"))
+    stored = common.store(spark, data_dir)
+    return dedup.new_transactions(feed_transactions(spark, data_dir, run_ts), stored, **_store_join(stored))
 
 
 def find_conflicts(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None,
                    quarantine_dir: str | None = None) -> DataFrame:
     """Conflicting feed transactions, written to a quarantine folder with their reason and read back."""
-    conflicts = dedup.find_conflicts(feed_transactions(spark, data_dir, run_ts), common.store(spark, data_dir),
-                                     stage=lambda df: stage(df, "incoming-variants"))
+    stored = common.store(spark, data_dir)
+    conflicts = dedup.find_conflicts(feed_transactions(spark, data_dir, run_ts), stored, **_store_join(stored))
     path = quarantine_dir or new_work_dir(spark, "conflicts")
     sinks.write_parquet(conflicts, path)
     return spark.read.parquet(path)
@@ -57,8 +64,8 @@ def find_conflicts(spark: SparkSession, data_dir: str, run_ts: datetime | str |
 
 def conflict_review(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None) -> DataFrame:
     """Each distinct conflicting incoming row beside the stored row it collides with, field by field."""
-    classified = dedup.classify_transactions(feed_transactions(spark, data_dir, run_ts), common.store(spark, data_dir),
-                                             stage=lambda df: stage(df, "incoming-variants"))
+    stored = common.store(spark, data_dir)
+    classified = dedup.classify_transactions(feed_transactions(spark, data_dir, run_ts), stored, **_store_join(stored))
     rows = classified.where(F.col("outcome") == "STORED_DIFFERS")
     compared = ["SOURCE_SYSTEM_ID", "TRANSACTION_TYPE", "TRANSACTION_DIRECTION", "CONFORMED_VALUE", "BUSINESS_DATE", "CREATION_DATE"]
     changed = F.filter(
@@ -94,8 +101,7 @@ def append_batch(spark: SparkSession, data_dir: str, batch_id: int | None = None
         top = current.agg(F.max("BATCH_ID")).first()[0]
         batch_id = 1 if top is None else int(top) + 1
     if current.where(F.col("BATCH_ID") == F.lit(batch_id)).limit(1).count() == 0:
-        added = dedup.new_transactions(feed_transactions(spark, data_dir, run_ts), current,
-                                       stage=lambda df: stage(df, "incoming-variants"))
+        added = dedup.new_transactions(feed_transactions(spark, data_dir, run_ts), current, **_store_join(current))
         store.append(bt.tag_batch(added, batch_id))
     return store.read()
 
@@ -134,8 +140,7 @@ def plan_pending(feed: DataFrame, contracts: DataFrame, history: DataFrame, pend
         judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
     accepted = judged.where(F.col("reason").isNull())
     txs = accepted.select(*tx.transaction_columns(run_ts=run_ts, contract_id="CONTRACT_ID"), "BATCH_ID")
-    classified = dedup.classify_transactions(txs, history, batch_col="BATCH_ID",
-                                             stage=lambda df: stage(df, "pending-variants"))
+    classified = dedup.classify_transactions(txs, history, batch_col="BATCH_ID", **_store_join(history))
     return judged, classified
 
 

@@ -45,6 +45,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(text))
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """True when the optimizer's size estimate of ``df`` is within the session's broadcast threshold."""
+    return 0 < estimated_bytes(df) <= broadcast_limit(df.sparkSession)
+
+
 def contract_systems(contracts_df: DataFrame) -> DataFrame:
     """The per-contract-id systems table, as the claims will be joined with it.
 
@@ -58,8 +63,7 @@ def contract_systems(contracts_df: DataFrame) -> DataFrame:
     from claimflow.operators.rejects import contract_systems as systems_of
     from claimflow.session import stage
 
-    spark = contracts_df.sparkSession
     keys = contracts_df.select("CONTRACT_ID", "SOURCE_SYSTEM")
-    if 0 < estimated_bytes(keys) <= broadcast_limit(spark):
+    if fits_broadcast(keys):
         return F.broadcast(systems_of(keys))
     return stage(systems_of(keys), "contract-systems")

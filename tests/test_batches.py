@@ -95,7 +95,18 @@ def brute_force_load(path: str):
     return appended, outcomes
 
 
-def test_load_matches_brute_force(spark, sf001):
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"], ids=["small-store", "large-store"])
+def test_load_matches_brute_force(spark, sf001, broadcast):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        _check_load(spark, sf001)
+        assert_same(q.new_transactions(spark, sf001, run_ts=RUN_TS), duck_for(sf001), with_run_ts(q.NEW_TRANSACTIONS_SQL))
+        assert_same(q.find_conflicts(spark, sf001, run_ts=RUN_TS), duck_for(sf001), with_run_ts(q.FIND_CONFLICTS_SQL))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _check_load(spark, sf001):
     appended, outcomes = brute_force_load(sf001)
     loaded = q.load_claim_batches(spark, sf001, run_ts=RUN_TS)
     got = Counter((r.CONTRACT_SOURCE_SYSTEM, r.CONTRACT_SOURCE_SYSTEM_ID, r.NSE_ID, _norm(r.SOURCE_SYSTEM_ID), r.TRANSACTION_TYPE,
