@@ -133,8 +133,74 @@ def md4_hex_col(col: Column | str) -> Column:
     return _md4_udf(F.col(col) if isinstance(col, str) else col)
 
 
-def md4_hex_duckdb_macro() -> str:
-    """DuckDB statements defining the macro ``md4_hex(s)``, the same digest in plain SQL."""
-    from pathlib import Path
+# The same digest as one DuckDB SQL expression over the text ``{arg}`` (lambda
+# functions over lists): pad to 64-byte blocks, read little-endian words, run
+# the 48 steps per block with list_reduce, and print the state as hex.
+MD4_HEX_SQL = """(CASE WHEN ({arg}) IS NOT NULL THEN list_transform([list_transform([
+  list_transform([encode({arg})], lambda md4_b: list_concat(
+    list_transform(range(octet_length(md4_b)), lambda md4_i: ('0x' || substr(hex(md4_b), 2 * md4_i + 1, 2))::BIGINT),
+    [128::BIGINT],
+    list_transform(range(((55 - octet_length(md4_b)) % 64 + 64) % 64), lambda md4_i: 0::BIGINT),
+    list_transform(range(8), lambda md4_i: ((octet_length(md4_b)::BIGINT * 8) >> (8 * md4_i)) & 255)))[1]],
+  lambda md4_p: list_transform(range(len(md4_p) // 4), lambda md4_i:
+    md4_p[4 * md4_i + 1] | (md4_p[4 * md4_i + 2] << 8) | (md4_p[4 * md4_i + 3] << 16) | (md4_p[4 * md4_i + 4] << 24)))[1]],
+  lambda md4_w: list_transform([list_reduce(range(49 * (len(md4_w) // 16)), lambda md4_t, md4_i:
+    CASE WHEN md4_i % 49 = 48 THEN
+      {'a': (md4_t.a + md4_t.a0) & 4294967295, 'b': (md4_t.b + md4_t.b0) & 4294967295,
+       'c': (md4_t.c + md4_t.c0) & 4294967295, 'd': (md4_t.d + md4_t.d0) & 4294967295,
+       'a0': (md4_t.a + md4_t.a0) & 4294967295, 'b0': (md4_t.b + md4_t.b0) & 4294967295,
+       'c0': (md4_t.c + md4_t.c0) & 4294967295, 'd0': (md4_t.d + md4_t.d0) & 4294967295}
+    ELSE list_transform([(md4_t.a
+        + CASE WHEN md4_i % 49 < 16 THEN (md4_t.b & md4_t.c) | (xor(md4_t.b, 4294967295) & md4_t.d)
+               WHEN md4_i % 49 < 32 THEN (md4_t.b & md4_t.c) | (md4_t.b & md4_t.d) | (md4_t.c & md4_t.d)
+               ELSE xor(xor(md4_t.b, md4_t.c), md4_t.d) END
+        + md4_w[16 * (md4_i // 49) + [0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 14, 15,
+                                      0, 4, 8, 12, 1, 5, 9, 13, 2, 6, 10, 14, 3, 7, 11, 15,
+                                      0, 8, 4, 12, 2, 10, 6, 14, 1, 9, 5, 13, 3, 11, 7, 15][md4_i % 49 + 1] + 1]
+        + CASE WHEN md4_i % 49 < 16 THEN 0 WHEN md4_i % 49 < 32 THEN 1518500249 ELSE 1859775393 END) & 4294967295],
+      lambda md4_v: list_transform([[3, 7, 11, 19, 3, 5, 9, 13, 3, 9, 11, 15][(md4_i % 49) // 16 * 4 + (md4_i % 49) % 4 + 1]],
+        lambda md4_r: {'a': md4_t.d, 'b': ((md4_v << md4_r) | (md4_v >> (32 - md4_r))) & 4294967295, 'c': md4_t.b, 'd': md4_t.c,
+                       'a0': md4_t.a0, 'b0': md4_t.b0, 'c0': md4_t.c0, 'd0': md4_t.d0})[1])[1]
+    END,
+    {'a': 1732584193::BIGINT, 'b': 4023233417::BIGINT, 'c': 2562383102::BIGINT, 'd': 271733878::BIGINT,
+     'a0': 1732584193::BIGINT, 'b0': 4023233417::BIGINT, 'c0': 2562383102::BIGINT, 'd0': 271733878::BIGINT})],
+    lambda md4_h: printf('%08x%08x%08x%08x',
+      ((md4_h.a & 255) << 24) | (((md4_h.a >> 8) & 255) << 16) | (((md4_h.a >> 16) & 255) << 8) | (md4_h.a >> 24),
+      ((md4_h.b & 255) << 24) | (((md4_h.b >> 8) & 255) << 16) | (((md4_h.b >> 16) & 255) << 8) | (md4_h.b >> 24),
+      ((md4_h.c & 255) << 24) | (((md4_h.c >> 8) & 255) << 16) | (((md4_h.c >> 16) & 255) << 8) | (md4_h.c >> 24),
+      ((md4_h.d & 255) << 24) | (((md4_h.d >> 8) & 255) << 16) | (((md4_h.d >> 16) & 255) << 8) | (md4_h.d >> 24)))[1])[1]
+END)"""
+
+
+def md4_hex_sql(arg: str) -> str:
+    """The DuckDB expression computing the hex MD4 of the SQL text expression ``arg``."""
+    return MD4_HEX_SQL.replace("{arg}", arg)
+
 
-    return (Path(__file__).with_name("md4_hex.sql")).read_text()
+def md4_hex_duckdb_macro() -> str:
+    """A DuckDB statement defining the macro ``md4_hex(s)``, the same digest in plain SQL."""
+    return f"CREATE OR REPLACE TEMP MACRO md4_hex(s) AS {md4_hex_sql('s')};\n"
+
+
+def inline_md4(sql: str) -> str:
+    """Replace every call ``md4_hex(x)`` in ``sql`` by the self-contained expression, so no macro is needed."""
+    out, start = [], 0
+    token = "md4_hex("
+    while True:
+        at = sql.find(token, start)
+        if at < 0:
+            out.append(sql[start:])
+            return "".join(out)
+        depth, i, quoted = 1, at + len(token), False
+        while depth:
+            ch = sql[i]
+            if ch == "'":
+                quoted = not quoted
+            elif not quoted and ch == "(":
+                depth += 1
+            elif not quoted and ch == ")":
+                depth -= 1
+            i += 1
+        out.append(sql[start:at])
+        out.append(md4_hex_sql(inline_md4(sql[at + len(token):i - 1])))
+        start = i

@@ -77,8 +77,9 @@ def tag_batch_id(spark: SparkSession, data_dir: str, batch_id: int = 1) -> DataF
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) stating
-# what each query returns.  The digest queries need the ``md4_hex`` macro of
-# :func:`claimflow.functions.digest.md4_hex_duckdb_macro` defined first.
+# what each query returns.  ``md4_hex(x)`` is the digest: define it with
+# :func:`claimflow.functions.digest.md4_hex_duckdb_macro`, or expand it in place
+# with :func:`claimflow.functions.digest.inline_md4`.
 
 STRIPPED_ID_SQL = "regexp_replace(CLAIM_ID, '^[A-Z_]+', '')"
 SOURCE_SYSTEM_ID_SQL = (
