@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,37 +122,44 @@ def require_unique_contracts(contracts: DataFrame) -> None:
 
 
 def plan_pending(feed: DataFrame, contracts: DataFrame, history: DataFrame, pending_ids: DataFrame,
-                 run_ts: datetime | str | None = None, persist: bool = False) -> tuple[DataFrame, DataFrame]:
+                 run_ts: datetime | str | None = None) -> tuple[DataFrame, DataFrame]:
     """Classify the lines of the pending batches.
 
     ``pending_ids`` holds one row per pending batch (a bounded list), so it is
-    broadcast.  With ``persist`` the judged lines are kept for the caller's
-    second use (the quarantine write) instead of being recomputed.
+    broadcast.  The judged lines are written once (see
+    :func:`claimflow.plans.jobs.stage_judged`).
 
-    Returns (claim lines with their reject reason, transaction variants with
+    Returns (rejected lines with their reason, transaction variants with
     their outcome per batch).  Contract keys must be unique, so an accepted
     claim yields exactly one transaction and the contract id is the claim's.
     """
+    from claimflow.plans.jobs import stage_judged
+
     lines = feeds.conform_claim_feed(feed.join(F.broadcast(pending_ids.select("BATCH_ID")), "BATCH_ID", "left_semi"))
     judged = rejects.classify_claims(lines, None, bad_column="bad_column", systems=common.contract_systems(contracts))
-    if persist:
-        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
-    accepted = judged.where(F.col("reason").isNull())
-    txs = accepted.select(*tx.transaction_columns(run_ts=run_ts, contract_id="CONTRACT_ID"), "BATCH_ID")
+    rejected, txs = stage_judged(judged, run_ts, extra=["BATCH_ID", "_claimed_system"])
+    if quality.repeated_key_rows(contracts, schemas.CONTRACT_KEY).first()["value"]:
+        # A claim matching k copies of its contract yields k transaction rows, as the plain transform does.
+        copies = (contracts.groupBy(*schemas.CONTRACT_KEY).agg(F.count(F.lit(1)).alias("_copies"))
+                  .where(F.col("_copies") > 1))
+        cond = (F.col("_claimed_system") == F.col("SOURCE_SYSTEM")) & (F.col("CONTRACT_SOURCE_SYSTEM_ID") == F.col("CONTRACT_ID"))
+        txs = (txs.join(copies, cond, "left")
+               .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce(F.col("_copies"), F.lit(1)).cast("int")))))
+    txs = txs.select(*schemas.TRANSACTION_COLUMNS, "BATCH_ID")
     classified = dedup.classify_transactions(txs, history, batch_col="BATCH_ID", **_store_join(history))
-    return judged, classified
+    return rejected, classified
 
 
-def reconcile(judged: DataFrame, classified: DataFrame) -> DataFrame:
+def reconcile(lines: DataFrame, rejected: DataFrame, classified: DataFrame) -> DataFrame:
     """Per batch: lines, rejected, duplicates, conflicts, accepted."""
-    per_line = judged.groupBy("BATCH_ID").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+    per_batch = lines.groupBy("BATCH_ID").agg(F.count(F.lit(1)).alias("lines"))
+    per_line = rejected.groupBy("BATCH_ID").agg(F.count(F.lit(1)).alias("rejected"))
     o = F.col("outcome")
     per_tx = classified.groupBy("BATCH_ID").agg(
         F.sum(F.when(o == "DUPLICATE", F.col("lines")).when(o == "NEW", F.col("lines") - 1).otherwise(0)).alias("duplicates"),
         F.sum(F.when(o.isin("STORED_DIFFERS", "BATCH_RIVALS"), F.col("lines")).otherwise(0)).alias("conflicts"),
         F.count_if(o == "NEW").alias("accepted"))
-    joined = per_line.join(per_tx, "BATCH_ID", "left")
+    joined = per_batch.join(per_line, "BATCH_ID", "left").join(per_tx, "BATCH_ID", "left")
     return joined.select("BATCH_ID", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                        for c in ("lines", "rejected", "duplicates", "conflicts", "accepted")])
 
@@ -166,8 +172,9 @@ def reconcile_batch_outcomes(spark: SparkSession, data_dir: str, run_ts: datetim
     ids = [(r.BATCH_ID,) for r in bt.pending_batches(feed, common.batch_log(spark, data_dir)).select("BATCH_ID").collect()]
     pending = spark.createDataFrame(ids, "BATCH_ID bigint")
     history = common.store(spark, data_dir).join(F.broadcast(pending), "BATCH_ID", "left_anti")
-    judged, classified = plan_pending(feed, contracts, history, pending, run_ts)
-    return reconcile(judged, classified)
+    rejected, classified = plan_pending(feed, contracts, history, pending, run_ts)
+    lines = feed.select("BATCH_ID").join(F.broadcast(pending), "BATCH_ID", "left_semi")
+    return reconcile(lines, rejected, classified)
 
 
 def load_claim_batches(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None,
@@ -197,16 +204,13 @@ def load_claim_batches(spark: SparkSession, data_dir: str, run_ts: datetime | st
     pending_ids = spark.createDataFrame([(b,) for b, _, _ in entries], "BATCH_ID bigint")
     log.record([(b, a, "STARTED", f) for b, a, f in entries])
     try:
-        judged, classified = plan_pending(feed, contracts, store.history(exclude_batches=pending_ids), pending_ids,
-                                          run_ts, persist=True)
-        sinks.write_parquet(judged.where(F.col("reason").isNotNull()).drop("_systems"), f"{quarantine}/rejected",
-                            partition_by=["BATCH_ID"])
+        rejected, classified = plan_pending(feed, contracts, store.history(exclude_batches=pending_ids), pending_ids, run_ts)
+        sinks.write_parquet(rejected, f"{quarantine}/rejected", partition_by=["BATCH_ID"])
         staged = stage(classified, "load-classified")
         store.append(dedup.new_rows(staged, extra=["BATCH_ID"]))
         conflicts = staged.where(F.col("outcome").isin("STORED_DIFFERS", "BATCH_RIVALS"))
         sinks.write_parquet(conflicts.withColumnRenamed("outcome", "conflict_reason"), f"{quarantine}/conflicts",
                             partition_by=["BATCH_ID"])
-        judged.unpersist()
     except Exception:
         log.record([(b, a, "FAILED", f) for b, a, f in entries])
         raise

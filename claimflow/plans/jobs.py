@@ -12,7 +12,6 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,22 +43,42 @@ def _empty(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.TRANSACTION_SCHEMA)
 
 
-def publish_accepted(spark: SparkSession, judged: DataFrame, run_ts: datetime | str | None, output_dir: str,
-                     quarantine_dir: str) -> DataFrame:
-    """From claims judged by :func:`rejects.classify_claims`: quarantine rejects, resolve keys, publish JSON lines.
+def stage_judged(judged: DataFrame, run_ts: datetime | str | None, extra: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write claims judged by :func:`rejects.classify_claims` once; return (rejected lines, accepted transactions).
 
-    The judged claims are persisted because they feed two writes; the
-    classified transactions are staged as Parquet in the work folder, which
-    cuts the lineage before the published and the conflict outputs.
+    Every line is written with its reason and, for accepted lines, its
+    transaction (``tx_`` columns), partitioned by outcome.  Both results read
+    that one table, so the join and the digest run once and a lost executor
+    never forces them to run again.  Contract keys are unique here, so an
+    accepted claim has exactly one transaction and its contract id is the
+    claim's own.
     """
-    judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sinks.write_parquet(judged.where(F.col("reason").isNotNull()).drop("_systems"), f"{quarantine_dir}/rejected")
-        accepted = judged.where(F.col("reason").isNull())
-        txs = accepted.select(*tx.transaction_columns(run_ts=run_ts, contract_id="CONTRACT_ID"))
-        staged = stage(dedup.classify_transactions(txs), "classified")
-    finally:
-        judged.unpersist()
+    extra = extra or []
+    claim_cols = [c for c in judged.columns if c not in ("_systems", "reason")]
+    tx_cols = [c.alias(f"tx_{name}") for c, name in
+               zip(tx.transaction_columns(run_ts=run_ts, contract_id="CONTRACT_ID"), schemas.TRANSACTION_COLUMNS)]
+    outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome")
+    rows = judged.select(*claim_cols, "reason", *tx_cols, F.col("CONTRACT_SOURCE_SYSTEM").alias("_claimed_system"), outcome)
+    staged = stage_partitioned(rows, "judged", ["outcome"])
+    rejected = staged.where(F.col("outcome") == "rejected").select(*claim_cols, "reason")
+    accepted = staged.where(F.col("outcome") == "accepted").select(
+        *[F.col(f"tx_{c}").alias(c) for c in schemas.TRANSACTION_COLUMNS], *extra)
+    return rejected, accepted
+
+
+def stage_partitioned(df: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
+    """Like :func:`claimflow.session.stage`, partitioned, read back with the written types."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def publish_accepted(spark: SparkSession, judged: DataFrame, run_ts: datetime | str | None, output_dir: str,
+                     quarantine_dir: str) -> DataFrame:
+    """From judged claims: quarantine rejects, resolve transaction keys, quarantine conflicts, publish JSON lines."""
+    rejected, accepted = stage_judged(judged, run_ts)
+    sinks.write_parquet(rejected, f"{quarantine_dir}/rejected")
+    staged = stage(dedup.classify_transactions(accepted), "classified")
     sinks.write_parquet(dedup.conflict_rows(staged), f"{quarantine_dir}/conflicts")
     published = dedup.new_rows(staged)
     nulls = quality.check_not_null(published, NOT_NULL_COLUMNS).where(~F.col("passed")).collect()

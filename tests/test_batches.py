@@ -41,7 +41,7 @@ JUDGED_LINES_SQL = f"""
 WITH typed AS ({reports.CONFORM_CLAIM_FEED_SQL}),
 ids AS (SELECT CONTRACT_ID, list(DISTINCT SOURCE_SYSTEM) FILTER (WHERE SOURCE_SYSTEM IS NOT NULL) AS systems
         FROM contracts WHERE CONTRACT_ID IS NOT NULL GROUP BY CONTRACT_ID)
-SELECT t.BATCH_ID,
+SELECT t.BATCH_ID, t.CONTRACT_SOURCE_SYSTEM AS CLAIMED_SYSTEM,
        CASE WHEN t.SOURCE_SYSTEM IS NULL OR t.CLAIM_ID IS NULL OR t.CONTRACT_SOURCE_SYSTEM IS NULL OR t.CONTRACT_ID IS NULL THEN 'NULL_KEY'
             WHEN t.bad_column IS NOT NULL THEN 'BAD_VALUE'
             WHEN ({SOURCE_SYSTEM_ID_SQL.replace('CLAIM_ID', 't.CLAIM_ID')}) IS NULL THEN 'BAD_CLAIM_ID'
@@ -69,13 +69,15 @@ def brute_force_load(path: str):
     cur = con.execute(JUDGED_LINES_SQL)
     names = [d[0] for d in cur.description]
     lines = [dict(zip(names, r)) for r in cur.fetchall()]
+    copies = {(s, c): n for s, c, n in con.execute(
+        "SELECT SOURCE_SYSTEM, CONTRACT_ID, count(*) FROM contracts GROUP BY ALL").fetchall()}
     appended, outcomes = [], {}
     for batch in sorted(pending):
         mine = [r for r in lines if r["BATCH_ID"] == batch]
         counts = Counter(lines=len(mine), rejected=sum(r["reason"] is not None for r in mine))
         by_key = defaultdict(list)
         for r in mine:
-            if r["reason"] is None:
+            for _ in range(copies.get((r["CLAIMED_SYSTEM"], r["CONTRACT_SOURCE_SYSTEM_ID"]), 1) if r["reason"] is None else 0):
                 key = (r["CONTRACT_SOURCE_SYSTEM"], r["CONTRACT_SOURCE_SYSTEM_ID"], r["NSE_ID"])
                 by_key[key].append(tuple(_norm(r[c]) for c in ("SOURCE_SYSTEM_ID", "TRANSACTION_TYPE", "TRANSACTION_DIRECTION",
                                                                 "CONFORMED_VALUE", "BUSINESS_DATE", "CREATION_DATE")))
@@ -189,3 +191,13 @@ def test_load_with_nothing_to_append(spark, sf0001):
     assert loaded.count() == 0
     rec = q.reconcile_batch_outcomes(spark, folder, run_ts=RUN_TS).collect()
     assert rec and all(r.rejected == r.lines and r.accepted == 0 for r in rec)
+
+
+def test_reconcile_counts_transaction_rows_on_repeated_contracts(spark, odd):
+    _, outcomes = brute_force_load(odd)
+    rec = {r.BATCH_ID: r for r in q.reconcile_batch_outcomes(spark, odd, run_ts=RUN_TS).collect()}
+    assert set(rec) == set(outcomes)
+    for batch, counts in outcomes.items():
+        r = rec[batch]
+        assert (r.lines, r.rejected, r.duplicates, r.conflicts, r.accepted) == (
+            counts["lines"], counts["rejected"], counts["duplicates"], counts["conflicts"], counts["accepted"])
