@@ -183,24 +183,31 @@ def md4_hex_duckdb_macro() -> str:
 
 
 def inline_md4(sql: str) -> str:
-    """Replace every call ``md4_hex(x)`` in ``sql`` by the self-contained expression, so no macro is needed."""
-    out, start = [], 0
+    """Replace every call ``md4_hex(x)`` in ``sql`` by the self-contained expression, so no macro is needed.
+
+    Text inside single-quoted literals is left alone.
+    """
     token = "md4_hex("
-    while True:
-        at = sql.find(token, start)
-        if at < 0:
-            out.append(sql[start:])
-            return "".join(out)
-        depth, i, quoted = 1, at + len(token), False
-        while depth:
-            ch = sql[i]
-            if ch == "'":
-                quoted = not quoted
-            elif not quoted and ch == "(":
-                depth += 1
-            elif not quoted and ch == ")":
-                depth -= 1
-            i += 1
-        out.append(sql[start:at])
-        out.append(md4_hex_sql(inline_md4(sql[at + len(token):i - 1])))
-        start = i
+    out, i, quoted = [], 0, False
+    while i < len(sql):
+        ch = sql[i]
+        if ch == "'":
+            quoted = not quoted
+        elif (not quoted and sql.startswith(token, i)
+              and (i == 0 or not (sql[i - 1].isalnum() or sql[i - 1] == "_"))):
+            depth, j, inner_quoted = 1, i + len(token), False
+            while depth:
+                c = sql[j]
+                if c == "'":
+                    inner_quoted = not inner_quoted
+                elif not inner_quoted and c == "(":
+                    depth += 1
+                elif not inner_quoted and c == ")":
+                    depth -= 1
+                j += 1
+            out.append(md4_hex_sql(inline_md4(sql[i + len(token):j - 1])))
+            i = j
+            continue
+        out.append(ch)
+        i += 1
+    return "".join(out)

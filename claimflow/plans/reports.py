@@ -62,12 +62,14 @@ def transaction_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
                              common.contracts(spark, data_dir).select("SOURCE_SYSTEM", "CONTRACT_ID"))
     keyed = matched.select(F.col("CO_CONTRACT_ID").alias("CONTRACT_SOURCE_SYSTEM_ID"),
                            tx.digest_id("CLAIM_ID").alias("NSE_ID"), "CLAIM_ID")
-    per_id = keyed.groupBy("CONTRACT_SOURCE_SYSTEM_ID", "NSE_ID", "CLAIM_ID").agg(F.count(F.lit(1)).alias("_n"))
-    per_key = per_id.groupBy("CONTRACT_SOURCE_SYSTEM_ID", "NSE_ID").agg(
-        F.array_sort(F.collect_list("CLAIM_ID")).alias("claim_ids"),
-        F.count(F.lit(1)).cast("bigint").alias("claims"),
-        F.sum("_n").cast("bigint").alias("claim_rows"))
-    return per_key.where(F.col("claims") >= 2)
+    # One aggregation: the set of claim ids per key is merged map-side, and it is
+    # bounded by the few prefixes that can precede one claim number.
+    per_key = keyed.groupBy("CONTRACT_SOURCE_SYSTEM_ID", "NSE_ID").agg(
+        F.array_sort(F.collect_set("CLAIM_ID")).alias("claim_ids"),
+        F.count(F.lit(1)).cast("bigint").alias("claim_rows"))
+    return (per_key.where(F.size("claim_ids") >= 2)
+            .select("CONTRACT_SOURCE_SYSTEM_ID", "NSE_ID", "claim_ids", F.size("claim_ids").cast("bigint").alias("claims"),
+                    "claim_rows"))
 
 
 def claims_outside_cover(spark: SparkSession, data_dir: str) -> DataFrame:

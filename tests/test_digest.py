@@ -43,3 +43,16 @@ def test_spark_column(spark):
     got = {r["s"]: r["d"] for r in df.select("s", md4_hex_col("s").alias("d")).collect()}
     assert got[None] is None
     assert all(got[k] == v for k, v in RFC_1320.items())
+
+
+def test_inline_sql_matches_kernel():
+    import duckdb
+
+    from claimflow.functions.digest import inline_md4
+
+    values = ["", "abc", "x" * 56, "x" * 119, "héllo", "a'b(c)"]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE v AS SELECT * FROM (VALUES " + ", ".join("(?)" for _ in values) + ") t(s)", values)
+    sql = inline_md4("SELECT s, md4_hex(concat(s, '')) AS d, 'md4_hex(' AS note FROM v")
+    rows = dict((s, d) for s, d, _ in con.execute(sql).fetchall())
+    assert rows == {v: md4_hex(v) for v in values}
