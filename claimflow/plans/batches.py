@@ -58,7 +58,7 @@ def find_conflicts(spark: SparkSession, data_dir: str, run_ts: datetime | str |
     conflicts = dedup.find_conflicts(feed_transactions(spark, data_dir, run_ts), stored, **_store_join(stored))
     path = quarantine_dir or new_work_dir(spark, "conflicts")
     sinks.write_parquet(conflicts, path)
-    return spark.read.parquet(path)
+    return sinks.read_parquet(spark, path, conflicts.schema)
 
 
 def conflict_review(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None) -> DataFrame:
@@ -238,7 +238,7 @@ def archive_batches(spark: SparkSession, store: TransactionStore, archive_root:
     ids = spark.createDataFrame([(r.BATCH_ID, r.rows) for r in old], "BATCH_ID bigint, rows bigint")
     moving = rows.join(F.broadcast(ids.select("BATCH_ID")), "BATCH_ID", "left_semi").select(*schemas.STORE_COLUMNS)
     sinks.write_parquet(moving, archive_root, partition_by=["BATCH_ID"])
-    archived = spark.read.parquet(archive_root).join(F.broadcast(ids.select("BATCH_ID")), "BATCH_ID", "left_semi")
+    archived = sinks.read_parquet(spark, archive_root, schemas.STORE_SCHEMA).join(F.broadcast(ids.select("BATCH_ID")), "BATCH_ID", "left_semi")
     written = {r.BATCH_ID: r["count"] for r in archived.groupBy("BATCH_ID").count().collect()}
     for r in old:
         if written.get(r.BATCH_ID) != r.rows:

@@ -36,7 +36,7 @@ def reject_claims(spark: SparkSession, data_dir: str, quarantine_dir: str | None
     rejected = _judged(spark, data_dir).where(F.col("reason").isNotNull()).drop("_systems")
     path = quarantine_dir or new_work_dir(spark, "rejected-claims")
     sinks.write_parquet(rejected, path)
-    return spark.read.parquet(path)
+    return sinks.read_parquet(spark, path, rejected.schema)
 
 
 def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:

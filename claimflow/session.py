@@ -76,7 +76,7 @@ def stage(df, name: str):
     spark = df.sparkSession
     path = new_work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def is_owned(path: str) -> bool:

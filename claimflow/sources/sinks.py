@@ -45,8 +45,10 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*[f.name for f in schema.fields]) if schema is not None else df
+    """Read Parquet; with ``schema`` the declared columns, which also reads a folder holding no rows."""
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
 def _csv_options(header: bool = True) -> dict:

@@ -98,7 +98,7 @@ def run_received_counts(spark: SparkSession, location: str, counts_dir: str, che
 
 def received_counts(spark: SparkSession, counts_dir: str, late_after_seconds: int = HOUR_SECONDS) -> DataFrame:
     """Current totals per (BATCH_ID, hour): lines, and lines landing over an hour after the batch's first line."""
-    counts = spark.read.parquet(counts_dir).groupBy("BATCH_ID", "RECEIVED_AT").agg(F.sum("lines").alias("lines"))
+    counts = spark.read.schema("BATCH_ID bigint, RECEIVED_AT timestamp, lines bigint, epoch bigint").parquet(counts_dir).groupBy("BATCH_ID", "RECEIVED_AT").agg(F.sum("lines").alias("lines"))
     first = counts.groupBy("BATCH_ID").agg(F.min("RECEIVED_AT").alias("_first"))
     late = F.col("RECEIVED_AT") > F.col("_first") + F.expr(f"INTERVAL {late_after_seconds} SECONDS")
     return counts.join(first, "BATCH_ID").groupBy("BATCH_ID", hour_of(F.col("RECEIVED_AT")).alias("hour")).agg(
