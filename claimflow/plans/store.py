@@ -62,6 +62,21 @@ class TransactionStore:
          .partitionBy("BATCH_ID").parquet(self.root))
 
 
+    def append_batch(self, rows: DataFrame, batch_id: int) -> bool:
+        """Add the new transactions of ``rows`` as batch ``batch_id``; a batch id already stored changes nothing.
+
+        ``rows`` are incoming transactions (ten columns); repeats collapse, keys
+        already stored (archives included) and keys with rival values are left
+        out.  Returns whether anything was written.
+        """
+        from claimflow.operators import batches, dedup
+
+        if self.read().where(F.col("BATCH_ID") == F.lit(batch_id)).limit(1).count():
+            return False
+        self.append(batches.tag_batch(dedup.new_transactions(rows, self.history()), batch_id))
+        return True
+
+
 @dataclass
 class RunLog:
     spark: SparkSession

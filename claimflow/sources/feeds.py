@@ -40,7 +40,9 @@ def bad_flags(raw: DataFrame, conversions) -> dict[str, Column]:
     return {name: F.col(name).isNotNull() & parse(F.col(name)).isNull() for name, parse in conversions}
 
 
-def _conform(raw: DataFrame, conversions, output: list[str]) -> DataFrame:
+def conform_feed(raw: DataFrame, conversions, output: list[str]) -> DataFrame:
+    """Type a text feed: ``conversions`` are (column, parser) pairs in schema order; other ``output``
+    columns are copied unchanged; ``bad_column`` names the first column whose text did not convert."""
     parsed = {name: parse(F.col(name)).alias(name) for name, parse in conversions}
     first_bad = None
     for name, flag in bad_flags(raw, conversions).items():
@@ -51,9 +53,9 @@ def _conform(raw: DataFrame, conversions, output: list[str]) -> DataFrame:
 
 def conform_claim_feed(raw: DataFrame) -> DataFrame:
     """Type raw claim lines: BATCH_ID, RECEIVED_AT, LINE_NO, the eight claim columns and bad_column."""
-    return _conform(raw, CLAIM_FEED_CONVERSIONS, CLAIM_FEED_OUTPUT)
+    return conform_feed(raw, CLAIM_FEED_CONVERSIONS, CLAIM_FEED_OUTPUT)
 
 
 def conform_contract_feed(raw: DataFrame) -> DataFrame:
     """Type raw contract lines: the six contract columns and bad_column."""
-    return _conform(raw, CONTRACT_FEED_CONVERSIONS, CONTRACT_FEED_OUTPUT)
+    return conform_feed(raw, CONTRACT_FEED_CONVERSIONS, CONTRACT_FEED_OUTPUT)

@@ -201,3 +201,16 @@ def test_reconcile_counts_transaction_rows_on_repeated_contracts(spark, odd):
         r = rec[batch]
         assert (r.lines, r.rejected, r.duplicates, r.conflicts, r.accepted) == (
             counts["lines"], counts["rejected"], counts["duplicates"], counts["conflicts"], counts["accepted"])
+
+
+def test_store_append_batch_is_idempotent(spark, sf0001):
+    store = TransactionStore(spark, root=new_work_dir(spark, "t-store-append"),
+                             sources=[f"{sf0001}/posted_transactions.parquet"])
+    incoming = q.feed_transactions(spark, sf0001, run_ts=RUN_TS)
+    assert store.append_batch(incoming, 777)
+    after = spark_rows(store.read())
+    assert not store.append_batch(incoming, 777)
+    assert spark_rows(store.read()) == after
+    store.append_batch(incoming, 778)
+    assert store.read().where("BATCH_ID = 778").count() == 0
+    assert store.read().groupBy(*schemas.TRANSACTION_KEY).count().where(F.col("count") > 1).count() == 0

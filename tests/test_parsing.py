@@ -83,7 +83,15 @@ def _amount_text(rnd):
 
 def _compare(spark, texts, parser, reference, cast_back=None):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r[0] for r in df.select(parser(F.col("t"))).collect()]
+    got = []
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            values = [r[0] for r in df.select(parser(F.col("t"))).collect()]
+        finally:
+            spark.conf.set("spark.sql.ansi.enabled", "true")
+        assert not got or values == got, "ANSI mode changed a parsed value"
+        got = values
     for text, value in zip(texts, got):
         want = reference(text)
         if cast_back is not None and value is not None:
