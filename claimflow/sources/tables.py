@@ -50,13 +50,26 @@ def _open(spark: SparkSession, source, schema: StructType, fmt: str, options: di
     return reader.schema(schema).format(fmt).load(source)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on an input that arrives in fewer splits than the session has task slots.
+
+    A file with one row group is read by one task, and everything pipelined
+    after the scan (the joins' probe side, the digest) would run in that one
+    task.  Such an input is redistributed round-robin; an input with at least
+    as many splits as slots, as any large input has, is left untouched.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def load_typed(spark: SparkSession, source, schema: StructType, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Open ``source``, check its schema against ``schema`` and project the declared columns in order."""
     df = _open(spark, source, schema, fmt, options)
     problems = schema_problems(df.schema, schema)
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    return df.select(*[f.name for f in schema.fields])
+    typed = df.select(*[f.name for f in schema.fields])
+    return typed if isinstance(source, DataFrame) else spread(typed)
 
 
 def load_contracts(spark: SparkSession, source, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
