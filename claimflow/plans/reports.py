@@ -108,11 +108,16 @@ def contract_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_contracts_by_claims(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k contracts with most transactions and their share of all transactions.
 
-    Counting is a partial aggregation; ranking then runs on one row per
-    contract, and ``limit`` after the sort plans as a distributed top-k.
+    Counting is a partial aggregation whose result (one row per contract) is
+    written once; ranking reads it, and ``limit`` after the sort plans as a
+    distributed top-k.
     """
+    from claimflow.session import stage
+
     txs = _transactions(spark, data_dir).select("CONTRACT_SOURCE_SYSTEM_ID")
-    per_contract = txs.groupBy("CONTRACT_SOURCE_SYSTEM_ID").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    # Written once: both the top-k and the grand total read these per-contract counts.
+    per_contract = stage(txs.groupBy("CONTRACT_SOURCE_SYSTEM_ID").agg(F.count(F.lit(1)).cast("bigint").alias("rows")),
+                         "contract-counts")
     top = per_contract.orderBy(F.col("rows").desc(), F.col("CONTRACT_SOURCE_SYSTEM_ID").asc()).limit(k)
     total = per_contract.agg(F.sum("rows")).first()[0] or 0
     # The window sees only the k rows that survived the top-k, so one partition is fine.
