@@ -205,6 +205,24 @@ def store_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("CONTRACT_SOURCE_SYSTEM_ID").cast("bigint").alias("contracts"))
 
 
+def cross_system_claim_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim ids delivered by two or more claim systems: possible double submissions.
+
+    One row per non-NULL CLAIM_ID (exact text) held by at least two distinct
+    non-NULL SOURCE_SYSTEM values: the sorted systems (a set bounded by the
+    number of claim systems), the number of distinct contracts named
+    (non-NULL system and id), and the claim rows, repeats included.
+    """
+    claims = common.claims(spark, data_dir).where(F.col("CLAIM_ID").isNotNull())
+    contract = F.when(F.col("CONTRACT_SOURCE_SYSTEM").isNotNull() & F.col("CONTRACT_ID").isNotNull(),
+                      F.struct("CONTRACT_SOURCE_SYSTEM", "CONTRACT_ID"))
+    per_id = claims.groupBy("CLAIM_ID").agg(
+        F.array_sort(F.collect_set("SOURCE_SYSTEM")).alias("claim_systems"),
+        F.count_distinct(contract).cast("bigint").alias("contracts"),
+        F.count(F.lit(1)).cast("bigint").alias("claim_rows"))
+    return per_id.where(F.size("claim_systems") >= 2)
+
+
 def conform_claim_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.conform_claim_feed(common.claim_feed(spark, data_dir))
 
@@ -396,3 +414,13 @@ SELECT SOURCE_SYSTEM, count(*) AS rows, count(DISTINCT CLAIM_ID)::DOUBLE AS clai
        count(DISTINCT (CONTRACT_SOURCE_SYSTEM, CONTRACT_ID)) FILTER (WHERE CONTRACT_SOURCE_SYSTEM IS NOT NULL AND CONTRACT_ID IS NOT NULL)::DOUBLE AS contracts
 FROM claims GROUP BY SOURCE_SYSTEM
 """
+
+CROSS_SYSTEM_CLAIM_IDS_SQL = """
+SELECT CLAIM_ID, list_sort(list(DISTINCT SOURCE_SYSTEM) FILTER (WHERE SOURCE_SYSTEM IS NOT NULL)) AS claim_systems,
+       count(DISTINCT (CONTRACT_SOURCE_SYSTEM, CONTRACT_ID))
+         FILTER (WHERE CONTRACT_SOURCE_SYSTEM IS NOT NULL AND CONTRACT_ID IS NOT NULL) AS contracts,
+       count(*) AS claim_rows
+FROM claims WHERE CLAIM_ID IS NOT NULL
+GROUP BY CLAIM_ID
+HAVING count(DISTINCT SOURCE_SYSTEM) >= 2
+"""

@@ -27,6 +27,7 @@ CASES = [
     (q.feed_bad_value_summary, q.FEED_BAD_VALUE_SUMMARY_SQL),
     (q.load_contracts, q.LOAD_CONTRACTS_SQL),
     (q.load_claims, q.LOAD_CLAIMS_SQL),
+    (q.cross_system_claim_ids, q.CROSS_SYSTEM_CLAIM_IDS_SQL),
 ]
 
 
