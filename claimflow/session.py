@@ -95,6 +95,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def path_is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def remove_owned(spark: SparkSession, path: str) -> None:
     """Delete a folder this run made itself; any other path is refused."""
     if not is_owned(path):

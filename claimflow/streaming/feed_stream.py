@@ -15,7 +15,7 @@ from claimflow import schemas
 from claimflow.operators import rejects
 from claimflow.plans.reports import CONFORM_CLAIM_FEED_SQL
 from claimflow.plans.transform import SOURCE_SYSTEM_ID_SQL
-from claimflow.session import new_work_dir, stage
+from claimflow.session import new_work_dir, path_is_file, stage
 from claimflow.sources import feeds
 
 HOUR_SECONDS = 3600
@@ -30,19 +30,12 @@ def read_feed_stream(spark: SparkSession, location: str, max_files_per_trigger:
     reader = spark.readStream.schema(schemas.CLAIM_FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_file(spark, location):
+    if path_is_file(spark, location):
         folder, name = location.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(location)
 
 
-def _is_file(spark: SparkSession, location: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path) and fs.getFileStatus(path).isFile())
-
-
 def quarantine_stream(lines: DataFrame, contracts: DataFrame | None = None, systems: DataFrame | None = None) -> DataFrame:
     """Rejected lines of a stream with reason and, for unreadable text, the first failing column.
 
