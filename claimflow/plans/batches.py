@@ -23,7 +23,7 @@ from claimflow.plans import common
 from claimflow.plans.reports import CONFORM_CLAIM_FEED_SQL
 from claimflow.plans.store import RunLog, TransactionStore
 from claimflow.plans.transform import TRANSACTIONS_SQL
-from claimflow.session import new_work_dir, remove_owned, stage
+from claimflow.session import new_work_dir, remove_owned, scratch, stage
 from claimflow.sources import feeds, sinks, tables
 
 
@@ -204,13 +204,15 @@ def load_claim_batches(spark: SparkSession, data_dir: str, run_ts: datetime | st
     pending_ids = spark.createDataFrame([(b,) for b, _, _ in entries], "BATCH_ID bigint")
     log.record([(b, a, "STARTED", f) for b, a, f in entries])
     try:
-        rejected, classified = plan_pending(feed, contracts, store.history(exclude_batches=pending_ids), pending_ids, run_ts)
-        sinks.write_parquet(rejected, f"{quarantine}/rejected", partition_by=["BATCH_ID"])
-        staged = stage(classified, "load-classified")
-        store.append(dedup.new_rows(staged, extra=["BATCH_ID"]))
-        conflicts = staged.where(F.col("outcome").isin("STORED_DIFFERS", "BATCH_RIVALS"))
-        sinks.write_parquet(conflicts.withColumnRenamed("outcome", "conflict_reason"), f"{quarantine}/conflicts",
-                            partition_by=["BATCH_ID"])
+        with scratch(spark):
+            rejected, classified = plan_pending(feed, contracts, store.history(exclude_batches=pending_ids), pending_ids,
+                                                run_ts)
+            sinks.write_parquet(rejected, f"{quarantine}/rejected", partition_by=["BATCH_ID"])
+            staged = stage(classified, "load-classified")
+            store.append(dedup.new_rows(staged, extra=["BATCH_ID"]))
+            conflicts = staged.where(F.col("outcome").isin("STORED_DIFFERS", "BATCH_RIVALS"))
+            sinks.write_parquet(conflicts.withColumnRenamed("outcome", "conflict_reason"), f"{quarantine}/conflicts",
+                                partition_by=["BATCH_ID"])
     except Exception:
         log.record([(b, a, "FAILED", f) for b, a, f in entries])
         raise

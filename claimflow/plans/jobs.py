@@ -22,7 +22,7 @@ from claimflow.plans import common
 from claimflow.plans.checks import NOT_NULL_COLUMNS, input_quality_report
 from claimflow.plans.reports import CONFORM_CLAIM_FEED_SQL, CONFORM_CONTRACT_FEED_SQL
 from claimflow.plans.transform import SOURCE_SYSTEM_ID_SQL, TRANSACTIONS_SQL
-from claimflow.session import new_work_dir, stage
+from claimflow.session import new_work_dir, scratch, stage
 from claimflow.sources import feeds, sinks, tables
 
 
@@ -59,20 +59,13 @@ def stage_judged(judged: DataFrame, run_ts: datetime | str | None, extra: list[s
                zip(tx.transaction_columns(run_ts=run_ts, contract_id="CONTRACT_ID"), schemas.TRANSACTION_COLUMNS)]
     outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome")
     rows = judged.select(*claim_cols, "reason", *tx_cols, F.col("CONTRACT_SOURCE_SYSTEM").alias("_claimed_system"), outcome)
-    staged = stage_partitioned(rows, "judged", ["outcome"])
+    staged = stage(rows, "judged", partition_by=["outcome"])
     rejected = staged.where(F.col("outcome") == "rejected").select(*claim_cols, "reason")
     accepted = staged.where(F.col("outcome") == "accepted").select(
         *[F.col(f"tx_{c}").alias(c) for c in schemas.TRANSACTION_COLUMNS], *extra)
     return rejected, accepted
 
 
-def stage_partitioned(df: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
-    """Like :func:`claimflow.session.stage`, partitioned, read back with the written types."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def publish_accepted(spark: SparkSession, judged: DataFrame, run_ts: datetime | str | None, output_dir: str,
                      quarantine_dir: str) -> DataFrame:
     """From judged claims: quarantine rejects, resolve transaction keys, quarantine conflicts, publish JSON lines."""
@@ -110,8 +103,9 @@ def run_claims_job(spark: SparkSession, claims_source, contracts_source, run_ts:
         return JobResult(_empty(spark), report, True, "; ".join(f"{r.table_name}.{r.check_name}" for r in errors))
     for r in flagged:
         log.warning("input check %s.%s: %s", r.table_name, r.check_name, r.value)
-    judged = rejects.classify_claims(claims, None, systems=common.contract_systems(contracts))
-    published = publish_accepted(spark, judged, run_ts, output_dir, quarantine_dir)
+    with scratch(spark):
+        judged = rejects.classify_claims(claims, None, systems=common.contract_systems(contracts))
+        published = publish_accepted(spark, judged, run_ts, output_dir, quarantine_dir)
     return JobResult(published, report, False, None, output_dir, quarantine_dir)
 
 
@@ -137,8 +131,9 @@ def run_feed_job(spark: SparkSession, contract_feed: DataFrame, claim_feed: Data
     sinks.write_parquet(typed_contracts.where(bad), f"{quarantine_dir}/contract_lines")
     claim_cols = [f.name for f in schemas.CLAIM_SCHEMA.fields]
     typed_claims = feeds.conform_claim_feed(claim_feed).select(*claim_cols, "bad_column")
-    judged = rejects.classify_claims(typed_claims, None, bad_column="bad_column", systems=common.contract_systems(contracts))
-    published = publish_accepted(spark, judged, run_ts, output_dir, quarantine_dir)
+    with scratch(spark):
+        judged = rejects.classify_claims(typed_claims, None, bad_column="bad_column", systems=common.contract_systems(contracts))
+        published = publish_accepted(spark, judged, run_ts, output_dir, quarantine_dir)
     return JobResult(published, None, False, None, output_dir, quarantine_dir)
 
 
@@ -157,13 +152,14 @@ def validated_publish(spark: SparkSession, data_dir: str, run_ts: datetime | str
     are checked are exactly the rows that are published.
     """
     candidates = tx.build_transactions(common.claims(spark, data_dir), common.contracts(spark, data_dir), run_ts=run_ts)
-    staged = stage(candidates, "candidates")
     target = output_dir or new_work_dir(spark, "published")
-    return quality.validated_write(
-        staged,
-        [quality.not_null_rows(NOT_NULL_COLUMNS), quality.decimal_scale_rows("CONFORMED_VALUE", 5)],
-        lambda df: sinks.write_json(df, target),
-        keys=schemas.TRANSACTION_KEY)
+    with scratch(spark):
+        report = quality.validated_write(
+            stage(candidates, "candidates"),
+            [quality.not_null_rows(NOT_NULL_COLUMNS), quality.decimal_scale_rows("CONFORMED_VALUE", 5)],
+            lambda df: sinks.write_json(df, target),
+            keys=schemas.TRANSACTION_KEY)
+    return report
 
 
 # Reference SQL (DuckDB) of the jobs' published rows and of the publish gate.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -66,19 +67,45 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def stage(df, name: str):
+_scratch_scopes: list[list[str]] = []
+
+
+def stage(df, name: str, partition_by: list[str] | None = None):
     """Write ``df`` as Parquet to a fresh work folder and return it read back.
 
     Later steps read the written files instead of recomputing the lineage
     (here: the digest UDF and the joins before it), and a lost executor
-    costs only the tasks after this point.
+    costs only the tasks after this point.  Inside :func:`scratch` the folder
+    is removed when the scope ends.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    if _scratch_scopes:
+        _scratch_scopes[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession):
+    """Remove the folders staged inside the ``with`` block when it ends.
+
+    For eager jobs only: nothing returned from the block may still read a
+    staged folder.
+    """
+    paths: list[str] = []
+    _scratch_scopes.append(paths)
+    try:
+        yield paths
+    finally:
+        _scratch_scopes.pop()
+        for path in paths:
+            remove_owned(spark, path)
+
+
 def is_owned(path: str) -> bool:
     path = path.rstrip("/")
     return any(path == root or path.startswith(root + "/") for root in _owned_paths)

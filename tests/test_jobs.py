@@ -83,3 +83,19 @@ def test_validated_publish_writes_when_checks_pass(spark, sf0001):
     report = q.validated_publish(spark, folder, run_ts=RUN_TS, output_dir=out)
     assert all(r.passed for r in report.collect())
     assert sinks.read_json(spark, out, schemas.TRANSACTION_SCHEMA).count() > 0
+
+
+def test_jobs_remove_their_staging(spark, sf0001):
+    import os
+
+    from claimflow.session import checkpoint_root
+
+    root = checkpoint_root(spark).replace("file:", "") + "/claimflow"
+
+    def staged():
+        return {n for n in os.listdir(root) if n.startswith(("judged-", "classified-", "candidates-"))} if os.path.isdir(root) else set()
+
+    before = staged()
+    q.claims_to_transactions_job(spark, sf0001, run_ts=RUN_TS).count()
+    q.validated_publish(spark, sf0001, run_ts=RUN_TS).count()
+    assert staged() == before
