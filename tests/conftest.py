@@ -53,8 +53,11 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    """The small copy of the tables with NULLs, repeated rows and repeated keys, beside the sf folders."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the sf folders")
+    return path
 
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
