@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow import schemas
+from claimflow.session import estimated_bytes
 
 KEY = schemas.TRANSACTION_KEY
 VALUE_COLUMNS = [c for c in schemas.PAYLOAD_COLUMNS if c not in KEY]
@@ -45,7 +46,7 @@ def drop_null_keys(transactions: DataFrame) -> DataFrame:
 
 def classify_transactions(incoming: DataFrame, stored: DataFrame | None = None, batch_col: str | None = None,
                           stage: Callable[[DataFrame], DataFrame] | None = None,
-                          broadcast_store: bool = False) -> DataFrame:
+                          broadcast_store: bool = False, key_broadcast_limit: int = 0) -> DataFrame:
     """Distinct incoming variants with ``lines``, ``outcome``, and the stored row they meet.
 
     With ``batch_col`` the input spans several batches that are loaded in
@@ -61,7 +62,9 @@ def classify_transactions(incoming: DataFrame, stored: DataFrame | None = None,
     used twice (for the semi join with the store and for the result), so the
     incoming lineage, digest included, is computed once.  ``broadcast_store``
     says the caller has checked that the store fits the broadcast threshold;
-    it is then joined whole, without the semi join.
+    it is then joined whole, without the semi join.  Otherwise, when the
+    (staged) incoming keys are estimated within ``key_broadcast_limit``
+    bytes, they are broadcast into the semi join with the store.
     """
     batch = [batch_col] if batch_col else []
     variants = (incoming.groupBy(*KEY, *VALUE_COLUMNS, "SYSTEM_TIMESTAMP", *batch)
@@ -74,8 +77,13 @@ def classify_transactions(incoming: DataFrame, stored: DataFrame | None = None,
     elif stored is not None:
         if stage is not None:
             variants = stage(variants)
+        keys = variants.select(*KEY)
+        if key_broadcast_limit and 0 < estimated_bytes(keys) <= key_broadcast_limit:
+            # The batch's keys are of a checked size: probe the store with them where it is
+            # read, so only the stored rows that match are shuffled, never the whole store.
+            keys = F.broadcast(keys)
         hits = (stored.select(*KEY, payload().alias("_s"), F.col("BATCH_ID").alias("_s_batch"))
-                .join(variants.select(*KEY), KEY, "left_semi"))
+                .join(keys, KEY, "left_semi"))
         variants = variants.join(hits, KEY, "left")
     else:
         variants = variants.withColumn("_s", F.lit(None).cast(variants.schema["_p"].dataType)).withColumn("_s_batch", F.lit(None).cast("bigint"))
@@ -120,16 +128,17 @@ def conflict_rows(classified: DataFrame, extra: list[str] | None = None) -> Data
             .select(*schemas.TRANSACTION_COLUMNS, *(extra or []), F.col("outcome").alias("conflict_reason")))
 
 
-def new_transactions(incoming: DataFrame, stored: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None,
-                     broadcast_store: bool = False) -> DataFrame:
-    """Incoming transactions whose key is not stored, exact repeats collapsed; rival keys excluded."""
-    return new_rows(classify_transactions(drop_null_keys(incoming), stored, stage=stage, broadcast_store=broadcast_store))
+def new_transactions(incoming: DataFrame, stored: DataFrame, **join) -> DataFrame:
+    """Incoming transactions whose key is not stored, exact repeats collapsed; rival keys excluded.
+
+    ``join`` passes the store-join options of :func:`classify_transactions`.
+    """
+    return new_rows(classify_transactions(drop_null_keys(incoming), stored, **join))
 
 
-def find_conflicts(incoming: DataFrame, stored: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None,
-                   broadcast_store: bool = False) -> DataFrame:
+def find_conflicts(incoming: DataFrame, stored: DataFrame, **join) -> DataFrame:
     """Incoming rows whose key is stored with other values, or has rival values in the batch."""
-    return conflict_rows(classify_transactions(drop_null_keys(incoming), stored, stage=stage, broadcast_store=broadcast_store))
+    return conflict_rows(classify_transactions(drop_null_keys(incoming), stored, **join))
 
 
 def resolve_keys(transactions: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from claimflow.plans import common
 from claimflow.plans.reports import CONFORM_CLAIM_FEED_SQL
 from claimflow.plans.store import RunLog, TransactionStore
 from claimflow.plans.transform import TRANSACTIONS_SQL
-from claimflow.session import new_work_dir, remove_owned, scratch, stage
+from claimflow.session import key_broadcast_limit, new_work_dir, remove_owned, scratch, stage
 from claimflow.sources import feeds, sinks, tables
 
 
@@ -39,10 +39,12 @@ def feed_transactions(spark: SparkSession, data_dir: str, run_ts: datetime | str
 
 
 def _store_join(stored: DataFrame) -> dict:
-    """How to meet the store: broadcast whole when its size allows, else stage the incoming side and semi join."""
+    """How to meet the store: broadcast it whole when its size allows; else stage the incoming side
+    and semi join the store with the incoming keys, broadcast when their size is within the limit."""
     if common.fits_broadcast(stored):
         return {"broadcast_store": True}
-    return {"stage": lambda df: stage(df, "incoming-variants")}
+    return {"stage": lambda df: stage(df, "incoming-variants"),
+            "key_broadcast_limit": key_broadcast_limit(stored.sparkSession)}
 
 
 def new_transactions(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.session import estimated_bytes
 from claimflow.sources import tables
 
 
@@ -32,11 +33,6 @@ def batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.load_batch_log(spark, tables.table_path(data_dir, "batch_log"))
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (for file scans: bytes read, scaled to the columns kept)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast join threshold in bytes (0 when broadcasting is off)."""
     text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip()

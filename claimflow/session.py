@@ -134,3 +134,18 @@ def remove_owned(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def estimated_bytes(df) -> int:
+    """The optimizer's size estimate of ``df`` (for file scans: bytes on disk, scaled to the columns kept)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+# Largest estimated size of a batch's transaction keys that a load broadcasts to
+# filter the store without shuffling it; override with this session setting.
+KEY_BROADCAST_LIMIT_CONF = "claimflow.load.keyBroadcastLimitBytes"
+KEY_BROADCAST_LIMIT = 256 * 1024 * 1024
+
+
+def key_broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(KEY_BROADCAST_LIMIT_CONF, str(KEY_BROADCAST_LIMIT)))

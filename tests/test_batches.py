@@ -97,15 +97,19 @@ def brute_force_load(path: str):
     return appended, outcomes
 
 
-@pytest.mark.parametrize("broadcast", ["10MB", "-1"], ids=["small-store", "large-store"])
-def test_load_matches_brute_force(spark, sf001, broadcast):
+@pytest.mark.parametrize("broadcast,key_limit", [("10MB", None), ("-1", None), ("-1", "1")],
+                         ids=["small-store", "large-store", "large-store-many-keys"])
+def test_load_matches_brute_force(spark, sf001, broadcast, key_limit):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    if key_limit:
+        spark.conf.set("claimflow.load.keyBroadcastLimitBytes", key_limit)
     try:
         _check_load(spark, sf001)
         assert_same(q.new_transactions(spark, sf001, run_ts=RUN_TS), duck_for(sf001), with_run_ts(q.NEW_TRANSACTIONS_SQL))
         assert_same(q.find_conflicts(spark, sf001, run_ts=RUN_TS), duck_for(sf001), with_run_ts(q.FIND_CONFLICTS_SQL))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("claimflow.load.keyBroadcastLimitBytes")
 
 
 def _check_load(spark, sf001):
