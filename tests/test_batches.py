@@ -188,7 +188,7 @@ def test_load_with_nothing_to_append(spark, sf0001):
     folder = new_work_dir(spark, "t-all-rejected")
     for name in ("contracts", "posted_transactions", "batch_log"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
-    # Every landed line names a contract system that holds no contract.
+    # Made-up variation of the feed: every landed line names a contract system that holds no contract.
     feed = spark.read.parquet(f"{sf0001}/claim_feed.parquet").withColumn("CONTRACT_SOURCE_SYSTEM", F.lit("NOWHERE"))
     feed.write.parquet(f"{folder}/claim_feed.parquet")
     loaded = q.load_claim_batches(spark, folder, run_ts=RUN_TS)

@@ -53,6 +53,7 @@ def _py_amount(text):
 
 
 def _texts(seed: int, n: int, make) -> list[str]:
+    """Made-up feed texts from a seeded generator, valid and invalid forms mixed."""
     rnd = random.Random(seed)
     return [make(rnd) for _ in range(n)]
 

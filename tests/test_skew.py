@@ -23,6 +23,7 @@ SKEW_CONF = {
 
 
 def _book(spark, n_claims: int = 3000):
+    # A made-up book: 200 contracts, and contract 1 carries every third claim.
     contracts = [("SRC_A", i, "Direct", date(2020, 1, 1), date(2030, 1, 1), datetime(2019, 1, 1)) for i in range(1, 201)]
     claims = []
     for i in range(n_claims):
