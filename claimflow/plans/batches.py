@@ -128,18 +128,18 @@ def plan_pending(feed: DataFrame, contracts: DataFrame, history: DataFrame, pend
     """Classify the lines of the pending batches.
 
     ``pending_ids`` holds one row per pending batch (a bounded list), so it is
-    broadcast.  The judged lines are written once (see
-    :func:`claimflow.plans.jobs.stage_judged`).
+    broadcast.  The screened lines are written once (see
+    :func:`claimflow.plans.jobs.stage_screened`).
 
     Returns (rejected lines with their reason, transaction variants with
     their outcome per batch).  Contract keys must be unique, so an accepted
     claim yields exactly one transaction and the contract id is the claim's.
     """
-    from claimflow.plans.jobs import stage_judged
+    from claimflow.plans.jobs import stage_screened
 
     lines = feeds.conform_claim_feed(feed.join(F.broadcast(pending_ids.select("BATCH_ID")), "BATCH_ID", "left_semi"))
-    judged = rejects.classify_claims(lines, None, bad_column="bad_column", systems=common.contract_systems(contracts))
-    rejected, txs = stage_judged(judged, run_ts, extra=["BATCH_ID", "_claimed_system"])
+    screened = rejects.classify_claims(lines, None, bad_column="bad_column", systems=common.contract_systems(contracts))
+    rejected, txs = stage_screened(screened, run_ts, extra=["BATCH_ID", "_claimed_system"])
     if quality.repeated_key_rows(contracts, schemas.CONTRACT_KEY).first()["value"]:
         # A claim matching k copies of its contract yields k transaction rows, as the plain transform does.
         copies = (contracts.groupBy(*schemas.CONTRACT_KEY).agg(F.count(F.lit(1)).alias("_copies"))

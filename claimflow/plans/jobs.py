@@ -43,8 +43,8 @@ def _empty(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.TRANSACTION_SCHEMA)
 
 
-def stage_judged(judged: DataFrame, run_ts: datetime | str | None, extra: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Write claims judged by :func:`rejects.classify_claims` once; return (rejected lines, accepted transactions).
+def stage_screened(screened: DataFrame, run_ts: datetime | str | None, extra: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write claims screened by :func:`rejects.classify_claims` once; return (rejected lines, accepted transactions).
 
     Every line is written with its reason and, for accepted lines, its
     transaction (``tx_`` columns), partitioned by outcome.  Both results read
@@ -54,22 +54,22 @@ def stage_judged(judged: DataFrame, run_ts: datetime | str | None, extra: list[s
     claim's own.
     """
     extra = extra or []
-    claim_cols = [c for c in judged.columns if c not in ("_systems", "reason")]
+    claim_cols = [c for c in screened.columns if c not in ("_systems", "reason")]
     tx_cols = [c.alias(f"tx_{name}") for c, name in
                zip(tx.transaction_columns(run_ts=run_ts, contract_id="CONTRACT_ID"), schemas.TRANSACTION_COLUMNS)]
     outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome")
-    rows = judged.select(*claim_cols, "reason", *tx_cols, F.col("CONTRACT_SOURCE_SYSTEM").alias("_claimed_system"), outcome)
-    staged = stage(rows, "judged", partition_by=["outcome"])
+    rows = screened.select(*claim_cols, "reason", *tx_cols, F.col("CONTRACT_SOURCE_SYSTEM").alias("_claimed_system"), outcome)
+    staged = stage(rows, "screened", partition_by=["outcome"])
     rejected = staged.where(F.col("outcome") == "rejected").select(*claim_cols, "reason")
     accepted = staged.where(F.col("outcome") == "accepted").select(
         *[F.col(f"tx_{c}").alias(c) for c in schemas.TRANSACTION_COLUMNS], *extra)
     return rejected, accepted
 
 
-def publish_accepted(spark: SparkSession, judged: DataFrame, run_ts: datetime | str | None, output_dir: str,
+def publish_accepted(spark: SparkSession, screened: DataFrame, run_ts: datetime | str | None, output_dir: str,
                      quarantine_dir: str) -> DataFrame:
-    """From judged claims: quarantine rejects, resolve transaction keys, quarantine conflicts, publish JSON lines."""
-    rejected, accepted = stage_judged(judged, run_ts)
+    """From screened claims: quarantine rejects, resolve transaction keys, quarantine conflicts, publish JSON lines."""
+    rejected, accepted = stage_screened(screened, run_ts)
     sinks.write_parquet(rejected, f"{quarantine_dir}/rejected")
     staged = stage(dedup.classify_transactions(accepted), "classified")
     sinks.write_parquet(dedup.conflict_rows(staged), f"{quarantine_dir}/conflicts")
@@ -104,8 +104,8 @@ def run_claims_job(spark: SparkSession, claims_source, contracts_source, run_ts:
     for r in flagged:
         log.warning("input check %s.%s: %s", r.table_name, r.check_name, r.value)
     with scratch(spark):
-        judged = rejects.classify_claims(claims, None, systems=common.contract_systems(contracts))
-        published = publish_accepted(spark, judged, run_ts, output_dir, quarantine_dir)
+        screened = rejects.classify_claims(claims, None, systems=common.contract_systems(contracts))
+        published = publish_accepted(spark, screened, run_ts, output_dir, quarantine_dir)
     return JobResult(published, report, False, None, output_dir, quarantine_dir)
 
 
@@ -132,8 +132,8 @@ def run_feed_job(spark: SparkSession, contract_feed: DataFrame, claim_feed: Data
     claim_cols = [f.name for f in schemas.CLAIM_SCHEMA.fields]
     typed_claims = feeds.conform_claim_feed(claim_feed).select(*claim_cols, "bad_column")
     with scratch(spark):
-        judged = rejects.classify_claims(typed_claims, None, bad_column="bad_column", systems=common.contract_systems(contracts))
-        published = publish_accepted(spark, judged, run_ts, output_dir, quarantine_dir)
+        screened = rejects.classify_claims(typed_claims, None, bad_column="bad_column", systems=common.contract_systems(contracts))
+        published = publish_accepted(spark, screened, run_ts, output_dir, quarantine_dir)
     return JobResult(published, None, False, None, output_dir, quarantine_dir)
 
 
@@ -179,7 +179,7 @@ SELECT tx.* FROM tx JOIN single USING (CONTRACT_SOURCE_SYSTEM, CONTRACT_SOURCE_S
 """
 
 
-def _judged(claims_cte: str, contracts_cte: str, bad_value: bool) -> str:
+def _screened(claims_cte: str, contracts_cte: str, bad_value: bool) -> str:
     bad = "WHEN c.bad_column IS NOT NULL THEN false" if bad_value else ""
     return f"""
 ids AS (SELECT CONTRACT_ID, list(DISTINCT SOURCE_SYSTEM) FILTER (WHERE SOURCE_SYSTEM IS NOT NULL) AS systems
@@ -194,13 +194,13 @@ accepted AS (
         (SELECT count(*) FROM (SELECT DISTINCT SOURCE_SYSTEM, CONTRACT_ID FROM {contracts_cte}))),"""
 
 
-CLAIMS_TO_TRANSACTIONS_JOB_SQL = "WITH " + _judged("claims", "contracts", False) + _RESOLVED
+CLAIMS_TO_TRANSACTIONS_JOB_SQL = "WITH " + _screened("claims", "contracts", False) + _RESOLVED
 
 FEED_TO_TRANSACTIONS_JOB_SQL = f"""
 WITH typed_contracts AS ({CONFORM_CONTRACT_FEED_SQL}),
 feed_contracts AS (SELECT DISTINCT SOURCE_SYSTEM, CONTRACT_ID, CONTRACT_TYPE, INSURED_PERIOD_FROM, INSURED_PERIOD_TO, CREATION_DATE
                    FROM typed_contracts WHERE bad_column IS NULL AND SOURCE_SYSTEM IS NOT NULL AND CONTRACT_ID IS NOT NULL),
-typed_claims AS ({CONFORM_CLAIM_FEED_SQL}),""" + _judged("typed_claims", "feed_contracts", True) + _RESOLVED
+typed_claims AS ({CONFORM_CLAIM_FEED_SQL}),""" + _screened("typed_claims", "feed_contracts", True) + _RESOLVED
 
 VALIDATED_PUBLISH_SQL = f"""
 WITH tx AS ({TRANSACTIONS_SQL.replace("{run_ts}", "2025-01-01 00:00:00")}),

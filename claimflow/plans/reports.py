@@ -23,7 +23,7 @@ def _transactions(spark: SparkSession, data_dir: str, run_ts: datetime | str | N
     return tx.build_transactions(common.claims(spark, data_dir), common.contracts(spark, data_dir), run_ts=run_ts)
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
+def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
     contracts = common.contracts(spark, data_dir)
     return rejects.classify_claims(common.claims(spark, data_dir), None, systems=common.contract_systems(contracts))
 
@@ -33,14 +33,14 @@ def reject_claims(spark: SparkSession, data_dir: str, quarantine_dir: str | None
     from claimflow.session import new_work_dir
     from claimflow.sources import sinks
 
-    rejected = _judged(spark, data_dir).where(F.col("reason").isNotNull()).drop("_systems")
+    rejected = _screened(spark, data_dir).where(F.col("reason").isNotNull()).drop("_systems")
     path = quarantine_dir or new_work_dir(spark, "rejected-claims")
     sinks.write_parquet(rejected, path)
     return sinks.read_parquet(spark, path, rejected.schema)
 
 
 def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    rejected = _judged(spark, data_dir).where(F.col("reason").isNotNull())
+    rejected = _screened(spark, data_dir).where(F.col("reason").isNotNull())
     return rejected.groupBy("reason", "SOURCE_SYSTEM").agg(
         F.count(F.lit(1)).cast("bigint").alias("claim_rows"),
         F.sum("AMOUNT").cast(TOTAL).alias("total_amount"),
@@ -49,8 +49,8 @@ def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mismatch_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claimed contract system versus the systems that really hold the contract id."""
-    judged = _judged(spark, data_dir)
-    mismatched = judged.where(F.col("reason") == "SOURCE_MISMATCH")
+    screened = _screened(spark, data_dir)
+    mismatched = screened.where(F.col("reason") == "SOURCE_MISMATCH")
     pairs = mismatched.select(F.col("CONTRACT_SOURCE_SYSTEM").alias("claimed_system"),
                               F.explode("_systems").alias("contract_system"))
     return pairs.groupBy("claimed_system", "contract_system").agg(F.count(F.lit(1)).cast("bigint").alias("claim_rows"))
@@ -245,10 +245,10 @@ def load_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 # which needs the md4_hex macro.
 _TX = TRANSACTIONS_SQL.format(run_ts="2025-01-01 00:00:00")
 
-_JUDGED_CLAIMS = f"""
+_SCREENED_CLAIMS = f"""
 WITH ids AS (SELECT CONTRACT_ID, list(DISTINCT SOURCE_SYSTEM) FILTER (WHERE SOURCE_SYSTEM IS NOT NULL) AS systems
              FROM contracts WHERE CONTRACT_ID IS NOT NULL GROUP BY CONTRACT_ID),
-judged AS (
+screened AS (
   SELECT cl.*, ids.systems,
          CASE WHEN cl.SOURCE_SYSTEM IS NULL OR cl.CLAIM_ID IS NULL OR cl.CONTRACT_SOURCE_SYSTEM IS NULL OR cl.CONTRACT_ID IS NULL
                 THEN 'NULL_KEY'
@@ -258,20 +258,20 @@ judged AS (
   FROM claims cl LEFT JOIN ids ON cl.CONTRACT_ID = ids.CONTRACT_ID)
 """
 
-REJECT_CLAIMS_SQL = _JUDGED_CLAIMS + """
+REJECT_CLAIMS_SQL = _SCREENED_CLAIMS + """
 SELECT SOURCE_SYSTEM, CLAIM_ID, CONTRACT_SOURCE_SYSTEM, CONTRACT_ID, CLAIM_TYPE, DATE_OF_LOSS, AMOUNT, CREATION_DATE, reason
-FROM judged WHERE reason IS NOT NULL
+FROM screened WHERE reason IS NOT NULL
 """
 
-REJECT_REASON_SUMMARY_SQL = _JUDGED_CLAIMS + """
+REJECT_REASON_SUMMARY_SQL = _SCREENED_CLAIMS + """
 SELECT reason, SOURCE_SYSTEM, count(*) AS claim_rows, sum(AMOUNT)::DECIMAL(26,5) AS total_amount,
        count_if(AMOUNT IS NULL) AS null_amounts
-FROM judged WHERE reason IS NOT NULL GROUP BY reason, SOURCE_SYSTEM
+FROM screened WHERE reason IS NOT NULL GROUP BY reason, SOURCE_SYSTEM
 """
 
-SOURCE_MISMATCH_PAIRS_SQL = _JUDGED_CLAIMS + """
+SOURCE_MISMATCH_PAIRS_SQL = _SCREENED_CLAIMS + """
 SELECT j.CONTRACT_SOURCE_SYSTEM AS claimed_system, s.contract_system, count(*) AS claim_rows
-FROM judged j, unnest(j.systems) AS s(contract_system)
+FROM screened j, unnest(j.systems) AS s(contract_system)
 WHERE j.reason = 'SOURCE_MISMATCH' GROUP BY ALL
 """
 

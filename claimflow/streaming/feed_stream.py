@@ -42,8 +42,8 @@ def quarantine_stream(lines: DataFrame, contracts: DataFrame | None = None, syst
     The contracts are a static side: each micro-batch joins its lines with one
     row per contract id (``systems``, see :func:`rejects.contract_systems`).
     """
-    judged = rejects.classify_claims(feeds.conform_claim_feed(lines), contracts, bad_column="bad_column", systems=systems)
-    return judged.where(F.col("reason").isNotNull()).select(
+    screened = rejects.classify_claims(feeds.conform_claim_feed(lines), contracts, bad_column="bad_column", systems=systems)
+    return screened.where(F.col("reason").isNotNull()).select(
         "BATCH_ID", "LINE_NO", "RECEIVED_AT", "CLAIM_ID", "reason",
         F.when(F.col("reason") == "BAD_VALUE", F.col("bad_column")).alias("bad_column"))
 
@@ -132,7 +132,7 @@ STREAM_FEED_QUARANTINE_SQL = f"""
 WITH typed AS ({CONFORM_CLAIM_FEED_SQL}),
 ids AS (SELECT CONTRACT_ID, list(DISTINCT SOURCE_SYSTEM) FILTER (WHERE SOURCE_SYSTEM IS NOT NULL) AS systems
         FROM contracts WHERE CONTRACT_ID IS NOT NULL GROUP BY CONTRACT_ID),
-judged AS (
+screened AS (
   SELECT t.*, CASE
       WHEN t.SOURCE_SYSTEM IS NULL OR t.CLAIM_ID IS NULL OR t.CONTRACT_SOURCE_SYSTEM IS NULL OR t.CONTRACT_ID IS NULL THEN 'NULL_KEY'
       WHEN t.bad_column IS NOT NULL THEN 'BAD_VALUE'
@@ -141,5 +141,5 @@ judged AS (
       WHEN NOT list_contains(coalesce(ids.systems, []), t.CONTRACT_SOURCE_SYSTEM) THEN 'SOURCE_MISMATCH' END AS reason
   FROM typed t LEFT JOIN ids ON t.CONTRACT_ID = ids.CONTRACT_ID)
 SELECT BATCH_ID, LINE_NO, RECEIVED_AT, CLAIM_ID, reason, CASE WHEN reason = 'BAD_VALUE' THEN bad_column END AS bad_column
-FROM judged WHERE reason IS NOT NULL
+FROM screened WHERE reason IS NOT NULL
 """

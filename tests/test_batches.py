@@ -37,7 +37,7 @@ def test_matches_reference_sql(spark, request, folder, query, sql, params):
 
 # Typed feed lines with their reject reason (BAD_VALUE for unreadable text) and,
 # for accepted lines, their transaction; the contract id is the claim's own.
-JUDGED_LINES_SQL = f"""
+SCREENED_LINES_SQL = f"""
 WITH typed AS ({reports.CONFORM_CLAIM_FEED_SQL}),
 ids AS (SELECT CONTRACT_ID, list(DISTINCT SOURCE_SYSTEM) FILTER (WHERE SOURCE_SYSTEM IS NOT NULL) AS systems
         FROM contracts WHERE CONTRACT_ID IS NOT NULL GROUP BY CONTRACT_ID)
@@ -66,7 +66,7 @@ def brute_force_load(path: str):
     for row in con.execute("SELECT * FROM posted_transactions").fetchall():
         if row[10] not in pending:
             stored[(row[0], row[1], row[9])] = tuple(_norm(v) for v in (row[2], row[3], row[4], row[5], row[6], row[7]))
-    cur = con.execute(JUDGED_LINES_SQL)
+    cur = con.execute(SCREENED_LINES_SQL)
     names = [d[0] for d in cur.description]
     lines = [dict(zip(names, r)) for r in cur.fetchall()]
     copies = {(s, c): n for s, c, n in con.execute(

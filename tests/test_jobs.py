@@ -93,7 +93,7 @@ def test_jobs_remove_their_staging(spark, sf0001):
     root = checkpoint_root(spark).replace("file:", "") + "/claimflow"
 
     def staged():
-        return {n for n in os.listdir(root) if n.startswith(("judged-", "classified-", "candidates-"))} if os.path.isdir(root) else set()
+        return {n for n in os.listdir(root) if n.startswith(("screened-", "classified-", "candidates-"))} if os.path.isdir(root) else set()
 
     before = staged()
     q.claims_to_transactions_job(spark, sf0001, run_ts=RUN_TS).count()

@@ -69,6 +69,6 @@ def test_hot_contract_rejects_are_split_and_whole(spark):
         rows = df.collect()
         return rows, df._jdf.queryExecution().executedPlan().toString()
 
-    judged, plan = _with_conf(spark, SKEW_CONF, run)
-    assert len(judged) == 3000 and all(r.reason is None for r in judged)
+    screened, plan = _with_conf(spark, SKEW_CONF, run)
+    assert len(screened) == 3000 and all(r.reason is None for r in screened)
     assert "SortMergeJoin" in plan and "skew=true" in plan
