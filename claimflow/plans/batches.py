@@ -22,7 +22,7 @@ from claimflow.operators import transform as tx
 from claimflow.plans import common
 from claimflow.plans.reports import CONFORM_CLAIM_FEED_SQL
 from claimflow.plans.store import RunLog, TransactionStore
-from claimflow.plans.transform import TRANSACTIONS_SQL
+from claimflow.plans.transform import SOURCE_SYSTEM_ID_SQL, TRANSACTIONS_SQL
 from claimflow.session import key_broadcast_limit, new_work_dir, remove_owned, scratch, stage
 from claimflow.sources import feeds, sinks, tables
 
@@ -355,3 +355,60 @@ WITH b AS (SELECT BATCH_ID, max(SYSTEM_TIMESTAMP) AS latest FROM posted_transact
 cut AS (SELECT max(SYSTEM_TIMESTAMP) - INTERVAL 365 DAY AS cutoff FROM posted_transactions)
 SELECT p.* FROM posted_transactions p JOIN b USING (BATCH_ID), cut WHERE b.latest < cut.cutoff
 """
+
+_PAYLOAD = ("SOURCE_SYSTEM_ID, TRANSACTION_TYPE, TRANSACTION_DIRECTION, CONFORMED_VALUE, BUSINESS_DATE, CREATION_DATE")
+
+RECONCILE_BATCH_OUTCOMES_SQL = f"""
+WITH pending AS (SELECT BATCH_ID FROM ({PENDING_BATCHES_SQL})),
+typed AS (SELECT * FROM ({CONFORM_CLAIM_FEED_SQL}) WHERE BATCH_ID IN (SELECT BATCH_ID FROM pending)),
+ids AS (SELECT CONTRACT_ID, list(DISTINCT SOURCE_SYSTEM) FILTER (WHERE SOURCE_SYSTEM IS NOT NULL) AS systems
+        FROM contracts WHERE CONTRACT_ID IS NOT NULL GROUP BY CONTRACT_ID),
+screened AS (
+  SELECT t.*, CASE
+      WHEN t.SOURCE_SYSTEM IS NULL OR t.CLAIM_ID IS NULL OR t.CONTRACT_SOURCE_SYSTEM IS NULL OR t.CONTRACT_ID IS NULL THEN 'NULL_KEY'
+      WHEN t.bad_column IS NOT NULL THEN 'BAD_VALUE'
+      WHEN ({SOURCE_SYSTEM_ID_SQL.replace('CLAIM_ID', 't.CLAIM_ID')}) IS NULL THEN 'BAD_CLAIM_ID'
+      WHEN ids.CONTRACT_ID IS NULL THEN 'UNKNOWN_CONTRACT'
+      WHEN NOT list_contains(coalesce(ids.systems, []), t.CONTRACT_SOURCE_SYSTEM) THEN 'SOURCE_MISMATCH' END AS reason
+  FROM typed t LEFT JOIN ids ON t.CONTRACT_ID = ids.CONTRACT_ID),
+copies AS (SELECT SOURCE_SYSTEM, CONTRACT_ID, count(*) AS n FROM contracts GROUP BY ALL),
+tx AS (
+  SELECT s.BATCH_ID, 'Europe 3' AS CONTRACT_SOURCE_SYSTEM, s.CONTRACT_ID AS CONTRACT_SOURCE_SYSTEM_ID,
+         md4_hex(regexp_replace(s.CLAIM_ID, '^[A-Z_]+', '')) AS NSE_ID,
+         {SOURCE_SYSTEM_ID_SQL.replace('CLAIM_ID', 's.CLAIM_ID')} AS SOURCE_SYSTEM_ID,
+         CASE WHEN s.CLAIM_TYPE = '2' THEN 'Corporate' WHEN s.CLAIM_TYPE = '1' THEN 'Private' ELSE 'Unknown' END AS TRANSACTION_TYPE,
+         CASE WHEN starts_with(s.CLAIM_ID, 'CL') THEN 'COINSURANCE' WHEN starts_with(s.CLAIM_ID, 'RX') THEN 'REINSURANCE'
+              ELSE 'UNKNOWN' END AS TRANSACTION_DIRECTION,
+         s.AMOUNT AS CONFORMED_VALUE, s.DATE_OF_LOSS AS BUSINESS_DATE, date_trunc('second', s.CREATION_DATE) AS CREATION_DATE
+  FROM screened s JOIN copies c ON s.CONTRACT_SOURCE_SYSTEM = c.SOURCE_SYSTEM AND s.CONTRACT_ID = c.CONTRACT_ID,
+       range(c.n) AS r(copy)
+  WHERE s.reason IS NULL),
+stored AS (SELECT CONTRACT_SOURCE_SYSTEM, CONTRACT_SOURCE_SYSTEM_ID, NSE_ID, ({_PAYLOAD}) AS s_payload
+           FROM posted_transactions WHERE BATCH_ID NOT IN (SELECT BATCH_ID FROM pending)),
+v AS (SELECT BATCH_ID, CONTRACT_SOURCE_SYSTEM, CONTRACT_SOURCE_SYSTEM_ID, NSE_ID, ({_PAYLOAD}) AS payload, count(*) AS lines
+      FROM tx GROUP BY ALL),
+v2 AS (SELECT *, count(*) OVER (PARTITION BY CONTRACT_SOURCE_SYSTEM, CONTRACT_SOURCE_SYSTEM_ID, NSE_ID, BATCH_ID) AS variants FROM v),
+v3 AS (SELECT *, min(CASE WHEN variants = 1 THEN BATCH_ID END)
+                   OVER (PARTITION BY CONTRACT_SOURCE_SYSTEM, CONTRACT_SOURCE_SYSTEM_ID, NSE_ID) AS first_batch FROM v2),
+v4 AS (SELECT *, max(CASE WHEN BATCH_ID = first_batch THEN payload END)
+                   OVER (PARTITION BY CONTRACT_SOURCE_SYSTEM, CONTRACT_SOURCE_SYSTEM_ID, NSE_ID) AS added FROM v3),
+o AS (
+  SELECT v4.BATCH_ID, v4.lines, CASE
+      WHEN st.NSE_ID IS NOT NULL AND v4.payload IS NOT DISTINCT FROM st.s_payload THEN 'DUPLICATE'
+      WHEN st.NSE_ID IS NOT NULL THEN 'CONFLICT'
+      WHEN v4.first_batch IS NULL OR v4.BATCH_ID < v4.first_batch THEN 'CONFLICT'
+      WHEN v4.BATCH_ID = v4.first_batch THEN 'NEW'
+      WHEN v4.payload IS NOT DISTINCT FROM v4.added THEN 'DUPLICATE'
+      ELSE 'CONFLICT' END AS outcome
+  FROM v4 LEFT JOIN stored st ON v4.CONTRACT_SOURCE_SYSTEM = st.CONTRACT_SOURCE_SYSTEM
+       AND v4.CONTRACT_SOURCE_SYSTEM_ID = st.CONTRACT_SOURCE_SYSTEM_ID AND v4.NSE_ID = st.NSE_ID),
+per_tx AS (SELECT BATCH_ID,
+                  sum(CASE WHEN outcome = 'DUPLICATE' THEN lines WHEN outcome = 'NEW' THEN lines - 1 ELSE 0 END) AS duplicates,
+                  sum(CASE WHEN outcome = 'CONFLICT' THEN lines ELSE 0 END) AS conflicts,
+                  count_if(outcome = 'NEW') AS accepted
+           FROM o GROUP BY BATCH_ID),
+per_line AS (SELECT BATCH_ID, count(*) AS lines, count_if(reason IS NOT NULL) AS rejected FROM screened GROUP BY BATCH_ID)
+SELECT l.BATCH_ID, l.lines, l.rejected, coalesce(t.duplicates, 0)::BIGINT AS duplicates,
+       coalesce(t.conflicts, 0)::BIGINT AS conflicts, coalesce(t.accepted, 0)::BIGINT AS accepted
+FROM per_line l LEFT JOIN per_tx t USING (BATCH_ID)
+"""

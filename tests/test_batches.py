@@ -25,6 +25,7 @@ CASES = [
     (q.pending_batches, q.PENDING_BATCHES_SQL, {}),
     (q.batch_turnaround, q.BATCH_TURNAROUND_SQL, {}),
     (q.archive_old_batches, q.ARCHIVE_OLD_BATCHES_SQL, {}),
+    (q.reconcile_batch_outcomes, q.RECONCILE_BATCH_OUTCOMES_SQL, {"run_ts": RUN_TS}),
 ]
 
 
