@@ -23,7 +23,7 @@ from claimflow.plans import common
 from claimflow.plans.reports import CONFORM_CLAIM_FEED_SQL
 from claimflow.plans.store import RunLog, TransactionStore
 from claimflow.plans.transform import SOURCE_SYSTEM_ID_SQL, TRANSACTIONS_SQL
-from claimflow.session import key_broadcast_limit, new_work_dir, remove_owned, scratch, stage
+from claimflow.session import key_broadcast_limit, new_work_dir, path_exists, remove_owned, scratch, stage
 from claimflow.sources import feeds, sinks, tables
 
 
@@ -223,6 +223,30 @@ def load_claim_batches(spark: SparkSession, data_dir: str, run_ts: datetime | st
     return appended.join(F.broadcast(pending_ids), "BATCH_ID", "left_semi").select(*schemas.STORE_COLUMNS)
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None,
+                       quarantine_root: str | None = None) -> DataFrame:
+    """Load the pending batches into a fresh store and summarise what the load set aside.
+
+    One row per (BATCH_ID, category, reason): category 'rejected' counts the
+    feed lines rejected with that reason, category 'conflict' the lines whose
+    transaction conflicted (STORED_DIFFERS or BATCH_RIVALS).
+    """
+    quarantine = quarantine_root or new_work_dir(spark, "quarantine")
+    load_claim_batches(spark, data_dir, run_ts, quarantine_root=quarantine)
+    parts = [spark.createDataFrame([], "BATCH_ID bigint, category string, reason string, lines bigint")]
+    if path_exists(spark, f"{quarantine}/rejected"):
+        parts.append(spark.read.schema("reason string, BATCH_ID bigint").parquet(f"{quarantine}/rejected").select(
+            "BATCH_ID", F.lit("rejected").alias("category"), "reason", F.lit(1).cast("bigint").alias("lines")))
+    if path_exists(spark, f"{quarantine}/conflicts"):
+        conflicts = spark.read.schema("conflict_reason string, lines bigint, BATCH_ID bigint").parquet(f"{quarantine}/conflicts")
+        parts.append(conflicts.select("BATCH_ID", F.lit("conflict").alias("category"),
+                                      F.col("conflict_reason").alias("reason"), "lines"))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.groupBy("BATCH_ID", "category", "reason").agg(F.sum("lines").cast("bigint").alias("lines"))
+
+
 def archive_batches(spark: SparkSession, store: TransactionStore, archive_root: str, cutoff: datetime) -> DataFrame:
     """Move whole batches whose latest processing time is before ``cutoff`` from the store to the archive.
 

@@ -219,3 +219,13 @@ def test_store_append_batch_is_idempotent(spark, sf0001):
     store.append_batch(incoming, 778)
     assert store.read().where("BATCH_ID = 778").count() == 0
     assert store.read().groupBy(*schemas.TRANSACTION_KEY).count().where(F.col("count") > 1).count() == 0
+
+
+def test_quarantine_summary_agrees_with_reconciliation(spark, sf001):
+    summary = q.quarantine_summary(spark, sf001, run_ts=RUN_TS).collect()
+    rec = {r.BATCH_ID: r for r in q.reconcile_batch_outcomes(spark, sf001, run_ts=RUN_TS).collect()}
+    for batch, r in rec.items():
+        rejected = sum(s.lines for s in summary if s.BATCH_ID == batch and s.category == "rejected")
+        conflicts = sum(s.lines for s in summary if s.BATCH_ID == batch and s.category == "conflict")
+        assert (rejected, conflicts) == (r.rejected, r.conflicts)
+    assert {s.reason for s in summary if s.category == "conflict"} <= {"STORED_DIFFERS", "BATCH_RIVALS"}

@@ -30,7 +30,7 @@ QUERIES = [
     reports.feed_repeated_lines, reports.approx_amount_quantiles, reports.approx_distinct_claims,
     reports.feed_bad_value_summary, reports.store_batch_summary,
     batches.new_transactions, batches.find_conflicts, batches.conflict_review, batches.append_batch,
-    batches.pending_batches, batches.batch_turnaround, batches.load_claim_batches, batches.reconcile_batch_outcomes,
+    batches.pending_batches, batches.batch_turnaround, batches.load_claim_batches, batches.reconcile_batch_outcomes, batches.quarantine_summary,
     batches.archive_old_batches, jobs.claims_to_transactions_job, jobs.feed_to_transactions_job, jobs.validated_publish,
     publish.write_transactions_json, publish.write_transactions_parquet, publish.write_transactions_csv,
     feed_stream.stream_feed_quarantine, feed_stream.stream_received_counts,
