@@ -124,7 +124,7 @@ def require_unique_contracts(contracts: DataFrame) -> None:
 
 
 def plan_pending(feed: DataFrame, contracts: DataFrame, history: DataFrame, pending_ids: DataFrame,
-                 run_ts: datetime | str | None = None) -> tuple[DataFrame, DataFrame]:
+                 run_ts: datetime | str | None = None, contracts_unique: bool | None = None) -> tuple[DataFrame, DataFrame]:
     """Classify the lines of the pending batches.
 
     ``pending_ids`` holds one row per pending batch (a bounded list), so it is
@@ -132,15 +132,18 @@ def plan_pending(feed: DataFrame, contracts: DataFrame, history: DataFrame, pend
     :func:`claimflow.plans.jobs.stage_screened`).
 
     Returns (rejected lines with their reason, transaction variants with
-    their outcome per batch).  Contract keys must be unique, so an accepted
-    claim yields exactly one transaction and the contract id is the claim's.
+    their outcome per batch).  A claim matching k copies of its contract key
+    yields k transactions; ``contracts_unique`` (checked when not given)
+    skips that step.
     """
     from claimflow.plans.jobs import stage_screened
 
     lines = feeds.conform_claim_feed(feed.join(F.broadcast(pending_ids.select("BATCH_ID")), "BATCH_ID", "left_semi"))
     screened = rejects.classify_claims(lines, None, bad_column="bad_column", systems=common.contract_systems(contracts))
     rejected, txs = stage_screened(screened, run_ts, extra=["BATCH_ID", "_claimed_system"])
-    if quality.repeated_key_rows(contracts, schemas.CONTRACT_KEY).first()["value"]:
+    if contracts_unique is None:
+        contracts_unique = not quality.repeated_key_rows(contracts, schemas.CONTRACT_KEY).first()["value"]
+    if not contracts_unique:
         # A claim matching k copies of its contract yields k transaction rows, as the plain transform does.
         copies = (contracts.groupBy(*schemas.CONTRACT_KEY).agg(F.count(F.lit(1)).alias("_copies"))
                   .where(F.col("_copies") > 1))
@@ -208,7 +211,7 @@ def load_claim_batches(spark: SparkSession, data_dir: str, run_ts: datetime | st
     try:
         with scratch(spark):
             rejected, classified = plan_pending(feed, contracts, store.history(exclude_batches=pending_ids), pending_ids,
-                                                run_ts)
+                                                run_ts, contracts_unique=True)
             sinks.write_parquet(rejected, f"{quarantine}/rejected", partition_by=["BATCH_ID"])
             staged = stage(classified, "load-classified")
             store.append(dedup.new_rows(staged, extra=["BATCH_ID"]))
