@@ -1,11 +1,12 @@
-"""Opening the named tables of a data folder with their declared schemas."""
+"""Opening the named tables of a data folder with their declared schemas, and size-checked join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.session import estimated_bytes
+from claimflow.operators.rejects import contract_systems as systems_of
+from claimflow.session import estimated_bytes, stage
 from claimflow.sources import tables
 
 
@@ -56,9 +57,6 @@ def contract_systems(contracts_df: DataFrame) -> DataFrame:
     partition of a hot contract, which an aggregate directly under the join
     would prevent.
     """
-    from claimflow.operators.rejects import contract_systems as systems_of
-    from claimflow.session import stage
-
     keys = contracts_df.select("CONTRACT_ID", "SOURCE_SYSTEM")
     if fits_broadcast(keys):
         return F.broadcast(systems_of(keys))
