@@ -17,3 +17,13 @@ def test_report_and_publish(spark, sf0001):
 
 def test_publish_refuses_repeated_contract_keys(spark, odd):
     assert main(["publish", "--data", odd, "--out", new_work_dir(spark, "t-cli-odd")]) == 1
+
+
+def test_load_then_replay(spark, sf0001, capsys):
+    store, log = new_work_dir(spark, "t-cli-store"), new_work_dir(spark, "t-cli-log")
+    args = ["load", "--data", sf0001, "--store", store, "--log", log, "--run-ts", "2025-01-01 00:00:00"]
+    assert main(args) == 0
+    first = capsys.readouterr().out
+    assert main(args) == 0
+    again = capsys.readouterr().out
+    assert "appended 0 " not in first and "appended 0 " in again
