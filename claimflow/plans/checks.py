@@ -24,36 +24,43 @@ class InputCheckError(RuntimeError):
 
 
 def contract_id_match_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim-contract pairs with equal contract id whatever their systems, and claims with no such contract."""
     return joins.match_count(common.claims(spark, data_dir), common.contracts(spark, data_dir))
 
 
 def row_count_check(spark: SparkSession, data_dir: str, expected_contracts: int | None = None,
                     expected_claims: int | None = None) -> DataFrame:
+    """Row counts of contracts and claims beside the sender's control totals, when given."""
     return quality.check_row_count(
         {"contracts": common.contracts(spark, data_dir), "claims": common.claims(spark, data_dir)},
         {"contracts": expected_contracts, "claims": expected_claims})
 
 
 def blank_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty-string and NULL counts per text column of contracts and claims."""
     contracts, claims = common.contracts(spark, data_dir), common.claims(spark, data_dir)
     return quality.count_blanks(contracts, "contracts", quality.string_columns(contracts)).unionByName(
         quality.count_blanks(claims, "claims", quality.string_columns(claims)))
 
 
 def contract_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract keys held by two or more rows, with how many distinct rows share each."""
     return quality.check_unique_key(common.contracts(spark, data_dir), schemas.CONTRACT_KEY)
 
 
 def claim_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim keys held by two or more rows: exact repeats (one distinct row) or disagreeing rows."""
     return quality.check_unique_key(common.claims(spark, data_dir), schemas.CLAIM_KEY)
 
 
 def transaction_not_null_check(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None) -> DataFrame:
+    """NULLs in the transform's key columns and transaction type; each must have none."""
     txs = tx.build_transactions(common.claims(spark, data_dir), common.contracts(spark, data_dir), run_ts=run_ts)
     return quality.check_not_null(txs, NOT_NULL_COLUMNS)
 
 
 def transaction_null_profile(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None) -> DataFrame:
+    """NULLs in the transform's nullable columns, with a warning where a column has none."""
     txs = tx.build_transactions(common.claims(spark, data_dir), common.contracts(spark, data_dir), run_ts=run_ts)
     return quality.profile_nulls(txs, NULLABLE_COLUMNS)
 
@@ -63,22 +70,26 @@ def _file_schema(spark: SparkSession, data_dir: str, name: str):
 
 
 def schema_check_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared contract and claim column present with exactly its declared type."""
     actual = {"contracts": _file_schema(spark, data_dir, "contracts"), "claims": _file_schema(spark, data_dir, "claims")}
     return quality.check_schema(spark, actual, {"contracts": schemas.CONTRACT_SCHEMA, "claims": schemas.CLAIM_SCHEMA})
 
 
 def schema_check_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction column of the store present with exactly its declared type."""
     actual = {"posted_transactions": _file_schema(spark, data_dir, "posted_transactions")}
     report = quality.check_schema(spark, actual, {"posted_transactions": schemas.TRANSACTION_SCHEMA})
     return report.drop("table_name")
 
 
 def decimal_scale_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored values checked for a five-place decimal type and no value with more places."""
     stored = spark.read.parquet(tables.table_path(data_dir, "posted_transactions"))
     return quality.check_decimal_scale(stored, "CONFORMED_VALUE", 5)
 
 
 def temporal_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored business dates and creation times: types, distinct values, NULLs and range."""
     stored = spark.read.parquet(tables.table_path(data_dir, "posted_transactions"))
     return quality.check_temporal(stored, {"BUSINESS_DATE": "date", "CREATION_DATE": "timestamp"})
 

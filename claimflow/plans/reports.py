@@ -40,6 +40,7 @@ def reject_claims(spark: SparkSession, data_dir: str, quarantine_dir: str | None
 
 
 def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected claims per reason and claim system, with their rows and money."""
     rejected = _screened(spark, data_dir).where(F.col("reason").isNotNull())
     return rejected.groupBy("reason", "SOURCE_SYSTEM").agg(
         F.count(F.lit(1)).cast("bigint").alias("claim_rows"),
@@ -73,6 +74,7 @@ def transaction_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claims_outside_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched claims whose loss date lies before or after their contract's insured period."""
     matched = tx.join_claims(common.claims(spark, data_dir), common.contracts(spark, data_dir))
     loss, start, end = F.col("DATE_OF_LOSS"), F.col("CO_INSURED_PERIOD_FROM"), F.col("CO_INSURED_PERIOD_TO")
     position = F.when(start.isNotNull() & (start > loss), "BEFORE").when(end.isNotNull() & (end < loss), "AFTER")
@@ -85,6 +87,7 @@ def claims_outside_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_totals_by_type_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, money and contracts per transaction type and direction."""
     txs = _transactions(spark, data_dir).select("TRANSACTION_TYPE", "TRANSACTION_DIRECTION", "CONFORMED_VALUE", "CONTRACT_SOURCE_SYSTEM_ID")
     return txs.groupBy("TRANSACTION_TYPE", "TRANSACTION_DIRECTION").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
@@ -94,6 +97,7 @@ def transaction_totals_by_type_direction(spark: SparkSession, data_dir: str) ->
 
 
 def contract_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contract: transactions, distinct ids, money, recoveries and loss-date span."""
     txs = _transactions(spark, data_dir)
     v = F.col("CONFORMED_VALUE")
     return txs.groupBy("CONTRACT_SOURCE_SYSTEM_ID").agg(
@@ -127,6 +131,7 @@ def top_contracts_by_claims(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 
 def monthly_loss_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions and money per loss month and transaction type."""
     txs = _transactions(spark, data_dir)
     month = F.trunc("BUSINESS_DATE", "month")
     return txs.groupBy(month.alias("month"), "TRANSACTION_TYPE").agg(
@@ -135,6 +140,7 @@ def monthly_loss_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims per claim system and whole years between loss and entry."""
     claims = common.claims(spark, data_dir)
     lag = F.datediff(utc_date(F.col("CREATION_DATE")), F.col("DATE_OF_LOSS"))
     lagged = claims.select("SOURCE_SYSTEM", lag.alias("lag_days"))
@@ -193,6 +199,7 @@ def feed_bad_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored batch: rows, money, processing time, business-date span and contracts."""
     stored = common.store(spark, data_dir)
     v = F.col("CONFORMED_VALUE")
     return stored.groupBy("BATCH_ID").agg(
@@ -224,18 +231,22 @@ def cross_system_claim_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_claim_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed claim line typed, with the first column whose text did not convert."""
     return feeds.conform_claim_feed(common.claim_feed(spark, data_dir))
 
 
 def conform_contract_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every contract feed line typed, with the first column whose text did not convert."""
     return feeds.conform_contract_feed(common.contract_feed(spark, data_dir))
 
 
 def load_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contracts under the declared schema, after checking the source schema."""
     return common.contracts(spark, data_dir)
 
 
 def load_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims under the declared schema, after checking the source schema."""
     return common.claims(spark, data_dir)
 
 

@@ -27,24 +27,29 @@ def join_claims_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_source_label(spark: SparkSession, data_dir: str, label: str = DEFAULT_RULES.label) -> DataFrame:
+    """Claim id and contract id of every claim with the constant target source label."""
     claims = common.claims(spark, data_dir).select("CLAIM_ID", "CONTRACT_ID")
     return tx.tag_source(claims, label)
 
 
 def map_contract_and_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract id and amount of every claim under their transaction names, values and types unchanged."""
     claims = common.claims(spark, data_dir)
     return tx.map_columns(claims, {"CONTRACT_ID": "CONTRACT_SOURCE_SYSTEM_ID", "AMOUNT": "CONFORMED_VALUE"}, keep=["CLAIM_ID"])
 
 
 def decode_claim_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every claim's type code beside the transaction type it decodes to."""
     return tx.decode_type(common.claims(spark, data_dir).select("CLAIM_ID", "CLAIM_TYPE"))
 
 
 def classify_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every claim id beside the transaction direction its prefix gives."""
     return tx.classify_direction(common.claims(spark, data_dir).select("CLAIM_ID"))
 
 
 def extract_source_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every claim id, its prefix-stripped text, and that text as a 32-bit number when it is one."""
     claims = common.claims(spark, data_dir).select("CLAIM_ID")
     return claims.select(
         "CLAIM_ID",
@@ -54,18 +59,22 @@ def extract_source_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every claim's date of loss as the transaction business date."""
     return tx.business_date(common.claims(spark, data_dir).select("CLAIM_ID", "DATE_OF_LOSS")).select("CLAIM_ID", "BUSINESS_DATE")
 
 
 def creation_time_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every claim's creation time cut to whole seconds."""
     return tx.creation_time(common.claims(spark, data_dir).select("CLAIM_ID", "CREATION_DATE"))
 
 
 def stamp_run_time(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None) -> DataFrame:
+    """Every claim id with the run's processing time, one value for the whole run."""
     return tx.stamp_run_time(common.claims(spark, data_dir).select("CLAIM_ID"), run_ts)
 
 
 def nse_digest_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every claim id with its transaction id: the MD4 of the prefix-stripped claim id."""
     return tx.add_digest_id(common.claims(spark, data_dir).select("CLAIM_ID"))
 
 
