@@ -45,3 +45,14 @@ def test_run_time_taken_once(spark, sf0001):
     first = {r[0] for r in df.select("SYSTEM_TIMESTAMP").distinct().collect()}
     again = {r[0] for r in df.select("SYSTEM_TIMESTAMP").distinct().collect()}
     assert len(first) == 1 and first == again
+
+
+def test_scans_are_pruned_and_filtered(spark, sf001):
+    plan = q.build_transactions(spark, sf001, run_ts=RUN_TS)._jdf.queryExecution().executedPlan().toString()
+    contract_scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "contracts.parquet" in line][0]
+    claim_scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "claims.parquet" in line][0]
+    # Only the contract key is read from the contracts, with the NULL-key filter pushed into the scan.
+    assert "ReadSchema: struct<SOURCE_SYSTEM:string,CONTRACT_ID:bigint>" in contract_scan
+    assert "IsNotNull(CONTRACT_ID)" in contract_scan and "IsNotNull(SOURCE_SYSTEM)" in contract_scan
+    assert "SOURCE_SYSTEM:" not in claim_scan.split("ReadSchema:")[1].split(">")[0].replace("CONTRACT_SOURCE_SYSTEM:", "")
+    assert "IsNotNull(CONTRACT_SOURCE_SYSTEM)" in claim_scan
