@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm.quality_rules import apply_quality_rules
+from claimflow.llm.token_counts import DEFAULT_BUDGET, count_tokens, tokenizer_file
 from claimflow.sources.tables import table_path
 
 
@@ -22,3 +23,9 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = apply_quality_rules(_table(spark, data_dir, "documents"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return checked.select("doc_id", *[F.col("figures")[c].alias(c) for c in counts], "base_failed", "kept")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and which exceed a context of 1024 tokens."""
+    counted = count_tokens(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > DEFAULT_BUDGET).alias("over_limit"), "fitting_chars")
