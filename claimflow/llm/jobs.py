@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.llm.decontamination import find_benchmark_passages
 from claimflow.llm.quality_rules import apply_quality_rules
 from claimflow.llm.token_counts import DEFAULT_BUDGET, count_tokens, tokenizer_file
 from claimflow.sources.tables import table_path
@@ -29,3 +30,12 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed a context of 1024 tokens."""
     counted = count_tokens(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > DEFAULT_BUDGET).alias("over_limit"), "fitting_chars")
+
+
+def document_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat passages of the benchmark, and of which items."""
+    found = find_benchmark_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", F.array_sort("item_ids")), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_item_ids").cast("long").alias("n_near_items"))
