@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimflow.llm.decontamination import find_benchmark_passages
 from claimflow.llm.quality_rules import apply_quality_rules
+from claimflow.llm.source_mix import document_sizes, take_counts
 from claimflow.llm.token_counts import DEFAULT_BUDGET, count_tokens, tokenizer_file
 from claimflow.sources.tables import table_path
 
@@ -39,3 +40,9 @@ def document_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", F.array_sort("item_ids")), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
         F.size("near_item_ids").cast("long").alias("n_near_items"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes that weighs the sources 3 : 1 : 2 in turn."""
+    mixed = take_counts(document_sizes(_table(spark, data_dir, "documents")))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
