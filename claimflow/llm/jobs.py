@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimflow.llm.decontamination import find_benchmark_passages
 from claimflow.llm.quality_rules import apply_quality_rules
+from claimflow.llm.sharding import assign_slots
 from claimflow.llm.source_mix import document_sizes, take_counts
 from claimflow.llm.token_counts import DEFAULT_BUDGET, count_tokens, tokenizer_file
 from claimflow.sources.tables import table_path
@@ -46,3 +47,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix takes that weighs the sources 3 : 1 : 2 in turn."""
     mixed = take_counts(document_sizes(_table(spark, data_dir, "documents")))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in 16 shards of nearly equal bytes."""
+    placed = assign_slots(_table(spark, data_dir, "documents"), 16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
