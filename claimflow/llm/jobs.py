@@ -6,10 +6,11 @@ and its companions, and returns one row per document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm.decontamination import find_benchmark_passages
+from claimflow.llm.language_id import identify_languages, train_language_model
 from claimflow.llm.quality_rules import apply_quality_rules
 from claimflow.llm.sharding import assign_slots
 from claimflow.llm.source_mix import document_sizes, take_counts
@@ -21,6 +22,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_held_out(doc_id: Column) -> Column:
+    """The quarter of documents that no classifier learns from, by checksum of the id."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
     checked = apply_quality_rules(_table(spark, data_dir, "documents"))
@@ -53,3 +59,10 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in 16 shards of nearly equal bytes."""
     placed = assign_slots(_table(spark, data_dir, "documents"), 16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that learns from three quarters of them."""
+    docs = _table(spark, data_dir, "documents")
+    model = train_language_model(docs.where(~is_held_out(F.col("doc_id"))))
+    return identify_languages(docs, model).select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "rejected")
