@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimflow.llm.decontamination import find_benchmark_passages
 from claimflow.llm.language_id import identify_languages, train_language_model
+from claimflow.llm.quality_classifier import score_quality
 from claimflow.llm.quality_rules import apply_quality_rules
 from claimflow.llm.sharding import assign_slots
 from claimflow.llm.source_mix import document_sizes, take_counts
@@ -66,3 +67,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     model = train_language_model(docs.where(~is_held_out(F.col("doc_id"))))
     return identify_languages(docs, model).select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, by a model that learns from the labels of three quarters of them."""
+    labels = _table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
+    scored = score_quality(_table(spark, data_dir, "documents"), labels)
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
