@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimflow.llm.decontamination import find_benchmark_passages
 from claimflow.llm.language_id import identify_languages, train_language_model
+from claimflow.llm.near_dedup import near_duplicates
 from claimflow.llm.quality_classifier import score_quality
 from claimflow.llm.quality_rules import apply_quality_rules
 from claimflow.llm.sharding import assign_slots
@@ -74,3 +75,8 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
     scored = score_quality(_table(spark, data_dir, "documents"), labels)
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, and the one of each group to keep."""
+    return near_duplicates(_table(spark, data_dir, "documents"))
