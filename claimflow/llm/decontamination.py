@@ -101,6 +101,23 @@ def _compare(words: Column, candidates: Column, slack: int) -> Column:
                     ids(lambda c: F.size(exact(c)) > 0).alias("item_ids"), ids(near).alias("near_item_ids"))
 
 
+def benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slack: int = SLACK_WORDS) -> DataFrame:
+    """``digest`` (SHA-256) of every text that matches phrases of ``items``, with what was ``found`` in it (see :func:`_compare`)."""
+    docs = docs.select("text")
+    phrases = stage(benchmark_phrases(items.select("item_id", "text"), window), "phrases")
+    vocabulary = stage(phrases.select(F.explode("phrase").alias("term")).distinct(), "benchmark-terms")
+    phrases = stage(with_rarest_terms(phrases, term_frequencies(docs, vocabulary)), "phrases-by-rarity")
+    probes = stage(phrases.select(F.explode(F.array("first.term", "second.term")).alias("term")).distinct(), "rarest-terms")
+    candidates = stage(candidate_places(positional_index(docs, probes), phrases, slack), "phrase-candidates")
+
+    suspects = docs.withColumn("text_key", F.xxhash64("text")).join(candidates.select("text_key"), "text_key", "left_semi")
+    compared = (suspects.join(candidates, "text_key")
+                .select(F.sha2("text", 256).alias("digest"), terms(F.col("text")).alias("words"), "candidates")
+                .select("digest", _compare(F.col("words"), F.col("candidates"), slack).alias("found"))
+                .where((F.size("found.spans") > 0) | (F.size("found.near_item_ids") > 0)))
+    return stage(compared.groupBy("digest").agg(F.any_value("found").alias("found")), "benchmark-passages")
+
+
 def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slack: int = SLACK_WORDS) -> DataFrame:
     """Which words of each document belong to passages of benchmark items.
 
@@ -114,20 +131,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WIN
     count as hits but are not listed; repeated rows stay; other columns are
     ignored.  No items, or no documents, give no hits.
     """
-    docs = docs.select("doc_id", "text")
-    phrases = stage(benchmark_phrases(items.select("item_id", "text"), window), "phrases")
-    vocabulary = stage(phrases.select(F.explode("phrase").alias("term")).distinct(), "benchmark-terms")
-    phrases = stage(with_rarest_terms(phrases, term_frequencies(docs, vocabulary)), "phrases-by-rarity")
-    probes = stage(phrases.select(F.explode(F.array("first.term", "second.term")).alias("term")).distinct(), "rarest-terms")
-    candidates = stage(candidate_places(positional_index(docs, probes), phrases, slack), "phrase-candidates")
-
-    suspects = docs.withColumn("text_key", F.xxhash64("text")).join(candidates.select("text_key"), "text_key", "left_semi")
-    compared = (suspects.join(candidates, "text_key")
-                .select(F.sha2("text", 256).alias("digest"), terms(F.col("text")).alias("words"), "candidates")
-                .select("digest", _compare(F.col("words"), F.col("candidates"), slack).alias("found"))
-                .where((F.size("found.spans") > 0) | (F.size("found.near_item_ids") > 0)))
-    found = stage(compared.groupBy("digest").agg(F.any_value("found").alias("found")), "benchmark-passages")
-
+    found = benchmark_passages(docs, items, window, slack)
     hit_words = F.size(F.array_distinct(F.flatten(F.transform("found.spans", lambda s: F.sequence(s["start"], s["end"] - 1)))))
     nothing = F.array().cast("array<string>")
     return (docs.select("doc_id", F.size(terms(F.col("text"))).cast("long").alias("n_words"), F.sha2("text", 256).alias("digest"))
@@ -136,3 +140,9 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WIN
                     F.coalesce("found.spans", F.array().cast("array<struct<start:int,end:int>>")).alias("spans"),
                     F.coalesce("found.item_ids", nothing).alias("item_ids"),
                     F.coalesce(F.array_except("found.near_item_ids", "found.item_ids"), nothing).alias("near_item_ids")))
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """The rows of ``docs`` that hold no phrase of ``window`` consecutive words of an item."""
+    exact = benchmark_passages(docs, items, window).where(F.size("found.spans") > 0).select(F.col("digest").alias("contaminated_digest"))
+    return docs.join(exact, F.sha2(docs["text"], 256) == F.col("contaminated_digest"), "left_anti")

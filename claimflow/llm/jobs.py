@@ -14,6 +14,7 @@ from claimflow.llm.language_id import identify_languages, train_language_model
 from claimflow.llm.near_dedup import near_duplicates
 from claimflow.llm.quality_classifier import score_quality
 from claimflow.llm.quality_rules import apply_quality_rules
+from claimflow.llm.secrets import BASE_KINDS, LIVE, PATTERNS, listed, scan_secrets
 from claimflow.llm.sharding import assign_slots
 from claimflow.llm.source_mix import document_sizes, take_counts
 from claimflow.llm.token_counts import DEFAULT_BUDGET, count_tokens, tokenizer_file
@@ -80,3 +81,15 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to, and the one of each group to keep."""
     return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in every document; those that only one source has are listed again as live."""
+    scanned = scan_secrets(_table(spark, data_dir, "documents"), repository="doc_id", owner="source")
+    base = F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    parts = lambda spans, kind: F.transform(spans, lambda s: F.struct(s["start"], s["rank"], s["end"], kind(s).alias("kind")))
+    live = F.coalesce(parts(F.col("live"), lambda s: F.lit(LIVE)), F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>"))
+    both = F.concat(parts(F.col("found"), lambda s: s["kind"]), F.transform(live, lambda s: F.struct(s["start"], (s["rank"] + len(PATTERNS)).alias("rank"), s["end"], s["kind"])))
+    return scanned.select("doc_id", *map(count, BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"),
+                          listed(F.array_sort(both)).alias("spans"), F.size(live).cast("long").alias("n_live"))

@@ -132,6 +132,17 @@ def train_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, ep
     return LanguageModel(languages, (embeddings @ weights / temperature).astype(np.float32), bias / temperature, threshold)
 
 
+def _predict(model: LanguageModel, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Language, score and whether it is rejected, for each of the ``texts``."""
+    logits = [model.bucket_logits[found].mean(axis=0) if len(found) else np.zeros(len(model.languages))
+              for block in sequence_buckets(texts) for found in block]
+    chances = softmax(np.array(logits, np.float64).reshape(-1, len(model.languages)) + model.bias)
+    known = np.array([any(map(str.isalpha, text or "")) for text in texts.to_pylist()], bool)
+    score = np.where(known, chances.max(axis=1), 0.0)
+    languages = pa.array([model.languages[i] if k else UNKNOWN for i, k in zip(chances.argmax(axis=1), known)], pa.string())
+    return languages, score, ~known | (score < model.threshold)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``rejected`` of every row of ``docs`` (doc_id and text), from whole texts.
 
@@ -142,16 +153,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
-            logits = [model.bucket_logits[found].mean(axis=0) if len(found) else np.zeros(len(model.languages))
-                      for block in sequence_buckets(batch.column("text")) for found in block]
-            chances = softmax(np.array(logits, np.float64).reshape(-1, len(model.languages)) + model.bias)
-            known = np.array([any(map(str.isalpha, text or "")) for text in batch.column("text").to_pylist()], bool)
-            best, score = chances.argmax(axis=1), np.where(known, chances.max(axis=1), 0.0)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([model.languages[i] if k else UNKNOWN for i, k in zip(best, known)], pa.string()),
-                pa.array(score), pa.array(~known | (score < model.threshold))], ["doc_id", "lang_pred", "score", "rejected"])
+            languages, score, rejected = _predict(shared.value, batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), languages, pa.array(score), pa.array(rejected)],
+                                             ["doc_id", "lang_pred", "score", "rejected"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {id_type}, lang_pred string, score double, rejected boolean")
+
+
+def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose text has a language that the model accepts."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("boolean")
+    def accepted(texts: pa.Array) -> pa.Array:
+        return pa.array(~_predict(shared.value, texts)[2])
+
+    return docs.where(accepted(F.col("text")))

@@ -38,3 +38,8 @@ def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
     only_ascii = F.octet_length(text) == F.char_length(text)
     return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
+def running_totals(lengths: Column) -> Column:
+    """0 and the sums of the first 1, 2, ... of an array of ints."""
+    return F.aggregate(lengths, F.array(F.lit(0)), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
