@@ -18,7 +18,7 @@ from claimflow.llm.text_sql import WHITE_SPACE_PATTERN, let, white_space_words
 from claimflow.session import stage
 
 # Rows on which costs and rejection rates are estimated.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 500
 
 
 class Rule(NamedTuple):
@@ -128,7 +128,9 @@ def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule] | None = None, sa
     rules = default_rules() if rules is None else list(rules)
     measured = docs.select("doc_id", "text", text_figures(F.col("text")).alias("figures"))
     if len(rules) > 1:
-        rules = cascade_order(stage(measured.limit(sample_rows), "rule-sample"), rules)
+        # take() reads only as many partitions as it needs; a limit inside the plan would read from all.
+        sample = docs.sparkSession.createDataFrame(docs.select("text").take(sample_rows), "text string")
+        rules = cascade_order(stage(sample.withColumn("figures", text_figures(F.col("text"))), "rule-sample"), rules)
     cascade = F.when(F.col("base_failed"), False)
     for rule in rules:
         cascade = cascade.when(rule.broken, False)
