@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.components import connected_components
@@ -105,41 +105,67 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Those of the ``pairs`` (a, b) whose full sets are similar enough."""
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"), F.size("shingles").alias(f"n_{name}"))
-    sizes = sets.select("node", F.size("shingles").alias("n"))
-    # Sets of too different sizes need no comparison.
-    near = (pairs.join(sizes.select(F.col("node").alias("a"), F.col("n").alias("of_a")), "a")
-            .join(sizes.select(F.col("node").alias("b"), F.col("n").alias("of_b")), "b")
-            .where(100 * F.least("of_a", "of_b") >= min_percent * F.greatest("of_a", "of_b")).select("a", "b"))
-    both = near.join(side("b"), "b").join(side("a"), "a")
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(100 * shared >= min_percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
+    return (pairs.join(side("b"), "b").join(side("a"), "a")
+            .where(100 * shared >= min_percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"))
+
+
+def _shared_shingles(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """How many shingles each of the ``nodes`` has in common with any other of them, as ``common``.
+
+    No two sets can share more than the smaller of their figures.
+    """
+    single = (sets.join(nodes, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
+              .groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("other")).where("node = other")
+              .groupBy("node").agg(F.count(F.lit(1)).alias("own")))
+    return nodes.join(sets.select("node", "n"), "node").join(single, "node", "left").select("node", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
+
+
+def _possible(common: Column, n: Column, other_n: Column, min_percent: int) -> Column:
+    """Whether a set of size ``n`` can be similar to one of ``other_n`` if at most ``common`` shingles are in both."""
+    common = F.least(common, n, other_n)
+    return 100 * common >= min_percent * (n + other_n - common)
 
 
 def _link(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """``node`` and ``component`` of all linked nodes among the ``members`` (bucket, node) of shared buckets."""
-    components, links, centres_each = None, None, 1
+    """``node`` and ``component`` of all linked nodes among the ``members`` (bucket, node) of shared buckets.
+
+    The first centre of a bucket is the node that shares most buckets with others,
+    usually the text that the others were copied from.  Then nodes go that have too
+    few shingles in common with any other to be linked at all.  What is still apart
+    is compared with 4, 16, ... further centres in turn, until every pair of a
+    bucket is linked, ruled out or compared.
+    """
+    crowd = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    rank = members.join(crowd, "bucket").groupBy("node").agg(F.sum("size").alias("rank"))
+    members = stage(members.join(rank.join(sets.select("node", "n"), "node"), "node")
+                    .select("bucket", "node", "rank", "n", F.col("n").alias("common")), "bucket-members")
+    components, centres_each = members.select("node", F.col("node").alias("component")).limit(0), 1
     while True:
-        if components is None:
-            placed = members.withColumn("component", F.col("node")).withColumn("n", F.lit(1).cast("long"))
-        else:
-            sized = components.join(components.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "component")
-            placed = members.join(sized, "node", "left").select(
-                "bucket", "node", F.coalesce("component", "node").alias("component"), F.coalesce("n", F.lit(1)).alias("n"))
-        apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-        placed = stage(placed.join(apart, "bucket"), "bucket-members")
-        if placed.isEmpty():
-            return components if components is not None else members.select("node", F.col("node").alias("component")).limit(0)
-        # Members of small components are the likeliest to be missing a link.
+        placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        # A bucket is settled when all its members are of one component.
+        apart = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least_n"))
+                 .where("low < high").select("bucket", "least_n"))
+        placed = placed.join(apart, "bucket")
+        if centres_each == 4:
+            placed = stage(placed, "bucket-members")
+            common = stage(_shared_shingles(sets, placed.select("node").distinct()), "shared-shingles")
+            placed = (placed.drop("common").join(common, "node")
+                      .where(_possible(F.col("common"), F.col("n"), F.greatest("common", "least_n"), min_percent)))
+        placed = stage(placed.drop("least_n"), "bucket-members")
         centres = stage(placed.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(centres_each)).alias("turn"))
-                        .agg(F.min(F.struct("n", "node", "component")).alias("centre"))
-                        .select("bucket", F.col("centre.node").alias("centre"), F.col("centre.component").alias("of_centre")), "bucket-centres")
-        pairs = (placed.join(centres, "bucket").where("component <> of_centre")
-                 .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
-        found = stage(_confirmed(pairs, sets, min_percent), "near-links")
-        links = found if components is None else components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)
-        components = stage(connected_components(links), "near-components")
-        members = placed.select("bucket", "node").join(centres.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti")
+                        .agg(F.max(F.struct("rank", "node", "component", "n", "common")).alias("centre")).select("bucket", "centre"), "bucket-centres")
+        if centres.isEmpty():
+            return components
+        near = _possible(F.least("common", "centre.common"), F.col("n"), F.col("centre.n"), min_percent)
+        pairs = (placed.join(centres, (placed["bucket"] == centres["bucket"]) & (F.col("component") != F.col("centre.component")) & near)
+                 .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
+        links = stage(_confirmed(pairs, sets, min_percent), "near-links")
+        if not links.isEmpty():
+            known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            components = stage(connected_components(known.union(links)), "near-components")
+        members = placed.drop("component").join(centres.select("bucket", F.col("centre.node").alias("node")), ["bucket", "node"], "left_anti")
         centres_each *= 4
 
 
@@ -162,7 +188,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT)
     shared = stage(banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket"), "shared-buckets")
     members = stage(banded.join(shared, "bucket").select("bucket", "node").distinct(), "bucket-members")
     compared = docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = stage(compared.mapInArrow(_full_sets, "node long, shingles array<long>").distinct(), "full-sets")
+    sets = stage(compared.mapInArrow(_full_sets, "node long, shingles array<long>").distinct().withColumn("n", F.size("shingles")), "full-sets")
     components = _link(members, sets, min_percent)
     placed = stage(nodes.join(components, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component_id")), "set-components")
     return (sketches.drop("bands").join(placed, same_set, "left")
