@@ -62,7 +62,7 @@ def sequence_buckets(texts: pa.Array) -> Iterator[list[np.ndarray]]:
         again = np.zeros(len(data), bool)
         again[1:] = (data[1:] == 32) & (data[:-1] == 32) & (text_of[1:] == text_of[:-1])
         data, text_of = data[~again].astype(np.uint64), text_of[~again]
-        found, owners = [], []
+        found, owners = [np.zeros(0, np.int32)], [np.zeros(len(offsets), np.int64)]
         for n in SEQUENCE_BYTES:
             if len(data) < n:
                 continue
