@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 from claimflow.functions.claim_ids import int_or_null
 
 # Day-first calendar date: d.M.yyyy, day and month one or two digits, four-digit year.
-DAY_FIRST_DATE = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$"
+DAY_FIRST_DATE = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})\z"
 # Day-first time to the minute: d.M.yyyy H:m with one space.
-DAY_FIRST_MINUTE = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
+DAY_FIRST_MINUTE = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})\z"
 # Year-first time to the second: yyyy-M-d H:m:s with one space.
-YEAR_FIRST_SECOND = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+YEAR_FIRST_SECOND = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 # Plain decimal with optional sign and surrounding spaces; no exponent, no grouping marks.
-PLAIN_DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+PLAIN_DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
 
 
 def _fields(text: Column, pattern: str, count: int) -> list[Column]:
-    return [F.regexp_extract(text, pattern, i).cast("int") for i in range(1, count + 1)]
+    return [F.regexp_extract(text, pattern, i).try_cast("int") for i in range(1, count + 1)]
 
 
 def parse_long(text: Column) -> Column:

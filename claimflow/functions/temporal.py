@@ -16,7 +16,8 @@ def to_second(ts: Column | str) -> Column:
 
 def utc_wall_clock(ts: Column) -> Column:
     """The UTC wall-clock time of an instant as TIMESTAMP_NTZ, whatever the session time zone."""
-    return F.to_utc_timestamp(ts, F.current_timezone()).cast("timestamp_ntz")
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def utc_date(ts: Column) -> Column:
@@ -26,7 +27,8 @@ def utc_date(ts: Column) -> Column:
 
 def utc_text(ts: Column) -> Column:
     """An instant as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
-    return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd HH:mm:ss")
+    # date_format() would read the wall-clock time in the session's zone, where it may not exist.
+    return F.substring(utc_wall_clock(ts).cast("string"), 1, 19)
 
 
 def resolve_run_ts(run_ts: datetime | str | None) -> datetime:

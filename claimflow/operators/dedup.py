@@ -8,11 +8,9 @@ The work is done on distinct (key, payload) variants with a line count:
 exact copies collapse in a map-side partial aggregation before the shuffle,
 so one heavily repeated line costs one row downstream.  Key-level facts
 (how many variants a key has in a batch, which batch first delivers it
-unambiguously) are window functions over the key, which reuse the
-partitioning of the join with the store.  Only the stored rows whose keys
-occur in the input are joined: a semi join that the planner can run with
-the incoming keys broadcast, so the store itself is not shuffled when the
-input is small.
+unambiguously) are aggregates joined back to the variants, so that a key with
+many variants can be split over tasks.  Only the stored rows whose keys occur
+in the input are joined.
 
 Outcomes per variant:
 
@@ -26,11 +24,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow import schemas
-from claimflow.session import estimated_bytes
 
 KEY = schemas.TRANSACTION_KEY
 VALUE_COLUMNS = [c for c in schemas.PAYLOAD_COLUMNS if c not in KEY]
@@ -44,9 +41,12 @@ def drop_null_keys(transactions: DataFrame) -> DataFrame:
     return transactions.where(F.col("CONTRACT_SOURCE_SYSTEM_ID").isNotNull() & F.col("NSE_ID").isNotNull())
 
 
+def _unchanged(df: DataFrame) -> DataFrame:
+    return df
+
+
 def classify_transactions(incoming: DataFrame, stored: DataFrame | None = None, batch_col: str | None = None,
-                          stage: Callable[[DataFrame], DataFrame] | None = None,
-                          broadcast_store: bool = False, key_broadcast_limit: int = 0) -> DataFrame:
+                          stage: Callable[[DataFrame], DataFrame] = _unchanged) -> DataFrame:
     """Distinct incoming variants with ``lines``, ``outcome``, and the stored row they meet.
 
     With ``batch_col`` the input spans several batches that are loaded in
@@ -58,61 +58,42 @@ def classify_transactions(incoming: DataFrame, stored: DataFrame | None = None,
     ``lines``, ``outcome``, ``_stored`` (payload struct of the row met, or
     NULL) and ``stored_batch_id``.
 
-    ``stage``, when given, materialises the distinct variants before they are
-    used twice (for the semi join with the store and for the result), so the
-    incoming lineage, digest included, is computed once.  ``broadcast_store``
-    says the caller has checked that the store fits the broadcast threshold;
-    it is then joined whole, without the semi join.  Otherwise, when the
-    (staged) incoming keys are estimated within ``key_broadcast_limit``
-    bytes, they are broadcast into the semi join with the store.
+    ``stage``, when given, materialises what is used several times or joined
+    as an aggregate: the incoming lineage, digest included, is then computed
+    once, and joins on a hot key can be split.
     """
     batch = [batch_col] if batch_col else []
-    variants = (incoming.groupBy(*KEY, *VALUE_COLUMNS, "SYSTEM_TIMESTAMP", *batch)
-                .agg(F.count(F.lit(1)).alias("lines"))
-                .withColumn("_p", payload()))
-    if stored is not None and broadcast_store:
-        # The whole store is within the broadcast size: join it as it is.
-        rows = stored.select(*KEY, payload().alias("_s"), F.col("BATCH_ID").alias("_s_batch"))
-        variants = variants.join(F.broadcast(rows), KEY, "left")
-    elif stored is not None:
-        if stage is not None:
-            variants = stage(variants)
-        keys = variants.select(*KEY)
-        if key_broadcast_limit and 0 < estimated_bytes(keys) <= key_broadcast_limit:
-            # The batch's keys are of a checked size: probe the store with them where it is
-            # read, so only the stored rows that match are shuffled, never the whole store.
-            keys = F.broadcast(keys)
-        hits = (stored.select(*KEY, payload().alias("_s"), F.col("BATCH_ID").alias("_s_batch"))
-                .join(keys, KEY, "left_semi"))
-        variants = variants.join(hits, KEY, "left")
+    variants = stage(incoming.groupBy(*KEY, *VALUE_COLUMNS, "SYSTEM_TIMESTAMP", *batch).agg(F.count(F.lit(1)).alias("lines")))
+    # Per key and batch: is there one variant only?
+    agreed = (variants.groupBy(*KEY, *batch).agg(F.count(F.lit(1)).alias("_variants"), F.min(payload()).alias("_added"))
+              .where("_variants = 1"))
+    if batch_col:
+        agreed = (agreed.groupBy(*KEY).agg(F.min(F.struct(F.col(batch_col).alias("batch"), "_added")).alias("_f"))
+                  .select(*KEY, F.col("_f.batch").alias("_first"), F.col("_f._added").alias("_added")))
     else:
-        variants = variants.withColumn("_s", F.lit(None).cast(variants.schema["_p"].dataType)).withColumn("_s_batch", F.lit(None).cast("bigint"))
+        agreed = agreed.select(*KEY, F.lit(True).alias("_agreed"))
+    known = variants.join(stage(agreed), KEY, "left")
+    if stored is None:
+        known = known.withColumn("_s", F.lit(None).cast(variants.select(payload()).schema[0].dataType)).withColumn("_s_batch", F.lit(None).cast("bigint"))
+    else:
+        hits = stored.join(variants.select(*KEY), KEY, "left_semi")
+        known = known.join(hits.select(*KEY, payload().alias("_s"), F.col("BATCH_ID").alias("_s_batch")), KEY, "left")
 
-    by_key = Window.partitionBy(*KEY)
-    is_stored = F.col("_s").isNotNull()
+    is_stored, same_as = F.col("_s").isNotNull(), payload().eqNullSafe
+    outcome = F.when(is_stored & same_as(F.col("_s")), "DUPLICATE").when(is_stored, "STORED_DIFFERS")
+    met, met_batch = F.col("_s"), F.col("_s_batch")
     if batch_col:
-        per_batch = Window.partitionBy(*KEY, batch_col)
-        variants = variants.withColumn("_variants", F.count(F.lit(1)).over(per_batch))
-        variants = variants.withColumn("_first", F.min(F.when(F.col("_variants") == 1, F.col(batch_col))).over(by_key))
-        variants = variants.withColumn("_added", F.max(F.when(F.col(batch_col) == F.col("_first"), F.col("_p"))).over(by_key))
         b, first = F.col(batch_col), F.col("_first")
-        outcome = (F.when(is_stored & F.col("_p").eqNullSafe(F.col("_s")), "DUPLICATE")
-                   .when(is_stored, "STORED_DIFFERS")
-                   .when(first.isNull() | (b < first), "BATCH_RIVALS")
+        outcome = (outcome.when(first.isNull() | (b < first), "BATCH_RIVALS")
                    .when(b == first, "NEW")
-                   .when(F.col("_p").eqNullSafe(F.col("_added")), "DUPLICATE")
+                   .when(same_as(F.col("_added")), "DUPLICATE")
                    .otherwise("STORED_DIFFERS"))
-        met = F.when(is_stored, F.col("_s")).when(b > first, F.col("_added"))
-        met_batch = F.when(is_stored, F.col("_s_batch")).when(b > first, first)
+        met = F.when(is_stored, met).when(b > first, F.col("_added"))
+        met_batch = F.when(is_stored, met_batch).when(b > first, first)
     else:
-        variants = variants.withColumn("_variants", F.count(F.lit(1)).over(by_key))
-        outcome = (F.when(is_stored & F.col("_p").eqNullSafe(F.col("_s")), "DUPLICATE")
-                   .when(is_stored, "STORED_DIFFERS")
-                   .when(F.col("_variants") == 1, "NEW")
-                   .otherwise("BATCH_RIVALS"))
-        met, met_batch = F.col("_s"), F.col("_s_batch")
-    return variants.select(*schemas.TRANSACTION_COLUMNS, *batch, "lines", outcome.alias("outcome"),
-                           met.alias("_stored"), met_batch.alias("stored_batch_id"))
+        outcome = outcome.when(F.col("_agreed"), "NEW").otherwise("BATCH_RIVALS")
+    return known.select(*schemas.TRANSACTION_COLUMNS, *batch, "lines", outcome.alias("outcome"),
+                        met.alias("_stored"), met_batch.alias("stored_batch_id"))
 
 
 def new_rows(classified: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -123,8 +104,11 @@ def new_rows(classified: DataFrame, extra: list[str] | None = None) -> DataFrame
 def conflict_rows(classified: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Every conflicting input row, repeats restored, with ``conflict_reason``."""
     conflicts = classified.where(F.col("outcome").isin("STORED_DIFFERS", "BATCH_RIVALS"))
+    # In two steps, so that no array is as long as a line is repeated.
+    step = 10_000
     return (conflicts
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("lines").cast("int"))))
+            .withColumn("_from", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("lines") - 1, F.lit(step).cast("bigint"))))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.least(F.lit(step), F.col("lines") - F.col("_from")).cast("int"))))
             .select(*schemas.TRANSACTION_COLUMNS, *(extra or []), F.col("outcome").alias("conflict_reason")))
 
 
@@ -139,8 +123,3 @@ def new_transactions(incoming: DataFrame, stored: DataFrame, **join) -> DataFram
 def find_conflicts(incoming: DataFrame, stored: DataFrame, **join) -> DataFrame:
     """Incoming rows whose key is stored with other values, or has rival values in the batch."""
     return conflict_rows(classify_transactions(drop_null_keys(incoming), stored, **join))
-
-
-def resolve_keys(transactions: DataFrame) -> DataFrame:
-    """Within one batch and without a store: one row per key whose rows agree; disagreeing keys drop out."""
-    return new_rows(classify_transactions(drop_null_keys(transactions)))

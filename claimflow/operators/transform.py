@@ -38,13 +38,6 @@ def classify_direction(df: DataFrame, column: str = "CLAIM_ID", rules: MappingRu
     return df.withColumn(target, claim_ids.transaction_direction(column, rules))
 
 
-def extract_source_id(df: DataFrame, column: str = "CLAIM_ID", rules: MappingRules = DEFAULT_RULES,
-                      keep_stripped: bool = False) -> DataFrame:
-    """Add SOURCE_SYSTEM_ID (and optionally stripped_id) derived from the claim id."""
-    out = df.withColumn("SOURCE_SYSTEM_ID", claim_ids.source_system_id(column, rules))
-    return out.withColumn("stripped_id", claim_ids.stripped_id(column, rules)) if keep_stripped else out
-
-
 def business_date(df: DataFrame, column: str = "DATE_OF_LOSS", target: str = "BUSINESS_DATE") -> DataFrame:
     return df.withColumn(target, F.col(column).cast("date"))
 

@@ -23,7 +23,7 @@ from claimflow.plans import common
 from claimflow.plans.reports import CONFORM_CLAIM_FEED_SQL
 from claimflow.plans.store import RunLog, TransactionStore
 from claimflow.plans.transform import SOURCE_SYSTEM_ID_SQL, TRANSACTIONS_SQL
-from claimflow.session import key_broadcast_limit, new_work_dir, path_exists, remove_owned, scratch, stage
+from claimflow.session import is_owned, new_work_dir, path_exists, remove_owned, scratch, stage
 from claimflow.sources import feeds, sinks, tables
 
 
@@ -38,26 +38,21 @@ def feed_transactions(spark: SparkSession, data_dir: str, run_ts: datetime | str
     return dedup.drop_null_keys(tx.build_transactions(clean, common.contracts(spark, data_dir), run_ts=run_ts))
 
 
-def _store_join(stored: DataFrame) -> dict:
-    """How to meet the store: broadcast it whole when its size allows; else stage the incoming side
-    and semi join the store with the incoming keys, broadcast when their size is within the limit."""
-    if common.fits_broadcast(stored):
-        return {"broadcast_store": True}
-    return {"stage": lambda df: stage(df, "incoming-variants"),
-            "key_broadcast_limit": key_broadcast_limit(stored.sparkSession)}
+def _staged(variants: DataFrame) -> DataFrame:
+    return stage(variants, "incoming-variants")
 
 
 def new_transactions(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None) -> DataFrame:
     """Feed transactions whose key is not yet stored, exact repeats collapsed."""
     stored = common.store(spark, data_dir)
-    return dedup.new_transactions(feed_transactions(spark, data_dir, run_ts), stored, **_store_join(stored))
+    return dedup.new_transactions(feed_transactions(spark, data_dir, run_ts), stored, stage=_staged)
 
 
 def find_conflicts(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None,
                    quarantine_dir: str | None = None) -> DataFrame:
     """Conflicting feed transactions, written to a quarantine folder with their reason and read back."""
     stored = common.store(spark, data_dir)
-    conflicts = dedup.find_conflicts(feed_transactions(spark, data_dir, run_ts), stored, **_store_join(stored))
+    conflicts = dedup.find_conflicts(feed_transactions(spark, data_dir, run_ts), stored, stage=_staged)
     path = quarantine_dir or new_work_dir(spark, "conflicts")
     sinks.write_parquet(conflicts, path)
     return sinks.read_parquet(spark, path, conflicts.schema)
@@ -66,7 +61,7 @@ def find_conflicts(spark: SparkSession, data_dir: str, run_ts: datetime | str |
 def conflict_review(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None) -> DataFrame:
     """Each distinct conflicting incoming row beside the stored row it collides with, field by field."""
     stored = common.store(spark, data_dir)
-    classified = dedup.classify_transactions(feed_transactions(spark, data_dir, run_ts), stored, **_store_join(stored))
+    classified = dedup.classify_transactions(feed_transactions(spark, data_dir, run_ts), stored, stage=_staged)
     rows = classified.where(F.col("outcome") == "STORED_DIFFERS")
     compared = ["SOURCE_SYSTEM_ID", "TRANSACTION_TYPE", "TRANSACTION_DIRECTION", "CONFORMED_VALUE", "BUSINESS_DATE", "CREATION_DATE"]
     changed = F.filter(
@@ -97,12 +92,12 @@ def append_batch(spark: SparkSession, data_dir: str, batch_id: int | None = None
     Returns the whole store afterwards.
     """
     store = open_store(spark, data_dir, store_root)
-    current = store.read()
+    current = store.history()
     if batch_id is None:
         top = current.agg(F.max("BATCH_ID")).first()[0]
         batch_id = 1 if top is None else int(top) + 1
     if current.where(F.col("BATCH_ID") == F.lit(batch_id)).limit(1).count() == 0:
-        added = dedup.new_transactions(feed_transactions(spark, data_dir, run_ts), current, **_store_join(current))
+        added = dedup.new_transactions(feed_transactions(spark, data_dir, run_ts), current, stage=_staged)
         store.append(bt.tag_batch(added, batch_id))
     return store.read()
 
@@ -151,7 +146,7 @@ def plan_pending(feed: DataFrame, contracts: DataFrame, history: DataFrame, pend
         txs = (txs.join(copies, cond, "left")
                .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce(F.col("_copies"), F.lit(1)).cast("int")))))
     txs = txs.select(*schemas.TRANSACTION_COLUMNS, "BATCH_ID")
-    classified = dedup.classify_transactions(txs, history, batch_col="BATCH_ID", **_store_join(history))
+    classified = dedup.classify_transactions(txs, history, batch_col="BATCH_ID", stage=_staged)
     return rejected, classified
 
 
@@ -254,9 +249,10 @@ def archive_batches(spark: SparkSession, store: TransactionStore, archive_root:
     """Move whole batches whose latest processing time is before ``cutoff`` from the store to the archive.
 
     The archive is written partitioned by BATCH_ID, its row count per batch is
-    verified against the store, and only then are the batches' partitions
-    removed from the store's own folder.  Read-only source locations cannot be
-    changed, so a store with sources is refused.  Returns the archived rows.
+    verified against the store, and only then does the store record that the
+    archived copies count.  Partitions that this run wrote are removed; those of an
+    earlier run stay on disk but are no longer read.  Read-only source locations
+    cannot be changed, so a store with sources is refused.  Returns the archived rows.
     """
     if store.sources:
         raise ValueError("archiving needs a store whose rows all live in its own folder")
@@ -274,8 +270,10 @@ def archive_batches(spark: SparkSession, store: TransactionStore, archive_root:
     for r in old:
         if written.get(r.BATCH_ID) != r.rows:
             raise RuntimeError(f"archive of batch {r.BATCH_ID} holds {written.get(r.BATCH_ID)} rows, expected {r.rows}")
-    for r in old:
-        remove_owned(spark, f"{store.root}/BATCH_ID={r.BATCH_ID}")
+    store.record_archive([r.BATCH_ID for r in old], archive_root)
+    for partition in (f"{store.root}/BATCH_ID={r.BATCH_ID}" for r in old):
+        if is_owned(partition):
+            remove_owned(spark, partition)
     return archived.select(*schemas.STORE_COLUMNS)
 
 

@@ -172,7 +172,7 @@ def contract_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = feeds.conform_contract_feed(common.contract_feed(spark, data_dir))
     readable = typed.where(F.col("bad_column").isNull() & F.col("SOURCE_SYSTEM").isNotNull() & F.col("CONTRACT_ID").isNotNull())
     feed = readable.groupBy(*schemas.CONTRACT_KEY, *DRIFT_ATTRIBUTES).agg(F.count(F.lit(1)).alias("lines"))
-    master = common.contracts(spark, data_dir).select(*schemas.CONTRACT_KEY, *[F.col(c).alias(f"m_{c}") for c in DRIFT_ATTRIBUTES])
+    master = common.contracts(spark, data_dir).select(*schemas.CONTRACT_KEY, *[F.col(c).alias(f"m_{c}") for c in DRIFT_ATTRIBUTES]).distinct()
     paired = feed.join(master, schemas.CONTRACT_KEY)
 
     def text(c):
@@ -364,7 +364,7 @@ feed AS (SELECT SOURCE_SYSTEM, CONTRACT_ID, CONTRACT_TYPE, INSURED_PERIOD_FROM,
          FROM typed WHERE bad_column IS NULL AND SOURCE_SYSTEM IS NOT NULL AND CONTRACT_ID IS NOT NULL GROUP BY ALL),
 paired AS (SELECT f.*, m.CONTRACT_TYPE AS m_CONTRACT_TYPE, m.INSURED_PERIOD_FROM AS m_INSURED_PERIOD_FROM,
                   m.INSURED_PERIOD_TO AS m_INSURED_PERIOD_TO, m.CREATION_DATE AS m_CREATION_DATE
-           FROM feed f JOIN contracts m ON f.SOURCE_SYSTEM = m.SOURCE_SYSTEM AND f.CONTRACT_ID = m.CONTRACT_ID)
+           FROM feed f JOIN (SELECT DISTINCT * FROM contracts) m ON f.SOURCE_SYSTEM = m.SOURCE_SYSTEM AND f.CONTRACT_ID = m.CONTRACT_ID)
 SELECT SOURCE_SYSTEM, CONTRACT_ID, attribute, master_value, feed_value, sum(lines)::BIGINT AS lines FROM (
 """ + "\n  UNION ALL\n".join(
     f"  SELECT SOURCE_SYSTEM, CONTRACT_ID, '{a}' AS attribute, {t.format(c='m_' + a)} AS master_value, "

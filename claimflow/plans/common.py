@@ -1,12 +1,11 @@
-"""Opening the named tables of a data folder with their declared schemas, and size-checked join helpers."""
+"""Opening the named tables of a data folder with their declared schemas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimflow.operators.rejects import contract_systems as systems_of
-from claimflow.session import estimated_bytes, stage
+from claimflow.session import stage
 from claimflow.sources import tables
 
 
@@ -34,30 +33,11 @@ def batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.load_batch_log(spark, tables.table_path(data_dir, "batch_log"))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast join threshold in bytes (0 when broadcasting is off)."""
-    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip()
-    if text.lstrip("-").isdigit():
-        return max(int(text), 0)
-    return int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(text))
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """True when the optimizer's size estimate of ``df`` is within the session's broadcast threshold."""
-    return 0 < estimated_bytes(df) <= broadcast_limit(df.sparkSession)
-
-
 def contract_systems(contracts_df: DataFrame) -> DataFrame:
     """The per-contract-id systems table, as the claims will be joined with it.
 
-    When the contract ids and systems are within the broadcast threshold (the
-    aggregate is never larger than its input), the table stays lazy and is
-    broadcast.  Otherwise it is written once to the work folder and read
-    back: as a plain scan it lets adaptive execution split the claims
-    partition of a hot contract, which an aggregate directly under the join
-    would prevent.
+    It is written to the work folder and read back: as a plain scan it lets
+    adaptive execution split the claims partition of a hot contract, which an
+    aggregate directly under the join would prevent.
     """
-    keys = contracts_df.select("CONTRACT_ID", "SOURCE_SYSTEM")
-    if fits_broadcast(keys):
-        return F.broadcast(systems_of(keys))
-    return stage(systems_of(keys), "contract-systems")
+    return stage(systems_of(contracts_df.select("CONTRACT_ID", "SOURCE_SYSTEM")), "contract-systems")

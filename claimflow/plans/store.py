@@ -1,10 +1,14 @@
 """The transaction store and the loader's run log as folders of Parquet.
 
 A store is read from earlier locations (read-only, e.g. the rows posted by
-previous systems), its own folder, to which each batch is written as its own
-``BATCH_ID=`` partition, and any archive folders, which still count as
-history for de-duplication.  Partitions are written with dynamic overwrite,
-so a retried batch replaces exactly its own partition and no other.
+previous systems) and its own folder, to which each batch is written as its own
+``BATCH_ID=`` partition.  Partitions are written with dynamic overwrite, so a
+retried batch replaces exactly its own partition and no other.
+
+Archiving a batch copies it and then records in the store where it went.  From
+that record on only the archived copy counts, whether or not the partition in the
+store's folder is still there, and it still counts as history for
+de-duplication.
 """
 
 from __future__ import annotations
@@ -36,15 +40,39 @@ class TransactionStore:
     spark: SparkSession
     root: str
     sources: list[str] = field(default_factory=list)
-    archives: list[str] = field(default_factory=list)
+
+    @property
+    def _archive_record(self) -> str:
+        # Spark skips folders that begin with an underscore when it reads the store.
+        return f"{self.root}/_archived"
+
+    def archived_batches(self) -> DataFrame:
+        """``BATCH_ID`` and ``location`` of each archived batch."""
+        schema = "BATCH_ID bigint, location string"
+        if not path_exists(self.spark, self._archive_record):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._archive_record).distinct()
+
+    def record_archive(self, batch_ids: list[int], location: str) -> None:
+        """Make the copies of these batches in ``location`` the ones that count."""
+        self.spark.createDataFrame([(int(b), location) for b in batch_ids], "BATCH_ID bigint, location string").coalesce(1).write.mode("append").parquet(self._archive_record)
 
     def read(self) -> DataFrame:
-        """Active rows: earlier locations plus this store's own partitions."""
-        return _union(self.spark, self.sources + [self.root], schemas.STORE_SCHEMA)
+        """Active rows: earlier locations plus this store's own partitions that are not archived."""
+        rows = _union(self.spark, self.sources + [self.root], schemas.STORE_SCHEMA)
+        if not path_exists(self.spark, self._archive_record):
+            return rows
+        # One row per archived batch: bounded, so broadcast.
+        return rows.join(F.broadcast(self.archived_batches().select("BATCH_ID")), "BATCH_ID", "left_anti").select(*schemas.STORE_COLUMNS)
 
     def history(self, exclude_batches: DataFrame | None = None) -> DataFrame:
         """Every row ever stored, archives included, optionally without some batches' own rows."""
-        rows = _union(self.spark, self.sources + [self.root] + self.archives, schemas.STORE_SCHEMA)
+        rows = self.read()
+        archived = self.archived_batches()
+        for location in sorted(r.location for r in archived.select("location").distinct().collect()):
+            batches = F.broadcast(archived.where(F.col("location") == location).select("BATCH_ID"))
+            copies = _union(self.spark, [location], schemas.STORE_SCHEMA).join(batches, "BATCH_ID", "left_semi")
+            rows = rows.unionByName(copies.select(*schemas.STORE_COLUMNS))
         if exclude_batches is not None:
             # One row per excluded batch: bounded, so broadcast.
             rows = rows.join(F.broadcast(exclude_batches.select("BATCH_ID")), "BATCH_ID", "left_anti").select(*schemas.STORE_COLUMNS)
@@ -71,9 +99,10 @@ class TransactionStore:
         """
         from claimflow.operators import batches, dedup
 
-        if self.read().where(F.col("BATCH_ID") == F.lit(batch_id)).limit(1).count():
+        history = self.history()
+        if history.where(F.col("BATCH_ID") == F.lit(batch_id)).limit(1).count():
             return False
-        self.append(batches.tag_batch(dedup.new_transactions(rows, self.history()), batch_id))
+        self.append(batches.tag_batch(dedup.new_transactions(rows, history), batch_id))
         return True
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -67,7 +68,8 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-_scratch_scopes: list[list[str]] = []
+# Folders staged in the innermost open scope; each thread has scopes of its own.
+_scratch_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def stage(df, name: str, partition_by: list[str] | None = None):
@@ -84,8 +86,8 @@ def stage(df, name: str, partition_by: list[str] | None = None):
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    if _scratch_scopes:
-        _scratch_scopes[-1].append(path)
+    if (scope := _scratch_scope.get()) is not None:
+        scope.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -97,11 +99,11 @@ def scratch(spark: SparkSession):
     staged folder.
     """
     paths: list[str] = []
-    _scratch_scopes.append(paths)
+    outer = _scratch_scope.set(paths)
     try:
         yield paths
     finally:
-        _scratch_scopes.pop()
+        _scratch_scope.reset(outer)
         for path in paths:
             remove_owned(spark, path)
 
@@ -134,18 +136,3 @@ def remove_owned(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
-
-
-def estimated_bytes(df) -> int:
-    """The optimizer's size estimate of ``df`` (for file scans: bytes on disk, scaled to the columns kept)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-# Largest estimated size of a batch's transaction keys that a load broadcasts to
-# filter the store without shuffling it; override with this session setting.
-KEY_BROADCAST_LIMIT_CONF = "claimflow.load.keyBroadcastLimitBytes"
-KEY_BROADCAST_LIMIT = 256 * 1024 * 1024
-
-
-def key_broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(KEY_BROADCAST_LIMIT_CONF, str(KEY_BROADCAST_LIMIT)))

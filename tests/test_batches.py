@@ -98,19 +98,15 @@ def brute_force_load(path: str):
     return appended, outcomes
 
 
-@pytest.mark.parametrize("broadcast,key_limit", [("10MB", None), ("-1", None), ("-1", "1")],
-                         ids=["small-store", "large-store", "large-store-many-keys"])
-def test_load_matches_brute_force(spark, sf001, broadcast, key_limit):
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"], ids=["small-store", "large-store"])
+def test_load_matches_brute_force(spark, sf001, broadcast):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
-    if key_limit:
-        spark.conf.set("claimflow.load.keyBroadcastLimitBytes", key_limit)
     try:
         _check_load(spark, sf001)
         assert_same(q.new_transactions(spark, sf001, run_ts=RUN_TS), duck_for(sf001), with_run_ts(q.NEW_TRANSACTIONS_SQL))
         assert_same(q.find_conflicts(spark, sf001, run_ts=RUN_TS), duck_for(sf001), with_run_ts(q.FIND_CONFLICTS_SQL))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("claimflow.load.keyBroadcastLimitBytes")
 
 
 def _check_load(spark, sf001):
@@ -179,6 +175,20 @@ def test_archive_loses_and_doubles_nothing(spark, sf001):
     assert q.archive_batches(spark, store, new_work_dir(spark, "t-archive2"), cutoff).count() == 0
 
 
+def test_archived_keys_stay_stored(spark, sf0001, monkeypatch):
+    posted = common.store(spark, sf0001)
+    root = new_work_dir(spark, "t-reopened")
+    TransactionStore(spark, root=root).append(posted)
+    # As if another process had written the store: nothing in it may be deleted.
+    monkeypatch.setattr(q, "is_owned", lambda path: False)
+    assert q.archive_batches(spark, TransactionStore(spark, root=root), new_work_dir(spark, "t-old"), datetime(2100, 1, 1)).count() == posted.count()
+    reopened = TransactionStore(spark, root=root)
+    assert reopened.read().count() == 0
+    assert spark_rows(reopened.history()) == spark_rows(posted)
+    assert reopened.append_batch(posted.drop("BATCH_ID"), 10**6)
+    assert reopened.read().count() == 0
+
+
 def test_archive_refuses_foreign_paths(spark, sf0001):
     store = TransactionStore(spark, root=new_work_dir(spark, "t-src"), sources=[f"{sf0001}/posted_transactions.parquet"])
     with pytest.raises(ValueError):

@@ -9,7 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 from pyspark.sql import functions as F
 
-from claimflow.functions import parsing
+from claimflow.functions import parsing, temporal
 
 
 def _py_date(text):
@@ -116,3 +116,18 @@ def test_day_first_minutes(spark):
 
 def test_amounts(spark):
     _compare(spark, _texts(4, 3000, _amount_text), parsing.parse_amount, _py_amount)
+
+
+def test_trailing_line_breaks_are_no_part_of_a_value(spark):
+    df = spark.createDataFrame([("14.02.2021",), ("14.02.2021\r",), ("14.02.2021\n",)], "t string")
+    assert [str(r[0]) for r in df.select(parsing.parse_day_first_date(df.t)).collect()] == ["2021-02-14", "None", "None"]
+
+
+def test_utc_text_in_another_time_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        # 02:30 UTC, an hour after clocks went forward in Berlin.
+        text = spark.range(1).select(temporal.utc_text(F.timestamp_seconds(F.lit(1616898600)))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert text == "2021-03-28 02:30:00"

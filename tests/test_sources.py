@@ -1,4 +1,4 @@
-"""Typed loads: schema checked before reading, extra columns dropped, under-split inputs spread."""
+"""Typed loads: schema checked before reading, extra columns dropped, no shuffle."""
 
 from __future__ import annotations
 
@@ -41,10 +41,6 @@ def test_csv_source_is_read_with_declared_schema(spark, sf0001):
     assert loaded.count() == contracts.count()
 
 
-def test_spread_only_under_split_inputs(spark, sf0001):
-    single = tables.load_claims(spark, tables.table_path(sf0001, "claims"))
-    assert "RoundRobinPartitioning" in single._jdf.queryExecution().executedPlan().toString()
-    many = new_work_dir(spark, "t-many-files")
-    spark.read.parquet(tables.table_path(sf0001, "claims")).repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(many)
-    spread_out = tables.load_claims(spark, many)
-    assert "RoundRobinPartitioning" not in spread_out._jdf.queryExecution().executedPlan().toString()
+def test_loading_does_not_shuffle(spark, sf0001):
+    plan = tables.load_claims(spark, tables.table_path(sf0001, "claims"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
