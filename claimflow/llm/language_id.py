@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,16 +96,20 @@ def train_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, ep
     """
     sample = sample_by_hash(labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL"), "text", sample_rows)
     # Partitions come in any order, and the fit should not depend on it.
-    rows = sample.orderBy(F.xxhash64("text")).mapInArrow(_bucket_counts, "lang string, buckets array<int>, counts array<long>").toArrow().to_pydict()
-    languages = sorted(set(rows["lang"]))
+    rows = sample.orderBy(F.xxhash64("text")).mapInArrow(_bucket_counts, "lang string, buckets array<int>, counts array<long>").toArrow().combine_chunks()
+    labels = rows["lang"].to_pylist()
+    languages = sorted(set(labels))
     if not languages:
         raise ValueError("no labelled texts to learn languages from")
-    classes = np.searchsorted(languages, rows["lang"])
+    classes = np.searchsorted(languages, labels)
+    # The buckets of all texts one after the other, as plain numbers: lists of them would take ten times the memory.
+    buckets, counts = (pa.concat_arrays(rows[name].chunks).flatten().to_numpy() for name in ("buckets", "counts"))
+    ends = np.cumsum([0, *(n.as_py() for n in pc.list_value_length(rows["buckets"]))])
 
     def averages(chosen: np.ndarray) -> np.ndarray:
         dense = np.zeros((len(chosen), BUCKETS), np.float32)
         for i, row in enumerate(chosen):
-            dense[i, rows["buckets"][row]] = rows["counts"][row]
+            dense[i, buckets[ends[row]:ends[row + 1]]] = counts[ends[row]:ends[row + 1]]
         return dense / np.maximum(dense.sum(axis=1, keepdims=True), 1)
 
     draw = np.random.default_rng(seed)
