@@ -3,8 +3,9 @@
 One pass of hashing puts a document's 5-word shingles into bins and keeps the
 smallest hash of each; empty bins borrow from others by a rule that all documents
 share.  Documents that agree in a band of bins meet in a bucket.  There, all are
-compared with one centre, not with each other; those that are still apart
-afterwards are compared with further centres until no pair is left open.
+compared with one centre, not with each other; of those that are still apart
+afterwards, only pairs are compared that share enough of what sets them apart
+from the centre.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.llm.components import connected_components
@@ -103,70 +104,70 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first += len(sets)
 
 
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b, ...) with their shingles as ``set_a`` and ``set_b``."""
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
+    return pairs.join(side("b"), "b").join(side("a"), "a")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Those of the ``pairs`` (a, b) whose full sets are similar enough."""
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(side("b"), "b").join(side("a"), "a")
-            .where(100 * shared >= min_percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"))
+    return (_with_sets(pairs, sets).where(100 * shared >= min_percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"))
 
 
-def _shared_shingles(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """How many shingles each of the ``nodes`` has in common with any other of them, as ``common``.
+def _possible_pairs(apart: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """All pairs (a, b) that can be similar among nodes with one centre and different components.
 
-    No two sets can share more than the smaller of their figures.
+    ``apart`` holds the centre as ``a``, the node as ``b``, the node's ``component``
+    and whether it is ``loose``, that is, not in the centre's component.  A node's
+    changes are the shingles that either it or its centre has.  Two sets differ by
+    the changes that only one of them has, so a loose node can be similar only to
+    one that shares enough of its changes.  Pairs meet in the rarest change that they
+    share, and only if as many as needed can follow it in both.
     """
-    single = (sets.join(nodes, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
-              .groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("other")).where("node = other")
-              .groupBy("node").agg(F.count(F.lit(1)).alias("own")))
-    return nodes.join(sets.select("node", "n"), "node").join(single, "node", "left").select("node", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
-
-
-def _possible(common: Column, n: Column, other_n: Column, min_percent: int) -> Column:
-    """Whether a set of size ``n`` can be similar to one of ``other_n`` if at most ``common`` shingles are in both."""
-    common = F.least(common, n, other_n)
-    return 100 * common >= min_percent * (n + other_n - common)
+    changes = F.concat(F.array_except("set_b", "set_a"), F.array_except("set_a", "set_b"))
+    changed = stage(_with_sets(apart, sets).select(F.col("a").alias("centre"), F.col("b").alias("node"), "component", "loose", F.size("set_b").alias("n"), changes.alias("changes")), "changed-texts")
+    single = changed.select("centre", "node", F.explode("changes").alias("change"))
+    shared = single.groupBy("centre", "change").agg(F.count(F.lit(1)).alias("users")).where("users > 1")
+    # How many changes a node can share with one whose rarest change in common is this.
+    left = F.row_number().over(Window.partitionBy("centre", "node").orderBy(F.desc("users"), "change"))
+    ranked = (single.join(stage(shared, "shared-changes"), ["centre", "change"]).withColumn("left", left)
+              .join(changed.withColumn("d", F.size("changes")).drop("changes"), ["centre", "node"]))
+    # What any node must share with a loose one to be similar to it.
+    enough = (100 + min_percent) * F.col("left") > min_percent * F.col("d")
+    ranked = stage(ranked.withColumn("enough", enough).where("loose OR enough"), "ranked-changes")
+    x, y = ranked.where("loose").alias("x"), ranked.where("enough").alias("y")
+    least_difference = F.col("x.d") + F.col("y.d") - 2 * F.least("x.left", "y.left")
+    return (x.join(y, (F.col("x.centre") == F.col("y.centre")) & (F.col("x.change") == F.col("y.change")) & (F.col("x.component") != F.col("y.component"))
+                   & ((100 + min_percent) * least_difference <= (100 - min_percent) * (F.col("x.n") + F.col("y.n"))))
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
 
 
 def _link(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """``node`` and ``component`` of all linked nodes among the ``members`` (bucket, node) of shared buckets.
 
-    The first centre of a bucket is the node that shares most buckets with others,
-    usually the text that the others were copied from.  Then nodes go that have too
-    few shingles in common with any other to be linked at all.  What is still apart
-    is compared with 4, 16, ... further centres in turn, until every pair of a
-    bucket is linked, ruled out or compared.
+    The centre of a bucket is the node that shares most buckets with others, usually
+    the text that the others were copied from.  All members are compared with it.
+    Those that are still apart are compared with each other as far as what they
+    differ in from the centre leaves open that they are similar.
     """
     crowd = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
-    rank = members.join(crowd, "bucket").groupBy("node").agg(F.sum("size").alias("rank"))
-    members = stage(members.join(rank.join(sets.select("node", "n"), "node"), "node")
-                    .select("bucket", "node", "rank", "n", F.col("n").alias("common")), "bucket-members")
-    components, centres_each = members.select("node", F.col("node").alias("component")).limit(0), 1
-    while True:
-        placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        # A bucket is settled when all its members are of one component.
-        apart = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least_n"))
-                 .where("low < high").select("bucket", "least_n"))
-        placed = placed.join(apart, "bucket")
-        if centres_each == 4:
-            placed = stage(placed, "bucket-members")
-            common = stage(_shared_shingles(sets, placed.select("node").distinct()), "shared-shingles")
-            placed = (placed.drop("common").join(common, "node")
-                      .where(_possible(F.col("common"), F.col("n"), F.greatest("common", "least_n"), min_percent)))
-        placed = stage(placed.drop("least_n"), "bucket-members")
-        centres = stage(placed.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(centres_each)).alias("turn"))
-                        .agg(F.max(F.struct("rank", "node", "component", "n", "common")).alias("centre")).select("bucket", "centre"), "bucket-centres")
-        if centres.isEmpty():
-            return components
-        near = _possible(F.least("common", "centre.common"), F.col("n"), F.col("centre.n"), min_percent)
-        pairs = (placed.join(centres, (placed["bucket"] == centres["bucket"]) & (F.col("component") != F.col("centre.component")) & near)
-                 .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
-        links = stage(_confirmed(pairs, sets, min_percent), "near-links")
-        if not links.isEmpty():
-            known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            components = stage(connected_components(known.union(links)), "near-components")
-        members = placed.drop("component").join(centres.select("bucket", F.col("centre.node").alias("node")), ["bucket", "node"], "left_anti")
-        centres_each *= 4
+    rank = stage(members.join(crowd, "bucket").groupBy("node").agg(F.sum("size").alias("rank")), "node-ranks")
+    centres = members.join(rank, "node").groupBy("bucket").agg(F.max(F.struct("rank", "node"))["node"].alias("a"))
+    stars = stage(members.join(stage(centres, "bucket-centres"), "bucket").where("a <> node").select("bucket", "a", F.col("node").alias("b")), "bucket-stars")
+    links = stage(_confirmed(stars.select("a", "b").distinct(), sets, min_percent), "near-links")
+    components = stage(connected_components(links), "near-components")
+
+    component_of = lambda node: components.select(F.col("node").alias(node), F.col("component").alias(f"component_{node}"))
+    placed = (stars.join(component_of("b"), "b", "left").join(component_of("a"), "a", "left")
+              .select("bucket", "a", "b", F.coalesce("component_b", "b").alias("component"), F.coalesce("component_a", "a").alias("centre_component"))
+              .withColumn("loose", F.col("component") != F.col("centre_component")))
+    # A bucket is settled if it has no loose nodes, or no node besides the centre and one other.
+    unsettled = placed.groupBy("bucket").agg(F.max("loose").alias("loose"), F.min("b").alias("low"), F.max("b").alias("high")).where("loose AND low < high").select("bucket")
+    apart = stage(placed.join(stage(unsettled, "unsettled-buckets"), "bucket").select("a", "b", "component", "loose").distinct(), "apart")
+    more = _confirmed(stage(_possible_pairs(apart, sets, min_percent), "possible-pairs"), sets, min_percent)
+    return connected_components(links.union(more))
 
 
 def near_duplicates(docs: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:

@@ -64,6 +64,25 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_near_duplicates_follow_copies_of_copies(spark):
+    rng = random.Random(8)
+    texts, copy = {}, words(rng, 130).split()
+    for i in range(60):
+        copy = list(copy)
+        for _ in range(rng.randint(1, 4)):
+            copy[rng.randrange(len(copy))] = words(rng, 1)
+        # Every text is also passed on with edits of its own, so that no single one is close to all.
+        for j in range(3):
+            edited = list(copy)
+            for _ in range(j):
+                edited[rng.randrange(len(copy))] = words(rng, 1)
+            texts[rng.randrange(10 ** 6)] = " ".join(edited)
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    expected = _components(texts)
+    assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(df).collect()} == expected
+    assert 1 < len(set(expected.values())) < len(texts)
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     rows = near_dedup.near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count() and all(r.kept for r in rows)
