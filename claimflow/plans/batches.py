@@ -133,7 +133,7 @@ def plan_pending(feed: DataFrame, contracts: DataFrame, history: DataFrame, pend
     """
     from claimflow.plans.jobs import stage_screened
 
-    lines = feeds.conform_claim_feed(feed.join(F.broadcast(pending_ids.select("BATCH_ID")), "BATCH_ID", "left_semi"))
+    lines = feeds.conform_claim_feed(feed.join(F.broadcast(pending_ids.select("BATCH_ID")), "BATCH_ID", "left_semi"), keep_text=True)
     screened = rejects.classify_claims(lines, None, bad_column="bad_column", systems=common.contract_systems(contracts))
     rejected, txs = stage_screened(screened, run_ts, extra=["BATCH_ID", "_claimed_system"])
     if contracts_unique is None:
@@ -209,7 +209,7 @@ def load_claim_batches(spark: SparkSession, data_dir: str, run_ts: datetime | st
                                                 run_ts, contracts_unique=True)
             sinks.write_parquet(rejected, f"{quarantine}/rejected", partition_by=["BATCH_ID"])
             staged = stage(classified, "load-classified")
-            store.append(dedup.new_rows(staged, extra=["BATCH_ID"]))
+            store.replace_batches(dedup.new_rows(staged, extra=["BATCH_ID"]), [b for b, _, _ in entries])
             conflicts = staged.where(F.col("outcome").isin("STORED_DIFFERS", "BATCH_RIVALS"))
             sinks.write_parquet(conflicts.withColumnRenamed("outcome", "conflict_reason"), f"{quarantine}/conflicts",
                                 partition_by=["BATCH_ID"])

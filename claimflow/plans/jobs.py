@@ -119,18 +119,21 @@ def claims_to_transactions_job(spark: SparkSession, data_dir: str, run_ts: datet
 def run_feed_job(spark: SparkSession, contract_feed: DataFrame, claim_feed: DataFrame,
                  run_ts: datetime | str | None = None, output_dir: str | None = None,
                  quarantine_dir: str | None = None) -> JobResult:
-    """Text feeds to published transactions: type, quarantine bad lines, reject, resolve keys, publish."""
+    """Text feeds to published transactions: type, quarantine bad lines, reject, resolve keys, publish.
+
+    Quarantined lines keep the text that could not be read (``delivered``), claim
+    lines also their batch and line number.
+    """
     output_dir = output_dir or new_work_dir(spark, "transactions")
     quarantine_dir = quarantine_dir or new_work_dir(spark, "quarantine")
-    typed_contracts = feeds.conform_contract_feed(contract_feed)
+    typed_contracts = feeds.conform_contract_feed(contract_feed, keep_text=True)
     bad = F.col("bad_column").isNotNull() | F.col("SOURCE_SYSTEM").isNull() | F.col("CONTRACT_ID").isNull()
-    contracts = typed_contracts.where(~bad).drop("bad_column").distinct()
+    contracts = typed_contracts.where(~bad).drop("bad_column", "delivered").distinct()
     conflicting = quality.repeated_key_rows(contracts, schemas.CONTRACT_KEY).first()["value"]
     if conflicting:
         return JobResult(_empty(spark), None, True, f"contracts: {conflicting} keys with differing rows")
     sinks.write_parquet(typed_contracts.where(bad), f"{quarantine_dir}/contract_lines")
-    claim_cols = [f.name for f in schemas.CLAIM_SCHEMA.fields]
-    typed_claims = feeds.conform_claim_feed(claim_feed).select(*claim_cols, "bad_column")
+    typed_claims = feeds.conform_claim_feed(claim_feed, keep_text=True)
     with scratch(spark):
         screened = rejects.classify_claims(typed_claims, None, bad_column="bad_column", systems=common.contract_systems(contracts))
         published = publish_accepted(spark, screened, run_ts, output_dir, quarantine_dir)

@@ -161,12 +161,17 @@ def feed_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_line.where(F.col("copies") >= 2).select("BATCH_ID", "LINE_NO", "CLAIM_ID", "copies", "deliveries")
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
-    """Approximate p50, p90 and p99 of claim amounts per claim system (rank error at most n / accuracy)."""
+def approx_amount_quantiles(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame:
+    """Approximate p50, p90 and p99 of claim amounts per claim system, from sketches of about ``k`` kept amounts.
+
+    Amounts are sketched as whole numbers of their last decimal place, so that
+    large ones come back exactly.  With the default, ranks are off by well under 1 %.
+    """
     claims = common.claims(spark, data_dir).where(F.col("AMOUNT").isNotNull())
-    q = F.percentile_approx("AMOUNT", [0.5, 0.9, 0.99], accuracy)
-    agg = claims.groupBy("SOURCE_SYSTEM").agg(F.count(F.lit(1)).cast("bigint").alias("amounts"), q.alias("_q"))
-    return agg.select("SOURCE_SYSTEM", "amounts", *[F.col("_q")[i].cast("decimal(16,5)").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
+    sketch = F.kll_sketch_agg_bigint((F.col("AMOUNT") * 100_000).cast("bigint"), k)
+    agg = claims.groupBy("SOURCE_SYSTEM").agg(F.count(F.lit(1)).cast("bigint").alias("amounts"), sketch.alias("_sketch"))
+    amount = lambda q: (F.kll_sketch_get_quantile_bigint("_sketch", F.lit(q)).cast("decimal(19,0)") / 100_000).cast("decimal(16,5)")
+    return agg.select("SOURCE_SYSTEM", "amounts", amount(0.5).alias("p50"), amount(0.9).alias("p90"), amount(0.99).alias("p99"))
 
 
 def approx_distinct_claims(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -89,6 +89,19 @@ class TransactionStore:
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("BATCH_ID").parquet(self.root))
 
+    def replace_batches(self, rows: DataFrame, batch_ids: list[int]) -> None:
+        """Make ``rows`` all that this store's own partitions hold of the given batches.
+
+        Unlike :meth:`append`, this also empties the partition of a batch without rows,
+        which an attempt that failed may have filled.
+        """
+        self.append(rows)
+        # One row per batch: a bounded list.
+        filled = {r.BATCH_ID for r in rows.select("BATCH_ID").distinct().collect()}
+        nothing = self.spark.createDataFrame([], schemas.STORE_SCHEMA).drop("BATCH_ID")
+        for partition in (f"{self.root}/BATCH_ID={b}" for b in batch_ids if b not in filled):
+            if path_exists(self.spark, partition):
+                nothing.write.mode("overwrite").parquet(partition)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> bool:
         """Add the new transactions of ``rows`` as batch ``batch_id``; a batch id already stored changes nothing.

@@ -40,22 +40,24 @@ def bad_flags(raw: DataFrame, conversions) -> dict[str, Column]:
     return {name: F.col(name).isNotNull() & parse(F.col(name)).isNull() for name, parse in conversions}
 
 
-def conform_feed(raw: DataFrame, conversions, output: list[str]) -> DataFrame:
+def conform_feed(raw: DataFrame, conversions, output: list[str], keep_text: bool = False) -> DataFrame:
     """Type a text feed: ``conversions`` are (column, parser) pairs in schema order; other ``output``
-    columns are copied unchanged; ``bad_column`` names the first column whose text did not convert."""
+    columns are copied unchanged; ``bad_column`` names the first column whose text did not convert.
+    With ``keep_text``, ``delivered`` holds the converted columns of such lines as they were delivered."""
     parsed = {name: parse(F.col(name)).alias(name) for name, parse in conversions}
     first_bad = None
     for name, flag in bad_flags(raw, conversions).items():
         first_bad = F.when(flag, F.lit(name)) if first_bad is None else first_bad.when(flag, F.lit(name))
     cols = [parsed.get(c, F.col(c)) for c in output]
-    return raw.select(*cols, first_bad.alias("bad_column"))
+    delivered = F.when(first_bad.isNotNull(), F.struct(*[F.col(name) for name, _ in conversions])).alias("delivered")
+    return raw.select(*cols, first_bad.alias("bad_column"), *[delivered] * keep_text)
 
 
-def conform_claim_feed(raw: DataFrame) -> DataFrame:
+def conform_claim_feed(raw: DataFrame, keep_text: bool = False) -> DataFrame:
     """Type raw claim lines: BATCH_ID, RECEIVED_AT, LINE_NO, the eight claim columns and bad_column."""
-    return conform_feed(raw, CLAIM_FEED_CONVERSIONS, CLAIM_FEED_OUTPUT)
+    return conform_feed(raw, CLAIM_FEED_CONVERSIONS, CLAIM_FEED_OUTPUT, keep_text)
 
 
-def conform_contract_feed(raw: DataFrame) -> DataFrame:
+def conform_contract_feed(raw: DataFrame, keep_text: bool = False) -> DataFrame:
     """Type raw contract lines: the six contract columns and bad_column."""
-    return conform_feed(raw, CONTRACT_FEED_CONVERSIONS, CONTRACT_FEED_OUTPUT)
+    return conform_feed(raw, CONTRACT_FEED_CONVERSIONS, CONTRACT_FEED_OUTPUT, keep_text)

@@ -3,18 +3,32 @@
 A source is a DataFrame, a catalog table name, or a path with a file format.
 The source's own schema is compared with the declared one before any row is
 read; a missing or differently typed column fails the load instead of being
-filled with NULLs, and nothing is inferred.
+filled with NULLs, and no type is inferred.
+
+CSV and JSON lines hold no types.  Their columns are matched by name (the CSV
+header, or the names that any JSON line uses), and text that does not fit the
+declared type fails the job that reads it.  In CSV, a quoted empty value is an
+empty text and a missing one is NULL.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from claimflow import schemas
+from claimflow.sources.sinks import CSV_NULL
 
-
-SELF_DESCRIBING_FORMATS = ("parquet", "orc", "avro")
+CSV_OPTIONS = {
+    "header": "true",
+    "nullValue": CSV_NULL,
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    # Every file's header must name the columns in the order of the first file's.
+    "enforceSchema": "false",
+}
 
 
 class SchemaMismatch(ValueError):
@@ -43,11 +57,14 @@ def _open(spark: SparkSession, source, schema: StructType, fmt: str, options: di
         return source
     if fmt == "table":
         return spark.table(source)
-    reader = spark.read.options(**(options or {}))
-    if fmt in SELF_DESCRIBING_FORMATS:
-        return reader.format(fmt).load(source)
-    # Text formats carry no types of their own: read them with the declared schema.
-    return reader.schema(schema).format(fmt).load(source)
+    options = (CSV_OPTIONS if fmt == "csv" else {}) | (options or {})
+    if fmt not in ("csv", "json"):
+        return spark.read.options(**options).format(fmt).load(source)
+    # Read without a schema, a CSV gives its header and JSON lines all names in use.
+    names = spark.read.options(**options).option("primitivesAsString", "true").format(fmt).load(source).columns
+    declared = {f.name: f for f in schema.fields}
+    present = StructType([declared.get(name, StructField(name, StringType())) for name in names])
+    return spark.read.options(**options).option("mode", "FAILFAST").schema(present).format(fmt).load(source)
 
 
 def load_typed(spark: SparkSession, source, schema: StructType, fmt: str = "parquet", options: dict | None = None) -> DataFrame:

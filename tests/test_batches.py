@@ -141,6 +141,27 @@ def test_load_replay_appends_nothing_and_logs(spark, sf0001):
     assert store.groupBy(*schemas.TRANSACTION_KEY).count().where(F.col("count") > 1).count() == 0
 
 
+def test_retry_that_adds_nothing_leaves_no_rows_of_the_failed_attempt(spark, sf0001):
+    store, quarantine = new_work_dir(spark, "t-store"), new_work_dir(spark, "t-quarantine")
+    # Stands for an attempt that failed after writing: the second load does not see its log.
+    assert q.load_claim_batches(spark, sf0001, RUN_TS, store_root=store).count() > 0
+    folder = new_work_dir(spark, "t-no-contracts")
+    for name in ("claim_feed", "posted_transactions", "batch_log", "contracts"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        if name == "contracts":
+            table = table.limit(0)
+        elif name == "claim_feed":
+            # An unreadable amount, made up for this test.
+            table = table.withColumn("AMOUNT", F.when(F.col("LINE_NO") % 5 == 0, F.lit("12,x")).otherwise(F.col("AMOUNT")))
+        table.write.parquet(f"{folder}/{name}.parquet")
+    assert q.load_claim_batches(spark, folder, RUN_TS, store_root=store, quarantine_root=quarantine).count() == 0
+    assert TransactionStore(spark, root=store).read().count() == 0
+
+    # What could not be read is in quarantine as it was delivered.
+    bad = spark.read.parquet(f"{quarantine}/rejected").where("bad_column = 'AMOUNT' AND LINE_NO % 5 = 0")
+    assert {r.AMOUNT for r in bad.select("delivered.AMOUNT").collect()} == {"12,x"}
+
+
 def test_load_refuses_repeated_contract_keys(spark, odd):
     with pytest.raises(q.ContractKeyError):
         q.load_claim_batches(spark, odd, run_ts=RUN_TS)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimflow.plans import reports as q
+from claimflow.session import new_work_dir
 from tests.conftest import assert_same, duck_for
 
 CASES = [
@@ -54,6 +56,14 @@ def test_quantiles_within_rank_band(spark, request, folder):
             assert min(abs(r - target) for r in got) <= 0.01 * n, (row.SOURCE_SYSTEM, qv)
 
 
+def test_large_amounts_keep_their_last_decimal_place(spark, sf0001):
+    folder = new_work_dir(spark, "t-large-amounts")
+    claims = spark.read.parquet(f"{sf0001}/claims.parquet").withColumn("AMOUNT", F.lit("99999999999.99999").cast("decimal(16,5)"))
+    claims.write.parquet(f"{folder}/claims.parquet")
+    for row in q.approx_amount_quantiles(spark, folder).collect():
+        assert {str(row.p50), str(row.p90), str(row.p99)} == {"99999999999.99999"}
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_distinct_estimates_within_five_percent(spark, request, folder):
     path = request.getfixturevalue(folder)

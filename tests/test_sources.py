@@ -41,6 +41,28 @@ def test_csv_source_is_read_with_declared_schema(spark, sf0001):
     assert loaded.count() == contracts.count()
 
 
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_text_sources_are_checked_and_matched_by_name(spark, fmt):
+    rows = [(" A", 1, "", "2020-01-31"), ("B\n\"b\"", 2, None, None), (None, None, 'x,"y', "2021-02-01")]
+    contracts = (spark.createDataFrame(rows, "SOURCE_SYSTEM string, CONTRACT_ID long, CONTRACT_TYPE string, day string")
+                 .select("*", F.to_date("day").alias("INSURED_PERIOD_FROM"), F.to_date("day").alias("INSURED_PERIOD_TO"),
+                         F.lit("2021-03-28 02:30:00.123456").cast("timestamp").alias("CREATION_DATE")).drop("day"))
+
+    def written(df):
+        folder = new_work_dir(spark, "t-text")
+        df.coalesce(1).write.options(header="true", escape='"', ignoreLeadingWhiteSpace="false", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").format(fmt).save(folder)
+        return folder
+
+    loaded = tables.load_contracts(spark, written(contracts.select(*reversed(contracts.columns))), fmt=fmt)
+    assert loaded.schema.names == contracts.columns
+    assert sorted(map(str, loaded.collect())) == sorted(map(str, contracts.collect()))
+    with pytest.raises(tables.SchemaMismatch, match="CONTRACT_TYPE: missing"):
+        tables.load_contracts(spark, written(contracts.drop("CONTRACT_TYPE")), fmt=fmt)
+    unreadable = written(contracts.withColumn("CONTRACT_ID", F.concat(F.lit("C-"), "CONTRACT_ID")))
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        tables.load_contracts(spark, unreadable, fmt=fmt).collect()
+
+
 def test_loading_does_not_shuffle(spark, sf0001):
     plan = tables.load_claims(spark, tables.table_path(sf0001, "claims"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
