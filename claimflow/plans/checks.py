@@ -205,6 +205,24 @@ def committed_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("BATCH_ID", "state", rows.alias("stored_rows"), issue.alias("issue"))
 
 
+def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per claim batch: the lines that landed against the figure its sender announced last.
+
+    Repeated lines and re-deliveries count once.  ``status`` is 'NOT_ARRIVED',
+    'NO_TOTAL', 'SHORT', 'OVER' or 'COMPLETE', so that a load can hold back
+    batches that are not complete.
+    """
+    landed = common.claim_feed(spark, data_dir).groupBy("BATCH_ID").agg(F.count_distinct("LINE_NO").alias("landed"))
+    latest = F.max(F.struct("SENT_AT", "EXPECTED_ROWS"))["EXPECTED_ROWS"]
+    announced = (common.control_totals(spark, data_dir).where("TABLE_NAME = 'claim_feed' AND BATCH_ID IS NOT NULL")
+                 .groupBy("BATCH_ID").agg(latest.alias("expected_lines")))
+    both = landed.join(announced, "BATCH_ID", "full").withColumn("landed_lines", F.coalesce("landed", F.lit(0).cast("bigint")))
+    missing = F.col("expected_lines") - F.col("landed_lines")
+    status = (F.when(F.col("landed_lines") == 0, "NOT_ARRIVED").when(missing.isNull(), "NO_TOTAL")
+              .when(missing > 0, "SHORT").when(missing < 0, "OVER").otherwise("COMPLETE"))
+    return both.select("BATCH_ID", "landed_lines", "expected_lines", missing.alias("missing_lines"), status.alias("status"))
+
+
 # Reference SQL (DuckDB) of the checks; the transaction CTE needs the md4_hex macro.
 
 # DuckDB type names in the notation of the reports.
@@ -382,3 +400,14 @@ SELECT coalesce(s.BATCH_ID, t.BATCH_ID) AS BATCH_ID, s.STATUS AS state, coalesce
             WHEN coalesce(s.STATUS = 'COMMITTED', false) AND coalesce(t.stored_rows, 0) = 0 THEN 'COMMITTED_WITHOUT_ROWS' END AS issue
 FROM state s FULL JOIN stored t ON s.BATCH_ID = t.BATCH_ID
 """
+
+DELIVERY_COMPLETENESS_SQL = """
+WITH landed AS (SELECT BATCH_ID, count(DISTINCT LINE_NO) AS n FROM claim_feed GROUP BY BATCH_ID),
+totals AS (SELECT BATCH_ID, EXPECTED_ROWS AS expected_lines FROM control_totals
+           WHERE TABLE_NAME = 'claim_feed' AND BATCH_ID IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY BATCH_ID ORDER BY SENT_AT DESC, EXPECTED_ROWS DESC) = 1)
+SELECT BATCH_ID, coalesce(n, 0) AS landed_lines, expected_lines, expected_lines - coalesce(n, 0) AS missing_lines,
+       CASE WHEN n IS NULL THEN 'NOT_ARRIVED' WHEN expected_lines IS NULL THEN 'NO_TOTAL'
+            WHEN expected_lines > n THEN 'SHORT' WHEN expected_lines < n THEN 'OVER' ELSE 'COMPLETE' END AS status
+FROM landed FULL JOIN totals USING (BATCH_ID)
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimflow import schemas
 from claimflow.operators.rejects import contract_systems as systems_of
 from claimflow.session import stage
 from claimflow.sources import tables
@@ -33,6 +34,10 @@ def batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.load_batch_log(spark, tables.table_path(data_dir, "batch_log"))
 
 
+def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.load_typed(spark, tables.table_path(data_dir, "control_totals"), schemas.CONTROL_TOTALS_SCHEMA)
+
+
 def contract_systems(contracts_df: DataFrame) -> DataFrame:
     """The per-contract-id systems table, as the claims will be joined with it.
 

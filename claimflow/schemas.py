@@ -81,6 +81,14 @@ BATCH_LOG_SCHEMA = _schema(
     ("SOURCE_FILE", StringType()),
 )
 
+# Row counts announced by the senders, per claim batch or full extract.
+CONTROL_TOTALS_SCHEMA = _schema(
+    ("TABLE_NAME", StringType()),
+    ("BATCH_ID", LongType()),
+    ("EXPECTED_ROWS", LongType()),
+    ("SENT_AT", TimestampType()),
+)
+
 CONTRACT_KEY = ["SOURCE_SYSTEM", "CONTRACT_ID"]
 CLAIM_KEY = ["SOURCE_SYSTEM", "CLAIM_ID", "CONTRACT_SOURCE_SYSTEM", "CONTRACT_ID"]
 TRANSACTION_KEY = ["CONTRACT_SOURCE_SYSTEM", "CONTRACT_SOURCE_SYSTEM_ID", "NSE_ID"]

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from claimflow import session as cf_session
 from claimflow.functions.digest import md4_hex_duckdb_macro
 
-TABLES = ["contracts", "claims", "contract_feed", "claim_feed", "posted_transactions", "batch_log"]
+TABLES = ["contracts", "claims", "contract_feed", "claim_feed", "posted_transactions", "batch_log", "control_totals"]
 RUN_TS = "2025-04-01 06:00:00"
 
 

@@ -24,6 +24,7 @@ CASES = [
     (q.temporal_check, q.TEMPORAL_CHECK_SQL),
     (q.store_key_audit, q.STORE_KEY_AUDIT_SQL),
     (q.input_quality_gate, q.INPUT_QUALITY_GATE_SQL),
+    (q.delivery_completeness, q.DELIVERY_COMPLETENESS_SQL),
 ]
 
 
