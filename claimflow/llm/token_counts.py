@@ -15,6 +15,7 @@ import itertools
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -129,7 +130,8 @@ class PrefixCounter(dict):
         return [count[end] for end in itertools.accumulate(len(c.encode()) for c in word)]
 
     def __missing__(self, word: str) -> bytes:
-        table = bytes(self.word_table(word))
+        # Not single bytes: a character may take several tokens, so even a short word can have more than 255.
+        table = array("I", self.word_table(word)).tobytes()
         if len(word) <= LONGEST_CACHED_WORD:
             if len(self) >= CACHED_WORDS:
                 self.clear()
@@ -140,10 +142,7 @@ class PrefixCounter(dict):
         """The table of a text without special tokens."""
         words = self.split(text)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        if lengths.max(initial=0) < 256:
-            within = np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint8)
-        else:
-            within = np.concatenate([np.array(self.word_table(w)) for w in words])
+        within = np.frombuffer(b"".join(map(self.__getitem__, words)), np.uintc)
         totals = within[np.cumsum(lengths) - 1].astype(np.int64)
         table = within + np.repeat(np.cumsum(totals) - totals, lengths)
         # A text cut after white space ends with one run of it, which is split otherwise before a word.

@@ -57,6 +57,17 @@ def test_token_counts_at_every_prefix_match_the_library():
         assert counter.table(text).tolist() == [len(library.encode(text[:i], add_special_tokens=False).ids) for i in range(1, len(text) + 1)]
 
 
+def test_unbroken_runs_have_more_tokens_than_characters():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = token_counts.tokenizer_file("byte_bpe_50k.json")
+    library = tokenizers.Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        counter = token_counts.PrefixCounter(file.read())
+    for text in ["漢字仮名" * 50, "a " + "龘" * 200 + " b", "𒀀" * 64, "🦩" * 300]:
+        counts = [len(library.encode(text[:i], add_special_tokens=False).ids) for i in range(1, len(text) + 1)]
+        assert max(counts) > 255 and counter.table(text).tolist() == counts
+
+
 def test_budget_answers_from_the_stored_table(spark, odd_docs, no_docs):
     path = token_counts.tokenizer_file("byte_bpe_50k.json")
     counted = token_counts.count_tokens(odd_docs.where("doc_id <> 3 OR doc_id IS NULL"), path, budget=5, keep_table=True)
