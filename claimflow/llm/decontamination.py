@@ -1,9 +1,9 @@
 """Finds passages of benchmark items in a corpus with a positional inverted index.
 
 The index holds the places of the benchmark's rarer terms in the corpus.  A
-phrase is looked up by its two rarest terms: their lists, shifted by the terms'
-places in the item, are intersected, and only texts where both fall on the same
-start are compared word by word.  Frequent terms are never listed.
+phrase is looked up by its two rarest terms, and only texts where both stand close
+together, in either order, are compared word by word.  Frequent terms are never
+listed.
 """
 
 from __future__ import annotations
@@ -67,35 +67,40 @@ def with_rarest_terms(phrases: DataFrame, frequencies: DataFrame) -> DataFrame:
 
 
 def candidate_places(index: DataFrame, phrases: DataFrame, slack: int) -> DataFrame:
-    """Per ``text_key``, the ``candidates``: phrases with the word numbers ``at`` which they may start from.
+    """Per ``text_key``, the ``candidates``: phrases with the word numbers ``at`` which their rarest term stands at.
 
-    The postings of an item's terms are shifted by the terms' places in it.  A
-    phrase may stand where the shifted lists of its two rarest terms meet, or
-    come as close as ``slack`` words.
+    ``offset`` is the place of that term in the phrase.  Only places count that have
+    the second rarest term, before or after, within the phrase's length and ``slack``.
     """
     places = phrases.select("item", F.explode(F.array("first", "second")).alias("t")).select("item", "t.term", "t.place").distinct()
     pairs = phrases.where(F.col("first.place") != F.col("second.place"))
     alone = phrases.join(pairs, ["item", "start"], "left_anti").select("item").distinct().withColumn("alone", F.lit(True))
-    shifted = (index.join(places, "term")
-               .groupBy("text_key", "item").agg(F.collect_list(F.struct("place", (F.col("position") - F.col("place")).alias("shift"))).alias("found"))
-               .join(alone, "item", "left").where((F.size("found") > 1) | F.col("alone")))
-    meets = lambda a: F.exists("found", lambda b: (b["place"] == F.col("second.place")) & (F.abs(a["shift"] - b["shift"]) <= slack))
-    starts = F.transform(F.filter("found", lambda a: (a["place"] == F.col("first.place")) & meets(a)), lambda a: a["shift"] + F.col("start"))
-    return (shifted.join(phrases, "item").select("text_key", "phrase", "item_ids", starts.alias("at")).where(F.size("at") > 0)
-            .groupBy("text_key").agg(F.collect_list(F.struct("phrase", "item_ids", "at")).alias("candidates")))
+    placed = (index.join(places, "term")
+              .groupBy("text_key", "item").agg(F.collect_list(F.struct("place", "position")).alias("found"))
+              .join(alone, "item", "left").where((F.size("found") > 1) | F.col("alone")))
+    meets = lambda a: F.exists("found", lambda b: (b["place"] == F.col("second.place")) & (F.abs(a["position"] - b["position"]) < F.size("phrase") + slack))
+    at = F.transform(F.filter("found", lambda a: (a["place"] == F.col("first.place")) & meets(a)), lambda a: a["position"])
+    return (placed.join(phrases, "item")
+            .select("text_key", "phrase", "item_ids", (F.col("first.place") - F.col("start")).alias("offset"), at.alias("at")).where(F.size("at") > 0)
+            .groupBy("text_key").agg(F.collect_list(F.struct("phrase", "item_ids", "offset", "at")).alias("candidates")))
 
 
 def _compare(words: Column, candidates: Column, slack: int) -> Column:
     """The candidates that hold: ``spans`` of exact phrases, ``item_ids`` of these and ``near_item_ids`` of proximity matches."""
     def exact(c: Column) -> Column:
-        return F.filter(c["at"], lambda at: (at >= 0) & (F.slice(words, F.greatest(at, F.lit(0)) + 1, F.size(c["phrase"])) == c["phrase"]))
+        starts = F.transform(c["at"], lambda at: at - c["offset"])
+        return F.filter(starts, lambda start: (start >= 0) & (F.slice(words, F.greatest(start, F.lit(0)) + 1, F.size(c["phrase"])) == c["phrase"]))
 
     def near(c: Column) -> Column:
-        around = lambda at: F.slice(words, F.greatest(at - slack, F.lit(0)) + 1, F.size(c["phrase"]) + 2 * slack)
-        return F.exists(c["at"], lambda at: F.size(F.array_except(c["phrase"], around(at))) == 0)
+        reach = F.size(c["phrase"]) + slack
+        first = lambda at: F.greatest(at - reach + 1, F.lit(0))
+        holds_all = lambda start, n: F.size(F.array_except(c["phrase"], F.slice(words, start + 1, n))) == 0
+        # Most places fail on all the words in reach; only the others are tried stretch by stretch.
+        return F.exists(c["at"], lambda at: holds_all(first(at), 2 * reach - 1)
+                        & F.exists(F.sequence(first(at), at), lambda start: holds_all(start, reach)))
 
     spans = F.flatten(F.transform(candidates, lambda c: F.transform(
-        exact(c), lambda at: F.struct(at.alias("start"), (at + F.size(c["phrase"])).alias("end")))))
+        exact(c), lambda start: F.struct(start.alias("start"), (start + F.size(c["phrase"])).alias("end")))))
     ids = lambda holds: F.array_distinct(F.flatten(F.transform(F.filter(candidates, holds), lambda c: c["item_ids"])))
     return F.struct(F.array_sort(F.array_distinct(spans)).alias("spans"),
                     ids(lambda c: F.size(exact(c)) > 0).alias("item_ids"), ids(near).alias("near_item_ids"))
@@ -110,7 +115,9 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_W
     probes = stage(phrases.select(F.explode(F.array("first.term", "second.term")).alias("term")).distinct(), "rarest-terms")
     candidates = stage(candidate_places(positional_index(docs, probes), phrases, slack), "phrase-candidates")
 
-    suspects = docs.withColumn("text_key", F.xxhash64("text")).join(candidates.select("text_key"), "text_key", "left_semi")
+    # Written on their own, the keys are small enough to go to every task, and only the texts they name are shuffled.
+    suspected = stage(candidates.select("text_key"), "suspected-texts")
+    suspects = docs.withColumn("text_key", F.xxhash64("text")).join(suspected, "text_key", "left_semi")
     compared = (suspects.join(candidates, "text_key")
                 .select(F.sha2("text", 256).alias("digest"), terms(F.col("text")).alias("words"), "candidates")
                 .select("digest", _compare(F.col("words"), F.col("candidates"), slack).alias("found"))
@@ -125,7 +132,8 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WIN
     every row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` (words inside a phrase of
     ``window`` consecutive item words), ``spans`` (word numbers of those phrases,
     end exclusive), ``item_ids`` (as strings) and ``near_item_ids``: items of which
-    all words of a phrase stand close together, though not in its order.
+    all words of a phrase stand close together, in any order: within a stretch at
+    most ``slack`` words longer than the phrase.
 
     Null and empty texts have no words and match nothing; items without an id
     count as hits but are not listed; repeated rows stay; other columns are
@@ -144,5 +152,5 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WIN
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs`` that hold no phrase of ``window`` consecutive words of an item."""
-    exact = benchmark_passages(docs, items, window).where(F.size("found.spans") > 0).select(F.col("digest").alias("contaminated_digest"))
+    exact = benchmark_passages(docs, items, window, slack=0).where(F.size("found.spans") > 0).select(F.col("digest").alias("contaminated_digest"))
     return docs.join(exact, F.sha2(docs["text"], 256) == F.col("contaminated_digest"), "left_anti")

@@ -24,13 +24,31 @@ def test_benchmark_phrases_are_found_word_by_word(spark, odd_docs, no_docs):
     assert got[3][:2] == (0, [])
     assert got[4] == (4, ["3"], [])
     assert got[5] == (15, ["4"], [])
-    assert got[6][:2] == (0, []) and got[7] == (0, [], [])
+    assert got[6] == (0, [], ["12", "7"]) and got[7] == (0, [], [])
     assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == {3, 6, 7}
     assert decontamination.find_benchmark_passages(odd_docs, items).count() == odd_docs.count()
     assert decontamination.find_benchmark_passages(no_docs, items).count() == 0
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == 7
 
 
+def test_phrases_in_another_order_are_near_matches(spark):
+    rng = random.Random(9)
+    item = [f"w{i}" for i in range(12)]
+    texts = {0: item[5:10] + item[:5], 1: item[:5] + ["x"] * 5 + item[5:10], 2: item[:5] + ["x"] * 6 + item[5:10], 3: item[9::-1] + ["w9"] * 3}
+    for i in range(4, 150):
+        texts[i] = rng.sample(item, 12) if i % 2 else item[:]
+        for _ in range(rng.randint(1, 12)):
+            texts[i].insert(rng.randrange(len(texts[i]) + 1), rng.choice(["x", "y", *item]))
+    phrases = [set(item[i:i + 10]) for i in range(3)]
+    near = {i: any(p <= set(t[k:k + 15]) for p in phrases for k in range(len(t))) for i, t in texts.items()}
+    exact = {i: any(t[k:k + 10] == item[j:j + 10] for j in range(3) for k in range(len(t))) for i, t in texts.items()}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: (r.item_ids, r.near_item_ids) for r in decontamination.find_benchmark_passages(docs, items).collect()}
+    assert got == {i: (["1"] * exact[i], ["1"] * (near[i] and not exact[i])) for i in texts}
+    assert [near[i] for i in range(4)] == [True, True, False, True] and len(set(near.values())) == len(set(exact.values())) == 2
+
+
 def _components(texts):
     """Smallest linked id of every text, from all pairs."""
     sets = {}
