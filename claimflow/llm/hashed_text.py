@@ -14,8 +14,8 @@ import pyarrow as pa
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
-# Bytes hashed at once; a longer text is still hashed whole, in a block of its own.
-BLOCK_BYTES = 4 << 20
+# Bytes hashed at once, which bounds the memory taken for every byte.
+BLOCK_BYTES = 256 << 10
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 
@@ -46,14 +46,19 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def byte_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Blocks of whole texts as (first row, bytes, offsets into the bytes); null texts have no bytes."""
+def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each begins (one more at the end); null texts have none."""
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
-        return
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
-    data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+    return np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8), offsets
+
+
+def byte_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Blocks of whole texts as (first row, bytes, offsets into the bytes); a longer text is a block of its own."""
+    data, offsets = text_bytes(column)
     first = 0
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1
@@ -88,6 +93,29 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -
     return mix((sums[ends] - sums[starts]) * inverses[starts]), np.searchsorted(starts, offsets)
 
 
+def word_blocks(column: pa.Array, word_bytes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of all words of a column in order, A-Z in lower case, with the row of each.
+
+    They come in blocks, between which only words are kept whole: a long text is in several of them.
+    """
+    data, offsets = text_bytes(column)
+    start, end = int(offsets[0]), int(offsets[-1])
+    while start < end:
+        stop = min(start + BLOCK_BYTES, end)
+        gaps = np.flatnonzero(~word_bytes[data[start:stop]])
+        if stop < end and len(gaps):
+            stop = start + int(gaps[-1]) + 1
+        while stop < end and word_bytes[data[stop - 1]]:
+            # One word fills the block: go on to its end.
+            gaps = np.flatnonzero(~word_bytes[data[stop:stop + BLOCK_BYTES]])
+            stop = stop + int(gaps[0]) + 1 if len(gaps) else min(stop + BLOCK_BYTES, end)
+        first, last = np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, stop, "left")
+        inside = np.clip(offsets[first:last + 1], start, stop) - start
+        hashes, starts = word_hashes(ascii_lower(data[start:stop]), inside, word_bytes)
+        yield np.repeat(np.arange(first, last), np.diff(starts)), hashes
+        start = stop
+
+
 def ascii_lower(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z in lower case and all others as they are."""
     table = np.arange(256, dtype=np.uint8)

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from claimflow.llm.decontamination import find_benchmark_passages
 from claimflow.llm.language_id import identify_languages, train_language_model
+from claimflow.llm.lexical_search import search_documents
 from claimflow.llm.near_dedup import near_duplicates
+from claimflow.llm.personal_data import BASE_KINDS as PERSONAL_KINDS
+from claimflow.llm.personal_data import scan_personal_data
 from claimflow.llm.quality_classifier import score_quality
 from claimflow.llm.quality_rules import apply_quality_rules
 from claimflow.llm.secrets import BASE_KINDS, LIVE, PATTERNS, listed, scan_secrets
@@ -93,3 +96,16 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     both = F.concat(parts(F.col("found"), lambda s: s["kind"]), F.transform(live, lambda s: F.struct(s["start"], (s["rank"] + len(PATTERNS)).alias("rank"), s["end"], s["kind"])))
     return scanned.select("doc_id", *map(count, BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"),
                           listed(F.array_sort(both)).alias("spans"), F.size(live).cast("long").alias("n_live"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The e-mail and IP addresses, card, phone and account numbers and personal pages in every document."""
+    base = F.filter("spans", lambda s: s["kind"].isin(*PERSONAL_KINDS))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return scan_personal_data(_table(spark, data_dir, "documents")).select(
+        "doc_id", *map(count, PERSONAL_KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), 50)
