@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.fitting import fit_temperature, sample_by_hash, softmax
-from claimflow.llm.hashed_text import byte_blocks, mix
+from claimflow.llm.fitting import fit_temperature, softmax
+from claimflow.llm.hashed_text import BLOCK_BYTES, byte_blocks, mix
 
 BUCKETS = 1 << 14
 DIMENSIONS = 16
@@ -51,56 +51,71 @@ def _letters_only() -> np.ndarray:
 _LETTERS = _letters_only()
 
 
-def sequence_buckets(texts: pa.Array) -> Iterator[list[np.ndarray]]:
-    """For blocks of texts in order, the bucket numbers of all byte sequences of each text, in lower case.
+def sequence_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Text number and bucket of all byte sequences of the texts in lower case, some at a time and by text in each part.
 
-    Runs of other characters count as one space, so that sequences show where words begin and end.
+    Runs of other characters count as one space, so that sequences show where words
+    begin and end.  A long text comes in many parts.
     """
     lower = pa.array([f" {(text or '').lower()} " for text in texts.to_pylist()], pa.large_string())
-    for _, data, offsets in byte_blocks(lower):
+    for first, data, offsets in byte_blocks(lower):
         data = _LETTERS[data]
-        text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         again = np.zeros(len(data), bool)
-        again[1:] = (data[1:] == 32) & (data[:-1] == 32) & (text_of[1:] == text_of[:-1])
-        data, text_of = data[~again].astype(np.uint64), text_of[~again]
-        found, owners = [np.zeros(0, np.int32)], [np.zeros(len(offsets), np.int64)]
-        for n in SEQUENCE_BYTES:
-            if len(data) < n:
-                continue
-            code = np.full(len(data) - n + 1, n, np.uint64)
-            for i in range(n):
-                code = (code << np.uint64(8)) | data[i:len(data) - n + 1 + i]
-            inside = text_of[n - 1:] == text_of[:len(text_of) - n + 1]
-            found.append((mix(code[inside]) % np.uint64(BUCKETS)).astype(np.int32))
-            owners.append(np.searchsorted(text_of[:len(inside)][inside], np.arange(len(offsets))))
-        yield [np.concatenate([f[o[i]:o[i + 1]] for f, o in zip(found, owners)]) for i in range(len(offsets) - 1)]
+        again[1:] = (data[1:] == 32) & (data[:-1] == 32)
+        again[offsets[:-1]] = False
+        ends = np.cumsum(np.diff(offsets) - np.add.reduceat(again, offsets[:-1], dtype=np.int64))
+        data = data[~again]
+        for start in range(0, len(data), BLOCK_BYTES):
+            part = data[start:start + BLOCK_BYTES + max(SEQUENCE_BYTES) - 1].astype(np.uint64)
+            at = np.arange(start, min(start + BLOCK_BYTES, len(data)))
+            text_of = np.searchsorted(ends, at, "right")
+            owners, buckets = [], []
+            for n in SEQUENCE_BYTES:
+                inside = np.flatnonzero(at + n <= ends[text_of])
+                code = np.full(len(inside), n, np.uint64)
+                for i in range(n):
+                    code = (code << np.uint64(8)) | part[inside + i]
+                owners.append(text_of[inside])
+                buckets.append((mix(code) % np.uint64(BUCKETS)).astype(np.int32))
+            owners, buckets = np.concatenate(owners), np.concatenate(buckets)
+            order = np.argsort(owners, kind="stable")
+            yield first + owners[order], buckets[order]
 
 
 def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as the buckets they fill and how often: at most ``BUCKETS`` numbers, however long the text."""
     for batch in batches:
-        buckets, counts = [], []
-        for block in sequence_buckets(batch.column("text")):
-            for found in block:
-                distinct, n = np.unique(found, return_counts=True)
-                buckets.append(distinct)
-                counts.append(n)
+        parts = [np.unique(owners * BUCKETS + buckets, return_counts=True) for owners, buckets in sequence_buckets(batch.column("text"))]
+        cells, part = np.unique(np.concatenate([np.zeros(0, np.int64), *(cells for cells, _ in parts)]), return_inverse=True)
+        counts = np.bincount(part, np.concatenate([np.zeros(0, np.int64), *(n for _, n in parts)]), len(cells)).astype(np.int32)
+        offsets = pa.array(np.searchsorted(cells, np.arange(batch.num_rows + 1) * BUCKETS), pa.int32())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("lang"), pa.array(buckets, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int64()))], ["lang", "buckets", "counts"])
+            [batch.column("lang"), pa.ListArray.from_arrays(offsets, pa.array((cells % BUCKETS).astype(np.int32))),
+             pa.ListArray.from_arrays(offsets, pa.array(counts))], ["lang", "buckets", "counts"])
+
+
+def sample_languages(labelled: DataFrame, n_rows: int) -> DataFrame:
+    """About ``n_rows`` of ``labelled`` (text and lang) at most, as many of each language as there are, drawn by hash of the text."""
+    sizes = labelled.groupBy("lang").count()
+    quota = n_rows / max(sizes.count(), 1)
+    # One row for each language.
+    key, share = F.xxhash64("text"), F.least(F.lit(1.0), F.lit(quota) / F.col("count")) * (1 << 30)
+    return labelled.join(F.broadcast(sizes), "lang").where(F.pmod(key, F.lit(1 << 30)) < share).select("text", "lang", key.alias("key")).dropDuplicates(["key"]).drop("key")
 
 
 def train_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, epochs: int = 4, seed: int = 7) -> LanguageModel:
-    """Fits a model on about ``sample_rows`` rows of ``labelled`` (text and lang) at most, drawn by hash of the text.
+    """Fits a model on about ``sample_rows`` rows of ``labelled`` (text and lang) at most, divided among the languages.
 
-    Rows without text or language are left out.  Raises ValueError if none are left.
+    Rows without text or language are left out.  If none are left, the model knows no
+    language: it gives every text ``und`` and accepts all that have letters.
     """
-    sample = sample_by_hash(labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL"), "text", sample_rows)
+    sample = sample_languages(labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL"), sample_rows)
     # Partitions come in any order, and the fit should not depend on it.
-    rows = sample.orderBy(F.xxhash64("text")).mapInArrow(_bucket_counts, "lang string, buckets array<int>, counts array<long>").toArrow().combine_chunks()
+    rows = sample.orderBy(F.xxhash64("text")).mapInArrow(_bucket_counts, "lang string, buckets array<int>, counts array<int>").toArrow().combine_chunks()
     labels = rows["lang"].to_pylist()
     languages = sorted(set(labels))
     if not languages:
-        raise ValueError("no labelled texts to learn languages from")
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32), 0.0)
     classes = np.searchsorted(languages, labels)
     # The buckets of all texts one after the other, as plain numbers: lists of them would take ten times the memory.
     buckets, counts = (pa.concat_arrays(rows[name].chunks).flatten().to_numpy() for name in ("buckets", "counts"))
@@ -139,10 +154,15 @@ def train_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, ep
 
 def _predict(model: LanguageModel, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Language, score and whether it is rejected, for each of the ``texts``."""
-    logits = [model.bucket_logits[found].mean(axis=0) if len(found) else np.zeros(len(model.languages))
-              for block in sequence_buckets(texts) for found in block]
-    chances = softmax(np.array(logits, np.float64).reshape(-1, len(model.languages)) + model.bias)
     known = np.array([any(map(str.isalpha, text or "")) for text in texts.to_pylist()], bool)
+    if not model.languages:
+        return pa.array([UNKNOWN] * len(texts), pa.string()), np.zeros(len(texts)), ~known
+    sums, counts = np.zeros((len(texts), len(model.languages))), np.zeros((len(texts), 1))
+    for owners, buckets in sequence_buckets(texts):
+        starts = np.flatnonzero(np.diff(owners, prepend=-1))
+        sums[owners[starts]] += np.add.reduceat(model.bucket_logits[buckets], starts, dtype=np.float64)
+        counts[owners[starts], 0] += np.diff(starts, append=len(owners))
+    chances = softmax(sums / np.maximum(counts, 1) + model.bias)
     score = np.where(known, chances.max(axis=1), 0.0)
     languages = pa.array([model.languages[i] if k else UNKNOWN for i, k in zip(chances.argmax(axis=1), known)], pa.string())
     return languages, score, ~known | (score < model.threshold)

@@ -143,7 +143,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     ``labels`` (doc_id and quality, 0 or 1) says what to learn; about
     ``sample_rows`` of its documents at most are fitted on, while the word vectors
     come from all of ``docs``.  Labels that are null or belong to no document are
-    left out; ValueError is raised if none are left, unless there are no documents.
+    left out; if none are left, nothing tells good from bad and every score is 0.5.
     Null and empty texts are scored as texts without words.  Repeated rows stay.
     """
     docs = docs.select("doc_id", "text")
@@ -151,9 +151,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     labelled = features.join(labels.select("doc_id", "quality").where("quality IS NOT NULL"), "doc_id")
     rows = sample_by_hash(labelled, "doc_id", sample_rows).orderBy(F.xxhash64("doc_id")).toPandas()
     if not len(rows):
-        if features.isEmpty():
-            return features.select("doc_id", F.lit(0.0).alias("score"))
-        raise ValueError("no labelled documents to learn quality from")
+        return features.select("doc_id", F.lit(0.5).alias("score"))
     model = docs.sparkSession.sparkContext.broadcast(fit_quality_model(np.stack(rows["features"]), rows["quality"].to_numpy(np.int64)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from claimflow.llm import language_id, quality_classifier
@@ -28,8 +30,24 @@ def test_languages_of_held_back_texts(languages, odd_docs, no_docs):
     assert {r.doc_id for r in odd if r.lang_pred == "und" and r.rejected and r.score == 0} == {1, 2, 4, 6}
     assert language_id.drop_unidentified(odd_docs, model).where("doc_id IN (1, 2, 4, 6)").count() == 0
     assert language_id.identify_languages(no_docs, model).count() == 0
-    with pytest.raises(ValueError):
-        language_id.train_language_model(no_docs)
+    nothing = language_id.train_language_model(no_docs)
+    assert {(r.lang_pred, r.score) for r in language_id.identify_languages(odd_docs, nothing).collect()} == {("und", 0.0)}
+    assert language_id.drop_unidentified(odd_docs, nothing).where("doc_id IN (1, 2, 4, 6)").count() == 0
+    assert language_id.drop_unidentified(odd_docs, nothing).count() == odd_docs.count() - 4
+
+
+def test_long_texts_are_counted_in_parts(languages, monkeypatch):
+    texts = pa.array(["", None, "Ab 12 cd " * 50, "é", words(random.Random(2), 3000)])
+    whole = [np.sort(o * language_id.BUCKETS + b) for o, b in language_id.sequence_buckets(texts)]
+    monkeypatch.setattr(language_id, "BLOCK_BYTES", 100)
+    parts = [o * language_id.BUCKETS + b for o, b in language_id.sequence_buckets(texts)]
+    assert len(parts) > 50 and np.array_equal(np.sort(np.concatenate(parts)), np.sort(np.concatenate(whole)))
+
+
+def test_rare_languages_are_in_the_sample(languages):
+    rare = languages.where("lang <> 'cc' OR doc_id < 30")
+    sampled = {r.lang: r["count"] for r in language_id.sample_languages(rare.select("text", "lang"), 60).groupBy("lang").count().collect()}
+    assert sampled["cc"] == 10 and 8 <= sampled["aa"] <= 34
 
 
 def test_quality_of_held_back_texts(spark, odd_docs, no_docs):
@@ -43,5 +61,4 @@ def test_quality_of_held_back_texts(spark, odd_docs, no_docs):
     held_back = [(i % 3 > 0) == (s >= 0.5) for i, s in scores if i is not None and i < 600 and i % 4 == 2]
     assert sum(held_back) >= 0.95 * len(held_back)
     assert quality_classifier.score_quality(no_docs, labels).count() == 0
-    with pytest.raises(ValueError):
-        quality_classifier.score_quality(docs, labels.limit(0))
+    assert {r.score for r in quality_classifier.score_quality(docs, labels.limit(0)).collect()} == {0.5}
