@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.text_sql import ascii_lower
+from claimflow.llm.text_sql import ascii_lower, let
 from claimflow.session import stage
 
 WINDOW_WORDS = 10
@@ -66,11 +66,13 @@ def with_rarest_terms(phrases: DataFrame, frequencies: DataFrame) -> DataFrame:
         *phrases.columns, F.col("ranked")[0].alias("first"), F.coalesce(F.get("ranked", 1), F.get("ranked", 0)).alias("second"))
 
 
-def candidate_places(index: DataFrame, phrases: DataFrame, slack: int) -> DataFrame:
-    """Per ``text_key``, the ``candidates``: phrases with the word numbers ``at`` which their rarest term stands at.
+def candidate_places(index: DataFrame, phrases: DataFrame, slack: int | None) -> DataFrame:
+    """Per ``text_key``, the ``candidates``: phrases with the word numbers that their rarest term stands at.
 
-    ``offset`` is the place of that term in the phrase.  Only places count that have
-    the second rarest term, before or after, within the phrase's length and ``slack``.
+    ``offset`` is the place of that term in the phrase.  ``starts`` holds where the
+    phrase can begin: both rarest terms, moved by their places in it, lead there.
+    ``at`` holds where the second rarest term is, before or after, within the
+    phrase's length and ``slack``; it is empty if ``slack`` is None.
     """
     places = phrases.select("item", F.explode(F.array("first", "second")).alias("t")).select("item", "t.term", "t.place").distinct()
     pairs = phrases.where(F.col("first.place") != F.col("second.place"))
@@ -78,36 +80,49 @@ def candidate_places(index: DataFrame, phrases: DataFrame, slack: int) -> DataFr
     placed = (index.join(places, "term")
               .groupBy("text_key", "item").agg(F.collect_list(F.struct("place", "position")).alias("found"))
               .join(alone, "item", "left").where((F.size("found") > 1) | F.col("alone")))
-    meets = lambda a: F.exists("found", lambda b: (b["place"] == F.col("second.place")) & (F.abs(a["position"] - b["position"]) < F.size("phrase") + slack))
-    at = F.transform(F.filter("found", lambda a: (a["place"] == F.col("first.place")) & meets(a)), lambda a: a["position"])
-    return (placed.join(phrases, "item")
-            .select("text_key", "phrase", "item_ids", (F.col("first.place") - F.col("start")).alias("offset"), at.alias("at")).where(F.size("at") > 0)
-            .groupBy("text_key").agg(F.collect_list(F.struct("phrase", "item_ids", "offset", "at")).alias("candidates")))
-
-
-def _compare(words: Column, candidates: Column, slack: int) -> Column:
+    positions = lambda which: F.transform(F.filter("found", lambda a: a["place"] == F.col(f"{which}.place")), lambda a: a["position"])
+    offset = lambda which: F.col(f"{which}.place") - F.col("start")
+    lists = placed.join(phrases, "item").select(
+        "text_key", "phrase", "item_ids", offset("first").alias("offset"), offset("second").alias("second_offset"),
+        positions("first").alias("first_at"), F.array_sort(positions("second")).alias("second_at"))
+    moved = lambda at, by: F.transform(at, lambda position: position - F.col(by))
+    near = F.array().cast("array<int>")
+    if slack is not None:
+        reach = F.size("phrase") + slack
+        near = F.filter("first_at", lambda a: F.exists("second_at", lambda b: F.abs(a - b) < reach))
+    return (lists.select("text_key", "phrase", "item_ids", "offset",
+                         F.array_intersect(moved("first_at", "offset"), moved("second_at", "second_offset")).alias("starts"), near.alias("at"))
+            .where((F.size("starts") > 0) | (F.size("at") > 0))
+            .groupBy("text_key").agg(F.collect_list(F.struct("phrase", "item_ids", "offset", "starts", "at")).alias("candidates")))
+
+
+def _compare(words: Column, candidates: Column, slack: int | None) -> Column:
     """The candidates that hold: ``spans`` of exact phrases, ``item_ids`` of these and ``near_item_ids`` of proximity matches."""
     def exact(c: Column) -> Column:
-        starts = F.transform(c["at"], lambda at: at - c["offset"])
-        return F.filter(starts, lambda start: (start >= 0) & (F.slice(words, F.greatest(start, F.lit(0)) + 1, F.size(c["phrase"])) == c["phrase"]))
+        return F.filter(c["starts"], lambda start: (start >= 0) & (F.slice(words, F.greatest(start, F.lit(0)) + 1, F.size(c["phrase"])) == c["phrase"]))
 
     def near(c: Column) -> Column:
-        reach = F.size(c["phrase"]) + slack
+        reach = F.size(c["phrase"]) + (slack or 0)
         first = lambda at: F.greatest(at - reach + 1, F.lit(0))
         holds_all = lambda start, n: F.size(F.array_except(c["phrase"], F.slice(words, start + 1, n))) == 0
         # Most places fail on all the words in reach; only the others are tried stretch by stretch.
         return F.exists(c["at"], lambda at: holds_all(first(at), 2 * reach - 1)
                         & F.exists(F.sequence(first(at), at), lambda start: holds_all(start, reach)))
 
+    # As one number each, because distinct numbers are found faster than distinct pairs.
     spans = F.flatten(F.transform(candidates, lambda c: F.transform(
-        exact(c), lambda start: F.struct(start.alias("start"), (start + F.size(c["phrase"])).alias("end")))))
+        exact(c), lambda start: F.shiftleft(start.cast("long"), 32) + F.size(c["phrase"]))))
+    pair = lambda span: F.struct(F.shiftright(span, 32).cast("int").alias("start"), (F.shiftright(span, 32) + span.bitwiseAND(F.lit(0xFFFFFFFF))).cast("int").alias("end"))
     ids = lambda holds: F.array_distinct(F.flatten(F.transform(F.filter(candidates, holds), lambda c: c["item_ids"])))
-    return F.struct(F.array_sort(F.array_distinct(spans)).alias("spans"),
+    return F.struct(F.transform(F.array_sort(F.array_distinct(spans)), pair).alias("spans"),
                     ids(lambda c: F.size(exact(c)) > 0).alias("item_ids"), ids(near).alias("near_item_ids"))
 
 
-def benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slack: int = SLACK_WORDS) -> DataFrame:
-    """``digest`` (SHA-256) of every text that matches phrases of ``items``, with what was ``found`` in it (see :func:`_compare`)."""
+def benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slack: int | None = SLACK_WORDS) -> DataFrame:
+    """``digest`` (SHA-256) of every text that matches phrases of ``items``, with what was ``found`` in it (see :func:`_compare`).
+
+    Proximity matches are left out if ``slack`` is None.
+    """
     docs = docs.select("text")
     phrases = stage(benchmark_phrases(items.select("item_id", "text"), window), "phrases")
     vocabulary = stage(phrases.select(F.explode("phrase").alias("term")).distinct(), "benchmark-terms")
@@ -119,9 +134,9 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_W
     suspected = stage(candidates.select("text_key"), "suspected-texts")
     suspects = docs.withColumn("text_key", F.xxhash64("text")).join(suspected, "text_key", "left_semi")
     compared = (suspects.join(candidates, "text_key")
-                .select(F.sha2("text", 256).alias("digest"), terms(F.col("text")).alias("words"), "candidates")
-                .select("digest", _compare(F.col("words"), F.col("candidates"), slack).alias("found"))
-                .where((F.size("found.spans") > 0) | (F.size("found.near_item_ids") > 0)))
+                .select(F.sha2("text", 256).alias("digest"), let(terms(F.col("text")), lambda words: _compare(words, F.col("candidates"), slack)).alias("found")))
+    # Written before it is filtered: a filter moved into the query would compare each text again.
+    compared = stage(compared, "compared-texts").where((F.size("found.spans") > 0) | (F.size("found.near_item_ids") > 0))
     return stage(compared.groupBy("digest").agg(F.any_value("found").alias("found")), "benchmark-passages")
 
 
@@ -152,5 +167,5 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WIN
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs`` that hold no phrase of ``window`` consecutive words of an item."""
-    exact = benchmark_passages(docs, items, window, slack=0).where(F.size("found.spans") > 0).select(F.col("digest").alias("contaminated_digest"))
+    exact = benchmark_passages(docs, items, window, slack=None).where(F.size("found.spans") > 0).select(F.col("digest").alias("contaminated_digest"))
     return docs.join(exact, F.sha2(docs["text"], 256) == F.col("contaminated_digest"), "left_anti")
