@@ -128,11 +128,13 @@ def _possible_pairs(apart: DataFrame, sets: DataFrame, min_percent: int) -> Data
     """
     changes = F.concat(F.array_except("set_b", "set_a"), F.array_except("set_a", "set_b"))
     changed = stage(_with_sets(apart, sets).select(F.col("a").alias("centre"), F.col("b").alias("node"), "component", "loose", F.size("set_b").alias("n"), changes.alias("changes")), "changed-texts")
-    single = changed.select("centre", "node", F.explode("changes").alias("change"))
-    shared = single.groupBy("centre", "change").agg(F.count(F.lit(1)).alias("users")).where("users > 1")
+    single = changed.select("centre", "node", "component", F.explode("changes").alias("change"))
+    # Nodes of one component need no more links, so only changes that several components share can lead to new ones.
+    shared = (single.groupBy("centre", "change").agg(F.count(F.lit(1)).alias("users"), F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low < high").drop("low", "high"))
     # How many changes a node can share with one whose rarest change in common is this.
     left = F.row_number().over(Window.partitionBy("centre", "node").orderBy(F.desc("users"), "change"))
-    ranked = (single.join(stage(shared, "shared-changes"), ["centre", "change"]).withColumn("left", left)
+    ranked = (single.drop("component").join(stage(shared, "shared-changes"), ["centre", "change"]).withColumn("left", left)
               .join(changed.withColumn("d", F.size("changes")).drop("changes"), ["centre", "node"]))
     # What any node must share with a loose one to be similar to it.
     enough = (100 + min_percent) * F.col("left") > min_percent * F.col("d")
