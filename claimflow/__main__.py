@@ -57,7 +57,6 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--data", required=True)
     p.add_argument("--store", required=True)
     p.add_argument("--log", required=True)
-    p.add_argument("--quarantine")
     p.add_argument("--run-ts")
 
     p = sub.add_parser("report", help="run a report or check by name")
@@ -82,8 +81,7 @@ def main(argv: list[str] | None = None) -> int:
             return 1
         print(f"published {result.transactions.count()} transactions to {args.out}")
     elif args.command == "load":
-        appended = batches.load_claim_batches(spark, args.data, args.run_ts, store_root=args.store, log_root=args.log,
-                                              quarantine_root=args.quarantine)
+        appended = batches.load_claim_batches(spark, args.data, args.run_ts, store_root=args.store, log_root=args.log)
         print(f"appended {appended.count()} transactions to {args.store}")
     else:
         df = _report(args.name)(spark, args.data)

@@ -10,6 +10,7 @@ as its own partition and logged with its own entries.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,15 @@ from claimflow.operators import dedup, quality, rejects
 from claimflow.operators import transform as tx
 from claimflow.plans import common
 from claimflow.plans.reports import CONFORM_CLAIM_FEED_SQL
-from claimflow.plans.store import RunLog, TransactionStore
+from claimflow.plans.store import ACTIVE, ARCHIVED, CONFLICTS, REJECTED, RunLog, TransactionStore
 from claimflow.plans.transform import SOURCE_SYSTEM_ID_SQL, TRANSACTIONS_SQL
-from claimflow.session import is_owned, new_work_dir, path_exists, remove_owned, scratch, stage
+from claimflow.session import new_work_dir, scratch, stage
 from claimflow.sources import feeds, sinks, tables
 
 
+logger = logging.getLogger(__name__)
+
+
 class ContractKeyError(RuntimeError):
     """The contracts repeat a (SOURCE_SYSTEM, CONTRACT_ID) key, so claims would match twice."""
 
@@ -120,20 +124,27 @@ def require_unique_contracts(contracts: DataFrame) -> None:
 
 def plan_pending(feed: DataFrame, contracts: DataFrame, history: DataFrame, pending_ids: DataFrame,
                  run_ts: datetime | str | None = None, contracts_unique: bool | None = None) -> tuple[DataFrame, DataFrame]:
-    """Classify the lines of the pending batches.
+    """Classify the lines of the pending batches (see :func:`plan_lines`).
 
     ``pending_ids`` holds one row per pending batch (a bounded list), so it is
-    broadcast.  The screened lines are written once (see
-    :func:`claimflow.plans.jobs.stage_screened`).
+    broadcast.
+    """
+    lines = feeds.conform_claim_feed(feed.join(F.broadcast(pending_ids.select("BATCH_ID")), "BATCH_ID", "left_semi"), keep_text=True)
+    return plan_lines(lines, contracts, history, run_ts, contracts_unique)
+
 
-    Returns (rejected lines with their reason, transaction variants with
-    their outcome per batch).  A claim matching k copies of its contract key
-    yields k transactions; ``contracts_unique`` (checked when not given)
-    skips that step.
+def plan_lines(lines: DataFrame, contracts: DataFrame, history: DataFrame,
+               run_ts: datetime | str | None = None, contracts_unique: bool | None = None) -> tuple[DataFrame, DataFrame]:
+    """Classify typed feed lines, batch after batch, against the rows already stored.
+
+    The screened lines are written once (see
+    :func:`claimflow.plans.jobs.stage_screened`).  Returns (rejected lines with
+    their reason, transaction variants with their outcome per batch).  A claim
+    matching k copies of its contract key yields k transactions;
+    ``contracts_unique`` (checked when not given) skips that step.
     """
     from claimflow.plans.jobs import stage_screened
 
-    lines = feeds.conform_claim_feed(feed.join(F.broadcast(pending_ids.select("BATCH_ID")), "BATCH_ID", "left_semi"), keep_text=True)
     screened = rejects.classify_claims(lines, None, bad_column="bad_column", systems=common.contract_systems(contracts))
     rejected, txs = stage_screened(screened, run_ts, extra=["BATCH_ID", "_claimed_system"])
     if contracts_unique is None:
@@ -177,125 +188,197 @@ def reconcile_batch_outcomes(spark: SparkSession, data_dir: str, run_ts: datetim
     return reconcile(lines, rejected, classified)
 
 
-def load_claim_batches(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None,
-                       store_root: str | None = None, log_root: str | None = None,
-                       quarantine_root: str | None = None) -> DataFrame:
-    """Load every pending feed batch into the store once, in batch order; returns the appended rows.
+def open_log(spark: SparkSession, data_dir: str, root: str | None = None) -> RunLog:
+    """The run log of a data folder, continued in ``root``."""
+    return RunLog(spark, root=root or new_work_dir(spark, "batch-log"), sources=[tables.table_path(data_dir, "batch_log")])
+
+
+def _conflicts(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("outcome").isin("STORED_DIFFERS", "BATCH_RIVALS")).withColumnRenamed("outcome", "conflict_reason")
+
+
+def finish_log(store: TransactionStore, log: RunLog) -> None:
+    """Log batches as COMMITTED that the store holds from an attempt which stopped before it could say so."""
+    held = store.tables.state()["notes"].get("attempts", {})
+    open_attempts = [r for r in bt.batch_states(log.read()).where("state = 'STARTED'").collect() if held.get(str(r.BATCH_ID)) == r.last_attempt]
+    log.record([(r.BATCH_ID, r.last_attempt, "COMMITTED", f"claim_feed/BATCH_ID={r.BATCH_ID}") for r in open_attempts])
+
+
+def load_pending(feed: DataFrame, contracts: DataFrame, store: TransactionStore, log: RunLog,
+                 run_ts: datetime | str | None = None, held_back: list[int] | None = None) -> DataFrame:
+    """Load every pending batch of ``feed`` into ``store`` once, in batch order; returns the appended rows.
 
     Batches already committed are skipped; batches left STARTED or FAILED are
-    resumed, their own partitions (if any) left out of the history and then
-    replaced.  Each batch gets a STARTED and then a COMMITTED or FAILED entry
-    in the run log.  Rejected lines and conflicts go to quarantine folders.
+    loaded anew, and what the store held of them is replaced.  Each batch gets a
+    STARTED and then a COMMITTED or FAILED entry in the run log.  Transactions,
+    rejected lines and conflicts reach the store with one commit.  Batches in
+    ``held_back`` stay pending.
     """
-    contracts = common.contracts(spark, data_dir)
+    spark = feed.sparkSession
     require_unique_contracts(contracts)
-    feed = common.claim_feed(spark, data_dir)
-    store = open_store(spark, data_dir, store_root)
-    log = RunLog(spark, root=log_root or new_work_dir(spark, "batch-log"),
-                 sources=[tables.table_path(data_dir, "batch_log")])
-    quarantine = quarantine_root or new_work_dir(spark, "quarantine")
-
+    finish_log(store, log)
     pending = bt.pending_batches(feed, log.read())
     sources = log.read().groupBy("BATCH_ID").agg(F.max_by("SOURCE_FILE", "LOGGED_AT").alias("SOURCE_FILE"))
-    plan = pending.join(sources, "BATCH_ID", "left").select("BATCH_ID", "last_attempt", "SOURCE_FILE").collect()
+    # One row per batch: a bounded list.
+    plan = [r for r in pending.join(sources, "BATCH_ID", "left").select("BATCH_ID", "last_attempt", "SOURCE_FILE").collect()
+            if r.BATCH_ID not in (held_back or [])]
     if not plan:
         return spark.createDataFrame([], schemas.STORE_SCHEMA)
     entries = [(r.BATCH_ID, r.last_attempt + 1, r.SOURCE_FILE or f"claim_feed/BATCH_ID={r.BATCH_ID}") for r in plan]
-    pending_ids = spark.createDataFrame([(b,) for b, _, _ in entries], "BATCH_ID bigint")
+    batch_ids = [b for b, _, _ in entries]
+    pending_ids = spark.createDataFrame([(b,) for b in batch_ids], "BATCH_ID bigint")
     log.record([(b, a, "STARTED", f) for b, a, f in entries])
     try:
-        with scratch(spark):
-            rejected, classified = plan_pending(feed, contracts, store.history(exclude_batches=pending_ids), pending_ids,
+        with scratch(spark), store.tables.change() as change:
+            rejected, classified = plan_pending(feed, contracts, store.history(exclude_batches=batch_ids), pending_ids,
                                                 run_ts, contracts_unique=True)
-            sinks.write_parquet(rejected, f"{quarantine}/rejected", partition_by=["BATCH_ID"])
             staged = stage(classified, "load-classified")
-            store.replace_batches(dedup.new_rows(staged, extra=["BATCH_ID"]), [b for b, _, _ in entries])
-            conflicts = staged.where(F.col("outcome").isin("STORED_DIFFERS", "BATCH_RIVALS"))
-            sinks.write_parquet(conflicts.withColumnRenamed("outcome", "conflict_reason"), f"{quarantine}/conflicts",
-                                partition_by=["BATCH_ID"])
+            for table in (ACTIVE, ARCHIVED, REJECTED, CONFLICTS):
+                change.drop(table, batch_ids)
+            appended = change.add(ACTIVE, dedup.new_rows(staged, extra=["BATCH_ID"]), "BATCH_ID")
+            change.add(REJECTED, rejected, "BATCH_ID")
+            change.add(CONFLICTS, _conflicts(staged), "BATCH_ID")
+            store.take_over(change, batch_ids)
+            change.state["notes"].setdefault("attempts", {}).update({str(b): a for b, a, _ in entries})
     except Exception:
         log.record([(b, a, "FAILED", f) for b, a, f in entries])
         raise
     log.record([(b, a, "COMMITTED", f) for b, a, f in entries])
-    appended = TransactionStore(spark, root=store.root).read()
-    return appended.join(F.broadcast(pending_ids), "BATCH_ID", "left_semi").select(*schemas.STORE_COLUMNS)
+    return appended
+
+
+def load_claim_batches(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None,
+                       store_root: str | None = None, log_root: str | None = None) -> DataFrame:
+    """Load every pending feed batch of a data folder into the store (see :func:`load_pending`); returns the appended rows."""
+    return load_pending(common.claim_feed(spark, data_dir), common.contracts(spark, data_dir),
+                        open_store(spark, data_dir, store_root), open_log(spark, data_dir, log_root), run_ts)
+
+
+# Reasons that end when the contract master learns of a contract.
+RETRIED_REASONS = ("UNKNOWN_CONTRACT", "SOURCE_MISMATCH")
+
+
+def retry_quarantined(store: TransactionStore, contracts: DataFrame, run_ts: datetime | str | None = None) -> DataFrame:
+    """Load the quarantined lines whose contract is known by now; returns the appended rows.
+
+    Lines rejected for want of their contract are taken from quarantine and treated
+    as in a load, in batch order, after all rows that the store holds.  Their
+    transactions join their batches, conflicts are set aside, and lines that are
+    still rejected stay in quarantine.  All of it is one commit.
+    """
+    spark = store.spark
+    require_unique_contracts(contracts)
+    nothing = spark.createDataFrame([], schemas.STORE_SCHEMA)
+    if REJECTED not in store.tables.state()["tables"]:
+        return nothing
+    with scratch(spark):
+        quarantined = store.tables.read(REJECTED)
+        waiting = F.col("reason").isin(*RETRIED_REASONS)
+        rejected, classified = plan_lines(quarantined.where(waiting).drop("reason"), contracts, store.history(), run_ts, contracts_unique=True)
+        staged = stage(classified, "retry-classified")
+        # One row per batch: a bounded list.
+        batch_ids = [r.BATCH_ID for r in staged.select("BATCH_ID").distinct().collect()]
+        if not batch_ids:
+            return nothing
+        touched = F.broadcast(spark.createDataFrame([(b,) for b in batch_ids], "BATCH_ID bigint"))
+        kept = quarantined.where(~waiting).unionByName(rejected).join(touched, "BATCH_ID", "left_semi").select(quarantined.columns)
+        with store.tables.change() as change:
+            change.drop(REJECTED, batch_ids)
+            change.add(REJECTED, kept, "BATCH_ID")
+            change.add(CONFLICTS, _conflicts(staged), "BATCH_ID")
+            return change.add(ACTIVE, dedup.new_rows(staged, extra=["BATCH_ID"]), "BATCH_ID")
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None,
-                       quarantine_root: str | None = None) -> DataFrame:
+                       store_root: str | None = None) -> DataFrame:
     """Load the pending batches into a fresh store and summarise what the load set aside.
 
     One row per (BATCH_ID, category, reason): category 'rejected' counts the
     feed lines rejected with that reason, category 'conflict' the lines whose
     transaction conflicted (STORED_DIFFERS or BATCH_RIVALS).
     """
-    quarantine = quarantine_root or new_work_dir(spark, "quarantine")
-    load_claim_batches(spark, data_dir, run_ts, quarantine_root=quarantine)
-    parts = [spark.createDataFrame([], "BATCH_ID bigint, category string, reason string, lines bigint")]
-    if path_exists(spark, f"{quarantine}/rejected"):
-        parts.append(spark.read.schema("reason string, BATCH_ID bigint").parquet(f"{quarantine}/rejected").select(
-            "BATCH_ID", F.lit("rejected").alias("category"), "reason", F.lit(1).cast("bigint").alias("lines")))
-    if path_exists(spark, f"{quarantine}/conflicts"):
-        conflicts = spark.read.schema("conflict_reason string, lines bigint, BATCH_ID bigint").parquet(f"{quarantine}/conflicts")
-        parts.append(conflicts.select("BATCH_ID", F.lit("conflict").alias("category"),
-                                      F.col("conflict_reason").alias("reason"), "lines"))
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    return rows.groupBy("BATCH_ID", "category", "reason").agg(F.sum("lines").cast("bigint").alias("lines"))
-
-
-def archive_batches(spark: SparkSession, store: TransactionStore, archive_root: str, cutoff: datetime) -> DataFrame:
-    """Move whole batches whose latest processing time is before ``cutoff`` from the store to the archive.
-
-    The archive is written partitioned by BATCH_ID, its row count per batch is
-    verified against the store, and only then does the store record that the
-    archived copies count.  Partitions that this run wrote are removed; those of an
-    earlier run stay on disk but are no longer read.  Read-only source locations
-    cannot be changed, so a store with sources is refused.  Returns the archived rows.
+    root = store_root or new_work_dir(spark, "store")
+    load_claim_batches(spark, data_dir, run_ts, store_root=root)
+    quarantine = TransactionStore(spark, root).tables
+    rejected = quarantine.read(REJECTED, "reason string, BATCH_ID bigint").select(
+        "BATCH_ID", F.lit("rejected").alias("category"), "reason", F.lit(1).cast("bigint").alias("lines"))
+    conflicts = quarantine.read(CONFLICTS, "conflict_reason string, lines bigint, BATCH_ID bigint").select(
+        "BATCH_ID", F.lit("conflict").alias("category"), F.col("conflict_reason").alias("reason"), "lines")
+    return rejected.unionByName(conflicts).groupBy("BATCH_ID", "category", "reason").agg(F.sum("lines").cast("bigint").alias("lines"))
+
+
+def archive_batches(store: TransactionStore, cutoff: datetime, log: RunLog | None = None) -> DataFrame:
+    """Move whole batches whose latest processing time is before ``cutoff`` from the active rows to the archive.
+
+    The archive is written partitioned by BATCH_ID and its row count per batch is
+    verified; one commit then moves the batches.  With a run log, batches whose last
+    attempt did not commit stay where they are, because their retry replaces them.
+    Returns the rows moved.
     """
-    if store.sources:
-        raise ValueError("archiving needs a store whose rows all live in its own folder")
-    rows = store.read()
+    spark, rows = store.spark, store.read()
     per_batch = rows.groupBy("BATCH_ID").agg(F.max("SYSTEM_TIMESTAMP").alias("latest"), F.count(F.lit(1)).alias("rows"))
-    old = per_batch.where(F.col("latest") < F.lit(cutoff).cast("timestamp")).select("BATCH_ID", "rows").collect()
+    if log is not None:
+        unfinished = bt.batch_states(log.read()).where("state <> 'COMMITTED'").select("BATCH_ID")
+        per_batch = per_batch.join(F.broadcast(unfinished), "BATCH_ID", "left_anti")
+    # One row per batch: a bounded list, safe to broadcast.
+    old = {r.BATCH_ID: r.rows for r in per_batch.where(F.col("latest") < F.lit(cutoff).cast("timestamp")).select("BATCH_ID", "rows").collect()}
     if not old:
         return spark.createDataFrame([], schemas.STORE_SCHEMA)
-    # One row per batch: a bounded list, safe to broadcast.
-    ids = spark.createDataFrame([(r.BATCH_ID, r.rows) for r in old], "BATCH_ID bigint, rows bigint")
-    moving = rows.join(F.broadcast(ids.select("BATCH_ID")), "BATCH_ID", "left_semi").select(*schemas.STORE_COLUMNS)
-    sinks.write_parquet(moving, archive_root, partition_by=["BATCH_ID"])
-    archived = sinks.read_parquet(spark, archive_root, schemas.STORE_SCHEMA).join(F.broadcast(ids.select("BATCH_ID")), "BATCH_ID", "left_semi")
-    written = {r.BATCH_ID: r["count"] for r in archived.groupBy("BATCH_ID").count().collect()}
-    for r in old:
-        if written.get(r.BATCH_ID) != r.rows:
-            raise RuntimeError(f"archive of batch {r.BATCH_ID} holds {written.get(r.BATCH_ID)} rows, expected {r.rows}")
-    store.record_archive([r.BATCH_ID for r in old], archive_root)
-    for partition in (f"{store.root}/BATCH_ID={r.BATCH_ID}" for r in old):
-        if is_owned(partition):
-            remove_owned(spark, partition)
-    return archived.select(*schemas.STORE_COLUMNS)
+    ids = spark.createDataFrame([(b,) for b in old], "BATCH_ID bigint")
+    with store.tables.change() as change:
+        archived = change.add(ARCHIVED, rows.join(F.broadcast(ids), "BATCH_ID", "left_semi").select(*schemas.STORE_COLUMNS), "BATCH_ID")
+        written = {r.BATCH_ID: r["count"] for r in archived.groupBy("BATCH_ID").count().collect()}
+        if written != old:
+            wrong = sorted(b for b in old if written.get(b) != old[b])
+            raise RuntimeError(f"the archive does not hold all rows of the batches {wrong}")
+        change.drop(ACTIVE, list(old))
+        store.take_over(change, list(old))
+    return archived
+
+
+def default_cutoff(posted: DataFrame, retention_days: int = 365) -> datetime | None:
+    """``retention_days`` before the latest processing time; None without rows."""
+    newest = posted.agg(F.max("SYSTEM_TIMESTAMP")).first()[0]
+    return newest and newest - timedelta(days=retention_days)
 
 
 def archive_old_batches(spark: SparkSession, data_dir: str, cutoff: datetime | str | None = None,
-                        retention_days: int = 365) -> DataFrame:
-    """Copy the posted transactions into a store of this run and archive its batches older than ``cutoff``.
+                        retention_days: int = 365, store_root: str | None = None) -> DataFrame:
+    """Archive the posted batches older than ``cutoff``; returns the archived rows.
 
     Without ``cutoff``, batches processed more than ``retention_days`` before the
     newest batch are archived.
     """
     from claimflow.functions.temporal import resolve_run_ts
 
-    store = TransactionStore(spark, root=new_work_dir(spark, "active-store"))
-    store.append(common.store(spark, data_dir))
-    if cutoff is None:
-        newest = store.read().agg(F.max("SYSTEM_TIMESTAMP")).first()[0]
-        if newest is None:
-            return spark.createDataFrame([], schemas.STORE_SCHEMA)
-        cutoff = newest - timedelta(days=retention_days)
-    else:
-        cutoff = resolve_run_ts(cutoff)
-    return archive_batches(spark, store, new_work_dir(spark, "archive"), cutoff)
+    store = open_store(spark, data_dir, store_root)
+    cutoff = default_cutoff(store.read(), retention_days) if cutoff is None else resolve_run_ts(cutoff)
+    return spark.createDataFrame([], schemas.STORE_SCHEMA) if cutoff is None else archive_batches(store, cutoff)
+
+
+def archive_and_load_job(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None, cutoff: datetime | str | None = None,
+                         store_root: str | None = None, log_root: str | None = None) -> DataFrame:
+    """Nightly run on a kept store: archive old batches, then load the pending ones.
+
+    Archived transactions still count as stored.  Returns every transaction held
+    afterwards with its ``layer``, ARCHIVED or ACTIVE.  Nothing is moved, and no row
+    returned, if the contracts repeat a key.
+    """
+    from claimflow.functions.temporal import resolve_run_ts
+
+    store, log, contracts = open_store(spark, data_dir, store_root), open_log(spark, data_dir, log_root), common.contracts(spark, data_dir)
+    layer = lambda rows, name: rows.withColumn("layer", F.lit(name))
+    try:
+        require_unique_contracts(contracts)
+    except ContractKeyError as err:
+        logger.error("nothing archived or loaded: %s", err)
+        return layer(spark.createDataFrame([], schemas.STORE_SCHEMA), "ACTIVE")
+    cutoff = default_cutoff(common.store(spark, data_dir)) if cutoff is None else resolve_run_ts(cutoff)
+    finish_log(store, log)
+    if cutoff is not None:
+        archive_batches(store, cutoff, log)
+    load_pending(common.claim_feed(spark, data_dir), contracts, store, log, run_ts)
+    return layer(store.archived(), "ARCHIVED").unionByName(layer(store.read(), "ACTIVE"))
 
 
 # Reference SQL (DuckDB).  ``{run_ts}`` marks the processing time; the

@@ -46,24 +46,16 @@ def _empty(spark: SparkSession) -> DataFrame:
 def stage_screened(screened: DataFrame, run_ts: datetime | str | None, extra: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Write claims screened by :func:`rejects.classify_claims` once; return (rejected lines, accepted transactions).
 
-    Every line is written with its reason and, for accepted lines, its
-    transaction (``tx_`` columns), partitioned by outcome.  Both results read
-    that one table, so the join and the digest run once and a lost executor
-    never forces them to run again.  Contract keys are unique here, so an
-    accepted claim has exactly one transaction and its contract id is the
-    claim's own.
+    Both results read that one table, partitioned by outcome, so the join runs once,
+    and only accepted claims are mapped and hashed.  Contract keys are unique here, so
+    an accepted claim has exactly one transaction and its contract id is the claim's own.
     """
-    extra = extra or []
     claim_cols = [c for c in screened.columns if c not in ("_systems", "reason")]
-    tx_cols = [c.alias(f"tx_{name}") for c, name in
-               zip(tx.transaction_columns(run_ts=run_ts, contract_id="CONTRACT_ID"), schemas.TRANSACTION_COLUMNS)]
     outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome")
-    rows = screened.select(*claim_cols, "reason", *tx_cols, F.col("CONTRACT_SOURCE_SYSTEM").alias("_claimed_system"), outcome)
-    staged = stage(rows, "screened", partition_by=["outcome"])
+    staged = stage(screened.select(*claim_cols, "reason", outcome), "screened", partition_by=["outcome"])
     rejected = staged.where(F.col("outcome") == "rejected").select(*claim_cols, "reason")
-    accepted = staged.where(F.col("outcome") == "accepted").select(
-        *[F.col(f"tx_{c}").alias(c) for c in schemas.TRANSACTION_COLUMNS], *extra)
-    return rejected, accepted
+    accepted = staged.where(F.col("outcome") == "accepted").withColumn("_claimed_system", F.col("CONTRACT_SOURCE_SYSTEM"))
+    return rejected, accepted.select(*tx.transaction_columns(run_ts=run_ts, contract_id="CONTRACT_ID"), *(extra or []))
 
 
 def publish_accepted(spark: SparkSession, screened: DataFrame, run_ts: datetime | str | None, output_dir: str,
@@ -71,7 +63,7 @@ def publish_accepted(spark: SparkSession, screened: DataFrame, run_ts: datetime
     """From screened claims: quarantine rejects, resolve transaction keys, quarantine conflicts, publish JSON lines."""
     rejected, accepted = stage_screened(screened, run_ts)
     sinks.write_parquet(rejected, f"{quarantine_dir}/rejected")
-    staged = stage(dedup.classify_transactions(accepted), "classified")
+    staged = stage(dedup.classify_transactions(accepted, stage=lambda rows: stage(rows, "variants")), "classified")
     sinks.write_parquet(dedup.conflict_rows(staged), f"{quarantine_dir}/conflicts")
     published = dedup.new_rows(staged)
     nulls = quality.check_not_null(published, NOT_NULL_COLUMNS).where(~F.col("passed")).collect()

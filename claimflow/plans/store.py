@@ -1,14 +1,11 @@
-"""The transaction store and the loader's run log as folders of Parquet.
-
-A store is read from earlier locations (read-only, e.g. the rows posted by
-previous systems) and its own folder, to which each batch is written as its own
-``BATCH_ID=`` partition.  Partitions are written with dynamic overwrite, so a
-retried batch replaces exactly its own partition and no other.
-
-Archiving a batch copies it and then records in the store where it went.  From
-that record on only the archived copy counts, whether or not the partition in the
-store's folder is still there, and it still counts as history for
-de-duplication.
+"""The transaction store and the loader's run log.
+
+A store is read from earlier locations (read-only, e.g. the rows posted by previous
+systems) and from its own tables, which change by commits (see
+:mod:`claimflow.sources.committed`): active rows, archived rows, and in quarantine
+the rejected lines and the conflicts of each batch.  One commit records all that a
+load, an archive run or a retry changes, so whatever step fails, every row is held
+once, and rows of an attempt that did not finish are never seen.
 """
 
 from __future__ import annotations
@@ -21,6 +18,9 @@ from pyspark.sql import functions as F
 
 from claimflow import schemas
 from claimflow.session import path_exists
+from claimflow.sources.committed import Change, CommittedTables
+
+ACTIVE, ARCHIVED, REJECTED, CONFLICTS = "active", "archived", "rejected", "conflicts"
 
 
 def _union(spark: SparkSession, paths: list[str], schema) -> DataFrame:
@@ -42,66 +42,42 @@ class TransactionStore:
     sources: list[str] = field(default_factory=list)
 
     @property
-    def _archive_record(self) -> str:
-        # Spark skips folders that begin with an underscore when it reads the store.
-        return f"{self.root}/_archived"
+    def tables(self) -> CommittedTables:
+        return CommittedTables(self.spark, self.root)
 
-    def archived_batches(self) -> DataFrame:
-        """``BATCH_ID`` and ``location`` of each archived batch."""
-        schema = "BATCH_ID bigint, location string"
-        if not path_exists(self.spark, self._archive_record):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._archive_record).distinct()
-
-    def record_archive(self, batch_ids: list[int], location: str) -> None:
-        """Make the copies of these batches in ``location`` the ones that count."""
-        self.spark.createDataFrame([(int(b), location) for b in batch_ids], "BATCH_ID bigint, location string").coalesce(1).write.mode("append").parquet(self._archive_record)
-
-    def read(self) -> DataFrame:
-        """Active rows: earlier locations plus this store's own partitions that are not archived."""
-        rows = _union(self.spark, self.sources + [self.root], schemas.STORE_SCHEMA)
-        if not path_exists(self.spark, self._archive_record):
+    def _without(self, rows: DataFrame, batch_ids: list[int]) -> DataFrame:
+        if not batch_ids:
             return rows
-        # One row per archived batch: bounded, so broadcast.
-        return rows.join(F.broadcast(self.archived_batches().select("BATCH_ID")), "BATCH_ID", "left_anti").select(*schemas.STORE_COLUMNS)
-
-    def history(self, exclude_batches: DataFrame | None = None) -> DataFrame:
-        """Every row ever stored, archives included, optionally without some batches' own rows."""
-        rows = self.read()
-        archived = self.archived_batches()
-        for location in sorted(r.location for r in archived.select("location").distinct().collect()):
-            batches = F.broadcast(archived.where(F.col("location") == location).select("BATCH_ID"))
-            copies = _union(self.spark, [location], schemas.STORE_SCHEMA).join(batches, "BATCH_ID", "left_semi")
-            rows = rows.unionByName(copies.select(*schemas.STORE_COLUMNS))
-        if exclude_batches is not None:
-            # One row per excluded batch: bounded, so broadcast.
-            rows = rows.join(F.broadcast(exclude_batches.select("BATCH_ID")), "BATCH_ID", "left_anti").select(*schemas.STORE_COLUMNS)
-        return rows
+        # One row per batch: bounded, so broadcast.
+        ids = self.spark.createDataFrame([(int(b),) for b in batch_ids], "BATCH_ID bigint")
+        return rows.join(F.broadcast(ids), "BATCH_ID", "left_anti").select(*schemas.STORE_COLUMNS)
+
+    def read(self, state: dict | None = None) -> DataFrame:
+        """Active rows: this store's own, and those of earlier locations whose batches it has not taken over."""
+        state = state or self.tables.state()
+        own = self.tables.read(ACTIVE, schemas.STORE_SCHEMA, state)
+        if not self.sources:
+            return own
+        return self._without(_union(self.spark, self.sources, schemas.STORE_SCHEMA), state["notes"].get("taken_over", [])).unionByName(own)
+
+    def archived(self) -> DataFrame:
+        return self.tables.read(ARCHIVED, schemas.STORE_SCHEMA)
+
+    def history(self, exclude_batches: list[int] | None = None) -> DataFrame:
+        """Every row held, archived ones included, optionally without some batches' own rows."""
+        return self._without(self.read().unionByName(self.archived()), exclude_batches or [])
+
+    def take_over(self, change: Change, batch_ids: list[int]) -> None:
+        """From this change on, the store alone says what it holds of these batches."""
+        notes = change.state["notes"]
+        notes["taken_over"] = sorted({*notes.get("taken_over", []), *map(int, batch_ids)})
 
     def append(self, rows: DataFrame) -> None:
-        """Write rows as their batches' partitions of this store, replacing only those partitions.
-
-        The rebalance hint clusters rows by batch before the write, so each
-        batch gets few files, while adaptive execution still splits a large
-        batch over several tasks.
-        """
-        (rows.select(*schemas.STORE_COLUMNS).hint("rebalance", "BATCH_ID").write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("BATCH_ID").parquet(self.root))
-
-    def replace_batches(self, rows: DataFrame, batch_ids: list[int]) -> None:
-        """Make ``rows`` all that this store's own partitions hold of the given batches.
-
-        Unlike :meth:`append`, this also empties the partition of a batch without rows,
-        which an attempt that failed may have filled.
-        """
-        self.append(rows)
-        # One row per batch: a bounded list.
-        filled = {r.BATCH_ID for r in rows.select("BATCH_ID").distinct().collect()}
-        nothing = self.spark.createDataFrame([], schemas.STORE_SCHEMA).drop("BATCH_ID")
-        for partition in (f"{self.root}/BATCH_ID={b}" for b in batch_ids if b not in filled):
-            if path_exists(self.spark, partition):
-                nothing.write.mode("overwrite").parquet(partition)
+        """Write rows as what this store itself holds of their batches."""
+        with self.tables.change() as change:
+            batches = [r.BATCH_ID for r in change.add(ACTIVE, rows.select(*schemas.STORE_COLUMNS), "BATCH_ID").select("BATCH_ID").distinct().collect()]
+            folders = change.state["tables"][ACTIVE]["folders"]
+            folders.update({str(b): folders[str(b)][-1:] for b in batches})
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> bool:
         """Add the new transactions of ``rows`` as batch ``batch_id``; a batch id already stored changes nothing.

@@ -108,6 +108,11 @@ def scratch(spark: SparkSession):
             remove_owned(spark, path)
 
 
+def own(path: str) -> None:
+    """Remember a folder that this run is about to make, which allows :func:`remove_owned` to delete it."""
+    _owned_paths.add(path.rstrip("/"))
+
+
 def is_owned(path: str) -> bool:
     path = path.rstrip("/")
     return any(path == root or path.startswith(root + "/") for root in _owned_paths)
@@ -136,3 +141,32 @@ def remove_owned(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds, sorted; none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file, read by the driver."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file that is there whole or not at all; false if the path is taken."""
+    fs, target = _fs_path(spark, path)
+    _, draft = _fs_path(spark, f"{path}.{uuid.uuid4().hex[:12]}.draft")
+    stream = fs.create(draft, False)
+    stream.write(text.encode())
+    stream.close()
+    if not fs.exists(target) and fs.rename(draft, target):
+        return True
+    fs.delete(draft, False)
+    return False

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import datetime
+from pkgutil import resolve_name
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from claimflow.plans import reports
 from claimflow.plans.store import TransactionStore
 from claimflow.plans.transform import SOURCE_SYSTEM_ID_SQL
 from claimflow.session import new_work_dir
+from claimflow.sources.committed import ConcurrentCommit
 from tests.conftest import RUN_TS, _norm, assert_same, duck_for, spark_rows, with_run_ts
 
 CASES = [
@@ -142,7 +144,7 @@ def test_load_replay_appends_nothing_and_logs(spark, sf0001):
 
 
 def test_retry_that_adds_nothing_leaves_no_rows_of_the_failed_attempt(spark, sf0001):
-    store, quarantine = new_work_dir(spark, "t-store"), new_work_dir(spark, "t-quarantine")
+    store = new_work_dir(spark, "t-store")
     # Stands for an attempt that failed after writing: the second load does not see its log.
     assert q.load_claim_batches(spark, sf0001, RUN_TS, store_root=store).count() > 0
     folder = new_work_dir(spark, "t-no-contracts")
@@ -154,11 +156,11 @@ def test_retry_that_adds_nothing_leaves_no_rows_of_the_failed_attempt(spark, sf0
             # An unreadable amount, made up for this test.
             table = table.withColumn("AMOUNT", F.when(F.col("LINE_NO") % 5 == 0, F.lit("12,x")).otherwise(F.col("AMOUNT")))
         table.write.parquet(f"{folder}/{name}.parquet")
-    assert q.load_claim_batches(spark, folder, RUN_TS, store_root=store, quarantine_root=quarantine).count() == 0
+    assert q.load_claim_batches(spark, folder, RUN_TS, store_root=store).count() == 0
     assert TransactionStore(spark, root=store).read().count() == 0
 
     # What could not be read is in quarantine as it was delivered.
-    bad = spark.read.parquet(f"{quarantine}/rejected").where("bad_column = 'AMOUNT' AND LINE_NO % 5 = 0")
+    bad = TransactionStore(spark, root=store).tables.read("rejected").where("bad_column = 'AMOUNT' AND LINE_NO % 5 = 0")
     assert {r.AMOUNT for r in bad.select("delivered.AMOUNT").collect()} == {"12,x"}
 
 
@@ -188,21 +190,19 @@ def test_archive_loses_and_doubles_nothing(spark, sf001):
     store = TransactionStore(spark, root=new_work_dir(spark, "t-active"))
     store.append(posted)
     cutoff = posted.agg(F.max("SYSTEM_TIMESTAMP")).first()[0]
-    archived = q.archive_batches(spark, store, new_work_dir(spark, "t-archive"), cutoff)
+    archived = q.archive_batches(store, cutoff)
     moved, active = spark_rows(archived), spark_rows(store.read())
     assert moved and active
     assert moved + active == spark_rows(posted)
     assert not set(r[10] for r in moved) & set(r[10] for r in active)
-    assert q.archive_batches(spark, store, new_work_dir(spark, "t-archive2"), cutoff).count() == 0
+    assert q.archive_batches(store, cutoff).count() == 0
 
 
-def test_archived_keys_stay_stored(spark, sf0001, monkeypatch):
+def test_archived_keys_stay_stored(spark, sf0001):
     posted = common.store(spark, sf0001)
     root = new_work_dir(spark, "t-reopened")
     TransactionStore(spark, root=root).append(posted)
-    # As if another process had written the store: nothing in it may be deleted.
-    monkeypatch.setattr(q, "is_owned", lambda path: False)
-    assert q.archive_batches(spark, TransactionStore(spark, root=root), new_work_dir(spark, "t-old"), datetime(2100, 1, 1)).count() == posted.count()
+    assert q.archive_batches(TransactionStore(spark, root=root), datetime(2100, 1, 1)).count() == posted.count()
     reopened = TransactionStore(spark, root=root)
     assert reopened.read().count() == 0
     assert spark_rows(reopened.history()) == spark_rows(posted)
@@ -210,10 +210,13 @@ def test_archived_keys_stay_stored(spark, sf0001, monkeypatch):
     assert reopened.read().count() == 0
 
 
-def test_archive_refuses_foreign_paths(spark, sf0001):
+def test_archive_takes_over_batches_of_earlier_locations(spark, sf0001):
+    posted = common.store(spark, sf0001)
     store = TransactionStore(spark, root=new_work_dir(spark, "t-src"), sources=[f"{sf0001}/posted_transactions.parquet"])
-    with pytest.raises(ValueError):
-        q.archive_batches(spark, store, new_work_dir(spark, "t-arch"), datetime(2100, 1, 1))
+    cutoff = posted.agg(F.max("SYSTEM_TIMESTAMP")).first()[0]
+    moved = q.archive_batches(store, cutoff)
+    assert moved.count() and spark_rows(moved) + spark_rows(store.read()) == spark_rows(posted)
+    assert spark_rows(store.history()) == spark_rows(posted)
 
 
 def test_load_with_nothing_to_append(spark, sf0001):
@@ -260,3 +263,63 @@ def test_quarantine_summary_agrees_with_reconciliation(spark, sf001):
         conflicts = sum(s.lines for s in summary if s.BATCH_ID == batch and s.category == "conflict")
         assert (rejected, conflicts) == (r.rejected, r.conflicts)
     assert {s.reason for s in summary if s.category == "conflict"} <= {"STORED_DIFFERS", "BATCH_RIVALS"}
+
+
+class Stopped(BaseException):
+    """Stands for the end of a process in the middle of a job."""
+
+
+def layers(spark, store):
+    rows = TransactionStore(spark, store.root, store.sources)
+    return spark_rows(rows.read()), spark_rows(rows.archived())
+
+
+# A step of the nightly job, which of its calls the process ends at, and whether that call is still done.
+STOPS = [("claimflow.sources.committed:Change.add", 1, True), ("claimflow.session:write_new_text", 1, False), ("claimflow.session:write_new_text", 1, True),
+         ("claimflow.sources.committed:Change.add", 3, False), ("claimflow.session:write_new_text", 2, False), ("claimflow.session:write_new_text", 2, True),
+         ("claimflow.plans.store:RunLog.record", 3, False)]
+
+
+@pytest.fixture(scope="module")
+def nightly(spark, sf0001):
+    """What an undisturbed run of the nightly job holds afterwards."""
+    return spark_rows(q.archive_and_load_job(spark, sf0001, RUN_TS, cutoff="2024-01-01 00:00:00"))
+
+
+@pytest.mark.parametrize("step,call,done", STOPS)
+def test_archive_and_load_goes_on_after_a_stop(spark, sf0001, nightly, monkeypatch, step, call, done):
+    posted = spark_rows(common.store(spark, sf0001))
+    assert {layer for *_, layer in nightly} == {"ARCHIVED", "ACTIVE"}
+    assert not posted - Counter({row[:-1]: n for row, n in nightly.items()})
+    roots = {"store_root": new_work_dir(spark, "t-nightly"), "log_root": new_work_dir(spark, "t-nightly-log")}
+    real, calls = resolve_name(step), []
+
+    def stopping(*args, **options):
+        calls.append(args)
+        result = real(*args, **options) if len(calls) != call or done else None
+        if len(calls) == call:
+            raise Stopped
+        return result
+
+    with monkeypatch.context() as patch:
+        patch.setattr(step.replace(":", "."), stopping)
+        with pytest.raises(Stopped):
+            q.archive_and_load_job(spark, sf0001, RUN_TS, "2024-01-01 00:00:00", **roots)
+    active, archived = layers(spark, TransactionStore(spark, roots["store_root"], [f"{sf0001}/posted_transactions.parquet"]))
+    assert not posted - (active + archived) and max((active + archived).values()) == 1
+    for _ in range(2 if call == 3 else 1):
+        assert spark_rows(q.archive_and_load_job(spark, sf0001, RUN_TS, "2024-01-01 00:00:00", **roots)) == nightly
+
+
+def test_archive_and_load_with_repeated_contracts_moves_nothing(spark, odd):
+    root = new_work_dir(spark, "t-odd-nightly")
+    assert q.archive_and_load_job(spark, odd, RUN_TS, store_root=root).count() == 0
+    assert TransactionStore(spark, root).tables.state()["version"] == 0
+
+
+def test_two_writers_cannot_start_from_one_commit(spark, sf0001):
+    store = TransactionStore(spark, root=new_work_dir(spark, "t-writers"))
+    with pytest.raises(ConcurrentCommit):
+        with store.tables.change():
+            store.append(common.store(spark, sf0001))
+    assert spark_rows(store.read()) == spark_rows(common.store(spark, sf0001))
