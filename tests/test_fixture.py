@@ -1,7 +1,8 @@
-"""A small hand-built book of contracts and claims with known transactions, and claim-id edge cases."""
+"""A small book of contracts and claims whose keys are hard to match, and claim-id edge cases."""
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,63 +10,66 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimflow import schemas
-from claimflow.operators import rejects
+from claimflow.operators import dedup, rejects
 from claimflow.operators import transform as tx
 from claimflow.functions import claim_ids, digest
 
 RUN_TS = datetime(2024, 1, 31, 12, 0, 0)
+ENTERED = datetime(2022, 5, 4, 7, 30, 20)
 
 
-def _d(text: str) -> date:
-    return datetime.strptime(text, "%d.%m.%Y").date()
+def contract(system: str | None, number: int | None, kind: str | None = "Direct") -> tuple:
+    return system, number, kind, date(2018, 1, 1), None, ENTERED
 
 
-# Made-up contracts and claims: blank types, a loss outside its cover, a claim naming the wrong
-# contract system and one naming an unknown contract.
-CONTRACTS = [
-    ("SRC_A", 1001, "Direct", _d("01.01.2020"), _d("31.12.2030"), datetime(2019, 12, 3, 8, 15)),
-    ("SRC_A", 1002, "", _d("01.01.2020"), _d("31.12.2030"), datetime(2019, 12, 3, 8, 15)),
-    ("SRC_A", 1003, "Reinsurance", _d("1.7.2021"), _d("30.6.2022"), datetime(2021, 6, 4, 9, 5)),
-    ("SRC_A", 1004, "Direct", _d("01.01.2020"), _d("31.12.2030"), datetime(2019, 12, 3, 8, 15)),
-    ("SRC_A", 1005, "", _d("01.01.2020"), _d("31.12.2030"), datetime(2019, 12, 3, 8, 15)),
-]
+def claim(claim_id: str | None, system: str | None, number: int | None, amount: str | None = "10", kind: str | None = "1") -> tuple:
+    return "DESK", claim_id, system, number, kind, date(2021, 3, 9), None if amount is None else Decimal(amount), ENTERED
+
+
+# Made-up keys that are hard to match: one number in two systems, a repeated key, and missing parts.
+CONTRACTS = [contract("NORTH", 71), contract("SOUTH", 71, "Reinsurance"), contract("NORTH", 72), contract("NORTH", 72, None), contract("NORTH", None), contract(None, 73)]
+# Each claim with its reject reason, or with its transactions: number of rows, direction and numeric id.
 CLAIMS = [
-    ("CLM_A", "CL_100001", "SRC_A", 1001, "1", _d("15.03.2023"), Decimal("120.5"), datetime(2023, 6, 1, 10, 0)),
-    ("CLM_A", "RX_100002", "SRC_A", 1002, "2", _d("29.02.2020"), Decimal("7400"), datetime(2023, 6, 1, 10, 1)),
-    ("CLM_A", "CX_100003", "SRC_A", 1002, "2", _d("31.12.2022"), Decimal("0.00001"), datetime(2023, 6, 1, 10, 2)),
-    ("CLM_A", "CL_100004", "SRC_A", 1003, "", _d("05.01.2023"), Decimal("99999999999.99999"), datetime(2023, 6, 1, 10, 3)),
-    ("CLM_A", "CL_100005", "SRC_A", 1002, "2", _d("20.04.2021"), Decimal("-35.75"), datetime(2023, 6, 1, 10, 4)),
-    ("CLM_A", "CL_100006", "SRC_B", 1005, "1", _d("11.11.2022"), Decimal("610"), datetime(2023, 6, 1, 10, 5)),
-    ("CLM_A", "U_100007", "SRC_A", 9999, "1", _d("12.12.2022"), Decimal("80"), datetime(2023, 6, 1, 10, 6)),
+    (claim("CL_31", "NORTH", 71), (1, "COINSURANCE", 31)),
+    (claim("RX_31", "NORTH", 71, "-2.5"), (1, "REINSURANCE", 31)),
+    (claim("31", "SOUTH", 71, None, None), (1, "UNKNOWN", 31)),
+    (claim("AB_5", "NORTH", 72, kind="2"), (2, "UNKNOWN", 5)),
+    (claim("CL_6", "SOUTH", 72), "SOURCE_MISMATCH"),
+    (claim("CL_7", "NORTH", 73), "SOURCE_MISMATCH"),
+    (claim("CL_8", "NORTH", 404), "UNKNOWN_CONTRACT"),
+    (claim("CL_9", "NORTH", None), "NULL_KEY"),
+    (claim(None, "NORTH", 71), "NULL_KEY"),
+    (claim("CL_one", "NORTH", 404), "BAD_CLAIM_ID"),
 ]
-EXPECTED = {
-    (1001, 100001, "Private", "COINSURANCE", Decimal("120.50000"), date(2023, 3, 15), "eaca34c8b56e3fa1066f3e6305c7a9a6"),
-    (1002, 100002, "Corporate", "REINSURANCE", Decimal("7400.00000"), date(2020, 2, 29), "1d9759acc0e420ad17680d1ff67a247e"),
-    (1002, 100003, "Corporate", "UNKNOWN", Decimal("0.00001"), date(2022, 12, 31), "7d4a141f4cc56852d707bbf8262aa031"),
-    (1003, 100004, "Unknown", "COINSURANCE", Decimal("99999999999.99999"), date(2023, 1, 5), "bb818085ec65ea0434b25c43df65be4e"),
-    (1002, 100005, "Corporate", "COINSURANCE", Decimal("-35.75000"), date(2021, 4, 20), "39e7f22848a6752ba9570f25a143adbf"),
-}
 
 
 @pytest.fixture(scope="module")
 def book(spark):
-    return (spark.createDataFrame(CONTRACTS, schemas.CONTRACT_SCHEMA), spark.createDataFrame(CLAIMS, schemas.CLAIM_SCHEMA))
+    return (spark.createDataFrame(CONTRACTS, schemas.CONTRACT_SCHEMA), spark.createDataFrame([row for row, _ in CLAIMS], schemas.CLAIM_SCHEMA))
 
 
 def test_transactions(book):
     contracts, claims = book
-    out = tx.build_transactions(claims, contracts, run_ts=RUN_TS).collect()
-    got = {(r.CONTRACT_SOURCE_SYSTEM_ID, r.SOURCE_SYSTEM_ID, r.TRANSACTION_TYPE, r.TRANSACTION_DIRECTION, r.CONFORMED_VALUE,
-            r.BUSINESS_DATE, r.NSE_ID) for r in out}
-    assert got == EXPECTED
-    assert {r.CONTRACT_SOURCE_SYSTEM for r in out} == {"Europe 3"}
-    assert {r.SYSTEM_TIMESTAMP for r in out} == {RUN_TS}
+    accepted = rejects.classify_claims(claims, contracts).where("reason IS NULL").select(claims.columns)
+    out = tx.build_transactions(accepted, contracts, run_ts=RUN_TS).collect()
+    got = Counter((r.CONTRACT_SOURCE_SYSTEM_ID, r.SOURCE_SYSTEM_ID, r.TRANSACTION_TYPE, r.TRANSACTION_DIRECTION, r.CONFORMED_VALUE, r.NSE_ID) for r in out)
+    types = {"1": "Private", "2": "Corporate", None: "Unknown"}
+    assert got == Counter({(c[3], found[2], types[c[4]], found[1], c[6], digest.md4_hex(str(found[2]))): found[0] for c, found in CLAIMS if isinstance(found, tuple)})
+    assert {(r.CONTRACT_SOURCE_SYSTEM, r.SYSTEM_TIMESTAMP, r.BUSINESS_DATE, r.CREATION_DATE) for r in out} == {("Europe 3", RUN_TS, date(2021, 3, 9), ENTERED)}
 
 
 def test_reject_reasons(book):
     contracts, claims = book
-    reasons = {r.CLAIM_ID: r.reason for r in rejects.reject_claims(claims, contracts).collect()}
-    assert reasons == {"CL_100006": "SOURCE_MISMATCH", "U_100007": "UNKNOWN_CONTRACT"}
+    reasons = Counter((r.CLAIM_ID, r.reason) for r in rejects.reject_claims(claims, contracts).collect())
+    assert reasons == Counter((c[1], reason) for c, reason in CLAIMS if isinstance(reason, str))
+
+
+def test_ids_that_share_a_key_are_rivals(book):
+    contracts, claims = book
+    # Contract numbers alone make the key, so the three claims numbered 31 meet, and so do the two copies of claim 5.
+    outcomes = dedup.classify_transactions(dedup.drop_null_keys(tx.build_transactions(claims.where("CLAIM_ID <> 'CL_one'"), contracts, run_ts=RUN_TS)))
+    assert {(r.SOURCE_SYSTEM_ID, r.TRANSACTION_DIRECTION, r.lines, r.outcome) for r in outcomes.collect()} == {
+        (31, "COINSURANCE", 1, "BATCH_RIVALS"), (31, "REINSURANCE", 1, "BATCH_RIVALS"), (31, "UNKNOWN", 1, "BATCH_RIVALS"), (5, "UNKNOWN", 2, "NEW")}
 
 
 # Claim id, numeric id, direction, digest input.
