@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 # Microsecond timestamps with an explicit offset keep every instant exact in text.
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DATE_TEXT = "yyyy-MM-dd"
+TIME_OPTIONS = {"timestampFormat": TIMESTAMP_TEXT, "dateFormat": DATE_TEXT}
 # NULL in CSV; an empty string is written as "" so the two stay apart.
 CSV_NULL = "\\N"
 
@@ -51,7 +52,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
-def _csv_options(header: bool = True) -> dict:
+def csv_options(header: bool = True) -> dict:
     # Empty strings are written quoted ("") and NULL as \N, so the two read back apart.
     return {
         "header": str(header).lower(),
@@ -66,7 +67,7 @@ def _csv_options(header: bool = True) -> dict:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).options(**_csv_options()).csv(path)
+    df.write.mode(mode).options(**csv_options()).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -75,5 +76,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     ``multiLine`` keeps quoted line breaks inside a value; it makes each file
     one split, which suits folders of part files as written by Spark.
     """
-    return (spark.read.schema(schema).options(**_csv_options())
+    return (spark.read.schema(schema).options(**csv_options())
             .option("multiLine", "true").option("mode", "FAILFAST").csv(path))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimflow import schemas
 from claimflow.operators import rejects
@@ -22,12 +23,17 @@ HOUR_SECONDS = 3600
 
 
 def read_feed_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files landing in ``location``.
+    """Stream the claim lines landing in ``location``."""
+    return read_lines(spark, location, schemas.CLAIM_FEED_SCHEMA, max_files_per_trigger)
+
+
+def read_lines(spark: SparkSession, location: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of a declared schema that land in ``location``.
 
     A location ending in ``.parquet`` that names a single file is watched as
     its folder, restricted to that file name.
     """
-    reader = spark.readStream.schema(schemas.CLAIM_FEED_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path_is_file(spark, location):
