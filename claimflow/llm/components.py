@@ -1,4 +1,4 @@
-"""Connected components of a large graph."""
+"""Connected components of a large graph, and joins of texts with keys found in it."""
 
 from __future__ import annotations
 
@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 from claimflow.session import stage
 
 
+# Keys that may go to every task: about 24 bytes each in memory.
+SMALL_KEYS = 1 << 21
+
+
+def small_if_few(keys: DataFrame, most: int = SMALL_KEYS) -> DataFrame:
+    """``keys``, to be sent to every task if there are at most ``most``, so that the texts they are joined with stay where they are.
+
+    With more keys, Spark shuffles both sides.
+    """
+    return F.broadcast(keys) if keys.limit(most + 1).count() <= most else keys
+
+
 def _to_smallest(edges: DataFrame, upwards: bool) -> DataFrame:
     """Links neighbours of each node to the smallest node among them and it.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.llm.components import SMALL_KEYS, small_if_few
 from claimflow.llm.text_sql import ascii_lower, let
 from claimflow.session import stage
 
@@ -168,4 +169,5 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WIN
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs`` that hold no phrase of ``window`` consecutive words of an item."""
     exact = benchmark_passages(docs, items, window, slack=None).where(F.size("found.spans") > 0).select(F.col("digest").alias("contaminated_digest"))
-    return docs.join(exact, F.sha2(docs["text"], 256) == F.col("contaminated_digest"), "left_anti")
+    # A digest takes some eight times the memory of a number.
+    return docs.join(small_if_few(exact, SMALL_KEYS // 8), F.sha2(docs["text"], 256) == F.col("contaminated_digest"), "left_anti")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimflow.llm.components import connected_components
+from claimflow.llm.components import connected_components, small_if_few
 from claimflow.llm.hashed_text import WHITE_SPACE, ascii_lower, byte_blocks, byte_class, mix, word_hashes
 from claimflow.session import stage
 
@@ -190,7 +190,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT)
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = stage(banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket"), "shared-buckets")
     members = stage(banded.join(shared, "bucket").select("bucket", "node").distinct(), "bucket-members")
-    compared = docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    compared = docs.join(small_if_few(stage(members.select(F.col("node").alias("doc_id")).distinct(), "compared-ids")), "doc_id", "left_semi")
     sets = stage(compared.mapInArrow(_full_sets, "node long, shingles array<long>").distinct().withColumn("n", F.size("shingles")), "full-sets")
     components = _link(members, sets, min_percent)
     placed = stage(nodes.join(components, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component_id")), "set-components")
@@ -202,8 +202,10 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT)
 def drop_near_duplicates(docs: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """The rows of ``docs`` with one document of each group of near copies, and one row of each document."""
     found = stage(near_duplicates(docs, min_percent), "near-duplicates")
-    dropped = found.where(~F.col("kept")).select("doc_id").distinct()
+    dropped = small_if_few(stage(found.where(~F.col("kept")).select("doc_id").distinct(), "dropped-ids"))
     repeated = stage(found.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     rest = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    if repeated.isEmpty():
+        return rest
     once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
     return rest.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
