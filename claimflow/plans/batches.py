@@ -21,6 +21,7 @@ from claimflow.operators import batches as bt
 from claimflow.operators import dedup, quality, rejects
 from claimflow.operators import transform as tx
 from claimflow.plans import common
+from claimflow.plans.checks import InputCheckError, input_quality_report, require_passed
 from claimflow.plans.reports import CONFORM_CLAIM_FEED_SQL
 from claimflow.plans.store import ACTIVE, ARCHIVED, CONFLICTS, REJECTED, RunLog, TransactionStore
 from claimflow.plans.transform import SOURCE_SYSTEM_ID_SQL, TRANSACTIONS_SQL
@@ -31,10 +32,6 @@ from claimflow.sources import feeds, sinks, tables
 logger = logging.getLogger(__name__)
 
 
-class ContractKeyError(RuntimeError):
-    """The contracts repeat a (SOURCE_SYSTEM, CONTRACT_ID) key, so claims would match twice."""
-
-
 def feed_transactions(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None) -> DataFrame:
     """Every readable feed line mapped as in the transform, rows without a complete key dropped."""
     typed = feeds.conform_claim_feed(common.claim_feed(spark, data_dir))
@@ -116,12 +113,6 @@ def batch_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     return bt.batch_turnaround(common.batch_log(spark, data_dir))
 
 
-def require_unique_contracts(contracts: DataFrame) -> None:
-    repeated = quality.repeated_key_rows(contracts, schemas.CONTRACT_KEY).first()["value"]
-    if repeated:
-        raise ContractKeyError(f"contracts repeat {repeated} (SOURCE_SYSTEM, CONTRACT_ID) keys")
-
-
 def plan_pending(feed: DataFrame, contracts: DataFrame, history: DataFrame, pending_ids: DataFrame,
                  run_ts: datetime | str | None = None, contracts_unique: bool | None = None) -> tuple[DataFrame, DataFrame]:
     """Classify the lines of the pending batches (see :func:`plan_lines`).
@@ -215,7 +206,7 @@ def load_pending(feed: DataFrame, contracts: DataFrame, store: TransactionStore,
     ``held_back`` stay pending.
     """
     spark = feed.sparkSession
-    require_unique_contracts(contracts)
+    require_passed(input_quality_report(contracts))
     finish_log(store, log)
     pending = bt.pending_batches(feed, log.read())
     sources = log.read().groupBy("BATCH_ID").agg(F.max_by("SOURCE_FILE", "LOGGED_AT").alias("SOURCE_FILE"))
@@ -267,7 +258,7 @@ def retry_quarantined(store: TransactionStore, contracts: DataFrame, run_ts: dat
     still rejected stay in quarantine.  All of it is one commit.
     """
     spark = store.spark
-    require_unique_contracts(contracts)
+    require_passed(input_quality_report(contracts))
     nothing = spark.createDataFrame([], schemas.STORE_SCHEMA)
     if REJECTED not in store.tables.state()["tables"]:
         return nothing
@@ -369,8 +360,8 @@ def archive_and_load_job(spark: SparkSession, data_dir: str, run_ts: datetime |
     store, log, contracts = open_store(spark, data_dir, store_root), open_log(spark, data_dir, log_root), common.contracts(spark, data_dir)
     layer = lambda rows, name: rows.withColumn("layer", F.lit(name))
     try:
-        require_unique_contracts(contracts)
-    except ContractKeyError as err:
+        require_passed(input_quality_report(contracts))
+    except InputCheckError as err:
         logger.error("nothing archived or loaded: %s", err)
         return layer(spark.createDataFrame([], schemas.STORE_SCHEMA), "ACTIVE")
     cutoff = default_cutoff(common.store(spark, data_dir)) if cutoff is None else resolve_run_ts(cutoff)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +21,9 @@ NOT_NULL_COLUMNS = ["CONTRACT_SOURCE_SYSTEM", "CONTRACT_SOURCE_SYSTEM_ID", "NSE_
 NULLABLE_COLUMNS = ["TRANSACTION_DIRECTION", "CONFORMED_VALUE", "BUSINESS_DATE", "CREATION_DATE", "SYSTEM_TIMESTAMP"]
 
 
+log = logging.getLogger(__name__)
+
+
 class InputCheckError(RuntimeError):
     """An error-level input check failed, so the transform must not run."""
 
@@ -114,13 +119,17 @@ def store_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("passed", (F.col("null_key_rows") == 0) & (F.col("shared_key_rows") == 0) & (F.col("system_times") == 1))
 
 
-def input_quality_report(contracts: DataFrame, claims: DataFrame) -> DataFrame:
-    """Row counts, blank types, id types, repeated keys and id-only matches, with severities."""
-    id_wrong = {name: int(df.schema["CONTRACT_ID"].dataType.simpleString() != "bigint") for name, df in
-                (("contracts", contracts), ("claims", claims))}
+def input_quality_report(contracts: DataFrame, claims: DataFrame | None = None) -> DataFrame:
+    """Row counts, blank types, id types, repeated keys and id-only matches, with severities.
+
+    Without ``claims``, only the contracts are checked.
+    """
+    inputs = [("contracts", contracts, "CONTRACT_TYPE", schemas.CONTRACT_KEY)]
+    if claims is not None:
+        inputs.append(("claims", claims, "CLAIM_TYPE", schemas.CLAIM_KEY))
+    id_wrong = {name: int(df.schema["CONTRACT_ID"].dataType.simpleString() != "bigint") for name, df, _, _ in inputs}
     figures = []
-    for name, df, type_col, key in (("contracts", contracts, "CONTRACT_TYPE", schemas.CONTRACT_KEY),
-                                    ("claims", claims, "CLAIM_TYPE", schemas.CLAIM_KEY)):
+    for name, df, type_col, key in inputs:
         counts = df.agg(F.count(F.lit(1)).alias("row_count"), F.count_if(F.col(type_col) == "").alias("blank_types"))
         figures.append(counts.select(
             F.lit(name).alias("table_name"),
@@ -131,10 +140,11 @@ def input_quality_report(contracts: DataFrame, claims: DataFrame) -> DataFrame:
             )).alias("_r")).select("table_name", "_r.*"))
         figures.append(quality.repeated_key_rows(df, key).select(
             F.lit(name).alias("table_name"), F.lit("repeated_keys").alias("check_name"), "value"))
-    matches = joins.match_count(claims, contracts).select(
-        F.lit("claims").alias("table_name"), F.lit("id_only_matches").alias("check_name"), F.col("matches").alias("value"))
-    report = matches
-    for part in figures:
+    if claims is not None:
+        figures.insert(0, joins.match_count(claims, contracts).select(
+            F.lit("claims").alias("table_name"), F.lit("id_only_matches").alias("check_name"), F.col("matches").alias("value")))
+    report = figures[0]
+    for part in figures[1:]:
         report = part.unionByName(report)
     severity = (F.when(F.col("check_name") == "id_type_wrong", "error")
                 .when((F.col("check_name") == "repeated_keys") & (F.col("table_name") == "contracts"), "error")
@@ -144,11 +154,15 @@ def input_quality_report(contracts: DataFrame, claims: DataFrame) -> DataFrame:
     return report.withColumn("passed", ~(F.col("severity").isin("error", "warning") & (F.col("value") > 0)))
 
 
-def require_passed(report: DataFrame, severity: str = "error") -> None:
-    """Raise :class:`InputCheckError` when a check of ``severity`` failed."""
-    failed = report.where((F.col("severity") == severity) & ~F.col("passed")).collect()
-    if failed:
-        raise InputCheckError("; ".join(f"{r.table_name}.{r.check_name}={r.value}" for r in failed))
+def require_passed(report: DataFrame) -> None:
+    """The gate that every job passes before it writes: raises :class:`InputCheckError` if an error check failed, logs warnings."""
+    # The optimizer prunes the checks that only inform.
+    flagged = report.where(F.col("severity").isin("error", "warning") & ~F.col("passed")).collect()
+    named = {level: "; ".join(f"{r.table_name}.{r.check_name}={r.value}" for r in flagged if r.severity == level) for level in ("error", "warning")}
+    if named["error"]:
+        raise InputCheckError(named["error"])
+    if named["warning"]:
+        log.warning("input checks: %s", named["warning"])
 
 
 def input_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,18 +47,21 @@ def merge_contracts(master: DataFrame, accepted: DataFrame) -> DataFrame:
     return replaced.unionByName(master.join(accepted, KEY, "left_anti").select(*COLUMNS, F.lit("KEPT").alias("change")))
 
 
-def refresh_master(tables: CommittedTables, master: DataFrame, feed: DataFrame) -> DataFrame:
+def refresh_master(tables: CommittedTables, master: DataFrame, feed: DataFrame, require: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Bring a contract master up to date with a text feed; returns it with the ``change`` of each row.
 
     ``master`` is where the first refresh starts from; later ones start from what
     ``tables`` hold.  The new master and the lines set aside are committed
-    together, so the earlier master stays readable if the run fails.
+    together, so the earlier master stays readable if the run fails.  ``require``
+    may look at the new master first, and raise to keep the earlier one.
     """
     if MASTER in tables.state()["tables"]:
         master = tables.read(MASTER).drop("change")
     with scratch(tables.spark), tables.change() as change:
         accepted, set_aside = screen_contract_lines(feed)
-        merged = merge_contracts(master, accepted)
+        merged = stage(merge_contracts(master, accepted), "merged-contracts")
+        if require:
+            require(merged)
         change.drop(MASTER)
         change.drop(SET_ASIDE)
         change.add(SET_ASIDE, set_aside)

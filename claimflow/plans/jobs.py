@@ -8,7 +8,6 @@ written; the job then returns no rows and its report says why.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -19,16 +18,13 @@ from claimflow import schemas
 from claimflow.operators import dedup, quality, rejects
 from claimflow.operators import transform as tx
 from claimflow.plans import common
-from claimflow.plans.checks import NOT_NULL_COLUMNS, input_quality_report
+from claimflow.plans.checks import NOT_NULL_COLUMNS, InputCheckError, input_quality_report, require_passed
 from claimflow.plans.reports import CONFORM_CLAIM_FEED_SQL, CONFORM_CONTRACT_FEED_SQL
 from claimflow.plans.transform import SOURCE_SYSTEM_ID_SQL, TRANSACTIONS_SQL
 from claimflow.session import new_work_dir, scratch, stage
 from claimflow.sources import feeds, sinks, tables
 
 
-log = logging.getLogger(__name__)
-
-
 @dataclass
 class JobResult:
     transactions: DataFrame
@@ -88,13 +84,10 @@ def run_claims_job(spark: SparkSession, claims_source, contracts_source, run_ts:
     except tables.SchemaMismatch as err:
         return JobResult(_empty(spark), None, True, f"schema: {err}")
     report = input_quality_report(contracts, claims)
-    # Only the error and warning rows are needed to decide; the optimizer prunes the other checks.
-    flagged = report.where(F.col("severity").isin("error", "warning") & ~F.col("passed")).collect()
-    errors = [r for r in flagged if r.severity == "error"]
-    if errors:
-        return JobResult(_empty(spark), report, True, "; ".join(f"{r.table_name}.{r.check_name}" for r in errors))
-    for r in flagged:
-        log.warning("input check %s.%s: %s", r.table_name, r.check_name, r.value)
+    try:
+        require_passed(report)
+    except InputCheckError as err:
+        return JobResult(_empty(spark), report, True, str(err))
     with scratch(spark):
         screened = rejects.classify_claims(claims, None, systems=common.contract_systems(contracts))
         published = publish_accepted(spark, screened, run_ts, output_dir, quarantine_dir)
@@ -121,15 +114,17 @@ def run_feed_job(spark: SparkSession, contract_feed: DataFrame, claim_feed: Data
     typed_contracts = feeds.conform_contract_feed(contract_feed, keep_text=True)
     bad = F.col("bad_column").isNotNull() | F.col("SOURCE_SYSTEM").isNull() | F.col("CONTRACT_ID").isNull()
     contracts = typed_contracts.where(~bad).drop("bad_column", "delivered").distinct()
-    conflicting = quality.repeated_key_rows(contracts, schemas.CONTRACT_KEY).first()["value"]
-    if conflicting:
-        return JobResult(_empty(spark), None, True, f"contracts: {conflicting} keys with differing rows")
+    report = input_quality_report(contracts)
+    try:
+        require_passed(report)
+    except InputCheckError as err:
+        return JobResult(_empty(spark), report, True, str(err))
     sinks.write_parquet(typed_contracts.where(bad), f"{quarantine_dir}/contract_lines")
     typed_claims = feeds.conform_claim_feed(claim_feed, keep_text=True)
     with scratch(spark):
         screened = rejects.classify_claims(typed_claims, None, bad_column="bad_column", systems=common.contract_systems(contracts))
         published = publish_accepted(spark, screened, run_ts, output_dir, quarantine_dir)
-    return JobResult(published, None, False, None, output_dir, quarantine_dir)
+    return JobResult(published, report, False, None, output_dir, quarantine_dir)
 
 
 def feed_to_transactions_job(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = None,

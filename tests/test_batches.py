@@ -15,7 +15,8 @@ from claimflow.plans import common
 from claimflow.plans import reports
 from claimflow.plans.store import TransactionStore
 from claimflow.plans.transform import SOURCE_SYSTEM_ID_SQL
-from claimflow.session import new_work_dir
+from claimflow.plans.checks import InputCheckError
+from claimflow.session import new_work_dir, path_exists
 from claimflow.sources.committed import ConcurrentCommit
 from tests.conftest import RUN_TS, _norm, assert_same, duck_for, spark_rows, with_run_ts
 
@@ -165,8 +166,10 @@ def test_retry_that_adds_nothing_leaves_no_rows_of_the_failed_attempt(spark, sf0
 
 
 def test_load_refuses_repeated_contract_keys(spark, odd):
-    with pytest.raises(q.ContractKeyError):
-        q.load_claim_batches(spark, odd, run_ts=RUN_TS)
+    store, log = new_work_dir(spark, "t-refused"), new_work_dir(spark, "t-refused-log")
+    with pytest.raises(InputCheckError):
+        q.load_claim_batches(spark, odd, run_ts=RUN_TS, store_root=store, log_root=log)
+    assert not path_exists(spark, store) and not path_exists(spark, log)
 
 
 def test_append_batch_replay_changes_nothing(spark, sf0001):
