@@ -87,7 +87,7 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credentials in every document; those that only one source has are listed again as live."""
+    """The credentials in every document; those that only one source has, in few documents, are listed again as live."""
     scanned = scan_secrets(_table(spark, data_dir, "documents"), repository="doc_id", owner="source")
     base = F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -95,7 +95,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     live = F.coalesce(parts(F.col("live"), lambda s: F.lit(LIVE)), F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>"))
     both = F.concat(parts(F.col("found"), lambda s: s["kind"]), F.transform(live, lambda s: F.struct(s["start"], (s["rank"] + len(PATTERNS)).alias("rank"), s["end"], s["kind"])))
     return scanned.select("doc_id", *map(count, BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"),
-                          listed(F.array_sort(both)).alias("spans"), F.size(live).cast("long").alias("n_live"))
+                          listed(F.array_sort(both)).alias("spans"), F.size(live).cast("long").alias("n_live"),
+                          F.coalesce(F.array_max(F.transform("live", lambda s: s["repositories"])), F.lit(0)).alias("live_documents"))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Rule-based quality filter: a cascade that stops at the first rule a document breaks.
 
-The rules' cost and selectivity are estimated on a sample, and the rules that
-reject most per second run first.  The order decides only how much work is done:
-a document is kept if it breaks no rule, in whatever order they run.
+The rules' cost and selectivity are estimated on a sample of the documents that the
+cascade will see, and the rules that reject most per second run first.  The order
+decides only how much work is done: a document is kept if it breaks no rule, in
+whatever order they run.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 from claimflow.llm.text_sql import WHITE_SPACE_PATTERN, let, white_space_words
 from claimflow.session import stage
 
-# Rows on which costs and rejection rates are estimated.
-SAMPLE_ROWS = 500
+# Rows from which those are taken on which costs and rejection rates are estimated, about.
+SAMPLE_ROWS = 2000
+# A rule is run over this many copies of the sample at most to find out what one run costs.
+MOST_COPIES = 64
 
 
 class Rule(NamedTuple):
@@ -100,21 +103,51 @@ def default_rules() -> list[Rule]:
     ]
 
 
-def cascade_order(sample: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
-    """The rules by rejected share per second of run time on ``sample``, best first."""
-    def seconds(broken: Column) -> tuple[float, int]:
+def rule_costs(sample: DataFrame, rules: Sequence[Rule]) -> list[float]:
+    """Seconds that each rule takes for one pass over ``sample``.
+
+    A rule is run over more and more copies of the sample until its time stands out
+    from what any Spark job takes.
+    """
+    def seconds(broken: Column, copies: int) -> float:
         began = time.perf_counter()
-        rejected = sample.agg(F.count_if(broken)).first()[0]
-        return time.perf_counter() - began, rejected
+        sample.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).agg(F.count_if(broken)).first()
+        return time.perf_counter() - began
 
-    seconds(F.length("text") < 0)
-    idle = seconds(F.length("text") < 0)[0]
-    worth = {}
+    nothing = F.length("text") < 0
+    seconds(nothing, 1)
+    idle = min(seconds(nothing, 1) for _ in range(3))
+    costs = []
     for rule in rules:
-        took, rejected = seconds(rule.broken)
-        cost = max(took - idle, 1e-3)
-        worth[rule.name] = (rejected / cost, -cost)
-    return sorted(rules, key=lambda rule: worth[rule.name], reverse=True)
+        copies = 1
+        while (took := seconds(rule.broken, copies)) < 4 * idle and copies < MOST_COPIES:
+            copies *= 4
+        costs.append(max(took - idle, idle / 100) / copies)
+    return costs
+
+
+def best_order(outcomes: Sequence[tuple[Sequence[bool], int]], costs: Sequence[float]) -> list[int]:
+    """Positions of the rules, each time the one that rejects most per second of what the rules before it let through.
+
+    ``outcomes`` counts the documents by which rules they break; without any
+    rejections left, the cheapest rule comes next.
+    """
+    left, order = list(range(len(costs))), []
+    while left:
+        rejected = {rule: sum(n for broken, n in outcomes if broken[rule]) for rule in left}
+        chosen = max(left, key=lambda rule: (rejected[rule] / costs[rule], -costs[rule]))
+        order.append(chosen)
+        left.remove(chosen)
+        outcomes = [(broken, n) for broken, n in outcomes if not broken[chosen]]
+    return order
+
+
+def cascade_order(sample: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
+    """The rules in the order that rejects most per second on ``sample`` (text and figures)."""
+    flags = [F.coalesce(rule.broken, F.lit(False)).alias(f"rule_{i}") for i, rule in enumerate(rules)]
+    # One row for each set of rules that documents of the sample break together.
+    outcomes = [(row[:-1], row[-1]) for row in sample.select(*flags).groupBy(*[f"rule_{i}" for i in range(len(rules))]).count().collect()]
+    return [rules[i] for i in best_order(outcomes, rule_costs(sample, rules))]
 
 
 def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule] | None = None, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -127,12 +160,15 @@ def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule] | None = None, sa
     """
     rules = default_rules() if rules is None else list(rules)
     measured = docs.select("doc_id", "text", text_figures(F.col("text")).alias("figures"))
+    too_short = too_short_or_repetitive(F.col("figures"))
     if len(rules) > 1:
-        # take() reads only as many partitions as it needs; a limit inside the plan would read from all.
-        sample = docs.sparkSession.createDataFrame(docs.select("text").take(sample_rows), "text string")
-        rules = cascade_order(stage(sample.withColumn("figures", text_figures(F.col("text"))), "rule-sample"), rules)
+        # Chosen by hash, so that every part of the table is in it; only the chosen texts are measured.
+        every = max(1, docs.count() // sample_rows)
+        chosen = docs.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0)
+        sample = chosen.select("text", text_figures(F.col("text")).alias("figures")).where(~too_short)
+        rules = cascade_order(stage(sample, "rule-sample"), rules)
     cascade = F.when(F.col("base_failed"), False)
     for rule in rules:
         cascade = cascade.when(rule.broken, False)
-    return (measured.withColumn("base_failed", too_short_or_repetitive(F.col("figures")))
+    return (measured.withColumn("base_failed", too_short)
             .select("doc_id", "figures", "base_failed", cascade.otherwise(True).alias("kept")))

@@ -1,8 +1,9 @@
 """Finds credentials in texts and tells examples that everybody copies from ones that belong to somebody.
 
 Patterns find candidates.  Their values are then counted over the whole corpus: a
-value that stands in places of several owners is an example from a manual, while
-one that looks random and that only one owner has is probably live.
+value that several owners have, or that stands in many repositories of one, is an
+example that was copied, while one that looks random and that only one owner has in a
+few places is probably live.
 """
 
 from __future__ import annotations
@@ -60,12 +61,13 @@ def ownership(candidates: DataFrame) -> DataFrame:
             .groupBy("value_key").agg(F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners")))
 
 
-def scan_secrets(docs: DataFrame, repository: str, owner: str, max_owners: int = 1) -> DataFrame:
+def scan_secrets(docs: DataFrame, repository: str, owner: str, max_owners: int = 1, max_repositories: int = 10) -> DataFrame:
     """``doc_id``, ``found`` and ``live`` of every row of ``docs`` (doc_id, text and the two columns named).
 
     ``found`` holds all spans as ``(start, rank, end, kind, value)`` with a hash for the
     value, ``live`` those whose values look random and that at most ``max_owners``
-    owners have in the whole corpus, with the numbers of ``repositories`` and ``owners``.
+    owners have in at most ``max_repositories`` repositories of the whole corpus, with
+    the numbers of ``repositories`` and ``owners``.
     An unknown owner counts as none.  Null and empty texts hold nothing; repeated
     rows stay; other columns are ignored.
     """
@@ -74,7 +76,7 @@ def scan_secrets(docs: DataFrame, repository: str, owner: str, max_owners: int =
     scanned = stage(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col(repository).alias("repository"),
                                 F.col(owner).alias("owner"), hashed.alias("found")), "secret-candidates")
     spans = scanned.select("row", "repository", "owner", F.explode("found").alias("span")).where("span.random").withColumn("value_key", F.col("span.value_key"))
-    owned = stage(ownership(spans).where(F.col("owners") <= max_owners), "owned-values")
+    owned = stage(ownership(spans).where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)), "owned-values")
     live = (spans.select("row", "value_key", "span").join(owned, "value_key")
             .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("span.start", "span.rank", "span.end", "span.kind", "repositories", "owners"))).alias("live")))
     return scanned.join(live, "row", "left").select("doc_id", "found", "live")

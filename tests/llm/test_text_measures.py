@@ -47,6 +47,14 @@ def test_rules_that_reject_more_per_second_run_first(spark):
     assert [r.name for r in quality_rules.cascade_order(docs, [never, always])] == ["always", "never"]
 
 
+def test_rules_are_judged_by_what_earlier_ones_let_through():
+    # Rule 1 rejects much, but hardly anything that rule 0 does not reject too.
+    outcomes = [((True, True, False), 50), ((True, False, False), 10), ((False, True, False), 1), ((False, False, True), 5), ((False, False, False), 30)]
+    assert quality_rules.best_order(outcomes, [1, 1, 1]) == [0, 2, 1]
+    assert quality_rules.best_order(outcomes, [100, 1, 1]) == [1, 2, 0]
+    assert quality_rules.best_order([], [3, 1, 2]) == [1, 2, 0]
+
+
 def test_token_counts_at_every_prefix_match_the_library():
     tokenizers = pytest.importorskip("tokenizers")
     path = token_counts.tokenizer_file("byte_bpe_50k.json")
@@ -93,3 +101,11 @@ def test_secret_spans_and_ownership(spark, odd_docs, no_docs):
     assert [s.kind for s in rows[3].live] == ["assign", "hex"]
     assert secrets.scan_secrets(odd_docs, "doc_id", "source").count() == odd_docs.count()
     assert secrets.scan_secrets(no_docs, "doc_id", "source").count() == 0
+
+
+def test_secrets_copied_within_one_owner_are_not_live(spark):
+    # Both values are made up for the test.
+    copied, own = "q8Zt5LmWx2Rv7KpY", "h3Nc9BsTd6Gf1JwU"
+    docs = spark.createDataFrame([(i, "a", f"token={copied}" + (f" secret={own}" if i < 2 else "")) for i in range(5)], "doc_id long, source string, text string")
+    rows = {r.doc_id: r.live for r in secrets.scan_secrets(docs, "doc_id", "source", max_repositories=4).collect()}
+    assert {i: [(s.start, s.repositories, s.owners) for s in live or []] for i, live in rows.items()} == {0: [(23, 2, 1)], 1: [(23, 2, 1)], 2: [], 3: [], 4: []}
