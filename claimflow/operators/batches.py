@@ -50,7 +50,8 @@ def batch_turnaround(log: DataFrame) -> DataFrame:
 
 def pending_batches(feed: DataFrame, log: DataFrame) -> DataFrame:
     """Feed batches whose latest log entry is not COMMITTED, or that have none ('NEW')."""
-    lines = feed.groupBy("BATCH_ID").agg(F.count(F.lit(1)).alias("lines"), F.min("RECEIVED_AT").alias("first_received"))
+    lines = feed.groupBy("BATCH_ID").agg(F.count(F.lit(1)).alias("lines"), F.min("RECEIVED_AT").alias("first_received"),
+                                         F.max("RECEIVED_AT").alias("last_received"))
     states = batch_states(log).select("BATCH_ID", "state", "attempts", "last_attempt")
     joined = lines.join(states, "BATCH_ID", "left")
     return (joined.where(F.col("state").isNull() | (F.col("state") != "COMMITTED"))
@@ -59,4 +60,5 @@ def pending_batches(feed: DataFrame, log: DataFrame) -> DataFrame:
                     F.coalesce(F.col("attempts"), F.lit(0)).cast("int").alias("attempts"),
                     F.col("lines").cast("bigint").alias("lines"),
                     "first_received",
+                    "last_received",
                     F.coalesce(F.col("last_attempt"), F.lit(0)).alias("last_attempt")))

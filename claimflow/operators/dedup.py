@@ -46,7 +46,7 @@ def _unchanged(df: DataFrame) -> DataFrame:
 
 
 def classify_transactions(incoming: DataFrame, stored: DataFrame | None = None, batch_col: str | None = None,
-                          stage: Callable[[DataFrame], DataFrame] = _unchanged) -> DataFrame:
+                          stage: Callable[[DataFrame], DataFrame] = _unchanged, rivals: DataFrame | None = None) -> DataFrame:
     """Distinct incoming variants with ``lines``, ``outcome``, and the stored row they meet.
 
     With ``batch_col`` the input spans several batches that are loaded in
@@ -61,12 +61,17 @@ def classify_transactions(incoming: DataFrame, stored: DataFrame | None = None,
     ``stage``, when given, materialises what is used several times or joined
     as an aggregate: the incoming lineage, digest included, is then computed
     once, and joins on a hot key can be split.
+
+    ``rivals`` lists keys (with their batch, given ``batch_col``) whose rows are known to
+    disagree, whatever ``incoming`` holds of them.
     """
     batch = [batch_col] if batch_col else []
     variants = stage(incoming.groupBy(*KEY, *VALUE_COLUMNS, "SYSTEM_TIMESTAMP", *batch).agg(F.count(F.lit(1)).alias("lines")))
     # Per key and batch: is there one variant only?
     agreed = (variants.groupBy(*KEY, *batch).agg(F.count(F.lit(1)).alias("_variants"), F.min(payload()).alias("_added"))
               .where("_variants = 1"))
+    if rivals is not None:
+        agreed = agreed.join(rivals.select(*KEY, *batch), [*KEY, *batch], "left_anti")
     if batch_col:
         agreed = (agreed.groupBy(*KEY).agg(F.min(F.struct(F.col(batch_col).alias("batch"), "_added")).alias("_f"))
                   .select(*KEY, F.col("_f.batch").alias("_first"), F.col("_f._added").alias("_added")))

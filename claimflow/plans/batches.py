@@ -105,7 +105,7 @@ def append_batch(spark: SparkSession, data_dir: str, batch_id: int | None = None
 
 def pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed batches the next load must process: never started, failed, or started and never finished."""
-    return bt.pending_batches(common.claim_feed(spark, data_dir), common.batch_log(spark, data_dir)).drop("last_attempt")
+    return bt.pending_batches(common.claim_feed(spark, data_dir), common.batch_log(spark, data_dir)).drop("last_attempt", "last_received")
 
 
 def batch_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,14 +125,17 @@ def plan_pending(feed: DataFrame, contracts: DataFrame, history: DataFrame, pend
 
 
 def plan_lines(lines: DataFrame, contracts: DataFrame, history: DataFrame,
-               run_ts: datetime | str | None = None, contracts_unique: bool | None = None) -> tuple[DataFrame, DataFrame]:
+               run_ts: datetime | str | None = None, contracts_unique: bool | None = None,
+               only_keys: DataFrame | None = None, rivals: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Classify typed feed lines, batch after batch, against the rows already stored.
 
     The screened lines are written once (see
     :func:`claimflow.plans.jobs.stage_screened`).  Returns (rejected lines with
     their reason, transaction variants with their outcome per batch).  A claim
     matching k copies of its contract key yields k transactions;
-    ``contracts_unique`` (checked when not given) skips that step.
+    ``contracts_unique`` (checked when not given) skips that step.  With ``only_keys``
+    all other transaction keys are left out; ``rivals`` lists keys and batches whose
+    lines are known to disagree.
     """
     from claimflow.plans.jobs import stage_screened
 
@@ -148,7 +151,9 @@ def plan_lines(lines: DataFrame, contracts: DataFrame, history: DataFrame,
         txs = (txs.join(copies, cond, "left")
                .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce(F.col("_copies"), F.lit(1)).cast("int")))))
     txs = txs.select(*schemas.TRANSACTION_COLUMNS, "BATCH_ID")
-    classified = dedup.classify_transactions(txs, history, batch_col="BATCH_ID", stage=_staged)
+    if only_keys is not None:
+        txs = txs.join(only_keys, dedup.KEY, "left_semi").select(txs.columns)
+    classified = dedup.classify_transactions(txs, history, batch_col="BATCH_ID", stage=_staged, rivals=rivals)
     return rejected, classified
 
 
@@ -184,7 +189,7 @@ def open_log(spark: SparkSession, data_dir: str, root: str | None = None) -> Run
     return RunLog(spark, root=root or new_work_dir(spark, "batch-log"), sources=[tables.table_path(data_dir, "batch_log")])
 
 
-def _conflicts(classified: DataFrame) -> DataFrame:
+def conflicts_of(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome").isin("STORED_DIFFERS", "BATCH_RIVALS")).withColumnRenamed("outcome", "conflict_reason")
 
 
@@ -202,17 +207,20 @@ def load_pending(feed: DataFrame, contracts: DataFrame, store: TransactionStore,
     Batches already committed are skipped; batches left STARTED or FAILED are
     loaded anew, and what the store held of them is replaced.  Each batch gets a
     STARTED and then a COMMITTED or FAILED entry in the run log.  Transactions,
-    rejected lines and conflicts reach the store with one commit.  Batches in
-    ``held_back`` stay pending.
+    rejected lines and conflicts reach the store with one commit, with the time up to
+    which each batch's lines had landed.  Batches in ``held_back`` stay pending, and
+    withdrawn ones are never loaded.
     """
     spark = feed.sparkSession
     require_passed(input_quality_report(contracts))
     finish_log(store, log)
     pending = bt.pending_batches(feed, log.read())
     sources = log.read().groupBy("BATCH_ID").agg(F.max_by("SOURCE_FILE", "LOGGED_AT").alias("SOURCE_FILE"))
+    skipped = {*(held_back or []), *store.tables.state()["notes"].get("withdrawn", [])}
     # One row per batch: a bounded list.
-    plan = [r for r in pending.join(sources, "BATCH_ID", "left").select("BATCH_ID", "last_attempt", "SOURCE_FILE").collect()
-            if r.BATCH_ID not in (held_back or [])]
+    plan = [r for r in pending.join(sources, "BATCH_ID", "left")
+            .select("BATCH_ID", "last_attempt", "SOURCE_FILE", F.unix_micros("last_received").alias("received_until")).collect()
+            if r.BATCH_ID not in skipped]
     if not plan:
         return spark.createDataFrame([], schemas.STORE_SCHEMA)
     entries = [(r.BATCH_ID, r.last_attempt + 1, r.SOURCE_FILE or f"claim_feed/BATCH_ID={r.BATCH_ID}") for r in plan]
@@ -228,9 +236,10 @@ def load_pending(feed: DataFrame, contracts: DataFrame, store: TransactionStore,
                 change.drop(table, batch_ids)
             appended = change.add(ACTIVE, dedup.new_rows(staged, extra=["BATCH_ID"]), "BATCH_ID")
             change.add(REJECTED, rejected, "BATCH_ID")
-            change.add(CONFLICTS, _conflicts(staged), "BATCH_ID")
+            change.add(CONFLICTS, conflicts_of(staged), "BATCH_ID")
             store.take_over(change, batch_ids)
             change.state["notes"].setdefault("attempts", {}).update({str(b): a for b, a, _ in entries})
+            change.state["notes"].setdefault("received_until", {}).update({str(r.BATCH_ID): r.received_until for r in plan})
     except Exception:
         log.record([(b, a, "FAILED", f) for b, a, f in entries])
         raise
@@ -276,7 +285,7 @@ def retry_quarantined(store: TransactionStore, contracts: DataFrame, run_ts: dat
         with store.tables.change() as change:
             change.drop(REJECTED, batch_ids)
             change.add(REJECTED, kept, "BATCH_ID")
-            change.add(CONFLICTS, _conflicts(staged), "BATCH_ID")
+            change.add(CONFLICTS, conflicts_of(staged), "BATCH_ID")
             return change.add(ACTIVE, dedup.new_rows(staged, extra=["BATCH_ID"]), "BATCH_ID")
 
 

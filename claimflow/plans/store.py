@@ -2,9 +2,9 @@
 
 A store is read from earlier locations (read-only, e.g. the rows posted by previous
 systems) and from its own tables, which change by commits (see
-:mod:`claimflow.sources.committed`): active rows, archived rows, and in quarantine
-the rejected lines and the conflicts of each batch.  One commit records all that a
-load, an archive run or a retry changes, so whatever step fails, every row is held
+:mod:`claimflow.sources.committed`): active rows, archived rows, rows of withdrawn batches,
+and in quarantine the rejected lines and the conflicts of each batch.  One commit records
+all that a load, an archive run, a retry or a withdrawal changes, so whatever step fails, every row is held
 once, and rows of an attempt that did not finish are never seen.
 """
 
@@ -20,7 +20,7 @@ from claimflow import schemas
 from claimflow.session import path_exists
 from claimflow.sources.committed import Change, CommittedTables
 
-ACTIVE, ARCHIVED, REJECTED, CONFLICTS = "active", "archived", "rejected", "conflicts"
+ACTIVE, ARCHIVED, WITHDRAWN, REJECTED, CONFLICTS = "active", "archived", "withdrawn", "rejected", "conflicts"
 
 
 def _union(spark: SparkSession, paths: list[str], schema) -> DataFrame:
@@ -63,6 +63,9 @@ class TransactionStore:
     def archived(self) -> DataFrame:
         return self.tables.read(ARCHIVED, schemas.STORE_SCHEMA)
 
+    def withdrawn(self) -> DataFrame:
+        return self.tables.read(WITHDRAWN, schemas.STORE_SCHEMA)
+
     def history(self, exclude_batches: list[int] | None = None) -> DataFrame:
         """Every row held, archived ones included, optionally without some batches' own rows."""
         return self._without(self.read().unionByName(self.archived()), exclude_batches or [])
