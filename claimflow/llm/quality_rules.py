@@ -165,8 +165,9 @@ def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule] | None = None, sa
         # Chosen by hash, so that every part of the table is in it; only the chosen texts are measured.
         every = max(1, docs.count() // sample_rows)
         chosen = docs.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0)
-        sample = chosen.select("text", text_figures(F.col("text")).alias("figures")).where(~too_short)
-        rules = cascade_order(stage(sample, "rule-sample"), rules)
+        # Written before the base test: in one filter with it, the choice would come after measuring every text.
+        sample = stage(chosen.select("text", text_figures(F.col("text")).alias("figures")), "rule-sample")
+        rules = cascade_order(sample.where(~too_short), rules)
     cascade = F.when(F.col("base_failed"), False)
     for rule in rules:
         cascade = cascade.when(rule.broken, False)
