@@ -4,7 +4,8 @@ Every document of a source has the same chance to be taken once more.  The
 sampling moves these chances along directions that leave the expected totals of
 words and documents unchanged until they are 0 or 1.  Large sources are balanced
 in blocks; the two or so documents that each block leaves open are balanced again
-among themselves, and only the last of them are settled by lot.
+among themselves.  Only the last of them are settled by lot, and other documents of
+that last block then make up for the words that the lot added or took away.
 """
 
 from __future__ import annotations
@@ -50,10 +51,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
 class _Unit:
     """A row whose chance is still open: ``chances[row]``."""
 
-    __slots__ = ("chances", "row", "size")
+    __slots__ = ("chances", "row", "size", "expected")
 
     def __init__(self, chances: list[float], row: int, size: int):
         self.chances, self.row, self.size = chances, row, size
+        self.expected = chances[row] * size
 
     @property
     def chance(self) -> float:
@@ -82,30 +84,48 @@ def _move(units: list[_Unit], draw: random.Random) -> list[_Unit]:
     return [u for u in units if 0 < u.chance < 1]
 
 
+def _land(units: list[_Unit], pending: list[_Unit], draw: random.Random) -> None:
+    """Settles the ``pending`` units of a block by lot, then reverses decisions until the total size of all ``units`` is close to what was expected.
+
+    Larger units come first.  None is reversed that would miss by more than half as much on the other side.
+    """
+    while pending:
+        pending = _move(pending, draw)
+    miss = sum(u.chance * u.size - u.expected for u in units)
+    for unit in sorted(units, key=lambda u: u.size, reverse=True):
+        change = -unit.size if unit.chance else unit.size
+        if change * miss < 0 and unit.size <= 1.5 * abs(miss):
+            unit.chances[unit.row] = 1 - unit.chance
+            miss += change
+
+
 def _balance_blocks(last_round: bool):
     """A task's function: settles the chances of consecutive rows of each block, holding back only batches with open rows.
 
     Blocks of an earlier round leave open what they can't balance exactly.
     """
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, pending, draw, held = None, [], random.Random(), []
+        # In the last round, all units of a block can still change until it ends.
+        block, units, pending, draw, held = None, [], [], random.Random(), []
         for batch in batches:
             chances = batch.column("chance").to_pylist()
             held.append((batch, chances))
             keys = zip(batch.column("source").to_pylist(), batch.column("block").to_pylist())
             for row, (key, size) in enumerate(zip(keys, batch.column("size").to_pylist())):
                 if key != block:
-                    while pending and last_round:
-                        pending = _move(pending, draw)
-                    block, pending = key, []
+                    if last_round:
+                        _land(units, pending, draw)
+                    block, units, pending = key, [], []
                     draw.seed(repr(key))
                 pending.append(_Unit(chances, row, size))
+                if last_round:
+                    units.append(pending[-1])
                 if len(pending) == 3:
                     pending = _move(pending, draw)
-            while held and not any(u.chances is held[0][1] for u in pending):
+            while held and not any(u.chances is held[0][1] for u in (units if last_round else pending)):
                 yield _with_chances(*held.pop(0))
-        while pending and last_round:
-            pending = _move(pending, draw)
+        if last_round:
+            _land(units, pending, draw)
         for part in held:
             yield _with_chances(*part)
     return settle
@@ -118,8 +138,8 @@ def _with_chances(batch: pa.RecordBatch, chances: list[float]) -> pa.RecordBatch
 def balanced_sample(units: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``units`` (source, size, order, chance and others) with every ``chance`` turned into 0 or 1.
 
-    Per source, the chosen units' number and total size come within a few units
-    of what the chances promise.  ``order``, a hash of the unit, decides its block,
+    Per source, the chosen units' total size comes close to what the chances promise,
+    and so does their number unless one unit outweighs many.  ``order``, a hash of the unit, decides its block,
     so the result does not depend on how the rows are laid out.
     """
     columns = units.columns

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimflow.llm import components, decontamination, near_dedup, preferences, sharding, source_mix
 from samples import words
@@ -127,7 +128,7 @@ def test_mix_meets_its_targets_again_and_again(spark, no_docs):
     assert sum({r[1]: r[4] for r in first}.values()) == pytest.approx(1.5 * total)
     for source in {r[1] for r in first}:
         mine = [r for r in first if r[1] == source]
-        assert sum(r[2] * r[3] for r in mine) == pytest.approx(mine[0][4], abs=900)
+        assert sum(r[2] * r[3] for r in mine) == pytest.approx(mine[0][4], abs=60)
         assert mine[0][4] <= 2 * sum(r[2] for r in mine) + 1e-6 and {r[3] for r in mine} <= {0, 1, 2}
     assert source_mix.mix_documents(no_docs).count() == 0
 
@@ -139,6 +140,16 @@ def test_blocks_leave_few_rows_open(spark):
     assert settled.where("chance = 1").count() == pytest.approx(800, abs=3)
 
 
+def test_small_sources_with_one_long_document_meet_their_targets(spark):
+    rng = random.Random(6)
+    rows = [(100 * s + i, f"s{s:02}", 5000 if i == 0 else rng.randint(50, 250), rng.randrange(1 << 40)) for s in range(20) for i in range(60)]
+    taken = source_mix.take_counts(spark.createDataFrame(rows, "doc_id long, source string, size long, order long")).groupBy("source", "target").agg(
+        F.sum(F.col("size") * F.col("copies")).alias("words")).collect()
+    assert len(taken) == 20
+    for r in taken:
+        assert r.words == pytest.approx(r.target, rel=0.02)
+
+
 def test_mix_of_odd_rows_keeps_columns(odd_docs):
     mixed = source_mix.mix_documents(odd_docs)
     assert mixed.columns == odd_docs.columns and mixed.count() > 0
