@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the jobs of this package at any scale: adaptive execution
 # re-plans joins and partition counts at run time and splits skewed join
@@ -108,6 +109,16 @@ def scratch(spark: SparkSession):
             remove_owned(spark, path)
 
 
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """:func:`stage` what ``build`` returns, and remove the folders that it staged on the way."""
+    with scratch(spark) as paths:
+        result = stage(build(), name)
+        kept = paths.pop()
+    if (scope := _scratch_scope.get()) is not None:
+        scope.append(kept)
+    return result
+
+
 def own(path: str) -> None:
     """Remember a folder that this run is about to make, which allows :func:`remove_owned` to delete it."""
     _owned_paths.add(path.rstrip("/"))

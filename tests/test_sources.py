@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimflow import schemas
-from claimflow.session import new_work_dir
+from claimflow.session import new_work_dir, path_exists, stage, stage_result
 from claimflow.sources import tables
 
 
@@ -66,3 +66,16 @@ def test_text_sources_are_checked_and_matched_by_name(spark, fmt):
 def test_loading_does_not_shuffle(spark, sf0001):
     plan = tables.load_claims(spark, tables.table_path(sf0001, "claims"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_only_the_result_of_a_staged_step_stays(spark):
+    on_the_way = []
+
+    def build():
+        inner = stage_result(spark, lambda: stage(spark.range(5), "t-first"), "t-second")
+        on_the_way.extend(inner.inputFiles())
+        return inner.where("id > 2")
+
+    result = stage_result(spark, build, "t-third")
+    assert sorted(r.id for r in result.collect()) == [3, 4]
+    assert on_the_way and not any(path_exists(spark, path) for path in on_the_way)
