@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimflow.llm.components import SMALL_KEYS, small_if_few
 from claimflow.llm.text_sql import ascii_lower, let
-from claimflow.session import stage
+from claimflow.session import stage, stage_result
 
 WINDOW_WORDS = 10
 # How many more words than the phrase itself a proximity match may spread over.
@@ -138,7 +138,7 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_W
                 .select(F.sha2("text", 256).alias("digest"), let(terms(F.col("text")), lambda words: _compare(words, F.col("candidates"), slack)).alias("found")))
     # Written before it is filtered: a filter moved into the query would compare each text again.
     compared = stage(compared, "compared-texts").where((F.size("found.spans") > 0) | (F.size("found.near_item_ids") > 0))
-    return stage(compared.groupBy("digest").agg(F.any_value("found").alias("found")), "benchmark-passages")
+    return compared.groupBy("digest").agg(F.any_value("found").alias("found"))
 
 
 def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slack: int = SLACK_WORDS) -> DataFrame:
@@ -155,7 +155,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WIN
     count as hits but are not listed; repeated rows stay; other columns are
     ignored.  No items, or no documents, give no hits.
     """
-    found = benchmark_passages(docs, items, window, slack)
+    found = stage_result(docs.sparkSession, lambda: benchmark_passages(docs, items, window, slack), "benchmark-passages")
     hit_words = F.size(F.array_distinct(F.flatten(F.transform("found.spans", lambda s: F.sequence(s["start"], s["end"] - 1)))))
     nothing = F.array().cast("array<string>")
     return (docs.select("doc_id", F.size(terms(F.col("text"))).cast("long").alias("n_words"), F.sha2("text", 256).alias("digest"))
@@ -168,6 +168,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WIN
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs`` that hold no phrase of ``window`` consecutive words of an item."""
-    exact = benchmark_passages(docs, items, window, slack=None).where(F.size("found.spans") > 0).select(F.col("digest").alias("contaminated_digest"))
+    exact = stage_result(docs.sparkSession, lambda: benchmark_passages(docs, items, window, slack=None).where(F.size("found.spans") > 0)
+                         .select(F.col("digest").alias("contaminated_digest")), "contaminated-digests")
     # A digest takes some eight times the memory of a number.
     return docs.join(small_if_few(exact, SMALL_KEYS // 8), F.sha2(docs["text"], 256) == F.col("contaminated_digest"), "left_anti")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from claimflow.llm.components import connected_components, small_if_few
 from claimflow.llm.hashed_text import WHITE_SPACE, ascii_lower, byte_blocks, byte_class, mix, word_hashes
-from claimflow.session import stage
+from claimflow.session import stage, stage_result
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
@@ -29,6 +29,9 @@ BANDS = 32
 BAND_BINS = 4
 BINS = BANDS * BAND_BINS
 
+# What tells one shingle set from another.
+_SET = ["set_1", "set_2", "n_shingles"]
+
 _WORD_BYTES = byte_class(WHITE_SPACE, inside=False)
 _BIN_STARTS = np.arange(BINS, dtype=np.uint64) * np.uint64((1 << 64) // BINS)
 # Where an empty bin looks for a value, one attempt after the other.
@@ -172,6 +175,19 @@ def _link(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     return connected_components(links.union(more))
 
 
+def _components_of_sets(docs: DataFrame, sketches: DataFrame, min_percent: int) -> DataFrame:
+    """``component_id`` of every shingle set (see ``_SET``) in ``sketches``."""
+    # Documents with equal sets are one node from here on.
+    nodes = stage(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*_SET)
+                  .agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands")), "distinct-sketches")
+    banded = nodes.select("node", F.explode("bands").alias("bucket"))
+    shared = stage(banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket"), "shared-buckets")
+    members = stage(banded.join(shared, "bucket").select("bucket", "node").distinct(), "bucket-members")
+    compared = docs.join(small_if_few(stage(members.select(F.col("node").alias("doc_id")).distinct(), "compared-ids")), "doc_id", "left_semi")
+    sets = stage(compared.mapInArrow(_full_sets, "node long, shingles array<long>").distinct().withColumn("n", F.size("shingles")), "full-sets")
+    return nodes.join(_link(members, sets, min_percent), "node", "left").select(*_SET, F.coalesce("component", "node").alias("component_id"))
+
+
 def near_duplicates(docs: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs`` (doc_id, a whole number, and text).
 
@@ -183,25 +199,15 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT)
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = stage(docs.mapInArrow(_sketch, "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>"), "sketches")
-    # Documents with equal sets are one node from here on.
-    same_set = ["set_1", "set_2", "n_shingles"]
-    nodes = stage(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same_set)
-                  .agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands")), "distinct-sketches")
-    banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = stage(banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket"), "shared-buckets")
-    members = stage(banded.join(shared, "bucket").select("bucket", "node").distinct(), "bucket-members")
-    compared = docs.join(small_if_few(stage(members.select(F.col("node").alias("doc_id")).distinct(), "compared-ids")), "doc_id", "left_semi")
-    sets = stage(compared.mapInArrow(_full_sets, "node long, shingles array<long>").distinct().withColumn("n", F.size("shingles")), "full-sets")
-    components = _link(members, sets, min_percent)
-    placed = stage(nodes.join(components, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component_id")), "set-components")
-    return (sketches.drop("bands").join(placed, same_set, "left")
+    placed = stage_result(docs.sparkSession, lambda: _components_of_sets(docs, sketches, min_percent), "set-components")
+    return (sketches.drop("bands").join(placed, _SET, "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
 def drop_near_duplicates(docs: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """The rows of ``docs`` with one document of each group of near copies, and one row of each document."""
-    found = stage(near_duplicates(docs, min_percent), "near-duplicates")
+    found = stage_result(docs.sparkSession, lambda: near_duplicates(docs, min_percent), "near-duplicates")
     dropped = small_if_few(stage(found.where(~F.col("kept")).select("doc_id").distinct(), "dropped-ids"))
     repeated = stage(found.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     rest = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.llm.text_sql import white_space_word_count
-from claimflow.session import stage
+from claimflow.session import stage, stage_result
 
 # Documents balanced together.
 BLOCK_ROWS = 4096
@@ -192,8 +192,8 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
     Identical rows are taken alike.
     """
     units = document_sizes(docs).groupBy("doc_id", "source", "order").agg(F.sum("size").alias("size"))
-    taken = stage(take_counts(units, weights, share, max_repeats).where("copies > 0")
-                  .select(F.xxhash64("source", "order").alias("row_key"), "copies"), "mix-copies")
+    taken = stage_result(docs.sparkSession, lambda: take_counts(units, weights, share, max_repeats).where("copies > 0")
+                         .select(F.xxhash64("source", "order").alias("row_key"), "copies"), "mix-copies")
     columns = [F.col(f"`{c}`") for c in docs.columns]
     keyed = docs.select(F.struct(*columns).alias("doc"), F.xxhash64("source", F.xxhash64("doc_id", "text")).alias("row_key"))
     return keyed.join(taken, "row_key").select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")).select("doc.*")
