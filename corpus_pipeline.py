@@ -14,7 +14,7 @@ from claimflow.llm.language_id import drop_unidentified, train_language_model
 from claimflow.llm.near_dedup import drop_near_duplicates
 from claimflow.llm.sharding import with_shards
 from claimflow.llm.source_mix import mix_documents
-from claimflow.session import stage
+from claimflow.session import stage_result
 from claimflow.sources.tables import table_path
 
 SHARDS = 16
@@ -54,9 +54,15 @@ STAGES = [
 ]
 
 
+def _kept_by(stages: list, spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the ``stages`` leave of the documents.  Only the last one's result stays on disk."""
+    if not stages:
+        return spark.read.parquet(table_path(data_dir, "documents"))
+    *before, (name, function) = stages
+    return stage_result(spark, lambda: function(spark, _kept_by(before, spark, data_dir), data_dir), f"corpus-{name}")
+
+
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the documents of a data folder, each written before the next one reads it."""
-    docs = spark.read.parquet(table_path(data_dir, "documents"))
-    for name, function in STAGES[:-1]:
-        docs = stage(function(spark, docs, data_dir), f"corpus-{name}")
-    return STAGES[-1][1](spark, docs, data_dir)
+    name, function = STAGES[-1]
+    return function(spark, _kept_by(STAGES[:-1], spark, data_dir), data_dir)
