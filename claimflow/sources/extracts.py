@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from claimflow.session import scratch, stage
 from claimflow.sources import sinks
 
 CORRUPT = "_unreadable"
@@ -26,7 +25,7 @@ def import_extract(spark: SparkSession, source: str, fmt: str, schema: StructTyp
 
     Columns are matched by name.  If a declared column is missing, or any value does
     not fit its type, the extract is REFUSED: the report counts such rows, and
-    ``target`` is not touched.
+    nothing is written.  An extract is read once to check it and, if it is good, once more to import it.
     """
     options = {"csv": sinks.csv_options() | {"multiLine": "true"}, "json": sinks.TIME_OPTIONS}[fmt]
     names = spark.read.options(**options).option("primitivesAsString", "true").format(fmt).load(source).columns
@@ -34,10 +33,10 @@ def import_extract(spark: SparkSession, source: str, fmt: str, schema: StructTyp
     missing = [name for name in declared if name not in names]
     present = StructType([declared.get(name, StructField(name, StringType())) for name in names] + [StructField(CORRUPT, StringType())])
     rows = spark.read.options(**options).options(mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT).schema(present).format(fmt).load(source)
-    with scratch(spark):
-        typed = stage(rows.select(*[name for name in declared if name in names], F.col(CORRUPT).isNotNull().alias(CORRUPT)), "extract")
-        unreadable = typed.where(CORRUPT).count()
-        if missing or unreadable:
-            return ImportReport("REFUSED", missing, unreadable, 0)
-        sinks.write_parquet(typed.drop(CORRUPT), target)
-        return ImportReport("LOADED", [], 0, typed.count())
+    typed = [name for name in declared if name in names]
+    # Only values that are asked for are read as their type, so every column is counted.
+    unreadable, all_rows, *_ = rows.agg(F.count_if(F.col(CORRUPT).isNotNull()), F.count(F.lit(1)), *[F.count(name) for name in typed]).first()
+    if missing or unreadable:
+        return ImportReport("REFUSED", missing, unreadable, 0)
+    sinks.write_parquet(rows.select(*typed), target)
+    return ImportReport("LOADED", [], 0, all_rows)

@@ -15,15 +15,19 @@ from pyspark.sql.types import StructType
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DATE_TEXT = "yyyy-MM-dd"
 TIME_OPTIONS = {"timestampFormat": TIMESTAMP_TEXT, "dateFormat": DATE_TEXT}
+# Text takes several times the room of its content.  A compressed file is read by one
+# task, so no file gets more rows than a task reads well.
+GZIP_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "1000000"}
 # NULL in CSV; an empty string is written as "" so the two stay apart.
 CSV_NULL = "\\N"
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    (df.write.mode(mode)
-       .option("timestampFormat", TIMESTAMP_TEXT)
-       .option("dateFormat", DATE_TEXT)
-       .json(path))
+def write_json(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None, **options: str) -> None:
+    """Write gzip-compressed JSON lines; ``options`` are further ones of Spark's JSON writer."""
+    writer = df.write.mode(mode).options(**TIME_OPTIONS, **GZIP_OPTIONS, **options)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.json(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -66,8 +70,8 @@ def csv_options(header: bool = True) -> dict:
     }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).options(**csv_options()).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options: str) -> None:
+    df.write.mode(mode).options(**csv_options(), **options).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

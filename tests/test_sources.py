@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from claimflow import schemas
+from claimflow import schemas, session
 from claimflow.session import new_work_dir, path_exists, stage, stage_result
-from claimflow.sources import tables
+from claimflow.sources import sinks, tables
+from claimflow.sources.extracts import import_extract
 
 
 def test_load_fails_on_missing_or_retyped_column(spark, sf0001):
@@ -79,3 +80,13 @@ def test_only_the_result_of_a_staged_step_stays(spark):
     result = stage_result(spark, build, "t-third")
     assert sorted(r.id for r in result.collect()) == [3, 4]
     assert on_the_way and not any(path_exists(spark, path) for path in on_the_way)
+
+
+def test_refused_extract_leaves_no_copy(spark, monkeypatch):
+    table = spark.createDataFrame([("S", 1, "Direct", None, None, None)], schemas.CONTRACT_SCHEMA)
+    source, target = session.new_work_dir(spark, "t-extract"), session.new_work_dir(spark, "t-imported")
+    sinks.write_csv(table.withColumn("CONTRACT_ID", F.lit("C-1")), source, **sinks.GZIP_OPTIONS)
+    made = []
+    monkeypatch.setattr(session, "new_work_dir", lambda spark, name, make=session.new_work_dir: made.append(name) or make(spark, name))
+    assert import_extract(spark, source, "csv", schemas.CONTRACT_SCHEMA, target) == ("REFUSED", [], 1, 0)
+    assert not made and not session.path_exists(spark, target)
