@@ -114,7 +114,7 @@ def repair_lost_ids(spark: SparkSession, published: str, claims: DataFrame, cont
     exist yet, and the published one is left as it is.  Returns all rows, read back.
     """
     rows = restore_ids(sinks.read_json(spark, published, schemas.TRANSACTION_SCHEMA), claims, contracts)
-    rows.write.options(**sinks.TIME_OPTIONS).partitionBy("status").json(repaired)
+    sinks.write_json(rows, repaired, mode="error", partition_by=["status"])
     return sinks.read_json(spark, repaired, StructType([*schemas.TRANSACTION_SCHEMA.fields, StructField("status", StringType())]))
 
 

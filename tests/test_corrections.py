@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimflow import schemas
+from claimflow.operators import transform as tx
 from claimflow.plans import batches, common, corrections, repairs
 from claimflow.plans.store import TransactionStore
 from claimflow.session import new_work_dir
@@ -153,3 +154,12 @@ def test_lost_ids_are_restored_where_one_claim_fits(spark, request, folder):
     assert repeated.select(*schemas.TRANSACTION_COLUMNS).exceptAll(got.select(*schemas.TRANSACTION_COLUMNS)).count() == 0
     with pytest.raises(Exception, match="exists"):
         repairs.repair_lost_ids(spark, published, claims, contracts, repaired)
+
+
+def test_repaired_transactions_are_compressed(spark, sf0001):
+    claims, contracts = common.claims(spark, sf0001), common.contracts(spark, sf0001)
+    published, repaired = new_work_dir(spark, "t-published"), new_work_dir(spark, "t-repaired")
+    sinks.write_json(tx.build_transactions(claims, contracts, run_ts=RUN_TS), published)
+    rows = repairs.repair_lost_ids(spark, published, claims, contracts, repaired)
+    assert rows.count() == sinks.read_json(spark, published, schemas.TRANSACTION_SCHEMA).count() > 0
+    assert all(f.endswith(".json.gz") for f in rows.inputFiles())
