@@ -67,17 +67,23 @@ def classify_transactions(incoming: DataFrame, stored: DataFrame | None = None,
     """
     batch = [batch_col] if batch_col else []
     variants = stage(incoming.groupBy(*KEY, *VALUE_COLUMNS, "SYSTEM_TIMESTAMP", *batch).agg(F.count(F.lit(1)).alias("lines")))
-    # Per key and batch: is there one variant only?
-    agreed = (variants.groupBy(*KEY, *batch).agg(F.count(F.lit(1)).alias("_variants"), F.min(payload()).alias("_added"))
-              .where("_variants = 1"))
-    if rivals is not None:
-        agreed = agreed.join(rivals.select(*KEY, *batch), [*KEY, *batch], "left_anti")
     if batch_col:
+        # Per key and batch: is there one variant only?
+        agreed = (variants.groupBy(*KEY, *batch).agg(F.count(F.lit(1)).alias("_variants"), F.min(payload()).alias("_added"))
+                  .where("_variants = 1"))
+        if rivals is not None:
+            agreed = agreed.join(rivals.select(*KEY, *batch), [*KEY, *batch], "left_anti")
         agreed = (agreed.groupBy(*KEY).agg(F.min(F.struct(F.col(batch_col).alias("batch"), "_added")).alias("_f"))
                   .select(*KEY, F.col("_f.batch").alias("_first"), F.col("_f._added").alias("_added")))
+        known = variants.join(stage(agreed), KEY, "left")
     else:
-        agreed = agreed.select(*KEY, F.lit(True).alias("_agreed"))
-    known = variants.join(stage(agreed), KEY, "left")
+        # Few keys have several variants, so the list of these is short.
+        differing = variants.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_variants")).where("_variants > 1").select(*KEY)
+        if rivals is not None:
+            differing = differing.unionByName(rivals.select(*KEY)).distinct()
+        whole_key = F.col(KEY[0]).isNotNull() & F.col(KEY[1]).isNotNull() & F.col(KEY[2]).isNotNull()
+        known = (variants.join(stage(differing.withColumn("_differs", F.lit(True))), KEY, "left")
+                 .withColumn("_agreed", F.col("_differs").isNull() & whole_key))
     if stored is None:
         known = known.withColumn("_s", F.lit(None).cast(variants.select(payload()).schema[0].dataType)).withColumn("_s_batch", F.lit(None).cast("bigint"))
     else:

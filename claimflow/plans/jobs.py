@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow import schemas
+from claimflow.functions import claim_ids, digest
 from claimflow.operators import dedup, quality, rejects
 from claimflow.operators import transform as tx
 from claimflow.plans import common
@@ -39,33 +40,40 @@ def _empty(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.TRANSACTION_SCHEMA)
 
 
-def stage_screened(screened: DataFrame, run_ts: datetime | str | None, extra: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def stage_screened(screened: DataFrame, run_ts: datetime | str | None, extra: list[str] | None = None,
+                   hashed: bool = True) -> tuple[DataFrame, DataFrame]:
     """Write claims screened by :func:`rejects.classify_claims` once; return (rejected lines, accepted transactions).
 
     Both results read that one table, partitioned by outcome, so the join runs once,
     and only accepted claims are mapped and hashed.  Contract keys are unique here, so
     an accepted claim has exactly one transaction and its contract id is the claim's own.
+    Without ``hashed``, NSE_ID holds the text that the digest is made from, which tells
+    transactions apart as well and takes a fraction of the room.
     """
     claim_cols = [c for c in screened.columns if c not in ("_systems", "reason")]
     outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome")
     staged = stage(screened.select(*claim_cols, "reason", outcome), "screened", partition_by=["outcome"])
     rejected = staged.where(F.col("outcome") == "rejected").select(*claim_cols, "reason")
     accepted = staged.where(F.col("outcome") == "accepted").withColumn("_claimed_system", F.col("CONTRACT_SOURCE_SYSTEM"))
-    return rejected, accepted.select(*tx.transaction_columns(run_ts=run_ts, contract_id="CONTRACT_ID"), *(extra or []))
+    columns = dict(zip(schemas.TRANSACTION_COLUMNS, tx.transaction_columns(run_ts=run_ts, contract_id="CONTRACT_ID")))
+    if not hashed:
+        columns["NSE_ID"] = claim_ids.stripped_id("CLAIM_ID").alias("NSE_ID")
+    return rejected, accepted.select(*columns.values(), *(extra or []))
 
 
 def publish_accepted(spark: SparkSession, screened: DataFrame, run_ts: datetime | str | None, output_dir: str,
                      quarantine_dir: str) -> DataFrame:
     """From screened claims: quarantine rejects, resolve transaction keys, quarantine conflicts, publish JSON lines."""
-    rejected, accepted = stage_screened(screened, run_ts)
+    rejected, accepted = stage_screened(screened, run_ts, hashed=False)
     sinks.write_parquet(rejected, f"{quarantine_dir}/rejected")
     staged = stage(dedup.classify_transactions(accepted, stage=lambda rows: stage(rows, "variants")), "classified")
-    sinks.write_parquet(dedup.conflict_rows(staged), f"{quarantine_dir}/conflicts")
-    published = dedup.new_rows(staged)
-    nulls = quality.check_not_null(published, NOT_NULL_COLUMNS).where(~F.col("passed")).collect()
+    # Ids are hashed as they are written; a digest is NULL where its text is.
+    hashed = staged.withColumn("NSE_ID", digest.md4_hex_col("NSE_ID"))
+    sinks.write_parquet(dedup.conflict_rows(hashed), f"{quarantine_dir}/conflicts")
+    nulls = quality.check_not_null(dedup.new_rows(staged), NOT_NULL_COLUMNS).where(~F.col("passed")).collect()
     if nulls:
         raise RuntimeError("output keys hold NULL: " + ", ".join(r.column_name for r in nulls))
-    sinks.write_json(published, output_dir)
+    sinks.write_json(dedup.new_rows(hashed), output_dir)
     return sinks.read_json(spark, output_dir, schemas.TRANSACTION_SCHEMA)
 
 

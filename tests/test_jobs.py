@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimflow import schemas
+from claimflow.operators import dedup
 from claimflow.plans import jobs as q
 from claimflow.session import new_work_dir, path_exists
 from claimflow.sources import sinks, tables
@@ -99,3 +100,14 @@ def test_jobs_remove_their_staging(spark, sf0001):
     q.claims_to_transactions_job(spark, sf0001, run_ts=RUN_TS).count()
     q.validated_publish(spark, sf0001, run_ts=RUN_TS).count()
     assert staged() == before
+
+
+def test_only_keys_with_several_variants_are_listed(spark):
+    row = lambda number, digest, kind: ("Europe 3", number, 1, kind, "COINSURANCE", None, None, None, None, digest)
+    incoming = spark.createDataFrame([row(1, "a", "Private"), row(1, "a", "Private"), row(2, "b", "Private"), row(3, "c", "Private"), row(3, "c", "Corporate"),
+                                      row(4, None, "Private")], schemas.TRANSACTION_SCHEMA)
+    lengths = []
+    got = dedup.classify_transactions(incoming, stage=lambda rows: lengths.append(rows.count()) or rows).collect()
+    assert lengths == [5, 1]
+    assert {(r.CONTRACT_SOURCE_SYSTEM_ID, r.TRANSACTION_TYPE): r.outcome for r in got} == {
+        (1, "Private"): "NEW", (2, "Private"): "NEW", (3, "Private"): "BATCH_RIVALS", (3, "Corporate"): "BATCH_RIVALS", (4, "Private"): "BATCH_RIVALS"}
