@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimflow import schemas
 from claimflow.plans import batches, checks, common
 from claimflow.plans.contract_master import refresh_master
-from claimflow.session import new_work_dir, stage
+from claimflow.session import new_work_dir, spread, stage
 from claimflow.sources.committed import CommittedTables
 
 log = logging.getLogger(__name__)
@@ -96,8 +96,10 @@ def claim_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     exposure = (covered.where(inside).select("*", F.explode(years).alias("loss_year"))
                 .groupBy("loss_year", "SOURCE_SYSTEM").agg(F.sum(days).alias("days")).withColumn("contract_years", F.col("days") / (F.date_diff(end, start) + 1)))
     named = covered.select(F.col("SOURCE_SYSTEM").alias("CONTRACT_SOURCE_SYSTEM"), "CONTRACT_ID", "first_day", "last_day")
-    losses = (claims.join(named, ["CONTRACT_SOURCE_SYSTEM", "CONTRACT_ID"]).where(F.col("DATE_OF_LOSS").between(F.col("first_day"), F.col("last_day")))
-              .select(F.year("DATE_OF_LOSS").alias("loss_year"), *schemas.CLAIM_KEY).distinct()
+    # Cover is looked up in a hash table, so that the claims of a hot contract need no sorting.
+    insured = (claims.join(named.hint("shuffle_hash"), ["CONTRACT_SOURCE_SYSTEM", "CONTRACT_ID"]).where(F.col("DATE_OF_LOSS").between(F.col("first_day"), F.col("last_day")))
+               .select(F.year("DATE_OF_LOSS").alias("loss_year"), *schemas.CLAIM_KEY))
+    losses = (spread(insured, insured.columns).distinct()
               .groupBy("loss_year", F.col("CONTRACT_SOURCE_SYSTEM").alias("SOURCE_SYSTEM")).agg(F.count(F.lit(1)).alias("claims")))
     n = F.coalesce("claims", F.lit(0))
     return exposure.join(losses, ["loss_year", "SOURCE_SYSTEM"], "left").select(

@@ -119,6 +119,14 @@ def stage_result(spark: SparkSession, build: Callable[[], DataFrame], name: str)
     return result
 
 
+def spread(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Deal the rows over all shuffle partitions by ``columns``, for a ``distinct()`` on them that follows a join.
+
+    Right after the join, one task would collect the distinct rows of a hot join key in its memory.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def own(path: str) -> None:
     """Remember a folder that this run is about to make, which allows :func:`remove_owned` to delete it."""
     _owned_paths.add(path.rstrip("/"))

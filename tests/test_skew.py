@@ -9,7 +9,8 @@ from decimal import Decimal
 from claimflow import schemas
 from claimflow.operators import rejects
 from claimflow.operators import transform as tx
-from claimflow.session import stage
+from claimflow.plans import intake
+from claimflow.session import new_work_dir, stage
 
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -72,3 +73,14 @@ def test_hot_contract_rejects_are_split_and_whole(spark):
     screened, plan = _with_conf(spark, SKEW_CONF, run)
     assert len(screened) == 3000 and all(r.reason is None for r in screened)
     assert "SortMergeJoin" in plan and "skew=true" in plan
+
+
+def test_claims_of_a_hot_contract_are_counted_without_sorting(spark):
+    contracts, claims = _book(spark)
+    folder = new_work_dir(spark, "t-book")
+    contracts.write.parquet(f"{folder}/contracts.parquet")
+    claims.write.parquet(f"{folder}/claims.parquet")
+    frequency = intake.claim_frequency(spark, folder)
+    plan = frequency._jdf.queryExecution().executedPlan().toString()
+    assert [r.claims for r in frequency.collect()] == [3000]
+    assert "ShuffledHashJoin" in plan
