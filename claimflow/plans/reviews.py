@@ -12,7 +12,7 @@ from claimflow.operators import transform as tx
 from claimflow.plans import common
 from claimflow.plans.reports import CONFORM_CLAIM_FEED_SQL
 from claimflow.plans.transform import SOURCE_SYSTEM_ID_SQL, TRANSACTIONS_SQL
-from claimflow.session import new_work_dir, stage
+from claimflow.session import new_work_dir, spread, stage
 from claimflow.sources import feeds, sinks
 
 LINE_COLUMNS = ["BATCH_ID", "LINE_NO", *[f.name for f in schemas.CLAIM_SCHEMA.fields]]
@@ -92,12 +92,23 @@ def chain_ladder(counts: DataFrame) -> DataFrame:
     return years.join(ahead, "loss_year", "left").select("loss_year", "reported", F.coalesce("ahead", F.lit(1.0)).alias("development_factor"))
 
 
+def claims_to_develop(claims: DataFrame, contracts: DataFrame) -> DataFrame:
+    """The distinct transactions with a loss and a creation date, each with the text that its id is made from.
+
+    Contracts are looked up in a hash table, so that the claims of a hot one need no
+    sorting.  Repeated contracts would only give equal rows, which count once.
+    """
+    matched = tx.join_claims(claims, contracts.select(*schemas.CONTRACT_KEY).hint("shuffle_hash"), "left_semi")
+    # The digest tells claims apart exactly as the text that it is made from.
+    columns = dict(zip(schemas.TRANSACTION_COLUMNS, tx.transaction_columns(contract_id="CONTRACT_ID"))) | {"NSE_ID": claim_ids.stripped_id("CLAIM_ID").alias("NSE_ID")}
+    rows = matched.select(*[columns[c] for c in schemas.PAYLOAD_COLUMNS]).where("BUSINESS_DATE IS NOT NULL AND CREATION_DATE IS NOT NULL")
+    # All columns but the first, which is the same everywhere.
+    return spread(rows, schemas.PAYLOAD_COLUMNS[1:]).distinct()
+
+
 def loss_development_reserves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many claims each loss year will still receive, by the chain ladder, and what they will cost at its mean amount."""
-    matched = tx.join_claims(common.claims(spark, data_dir), common.contracts(spark, data_dir).select(*schemas.CONTRACT_KEY))
-    # The digest tells claims apart exactly as the text that it is made from.
-    columns = dict(zip(schemas.TRANSACTION_COLUMNS, tx.transaction_columns())) | {"NSE_ID": claim_ids.stripped_id("CLAIM_ID").alias("NSE_ID")}
-    rows = matched.select(*[columns[c] for c in schemas.PAYLOAD_COLUMNS]).where("BUSINESS_DATE IS NOT NULL AND CREATION_DATE IS NOT NULL").distinct()
+    rows = claims_to_develop(common.claims(spark, data_dir), common.contracts(spark, data_dir))
     loss_year = F.year("BUSINESS_DATE")
     counts = stage(rows.groupBy(loss_year.alias("loss_year"), F.greatest(F.year(utc_date(F.col("CREATION_DATE"))) - loss_year, F.lit(0)).alias("age"))
                    .agg(F.count(F.lit(1)).alias("claims"), F.sum("CONFORMED_VALUE").alias("amount"), F.count("CONFORMED_VALUE").alias("amounts")), "claims-by-age")

@@ -9,7 +9,7 @@ from decimal import Decimal
 from claimflow import schemas
 from claimflow.operators import rejects
 from claimflow.operators import transform as tx
-from claimflow.plans import intake
+from claimflow.plans import intake, reviews
 from claimflow.session import new_work_dir, stage
 
 SKEW_CONF = {
@@ -84,3 +84,11 @@ def test_claims_of_a_hot_contract_are_counted_without_sorting(spark):
     plan = frequency._jdf.queryExecution().executedPlan().toString()
     assert [r.claims for r in frequency.collect()] == [3000]
     assert "ShuffledHashJoin" in plan
+
+
+def test_claims_of_a_hot_contract_are_developed_without_sorting(spark):
+    contracts, claims = _book(spark)
+    rows = reviews.claims_to_develop(claims, contracts.unionByName(contracts))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.count() == 3000
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
