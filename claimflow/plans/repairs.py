@@ -54,13 +54,19 @@ def nearby_contracts(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     too few or too many).  ``proposals`` counts a claim's contracts.  Claimed
     contracts are compared once, however many claims name them.
     """
-    claims = claims.select(*CLAIM_COLUMNS).dropna().distinct()
+    claims = stage(claims.select(*CLAIM_COLUMNS).dropna().distinct(), "stray-claims")
     claimed = claims.select(F.col("CONTRACT_SOURCE_SYSTEM").alias("claimed_system"), F.col("CONTRACT_ID").alias("claimed_id")).distinct()
     covers = contracts.select(F.col("SOURCE_SYSTEM").alias("proposed_system"), F.col("CONTRACT_ID").alias("proposed_id"),
                               F.col("INSURED_PERIOD_FROM").alias("_from"), F.col("INSURED_PERIOD_TO").alias("_to")).dropna(subset=["proposed_system", "proposed_id"]).distinct()
     real = covers.select("proposed_system", "proposed_id").distinct()
-    near = (claimed.select("*", F.inline(_forms(F.col("claimed_system"), F.col("claimed_id"), True)))
-            .join(real.select("*", F.inline(_forms(F.col("proposed_system"), F.col("proposed_id"), False))).drop("slip"), ["of", "form"])
+    # Numbers meet by the hashes of their forms, which are much shorter; those that meet are compared in full.
+    claimed_forms, real_forms = _forms(F.col("claimed_system"), F.col("claimed_id"), True), _forms(F.col("proposed_system"), F.col("proposed_id"), False)
+    text = lambda form: F.struct(form.of, form.form)
+    share_form = F.arrays_overlap(F.transform(F.filter(claimed_forms, lambda form: form.slip == F.col("slip")), text), F.transform(real_forms, text))
+    hashed = F.xxhash64("of", "form").alias("hash")
+    near = (claimed.select("*", F.inline(claimed_forms)).select("claimed_system", "claimed_id", "slip", hashed)
+            .join(real.select("*", F.inline(real_forms)).select("proposed_system", "proposed_id", hashed).hint("shuffle_hash"), "hash")
+            .where(share_form)
             .where(F.when(F.col("slip") == "SYSTEM", F.col("proposed_system") != F.col("claimed_system")).otherwise(F.col("proposed_id") != F.col("claimed_id")))
             .select("claimed_system", "claimed_id", "proposed_system", "proposed_id", "slip").distinct())
     # Written, so that the claims on one contract can be split over tasks.

@@ -163,3 +163,11 @@ def test_repaired_transactions_are_compressed(spark, sf0001):
     rows = repairs.repair_lost_ids(spark, published, claims, contracts, repaired)
     assert rows.count() == sinks.read_json(spark, published, schemas.TRANSACTION_SCHEMA).count() > 0
     assert all(f.endswith(".json.gz") for f in rows.inputFiles())
+
+
+def test_stray_claims_are_screened_once(spark, sf0001):
+    claims = common.claims(spark, sf0001).withColumn("CONTRACT_ID", F.col("CONTRACT_ID") + 1)
+    found = repairs.nearby_contracts(claims, common.contracts(spark, sf0001))
+    assert found.count() > 0
+    # The proposals read the claims that were set aside, not the whole table again.
+    assert not any("claims.parquet" in f for f in found.inputFiles())
